@@ -41,16 +41,14 @@ class SoftmaxModel(ABC):
         stages = self.stages(inputs)
         scores = list(stages[-1])
         odds = {f"{score}_odds": f"coalesce(exp({score} - _top), 0D)" for score in scores}
-        stages += [
-            {"_top": f"greatest({', '.join(scores)}, {IMPOSSIBLE!r}D)"},
-            odds,
-            {"_total": " + ".join(odds)},
-            {"probability": f"array({', '.join(f'{name} / _total' for name in odds)})"},
-        ]
-        scored = rows
+        stages += [{"_top": f"greatest({', '.join(scores)}, {IMPOSSIBLE!r}D)"}, odds, {"_total": " + ".join(odds)}]
         for stage in stages:
-            scored = scored.selectExpr("*", *(f"{sql} AS {name}" for name, sql in stage.items()))
-        return scored.drop(*(name for stage in stages[:-1] for name in stage))
+            rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in stage.items()))
+        # The one-element explode keeps later filters on the result where they are. Pushed below the
+        # stages, a filter would repeat each of them once per use, and grow exponentially.
+        shares = ", ".join(f"{name} / _total" for name in odds)
+        scored = rows.selectExpr("*", f"explode(array(array({shares}))) AS probability")
+        return scored.drop(*(name for stage in stages for name in stage))
 
     def probability_of(self, inputs: Column, scaler: Scaler | None = None) -> Column:
         """The class probabilities for an array column, after ``scaler`` if any, batch by batch."""
