@@ -19,11 +19,11 @@ from tepalkit.plans.current_predictions import upsert_job
 from tepalkit.plans.deployment import retraining_job, scoring_job, training_job
 from tepalkit.plans.ingest import load_job
 from tepalkit.plans.preparation import INPUT_FORMATS, Setup, preparation_job, validation_job
+from tepalkit.plans.registry import registration_job
 from tepalkit.plans.saved_results import export_job, publish_job, report_job
 from tepalkit.plans.step_search import logistic_search_job
 from tepalkit.plans.training import comparison_job, cross_validation_job, tuned_job
 from tepalkit.queries import catalogue
-from tepalkit.sources.tables import replace_table
 from tepalkit.streaming.ingest import ingest_uploads
 from tepalkit.streaming.late_labels import track_confusion
 from tepalkit.streaming.learning import update_bayes
@@ -39,7 +39,10 @@ ALL_LEARNERS = {**LEARNERS, GAUSSIAN_BAYES.name: GAUSSIAN_BAYES}
 def run_query(spark: SparkSession, name: str, tables_path: str, save_to: str | None = None) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     rows = catalogue()[name](spark, tables_path)
-    return replace_table(rows, save_to) if save_to else rows
+    if save_to is None:
+        return rows
+    rows.write.parquet(save_to)
+    return spark.read.parquet(save_to)
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,7 @@ COMMANDS = {
     "score": Command(scoring_job),
     "retrain": Command(retraining_job),
     "upsert": Command(upsert_job),
+    "register": Command(registration_job),
     "report": Command(report_job),
     "publish-results": Command(publish_job),
     "export-results": Command(export_job),
@@ -100,7 +104,7 @@ ARGUMENTS = {
         "--key": {"default": FLOWERS.key, "help": "the id column; '' if there is none"},
         "--key-type": {"default": "bigint", "help": "the SQL type of the id column in CSV"},
         "--format": {"choices": INPUT_FORMATS, "default": "csv", "help": "csv-inferred infers the column types"},
-        "--single-line": {"action": "store_true", "help": "no CSV record spans lines, so large files can be split"},
+        "--single-line": {"action": "store_true", "help": "skip the check for CSV records that span lines"},
         "--split": {"choices": SPLIT_RULES, "help": "by default id, or random without an id column"},
         "--train-tenths": {"type": int, "default": BY_ID.train_tenths, "help": "tenths of the rows to train on"},
         "--folds": {"type": int, "default": BY_ID.folds},
@@ -118,17 +122,19 @@ ARGUMENTS = {
     "l1_steps": {
         "--l1-steps": {"type": int, "default": DEFAULT_L1_STEPS, "help": f"limit of phase 2, at most {MAX_L1_STEPS}"}
     },
+    "study_id": {"--study-id": {"type": int, "default": 1, "help": "groups the runs that are compared"}},
     "smoothing": {"--smoothing": {"type": float, "default": 1.0}},
     "keep_unscorable": {"--keep-unscorable": {"action": "store_true", "help": "keep incomplete rows, with nulls"}},
     "ids": {"--ids": {"type": _names, "default": READING_IDS, "help": "comma-separated columns that identify a row"}},
-    "save_to": {"--save-to": {"help": "write the result there as Parquet"}},
+    "save_to": {"--save-to": {"help": "a new folder to write the result to, as Parquet"}},
 }
 
 
 def _setup(options: Namespace) -> Setup:
     task = Task(options.features, options.target, options.key or None)
     split = Split(options.split or ("id" if task.key else "random"), options.train_tenths, options.folds, options.seed)
-    return Setup(task, split, options.scale_on_train, options.format, options.key_type, not options.single_line)
+    multi_line = False if options.single_line else None
+    return Setup(task, split, options.scale_on_train, options.format, options.key_type, multi_line)
 
 
 # Job parameters that are put together from several options.

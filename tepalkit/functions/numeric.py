@@ -8,13 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SUM_TOLERANCE = 1e-6
+
 
 def finite(*names: str) -> Column:
     """Whether none of the named columns is null, NaN or infinite. Never null itself.
 
-    Spark sorts NaN above infinity, so two comparisons cover it, and both reach a Parquet scan.
+    The comparisons alone would exclude NaN, but column statistics ignore it: without ``isnan``, a scan
+    for the rows that are not finite would skip blocks in which NaN is the only fault.
     """
-    test = "`{0}` IS NOT NULL AND `{0}` > double('-inf') AND `{0}` < double('inf')"
+    test = "`{0}` IS NOT NULL AND NOT isnan(`{0}`) AND `{0}` > double('-inf') AND `{0}` < double('inf')"
     return F.expr(" AND ".join(test.format(name) for name in names))
 
 
@@ -34,6 +37,12 @@ def entry_at(array: str, position: str) -> Column:
     return F.get(array, whole_number(position))
 
 
+def is_distribution(array: str) -> Column:
+    """Whether all entries lie between 0 and 1 and sum to 1; not true if any is null."""
+    total = F.aggregate(array, F.lit(0.0), lambda so_far, entry: so_far + entry)
+    return F.forall(array, lambda entry: entry.between(0, 1)) & (F.abs(total - 1) <= SUM_TOLERANCE)
+
+
 def argmax(array: str) -> Column:
     """The position, from 0, of an array's largest entry; the first on ties."""
     return (F.array_position(array, F.array_max(array)) - 1).cast("int")

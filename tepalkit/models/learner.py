@@ -95,7 +95,7 @@ class Learner(ABC):
     def mllib_input(self, examples: Examples, class_count: int, label: Column | None = None) -> DataFrame:
         """``label``, ``_features`` and ``weight``, with the metadata that spares MLlib two scans."""
         scaled = examples.scaler(self.scaling).array(examples.task.features)
-        label = F.col("label") if label is None else label
+        label = F.col("label") if label is None else label.cast("double")
         return examples.rows.select(
             label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": class_count}}),
             array_to_vector(scaled).alias(

@@ -1,21 +1,25 @@
-"""Multinomial logistic regression with an elastic-net penalty, fitted by MLlib."""
+"""Multinomial logistic regression with an elastic-net penalty."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tepalkit.models import newton
 from tepalkit.models.classifier import Classifier
-from tepalkit.models.learner import Learner, Settings, number
+from tepalkit.models.learner import Learner, Settings, number, one_of
 from tepalkit.models.softmax import Network
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import STANDARD
 
 # Settings under which a fit runs to the minimum of its objective instead of stopping early.
-CONVERGED = {"max_iterations": 1000, "tolerance": 1e-8}
+CONVERGED = {"solver": "newton", "max_iterations": 1000, "tolerance": 1e-12}
 
 
 class Logistic(Learner):
@@ -23,6 +27,8 @@ class Logistic(Learner):
 
     The penalty is ``elastic_net`` times their absolute sum plus the remaining share of half their
     sum of squares. Weights apply to standardised features; intercepts are free and sum to 0.
+
+    MLlib does the fitting, unless the ``solver`` is 'newton' and the model is small enough for it.
     """
 
     name = "logreg"
@@ -30,6 +36,7 @@ class Logistic(Learner):
     settings = {
         "reg_param": number(0.001, 0),
         "elastic_net": number(0.0, 0, 1),
+        "solver": one_of("l-bfgs", "newton"),
         "max_iterations": number(20, 1),
         "tolerance": number(1e-6, 0),
     }
@@ -40,33 +47,51 @@ class Logistic(Learner):
         return examples.cached(merge_copies=True)
 
     def fit_model(self, examples: Examples, settings: Settings) -> Network:
-        return self._solve(examples, settings)[0]
+        classifier, _ = self.path(examples)(**settings)
+        return classifier.model
 
-    def minimise(self, examples: Examples, **given: float) -> tuple[Classifier, float]:
-        """Fit until the objective stops falling; return the classifier and the objective's value."""
-        settings = self.complete({**CONVERGED, **given})
-        examples.require_rows("usable training")
-        model, objective = self._solve(examples, settings)
-        return self.classifier(examples, settings, model), objective
+    def path(self, examples: Examples) -> Callable[..., tuple[Classifier, float]]:
+        """A function that fits ``examples`` under given settings, and returns the classifier and its objective.
 
-    def _solve(self, examples: Examples, settings: Settings) -> tuple[Network, float]:
+        Under Newton's method every call starts where the one before it ended.
+        """
+        examples.require_rows("usable training")
         # The intercept of a class without rows has no minimum, so only those present are fitted.
-        present = list(examples.by_label())
-        class_count = len(examples.classes)
-        if len(present) == 1:
-            weights = np.zeros((1, len(examples.task.features)))
-            return Network.linear(class_count, present, weights, np.zeros(1)), 0.0
-        position = F.expr(f"double(array_position(array({', '.join(map(str, present))}), int(label)) - 1)")
-        fitted = LogisticRegression(
-            featuresCol="_features",
-            weightCol="weight",
-            family="multinomial",
-            standardization=False,
-            regParam=settings["reg_param"],
-            elasticNetParam=settings["elastic_net"],
-            maxIter=settings["max_iterations"],
-            tol=settings["tolerance"],
-        ).fit(self.mllib_input(examples, len(present), position))
-        weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-        model = Network.linear(class_count, present, weights, intercepts - intercepts.mean())
-        return model, fitted.summary.objectiveHistory[-1]
+        sizes = {label: moments.count for label, moments in examples.by_label().items()}
+        position = F.expr(f"array_position(array({', '.join(map(str, sizes))}), int(label)) - 1")
+        inputs = examples.scaler(self.scaling).columns(examples.task.features).values()
+        rows = examples.rows.select(position, examples.copies.cast("double"), *inputs)
+        exact = newton.Newton(rows, list(sizes.values()), examples.partitions)
+        shape = len(sizes), 1 + len(inputs)
+
+        def fit(**given: Any) -> tuple[Classifier, float]:
+            settings = self.complete(given)
+            problem = [settings[name] for name in ("reg_param", "elastic_net", "max_iterations", "tolerance")]
+            if len(sizes) == 1:
+                terms, objective = np.zeros(shape), 0.0
+            elif settings["solver"] == "newton" and np.prod(shape) <= newton.MAX_PARAMETERS:
+                terms, objective = exact.minimise(*problem)
+            else:
+                terms, objective = _fit_by_mllib(self.mllib_input(examples, len(sizes), position), *problem)
+            model = Network.linear(len(examples.classes), list(sizes), terms[:, 1:], terms[:, 0] - terms[:, 0].mean())
+            return self.classifier(examples, settings, model), objective
+
+        return fit
+
+
+def _fit_by_mllib(
+    vectors: DataFrame, reg_param: float, elastic_net: float, max_iterations: int, tolerance: float
+) -> tuple[np.ndarray, float]:
+    """One row of intercept and weights per class, and the objective that they reach."""
+    fitted = LogisticRegression(
+        featuresCol="_features",
+        weightCol="weight",
+        family="multinomial",
+        standardization=False,
+        regParam=reg_param,
+        elasticNetParam=elastic_net,
+        maxIter=max_iterations,
+        tol=tolerance,
+    ).fit(vectors)
+    terms = np.column_stack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()])
+    return terms, fitted.summary.objectiveHistory[-1]

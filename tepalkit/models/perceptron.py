@@ -13,8 +13,10 @@ from tepalkit.models.softmax import Network
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import STANDARD
 
-# Rows that MLlib stacks into one matrix; it changes the speed of a pass, not its result.
-BLOCK_ROWS = 512
+# MLlib stacks rows into blocks, which is faster, and gives every block the same weight. Many blocks
+# per partition keep the rows of its last, shorter one from counting too much.
+MAX_BLOCK_ROWS = 128
+MIN_BLOCKS_PER_PARTITION = 500
 
 
 def _are_layer_sizes(value: Any) -> bool:
@@ -40,6 +42,7 @@ class Perceptron(Learner):
 
     def fit_model(self, examples: Examples, settings: Settings) -> Network:
         sizes = [len(examples.task.features), *settings["hidden_layers"], len(examples.classes)]
+        block_rows = examples.count // (examples.partitions or 1) // MIN_BLOCKS_PER_PARTITION
         fitted = MultilayerPerceptronClassifier(
             featuresCol="_features",
             layers=sizes,
@@ -47,7 +50,7 @@ class Perceptron(Learner):
             stepSize=settings["step_size"],
             maxIter=settings["max_iterations"],
             seed=settings["seed"],
-            blockSize=BLOCK_ROWS,
+            blockSize=min(max(block_rows, 1), MAX_BLOCK_ROWS),
         ).fit(self.mllib_input(examples, len(examples.classes)))
         return unpack_network(fitted.weights.toArray(), sizes)
 

@@ -54,7 +54,8 @@ class DecisionTree(Learner):
     def fit_family(self, examples: Examples, candidates: Sequence[Settings]) -> Predictor:
         largest = {name: max(settings[name] for settings in candidates) for name in candidates[0]}
         nodes = self.fit(examples, **largest).model.nodes(examples.spark)
-        return nested_predictor(nodes, [(settings.get("num_trees", 1), settings["max_depth"]) for settings in candidates])
+        sizes = [(settings.get("num_trees", 1), settings["max_depth"]) for settings in candidates]
+        return nested_predictor(nodes, sizes)
 
     def _estimator(self, settings: Settings) -> DecisionTreeClassifier | RandomForestClassifier:
         return DecisionTreeClassifier()

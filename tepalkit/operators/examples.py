@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tepalkit.functions.numeric import string_array
 from tepalkit.operators.moments import Moments
 from tepalkit.operators.scaling import Scaler
-from tepalkit.operators.splitting import BY_ID, TEST, TRAIN, Split
+from tepalkit.operators.splitting import BY_ID, Split
 from tepalkit.operators.validation import usable
-from tepalkit.runtime import collect_at_most, persisted
+from tepalkit.runtime import MAX_CONCURRENT_JOBS, collect_at_most, persisted
 from tepalkit.task import Task
 
 # Every model holds parameters for each class, so a target with more is taken for a mistake.
@@ -24,7 +24,8 @@ MAX_CLASSES = 100_000
 
 # An iterative fit pays for every task in every iteration, so small inputs get few partitions.
 MIN_ROWS_PER_PARTITION = 40_000
-MAX_ROWS_PER_PARTITION = 4_000_000
+MAX_ROWS_PER_PARTITION = 2_000_000
+TASKS_PER_CORE = 5
 
 COPIES = "_copies"
 
@@ -55,6 +56,8 @@ class Examples:
     classes: tuple[str, ...]
     cells: dict[tuple[int, int | None], Moments]
     scaling_basis: Moments
+    # Known only while the rows are ``cached``.
+    partitions: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, task: Task, split: Split = BY_ID, scale_on_train: bool = False) -> Examples:
@@ -101,11 +104,11 @@ class Examples:
 
     @property
     def train(self) -> Examples:
-        return self._subset(f"dataset_type = '{TRAIN}'", range(self.split.folds))
+        return self._subset("fold IS NOT NULL", range(self.split.folds))
 
     @property
     def test(self) -> Examples:
-        return self._subset(f"dataset_type = '{TEST}'", [None])
+        return self._subset("fold IS NULL", [None])
 
     def in_fold(self, fold: int) -> Examples:
         return self._subset(f"fold = {fold}", [fold])
@@ -140,13 +143,6 @@ class Examples:
     def require_folds(self) -> None:
         self.split.require_folds(fold for _, fold in self.cells)
 
-    @property
-    def partitions(self) -> int:
-        """How many partitions ``cached`` uses: all cores once there is work for them, then more."""
-        cores = self.spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.count / MIN_ROWS_PER_PARTITION))
-        return max(1, worthwhile, math.ceil(self.count / MAX_ROWS_PER_PARTITION))
-
     @contextmanager
     def cached(self, merge_copies: bool = False) -> Iterator[Examples]:
         """Hold just the columns that fitting reads, evenly partitioned, for repeated passes.
@@ -154,17 +150,32 @@ class Examples:
         Rows are sorted inside their partitions, so a partition that is rebuilt after the loss of an
         executor gives seeded row sampling the same rows in the same order. ``merge_copies`` keeps
         one weighted row per distinct example, for learners that accept weights; measured values
-        have few digits, so the larger the table, the more it shrinks.
+        have few digits, so the larger the table, the more it shrinks. Examples that are already
+        cached in the wanted form are used as they are.
         """
-        columns = [*self.task.features, "label", "fold", "dataset_type"]
+        if self.partitions and (COPIES in self.rows.columns) == merge_copies:
+            yield self
+            return
+        columns, partitions = [*self.task.features, "label", "fold"], self._even_partitions()
         if merge_copies:
-            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
-            rows = rows.repartition(self.partitions, *columns)
+            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES)).repartition(partitions, *columns)
         else:
-            rows = self.rows.repartition(self.partitions, *self.task.keys).select(*columns)
+            rows = self.rows.repartition(partitions, *self.task.keys).select(*columns)
         with persisted(rows.sortWithinPartitions(F.xxhash64(*columns))) as rows:
             rows.count()
-            yield replace(self, rows=rows)
+            yield replace(self, rows=rows, partitions=partitions)
+
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits to overlap. Each caches vectors of its own, so one that fills the cluster runs alone."""
+        waiting_tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return max(1, min(MAX_CONCURRENT_JOBS, waiting_tasks // self._even_partitions()))
+
+    def _even_partitions(self) -> int:
+        """All cores once there is work for them, then more."""
+        cores = self.spark.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.count / MIN_ROWS_PER_PARTITION))
+        return max(1, worthwhile, math.ceil(self.count / MAX_ROWS_PER_PARTITION))
 
     def _subset(self, condition: str, folds: Sequence[int | None]) -> Examples:
         cells = {key: cell for key, cell in self.cells.items() if key[1] in folds}

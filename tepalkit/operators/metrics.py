@@ -11,6 +11,7 @@ from tepalkit.functions.numeric import finite
 from tepalkit.operators.splitting import TEST
 
 METRICS = ("accuracy", "f1", "weighted_precision", "weighted_recall")
+METRICS_SCHEMA = ", ".join(f"{name} double" for name in METRICS)
 
 # Scores equal to this many decimals tie: the digits beyond depend on the order of summation.
 TIE_DECIMALS = 9

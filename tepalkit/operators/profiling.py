@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tepalkit.functions.numeric import finite_or_null, row_per_feature, struct_array
 from tepalkit.operators.validation import require_task_columns, usable
+from tepalkit.runtime import shuffle_partitions
 from tepalkit.task import Task
 
 
@@ -59,7 +61,9 @@ def correlations(rows: DataFrame, task: Task) -> DataFrame:
 def separability(rows: DataFrame, task: Task) -> DataFrame:
     """Per feature and two classes: Fisher's ``separation``, and whether their ranges lie apart.
 
-    Classes are compared by their summaries, so the join sees one row per class and feature.
+    Classes are compared by their summaries, so the join sees one row per class and feature, and makes
+    no pair that is not reported. Classes are dealt into blocks, and every two blocks meet under a key
+    of their own, which spreads the pairs over all tasks.
     """
 
     def statistics(name: str) -> dict[str, Column]:
@@ -69,8 +73,12 @@ def separability(rows: DataFrame, task: Task) -> DataFrame:
 
     summaries = usable(rows, task).groupBy(task.target).agg(row_per_feature(task.features, statistics))
     class_a, class_b = f"{task.target}_a", f"{task.target}_b"
-    pairs = summaries.toDF(class_a, "feature", "a").join(summaries.toDF(class_b, "feature", "b"), "feature")
-    return pairs.where(F.col(class_a) < F.col(class_b)).selectExpr(
+    blocks = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
+    own, every = F.pmod(F.xxhash64(task.target), blocks), F.explode(F.lit(list(range(blocks))))
+    first = summaries.select("*", own, every).toDF(class_a, "feature", "a", "block_a", "block_b")
+    second = summaries.select("*", every, own).toDF(class_b, "feature", "b", "block_a", "block_b")
+    pairs = first.join(second, ["feature", "block_a", "block_b"]).where(F.col(class_a) < F.col(class_b))
+    return pairs.selectExpr(
         class_a,
         class_b,
         "feature",

@@ -8,13 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tepalkit.functions.numeric import entry_at, finite_or_null, whole_number
+from tepalkit.functions.numeric import entry_at, finite_or_null, is_distribution, whole_number
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.metrics import is_judged, only_test
+from tepalkit.operators.run_reports import with_class_names
 from tepalkit.operators.splitting import TEST
 
-SUM_TOLERANCE = 1e-6
-
 
 def integrity(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Per run, count repeats, impossible labels and predictions, and incoherent probabilities.
@@ -22,15 +21,11 @@ def integrity(runs: DataFrame, results: DataFrame) -> DataFrame:
     Rows are first reduced to the few traits that the checks look at, none of which depends on the
     run's classes, so only their counts are joined to ``runs``.
     """
-    is_distribution = F.expr(
-        "forall(probability, p -> p BETWEEN 0 AND 1) "
-        f"AND abs(aggregate(probability, 0D, (total, p) -> total + p) - 1) <= {SUM_TOLERANCE!r}D"
-    )
     traits = {
         "is_test": F.col("dataset_type") == TEST,
         "label": whole_number("label"),
         "prediction": whole_number("prediction"),
-        "entries": F.when(is_distribution, F.size("probability")),
+        "entries": F.when(is_distribution("probability"), F.size("probability")),
         "outdone": F.array_max("probability") > entry_at("probability", "prediction"),
     }
     counts = (
@@ -70,7 +65,9 @@ def comparability(runs: DataFrame, results: DataFrame) -> DataFrame:
     bases = runs.groupBy("study_id").agg(
         F.min("run_id").alias("base_run_id"), F.min_by("classes", "run_id").alias("base_classes")
     )
-    paired = runs.join(bases, "study_id").selectExpr("run_id", "base_run_id", "classes <=> base_classes AS same_classes")
+    paired = runs.join(bases, "study_id").selectExpr(
+        "run_id", "base_run_id", "classes <=> base_classes AS same_classes"
+    )
     samples = results.select("run_id", "sample_id", "dataset_type", finite_or_null("label").alias("label")).distinct()
     in_base = F.expr("max(if(run_id = base_run_id, struct(dataset_type, label), NULL))")
     counts = (
@@ -129,3 +126,24 @@ def disagreement(runs: DataFrame, results: DataFrame) -> DataFrame:
             F.expr("sum(if(NOT a.right AND NOT b.right, samples, 0)) AS both_wrong"),
         )
     )
+
+
+def unanimous_errors(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """The TEST samples for which all runs of a study that judged them, at least two, name the same wrong class.
+
+    When different models agree against a label, the label is the likelier mistake. Classes are compared
+    by name, because runs may number them differently.
+    """
+    answers = with_class_names(runs, only_test(results)).dropna(subset=["species", "predicted_species"])
+    return (
+        lookup_join(answers, runs.select("run_id", "study_id"), ["run_id"])
+        .groupBy("study_id", "sample_id", "species")
+        .agg(
+            F.min("predicted_species").alias("predicted_species"),
+            F.count("*").alias("run_count"),
+            F.avg("confidence").alias("mean_confidence"),
+            (F.min("predicted_species") == F.max("predicted_species")).alias("unanimous"),
+        )
+        .where("run_count > 1 AND unanimous AND predicted_species != species")
+        .drop("unanimous")
+    )

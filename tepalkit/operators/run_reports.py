@@ -83,7 +83,8 @@ def confident_errors(results: DataFrame, count: int = 20) -> DataFrame:
     """Every run's TEST mistakes with the highest probability for the wrong class, each sample once."""
     wrong = only_test(results).where(finite("label") & (F.col("label") != F.col("prediction")))
     mistakes = (
-        wrong.select("run_id", "sample_id", "label", "prediction", entry_at("probability", "prediction").alias("confidence"))
+        wrong.withColumn("confidence", entry_at("probability", "prediction"))
+        .select("run_id", "sample_id", "label", "prediction", "confidence")
         .where(finite("confidence"))
         .dropDuplicates(["run_id", "sample_id"])
     )

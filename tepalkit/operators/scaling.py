@@ -31,6 +31,8 @@ class Scaler:
             STANDARD: (moments.mean, moments.sample_deviation),
             MINMAX: (moments.minimum, moments.maximum - moments.minimum),
         }[method]
+        if not np.isfinite([offsets, spreads]).all():
+            raise ValueError(f"the {method} scaler overflows; some feature values are absurdly large")
         return cls(method, offsets.tolist(), spreads.tolist())
 
     @property

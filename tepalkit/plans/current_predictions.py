@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tepalkit.functions.numeric import finite
 from tepalkit.models import Classifier
-from tepalkit.operators.field_data import READING_ORDER, current_readings
+from tepalkit.operators.field_data import READING_ORDER
 from tepalkit.operators.ordering import latest_per_key
 from tepalkit.sources.files import list_names
 from tepalkit.sources.published import PublishedTable
@@ -38,9 +39,9 @@ def upsert_job(spark: SparkSession, model_path: str, loads_path: str, table_path
     for load in list_names(spark, loads_path):
         if load in merged or load.startswith(("_", ".")):
             continue
-        readings = current_readings(spark.read.parquet(f"{loads_path}/{load}"), classifier.features)
+        readings = spark.read.parquet(f"{loads_path}/{load}")
         stored = table.read()
-        scored = classifier.classify(readings).to(stored.schema)
+        scored = classifier.classify(readings).where(finite(*classifier.features)).to(stored.schema)
         merged = [*merged, load]
         table.publish(latest_per_key(stored.union(scored), ["flower_id"], READING_ORDER), len(merged), loads=merged)
         log.info("merged load %s into %s", load, table_path)

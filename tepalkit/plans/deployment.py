@@ -15,8 +15,9 @@ from tepalkit.operators.examples import Examples
 from tepalkit.operators.field_data import READING_IDS, distinct_readings
 from tepalkit.operators.run_reports import latest_finished
 from tepalkit.operators.splitting import ALL_TRAIN
-from tepalkit.plans.preparation import FROM_PARQUET, Setup, write_report
-from tepalkit.runtime import concurrently
+from tepalkit.plans.preparation import FROM_PARQUET, Setup
+from tepalkit.plans.reports import write_report
+from tepalkit.runtime import concurrently, side_by_side
 from tepalkit.sources.tables import replace_table
 from tepalkit.task import FLOWERS
 
@@ -35,7 +36,7 @@ def training_job(
     examples = Examples.of(setup.read(spark, input_path), setup.task, ALL_TRAIN)
     classifier = learner.train(examples, **(settings or {}))
     classifier.save(spark, model_path)
-    log.info("saved %s, fitted on %d rows with %s, to %s", learner.name, examples.count, classifier.settings, model_path)
+    log.info("saved %s of %d rows with %s to %s", learner.name, examples.count, classifier.settings, model_path)
     return classifier
 
 
@@ -78,11 +79,12 @@ def retraining_job(
 
     def refit(run: Row) -> Classifier:
         learner = LEARNERS[run["model"]]
-        classifier = learner.train(examples, **learner.applicable(run["params"].asDict() if run["params"] else {}))
+        classifier = learner.train(shared, **learner.applicable(run["params"].asDict() if run["params"] else {}))
         classifier.save(spark, f"{output_path}/models/{learner.name}")
         return classifier
 
-    classifiers = concurrently(spark, refit, chosen)
+    with examples.cached() as shared:
+        classifiers = concurrently(spark, refit, chosen, shared.fits_at_once)
 
     def classify(rows: DataFrame) -> DataFrame:
         answers = []
@@ -103,10 +105,11 @@ def _classify_scorable(
     readings: DataFrame, features: Sequence[str], classify: Callable[[DataFrame], DataFrame], output_path: str
 ) -> DataFrame:
     scorable = finite(*features)
-    outputs = {"predictions": classify(readings.where(scorable)), "unscorable": readings.where(~scorable)}
     spark = readings.sparkSession
-    predictions, unscorable = concurrently(
-        spark, lambda name: replace_table(outputs[name], f"{output_path}/{name}"), outputs
+    predictions, unscorable = side_by_side(
+        spark,
+        lambda: replace_table(classify(readings.where(scorable)), f"{output_path}/predictions"),
+        lambda: replace_table(readings.where(~scorable), f"{output_path}/unscorable").count(),
     )
-    write_report(spark, output_path, {"unscorable_readings": unscorable.count()})
+    write_report(spark, output_path, {"unscorable_readings": unscorable})
     return predictions

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.operators.csv_lines import judge_lines, rejected_lines, typed_rows
-from tepalkit.plans.preparation import write_report
-from tepalkit.runtime import persisted
+from tepalkit.plans.reports import write_report
+from tepalkit.runtime import persisted, side_by_side
 from tepalkit.sources.tables import replace_table
 from tepalkit.sources.uploads import in_file_order, scan_text
 from tepalkit.task import FLOWERS, Task
@@ -14,10 +14,15 @@ from tepalkit.task import FLOWERS, Task
 
 def load_text(text: DataFrame, task: Task, table_path: str, quarantine_path: str) -> tuple[DataFrame, dict[str, int]]:
     """Write the accepted and the rejected lines of ``scan_text``; return the first, and line counts."""
-    with persisted(judge_lines(in_file_order(text), "file", task).select("file", "line", "verdict")) as judged:
-        counts = dict(judged.groupBy("verdict").count().collect())
-        replace_table(rejected_lines(judged, "file"), quarantine_path)
-        return replace_table(typed_rows(judged, "file", task), table_path), counts
+    with persisted(in_file_order(text)) as lines:
+        judged = judge_lines(lines, "file", task)
+        steps = (
+            lambda: replace_table(typed_rows(judged, "file", task), table_path),
+            lambda: replace_table(rejected_lines(judged, "file"), quarantine_path),
+            judged.groupBy("verdict").count().collect,
+        )
+        table, _, counts = side_by_side(text.sparkSession, *steps)
+    return table, dict(counts)
 
 
 def load_job(

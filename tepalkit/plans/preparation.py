@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +11,15 @@ from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import MINMAX, STANDARD, UNSCALED
 from tepalkit.operators.splitting import BY_ID, Split
 from tepalkit.operators.validation import faults, is_usable, require_task_columns
+from tepalkit.plans.reports import write_report
 from tepalkit.runtime import local_frame
 from tepalkit.sources.csv_tables import read_csv, read_examples
-from tepalkit.sources.files import write_document
 from tepalkit.sources.tables import replace_table
 from tepalkit.task import FLOWERS, Task
 
-log = logging.getLogger(__name__)
-
-REPORT = "report.json"
 INPUT_FORMATS = ("csv", "csv-inferred", "parquet")
 
 
-def write_report(spark: SparkSession, output_path: str, report: dict) -> None:
-    """Log a job's findings and store them beside its results. Jobs do this last."""
-    log.info("%s: %s", output_path, json.dumps(report, ensure_ascii=False))
-    write_document(spark, f"{output_path}/{REPORT}", report)
-
-
 def screen(rows: DataFrame, task: Task, output_path: str) -> tuple[DataFrame, DataFrame]:
     """Write every row to ``screening=usable`` or ``screening=quarantined`` in one pass; return both."""
     require_task_columns(rows, task)
@@ -48,7 +37,7 @@ class Setup:
     scale_on_train: bool = False
     input_format: str = "csv"
     key_type: str = "bigint"
-    multi_line: bool = True
+    multi_line: bool | None = None
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         if self.input_format == "csv":
@@ -80,8 +69,11 @@ FROM_PARQUET = Setup(input_format="parquet")
 
 
 def validation_job(spark: SparkSession, input_path: str, output_path: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
-    """Sort rows into a usable and a quarantined folder, and return every value that training would trip over."""
-    _, quarantined = screen(setup.read(spark, input_path), setup.task, output_path)
+    """List every value that training would trip over, and sort the rows into usable and quarantined ones.
+
+    Each row is written once, to one of two folders under ``<output_path>/input``.
+    """
+    _, quarantined = screen(setup.read(spark, input_path), setup.task, f"{output_path}/input")
     return faults(quarantined, setup.task)
 
 

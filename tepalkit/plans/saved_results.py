@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.run_reports import latest_finished, metrics_per_run, with_class_names
 from tepalkit.sources.csv_tables import read_csv, write_csv
-from tepalkit.sources.tables import RUN_RESULTS_SCHEMA, replace_table
+from tepalkit.sources.tables import RUN_RESULTS_SCHEMA, replace_partitions, replace_table
 
 
 def store_by_run(results: DataFrame, path: str) -> None:
@@ -17,16 +17,20 @@ def store_by_run(results: DataFrame, path: str) -> None:
 
 
 def report_job(spark: SparkSession, runs_path: str, results_path: str, output_path: str) -> DataFrame:
-    """Report the TEST metrics of every run, replacing any earlier report."""
+    """Report the TEST metrics of every run in ``<output_path>/metrics``, replacing any earlier report."""
     results = spark.read.schema(RUN_RESULTS_SCHEMA).parquet(results_path)
-    return replace_table(metrics_per_run(spark.read.parquet(runs_path), results), output_path)
+    return replace_table(metrics_per_run(spark.read.parquet(runs_path), results), f"{output_path}/metrics")
 
 
 def export_job(spark: SparkSession, runs_path: str, results_path: str, output_path: str) -> DataFrame:
-    """Export results with class names as headered CSV, one folder per run; return them as read back."""
+    """Export results with class names as headered CSV, and return them as read back.
+
+    Every run gets a folder under ``<output_path>/export``; an earlier export is replaced.
+    """
     named = with_class_names(spark.read.parquet(runs_path), spark.read.schema(RUN_RESULTS_SCHEMA).parquet(results_path))
-    write_csv(named, output_path, ["run_id"])
-    return read_csv(spark, output_path, named.schema).select(*named.columns)
+    folder = f"{output_path}/export"
+    write_csv(named, folder, ["run_id"])
+    return read_csv(spark, folder, named.schema, multi_line=True).select(*named.columns)
 
 
 def publish_job(spark: SparkSession, runs_path: str, results_path: str, output_path: str) -> DataFrame:
@@ -42,8 +46,7 @@ def publish_job(spark: SparkSession, runs_path: str, results_path: str, output_p
     latest = latest_finished(runs, ["study_id", "model"]).drop("finished_at")
     rows = lookup_join(results, latest, ["run_id"]).select("study_id", "model", *results.columns)
 
-    writer = rows.withColumn("results", _folder_name()).write.partitionBy("results")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output_path)
+    replace_partitions(rows.withColumn("results", _folder_name()), output_path, "results")
     # A run without rows gives the write above nothing to replace its folder with.
     emptied = latest.join(results.select("run_id").distinct(), "run_id", "left_anti")
     for (folder,) in emptied.select(_folder_name()).toLocalIterator():

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tepalkit.models import LOGREG
 from tepalkit.operators.examples import Examples
-from tepalkit.plans.preparation import DEFAULT_SETUP, Setup, write_report
+from tepalkit.plans.preparation import DEFAULT_SETUP, Setup
+from tepalkit.plans.reports import write_report
 from tepalkit.runtime import local_frame
 from tepalkit.sources.tables import replace_table
 from tepalkit.tuning.held_out import judge
 from tepalkit.tuning.step_search import (
     DEFAULT_L1_STEPS,
+    TRIAL_SETTINGS,
     Trial,
     last_accepted,
     search_bayes,
@@ -58,7 +60,7 @@ def validated_logistic_search(examples: Examples, output_path: str, l1_steps: in
         validation = train.in_fold(VALIDATION_FOLD)
         trials = search_logistic(train.other_folds(VALIDATION_FOLD), validation, l1_steps)
         chosen = last_accepted(trials)
-        predict = LOGREG.fit_family(train, [chosen.settings])
+        predict = LOGREG.fit_family(train, [{**chosen.settings, **TRIAL_SETTINGS}])
     metrics = judge(examples.test, predict)
     summary = {
         **chosen.settings,

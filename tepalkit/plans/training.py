@@ -5,19 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.models import LEARNERS, Learner
 from tepalkit.models.tree_model import Trees
 from tepalkit.operators.examples import Examples
-from tepalkit.operators.metrics import METRICS, TIE_DECIMALS, evaluate, only_test
+from tepalkit.operators.metrics import METRICS, METRICS_SCHEMA, TIE_DECIMALS, evaluate, only_test
 from tepalkit.operators.validation import fingerprint
-from tepalkit.plans.preparation import DEFAULT_SETUP, REPORT, Setup, write_report
-from tepalkit.runtime import concurrently, local_frame
-from tepalkit.sources.files import read_document, write_document
+from tepalkit.plans.preparation import DEFAULT_SETUP, Setup
+from tepalkit.plans.reports import read_report, withdraw_report, write_report
+from tepalkit.runtime import concurrently, digest, local_frame, side_by_side
 from tepalkit.sources.tables import replace_table
-from tepalkit.tuning.cross_validation import Grid, cross_validate, digest
+from tepalkit.tuning.cross_validation import Grid, cross_validate
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,10 @@ def tuned_job(
     Writes ``results``, ``model`` and ``report.json`` under ``<output_path>/<learner>``, replacing
     those of an earlier run, shows the first rows, and returns the results as read back.
     """
-    examples, counts = setup.load(spark, input_path, f"{output_path}/{learner.name}")
-    results, report = _tune_and_score(learner, examples, f"{output_path}/{learner.name}", grid, metric)
-    write_report(spark, f"{output_path}/{learner.name}", {**counts, **report})
+    folder = f"{output_path}/{learner.name}"
+    examples, counts = setup.load(spark, input_path, folder)
+    results, report = _tune_and_score(learner, examples.train, examples, folder, grid, metric)
+    write_report(spark, folder, {**counts, **report})
     results.show(PREVIEW_ROWS)
     return results
 
@@ -80,48 +82,57 @@ def comparison_job(
     """
     examples, counts = setup.load(spark, input_path, output_path)
     data = [fingerprint(examples.rows), asdict(setup)]
+    made_from = {learner.name: digest([data, learner.grid, learner.complete({})]) for learner in learners}
 
-    def finish(learner: Learner) -> dict:
+    def stored_report(learner: Learner) -> dict:
+        return read_report(spark, f"{output_path}/{learner.name}")
+
+    def finish(learner: Learner) -> None:
         folder = f"{output_path}/{learner.name}"
-        made_from = digest([data, learner.grid, learner.complete({})])
-        report = read_document(spark, f"{folder}/{REPORT}") or {}
-        if report.get("made_from") == made_from:
-            log.info("%s is already finished", learner.name)
-            return report
-        report = {**counts, **_tune_and_score(learner, examples, folder)[1], "made_from": made_from}
-        write_report(spark, folder, report)
-        return report
+        _, report = _tune_and_score(learner, train, examples, folder)
+        write_report(spark, folder, {**counts, **report, "made_from": made_from[learner.name]})
 
     def standing(report: dict) -> tuple:
         return *(-round(report[name] or 0, TIE_DECIMALS) for name in ("accuracy", "f1")), report["model"]
 
-    reports = sorted(concurrently(spark, finish, learners), key=standing)
+    pending = [learner for learner in learners if stored_report(learner).get("made_from") != made_from[learner.name]]
+    log.info("%d of %d learners are still to be tuned", len(pending), len(learners))
+    if pending:
+        with examples.train.cached() as train:
+            concurrently(spark, finish, pending, train.fits_at_once)
+
+    reports = sorted(map(stored_report, learners), key=standing)
     rows = [
         (report["model"], place, report["test_rows"], *(report[name] for name in METRICS))
         for place, report in enumerate(reports, start=1)
     ]
-    schema = f"model string, place int, test_rows bigint, {', '.join(f'{name} double' for name in METRICS)}"
+    schema = f"model string, place int, test_rows bigint, {METRICS_SCHEMA}"
     return replace_table(local_frame(spark, rows, schema), f"{output_path}/comparison")
 
 
 def _tune_and_score(
-    learner: Learner, examples: Examples, folder: str, grid: Grid | None = None, metric: str = "f1"
+    learner: Learner, train: Examples, examples: Examples, folder: str, grid: Grid | None = None, metric: str = "f1"
 ) -> tuple[DataFrame, dict]:
+    """Tune and refit on ``train``, save the model and the scored ``examples``, and return those and the findings."""
     spark, task = examples.spark, examples.task
-    examples.require_folds()
-    with learner.prepared(examples.train) as train:
-        search = cross_validate(learner, train, grid, metric)
-        classifier = learner.fit(train, **search.best_settings)
+    train.require_folds()
+    with learner.prepared(train) as ready:
+        search = cross_validate(learner, ready, grid, metric)
+        classifier = learner.fit(ready, **search.best_settings)
 
-    # An earlier report must not vouch for results that are about to be replaced.
-    write_document(spark, f"{folder}/{REPORT}", {"model": learner.name, "unfinished": True})
-    classifier.save(spark, f"{folder}/model")
+    withdraw_report(spark, folder)
     columns = [*task.keys, *task.features, "label", "prediction", "probability", "dataset_type"]
-    results = replace_table(classifier.score(examples.rows).select(*columns), f"{folder}/results")
+    results, _ = side_by_side(
+        spark,
+        lambda: replace_table(classifier.score(examples.rows).select(*columns), f"{folder}/results"),
+        lambda: classifier.save(spark, f"{folder}/model"),
+    )
     metrics = evaluate(only_test(results)).first()
 
     report = {
         "model": learner.name,
+        "finished_at": datetime.now(timezone.utc).isoformat(),
+        "key": task.key,
         "classes": examples.classes,
         "settings": classifier.settings,
         f"cross_validated_{metric}": search.mean(search.best),

@@ -17,7 +17,8 @@ truth AS (
 
 ALL_READINGS_CLASSIFIED = f"""
 WITH {PREDICTIONS}
-SELECT DISTINCT reading_id, flower_id, predicted_species, confidence FROM readings LEFT JOIN answers ON item = reading_id
+SELECT DISTINCT reading_id, flower_id, predicted_species, confidence
+FROM readings LEFT JOIN answers ON item = reading_id
 """
 
 CURRENT_PREDICTIONS = f"WITH {PREDICTIONS} SELECT flower_id, reading_id, predicted_species, confidence FROM latest"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tepalkit.operators import roc, run_checks, run_reports
+from tepalkit.operators import confidence, roc, run_checks, run_reports
 from tepalkit.operators.metrics import class_counts, class_metrics, confusion_counts, only_test
 from tepalkit.plans.saved_results import export_job, publish_job, report_job, store_by_run
 from tepalkit.runtime import work_folder
@@ -30,12 +30,14 @@ def saved_results_report_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def results_overwrite_latest(spark: SparkSession, tables: str) -> DataFrame:
     """What one results folder per study and model holds after every rerun has replaced its own."""
-    return publish_job(spark, table_path(tables, "runs"), table_path(tables, "run_results"), work_folder(spark, "latest"))
+    runs, results = table_path(tables, "runs"), table_path(tables, "run_results")
+    return publish_job(spark, runs, results, work_folder(spark, "latest"))
 
 
 def results_export_named(spark: SparkSession, tables: str) -> DataFrame:
     """Results exported as flat CSV, with species names in place of class numbers."""
-    return export_job(spark, table_path(tables, "runs"), table_path(tables, "run_results"), work_folder(spark, "export"))
+    runs, results = table_path(tables, "runs"), table_path(tables, "run_results")
+    return export_job(spark, runs, results, work_folder(spark, "export"))
 
 
 def results_preview(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,6 +85,21 @@ def most_confident_errors(spark: SparkSession, tables: str) -> DataFrame:
     return run_reports.confident_errors(_results(spark, tables))
 
 
+def suspected_mislabels(spark: SparkSession, tables: str) -> DataFrame:
+    """The TEST samples that all runs of a study take for one other species, for an expert to look at again."""
+    return run_checks.unanimous_errors(_runs(spark, tables), _results(spark, tables))
+
+
+def run_probability_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every run's TEST log loss and Brier score, which tell apart models that tie on accuracy."""
+    return confidence.probability_scores(only_test(_results(spark, tables)), BY_RUN)
+
+
+def confidence_calibration(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run and tenth of the confidence scale, how often its TEST predictions were right."""
+    return confidence.calibration(only_test(_results(spark, tables)), BY_RUN)
+
+
 def roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     """The full one-versus-rest ROC curve of every class of every run."""
     return roc.roc_points(only_test(_results(spark, tables)), BY_RUN)

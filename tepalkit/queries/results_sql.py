@@ -80,7 +80,9 @@ GROUP BY run_id, base_run_id, size, base_size, same_classes
 
 DISAGREEMENT = f"""
 WITH {_JUDGED},
-verdicts AS (SELECT DISTINCT study_id, run_id, sample_id, label = prediction AS hit FROM judged JOIN runs USING (run_id))
+verdicts AS (
+    SELECT DISTINCT study_id, run_id, sample_id, label = prediction AS hit FROM judged JOIN runs USING (run_id)
+)
 SELECT study_id, a.run_id AS run_a, b.run_id AS run_b, count(*) FILTER (a.hit AND b.hit) AS both_right,
        count(*) FILTER (a.hit AND NOT b.hit) AS only_a_right, count(*) FILTER (b.hit AND NOT a.hit) AS only_b_right,
        count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong
@@ -137,6 +139,34 @@ SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY confidence DESC,
 FROM mistakes WHERE isfinite(confidence) QUALIFY place <= 20
 """
 
+UNANIMOUS_ERRORS = f"""
+SELECT study_id, sample_id, species, any_value(predicted_species) AS predicted_species, count(*) AS run_count,
+       avg(confidence) AS mean_confidence
+FROM ({NAMED_RESULTS}) AS named JOIN runs USING (run_id)
+WHERE dataset_type = 'TEST' AND species IS NOT NULL AND predicted_species IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING count(*) > 1 AND count(DISTINCT named.predicted_species) = 1 AND bool_and(named.predicted_species <> species)
+"""
+
+PROBABILITY_SCORES = f"""
+WITH rated AS (
+    SELECT run_id, {_entry("probability", "label")} AS own,
+           list_transform(probability, lambda p, place: (p - (place = label + 1)::INTEGER) ** 2) AS errors
+    FROM run_results
+    WHERE dataset_type = 'TEST' AND len(list_filter(probability, lambda p: p BETWEEN 0 AND 1)) = len(probability)
+      AND abs(list_sum(probability) - 1) <= 1e-6
+)
+SELECT run_id, count(*) AS rated_rows, avg(-ln(greatest(own, 1e-15))) AS log_loss, avg(list_sum(errors)) AS brier_score
+FROM rated WHERE own IS NOT NULL GROUP BY run_id
+"""
+
+CALIBRATION = f"""
+WITH {_JUDGED}, answers AS (SELECT *, {_entry("probability", "prediction")} AS confidence FROM judged)
+SELECT run_id, least(floor(confidence * 10), 9)::INTEGER AS confidence_bin, count(*) AS row_count,
+       avg(confidence) AS mean_confidence, count(*) FILTER (label = prediction) / count(*) AS accuracy
+FROM answers WHERE confidence BETWEEN 0 AND 1 GROUP BY 1, 2
+"""
+
 _CASES = """
 cases AS (
     SELECT run_id, class_index, score, label = class_index AS positive
@@ -155,7 +185,8 @@ SELECT run_id, class_index, row_number() OVER falling AS point_no, score AS thre
        sum(p) OVER falling::BIGINT AS true_positives, sum(n) OVER falling::BIGINT AS false_positives,
        true_positives / nullif(sum(p) OVER curve, 0) AS tpr, false_positives / nullif(sum(n) OVER curve, 0) AS fpr
 FROM scores
-WINDOW curve AS (PARTITION BY run_id, class_index), falling AS (PARTITION BY run_id, class_index ORDER BY score DESC)
+WINDOW curve AS (PARTITION BY run_id, class_index),
+       falling AS (PARTITION BY run_id, class_index ORDER BY score DESC)
 """
 
 # By the rank-sum formula of Mann and Whitney.

@@ -17,7 +17,8 @@ from tepalkit.streaming.scoring import score_readings
 
 def stream_score_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Streamed readings as classified by a saved naive Bayes model, each exactly once."""
-    return score_readings(spark, saved_bayes(spark, tables), table_path(tables, "readings"), work_folder(spark, "scores"))
+    model, readings = saved_bayes(spark, tables), table_path(tables, "readings")
+    return score_readings(spark, model, readings, work_folder(spark, "scores"))
 
 
 def stream_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:

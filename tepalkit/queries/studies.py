@@ -1,14 +1,18 @@
-"""Whole training jobs, run on a CSV export of ``flowers``."""
+"""Whole training jobs on ``flowers``, most of them run on a CSV export of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tepalkit.models import BAYES, FOREST, LOGREG, PERCEPTRON, TREE, Learner
+from tepalkit.models import BAYES, FOREST, GAUSSIAN_BAYES, LOGREG, PERCEPTRON, TREE, Learner
+from tepalkit.operators.run_reports import confusion_matrices
+from tepalkit.plans.preparation import FROM_PARQUET
+from tepalkit.plans.registry import registration_job
 from tepalkit.plans.step_search import logistic_search_job
 from tepalkit.plans.training import comparison_job, tuned_job
 from tepalkit.queries.inputs import flowers_as_csv
 from tepalkit.runtime import work_folder
+from tepalkit.sources.tables import read_table, table_path
 
 
 def _tuned(spark: SparkSession, tables: str, learner: Learner) -> DataFrame:
@@ -48,3 +52,12 @@ def five_model_comparison_job(spark: SparkSession, tables: str) -> DataFrame:
 def logreg_line_search_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every step of the search that lowers the penalty, then raises its L1 share, while TEST accuracy holds."""
     return logistic_search_job(spark, flowers_as_csv(spark, tables), work_folder(spark, "logreg-search"))
+
+
+def bayes_variants_confusion(spark: SparkSession, tables: str) -> DataFrame:
+    """Tune and register both kinds of naive Bayes, and show which TEST species each one confuses."""
+    folder = work_folder(spark, "bayes-variants")
+    comparison_job(spark, table_path(tables, "flowers"), f"{folder}/study", FROM_PARQUET, (BAYES, GAUSSIAN_BAYES))
+    runs = registration_job(spark, f"{folder}/study", f"{folder}/tables")
+    cells = confusion_matrices(runs, read_table(spark, f"{folder}/tables", "run_results"))
+    return runs.join(cells, "run_id").select("model", "species", "predicted_species", "row_count", "label_share")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tepalkit.task import Task
@@ -18,34 +19,43 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file with line breaks inside values is read by a single task, so none may grow beyond this.
+MAX_RECORDS_PER_FILE = 2_000_000
+
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     # With a null marker that occurs in no file, only unquoted empty fields become null.
     return spark.read.options(**DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open, so that its record goes on in the next line."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` in place of all that ``path`` held."""
-    writer = rows.write.mode("overwrite").options(**DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(path)
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE, partitionOverwriteMode="static")
+    writer.mode("overwrite").partitionBy(*partition_by).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """Read CSV under ``schema``, or infer the types in an extra pass if there is none.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file. Turn it off
-    for very large files whose records are single lines, so that Spark can split them.
+    Spark can split a file between tasks only if no quoted value holds a line break. Unless
+    ``multi_line`` says whether one does, a quick pass over the plain text finds out.
     """
-    reader = _reader(spark, multi_line)
+    reader = _reader(spark, _spans_lines(spark, path) if multi_line is None else multi_line)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
 def read_examples(
-    spark: SparkSession, path: str, task: Task, key_type: str = "bigint", multi_line: bool = True
+    spark: SparkSession, path: str, task: Task, key_type: str = "bigint", multi_line: bool | None = None
 ) -> DataFrame:
     """Read labelled rows from CSV, in any column order, without a pass to infer types.
 
@@ -53,6 +63,6 @@ def read_examples(
     """
     types = dict.fromkeys(task.features, DoubleType())
     types.update(dict.fromkeys(task.keys, StructType.fromDDL(key_type)))
-    names = _reader(spark, multi_line).csv(path).columns
+    names = _reader(spark, multi_line=True).csv(path).columns
     schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
     return read_csv(spark, path, schema, multi_line)

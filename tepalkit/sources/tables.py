@@ -1,4 +1,4 @@
-"""Parquet tables and the schemas of those that are read as streams."""
+"""Parquet tables and their declared schemas."""
 
 from __future__ import annotations
 
@@ -15,8 +15,11 @@ READINGS_SCHEMA = (
     f"reading_id bigint, flower_id bigint, {_MEASUREMENTS}, site_id bigint, "
     "measured_at timestamp_ntz, received_at timestamp_ntz"
 )
-DETERMINATIONS_SCHEMA = (
-    "determination_id bigint, flower_id bigint, species string, determined_at timestamp_ntz"
+DETERMINATIONS_SCHEMA = "determination_id bigint, flower_id bigint, species string, determined_at timestamp_ntz"
+RUNS_SCHEMA = (
+    "run_id bigint, study_id bigint, model string, finished_at timestamp_ntz, classes array<string>, "
+    "params struct<reg_param double, elastic_net double, max_depth int, impurity string, min_leaf_rows int, "
+    "num_trees int, subsampling_rate double, smoothing double, hidden_layers array<int>>"
 )
 RUN_RESULTS_SCHEMA = (
     f"run_id bigint, sample_id bigint, {_MEASUREMENTS}, label double, prediction double, "
@@ -38,3 +41,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write one folder per value of ``column``, each staged and then swapped as a whole; others stay as they are."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -10,7 +10,8 @@ from tepalkit.runtime import shuffle_partitions
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 LINE_END = "\n"
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
+SHELVES_PER_PARTITION = 8
 
 
 def scan_text(
@@ -32,7 +33,8 @@ def in_file_order(text: DataFrame) -> DataFrame:
     """Give freshly scanned lines a ``line_no`` that sorts them as they lie in their file.
 
     A large file is read by many tasks, so the number is a pair: the split, and the row's place in
-    its task. A scan yields its rows in a fixed order, so a retried task assigns the same pairs.
+    its task. A retried task assigns the same pairs, but a second scan may cut the files differently
+    once executors have come or gone. Persist the result if it is read more than once.
     """
     place = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
     return text.select("file", place.alias("line_no"), "line")
@@ -42,8 +44,10 @@ def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     """Write ``(file_id, line_no, line)`` rows as text files, one subfolder per piece of an upload.
 
     A long upload is cut into pieces that different tasks write. Each piece starts with the
-    upload's header, so that it can be read, or arrive in a stream, on its own.
+    upload's header, so that it can be read, or arrive in a stream, on its own. The subfolders stand
+    on shelves, which readers list side by side.
     """
+    partitions = shuffle_partitions(lines.sparkSession)
     pieces = lines.select("file_id", "line_no", "line").withColumn(
         "piece", F.expr(f"line_no div {lines_per_piece}")
     )
@@ -57,11 +61,12 @@ def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     (
         pieces.unionByName(repeated_headers)
         .withColumn("upload", F.concat_ws("_", "file_id", "piece"))
-        .repartition(shuffle_partitions(lines.sparkSession), "upload")
+        .withColumn("shelf", F.pmod(F.xxhash64("upload"), SHELVES_PER_PARTITION * partitions))
+        .repartition(partitions, "shelf", "upload")
         .withColumn("line", _with_mark_kept())
-        .sortWithinPartitions("upload", "line_no")
-        .select("upload", "line")
-        .write.partitionBy("upload")
+        .sortWithinPartitions("shelf", "upload", "line_no")
+        .select("shelf", "upload", "line")
+        .write.partitionBy("shelf", "upload")
         .text(folder, lineSep=LINE_END)
     )
 
@@ -69,7 +74,7 @@ def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
 def _with_mark_kept() -> Column:
     """Readers drop one byte order mark at the start of a file, so one that is data is doubled."""
     line = F.col("line")
-    is_first = F.expr("row_number() OVER (PARTITION BY upload ORDER BY line_no) = 1")
+    is_first = F.row_number().over(Window.partitionBy("shelf", "upload").orderBy("line_no")) == 1
     doubled = F.concat(F.lit(BYTE_ORDER_MARK), line)
     return F.when(is_first & line.startswith(BYTE_ORDER_MARK), doubled).otherwise(line)
 

@@ -30,7 +30,8 @@ FLOWERS_PER_BLOCK = 512
 
 _EVENT = ["flower_id", "is_truth", "time", "event_id", "species"]
 _STATE_SCHEMA = (
-    "flower_id array<bigint>, is_truth array<boolean>, time array<bigint>, event_id array<bigint>, species array<string>"
+    "flower_id array<bigint>, is_truth array<boolean>, time array<bigint>, "
+    "event_id array<bigint>, species array<string>"
 )
 
 
@@ -51,7 +52,8 @@ def track_confusion(
     matrix = PublishedTable(spark, f"{output_path}/matrix", MATRIX_SCHEMA)
     readings = pace.parquet(spark, readings_path, READINGS_SCHEMA).where(finite(*classifier.features))
     predictions = _events(classifier.classify(readings), False, *READING_ORDER, classifier.predicted_column)
-    truths = _events(pace.parquet(spark, determinations_path, DETERMINATIONS_SCHEMA), True, *DETERMINATION_ORDER, "species")
+    determinations = pace.parquet(spark, determinations_path, DETERMINATIONS_SCHEMA)
+    truths = _events(determinations, True, *DETERMINATION_ORDER, "species")
     events = predictions.union(truths)
     moves = (
         events.mapInPandas(_latest_in_task, events.schema)

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tepalkit.functions.numeric import finite_or_null, row_per_feature
-from tepalkit.operators.metrics import METRICS, class_counts, confusion_counts, weighted_metrics
+from tepalkit.functions.numeric import finite, finite_or_null, row_per_feature
+from tepalkit.operators.metrics import METRICS_SCHEMA, class_counts, confusion_counts, weighted_metrics
 from tepalkit.operators.moments import Moments
 from tepalkit.operators.validation import usable
 from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.tables import READINGS_SCHEMA, RUN_RESULTS_SCHEMA
+from tepalkit.streaming.deliveries import first_deliveries
 from tepalkit.streaming.runner import CATCH_UP, Pace
 from tepalkit.task import FLOWERS
 
-METRICS_SCHEMA = "run_id bigint, dataset_type string, row_count bigint, " + ", ".join(f"{name} double" for name in METRICS)
+RUN_METRICS_SCHEMA = f"run_id bigint, dataset_type string, row_count bigint, {METRICS_SCHEMA}"
 DAYS_SCHEMA = (
     "measured_on date, feature string, finite_count bigint, missing_count bigint, mean double, "
     "below_range bigint, above_range bigint"
@@ -29,7 +30,7 @@ def track_run_metrics(spark: SparkSession, results_path: str, output_path: str,
     The state is the confusion counts alone; all metrics follow from them.
     """
     keys = ["run_id", "dataset_type"]
-    metrics = PublishedTable(spark, f"{output_path}/metrics", METRICS_SCHEMA)
+    metrics = PublishedTable(spark, f"{output_path}/metrics", RUN_METRICS_SCHEMA)
 
     def publish(confusion: DataFrame, batch_id: int) -> None:
         metrics.publish(weighted_metrics(class_counts(confusion, keys), keys), batch_id)
@@ -53,30 +54,35 @@ def check_daily_ranges(
         pace.parquet(spark, readings_path, READINGS_SCHEMA)
         .dropna(subset="measured_at")
         .select("reading_id", F.col("measured_at").cast("date").alias("measured_on"), *features)
-        .dropDuplicates(["reading_id"])
     )
-    pace.run(_range_summary(readings, features, trained), output_path, days.publish, mode="complete", large_state=True)
+
+    def add_to_days(batch: DataFrame, batch_id: int) -> None:
+        parts = days.read(before=batch_id).unionByName(_single_values(batch, features, trained))
+        totals = parts.groupBy("measured_on", "feature").agg(
+            F.sum("finite_count").alias("finite_count"),
+            F.sum("missing_count").alias("missing_count"),
+            F.try_divide(F.sum(F.col("mean") * F.col("finite_count")), F.sum("finite_count")).alias("mean"),
+            F.sum("below_range").alias("below_range"),
+            F.sum("above_range").alias("above_range"),
+        )
+        days.publish(totals, batch_id)
+
+    pace.run(first_deliveries(readings), output_path, add_to_days, mode="update", large_state=True)
     return days.read()
 
 
-def _range_summary(readings: DataFrame, features: Sequence[str], trained: Moments) -> DataFrame:
-    def compared(name: str) -> dict:
+def _single_values(readings: DataFrame, features: Sequence[str], trained: Moments) -> DataFrame:
+    """Every value as the row that its day would have if it were the only one."""
+
+    def summary(name: str) -> dict[str, Column]:
         position, value = features.index(name), finite_or_null(name)
-        has_range = F.lit(trained.count > 0)
+        comparable = finite(name) & F.lit(trained.count > 0)
         return {
-            "value": value,
-            "below": has_range & (value < float(trained.minimum[position])),
-            "above": has_range & (value > float(trained.maximum[position])),
+            "finite_count": finite(name).cast("bigint"),
+            "missing_count": (~finite(name)).cast("bigint"),
+            "mean": value,
+            "below_range": (comparable & (value < float(trained.minimum[position]))).cast("bigint"),
+            "above_range": (comparable & (value > float(trained.maximum[position]))).cast("bigint"),
         }
 
-    return (
-        readings.select("measured_on", row_per_feature(features, compared))
-        .groupBy("measured_on", "feature")
-        .agg(
-            F.count("value").alias("finite_count"),
-            F.count_if(F.isnull("value")).alias("missing_count"),
-            F.avg("value").alias("mean"),
-            F.count_if("below").alias("below_range"),
-            F.count_if("above").alias("above_range"),
-        )
-    )
+    return readings.select("measured_on", row_per_feature(features, summary))

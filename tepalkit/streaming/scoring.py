@@ -12,6 +12,7 @@ from tepalkit.operators.field_data import READING_IDS
 from tepalkit.operators.validation import require_columns
 from tepalkit.runtime import persisted
 from tepalkit.sources.tables import READINGS_SCHEMA, replace_table
+from tepalkit.streaming.deliveries import first_deliveries
 from tepalkit.streaming.runner import CATCH_UP, Pace, read_batches
 
 log = logging.getLogger(__name__)
@@ -20,11 +21,7 @@ log = logging.getLogger(__name__)
 def score_readings(
     spark: SparkSession, model_path: str, readings_path: str, output_path: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append every new reading to ``predictions``, or to ``unscorable``; return all predictions.
-
-    A delivery may be repeated at any later time, so there is no watermark: the state keeps the id,
-    and nothing else, of every reading seen.
-    """
+    """Append every new reading to ``predictions``, or to ``unscorable``, and return all predictions."""
     classifier = Classifier.load(spark, model_path)
     readings = pace.parquet(spark, readings_path, READINGS_SCHEMA)
     require_columns(readings, classifier.features)
@@ -38,7 +35,7 @@ def score_readings(
             unscorable = replace_table(batch.where(~scorable), f"{output_path}/unscorable/batch={batch_id}")
         log.info("batch %d: set aside %d readings that cannot be scored", batch_id, unscorable.count())
 
-    first_deliveries = readings.select(*READING_IDS, *classifier.features).dropDuplicates(["reading_id"])
-    pace.run(first_deliveries, output_path, append, large_state=True)
+    new_readings = first_deliveries(readings.select(*READING_IDS, *classifier.features))
+    pace.run(new_readings, output_path, append, mode="update", large_state=True)
     schema = f"reading_id bigint, flower_id bigint, {classifier.predicted_column} string, confidence double"
     return read_batches(spark, f"{output_path}/predictions", schema)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -14,18 +12,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tepalkit.models.learner import Learner, Settings
+from tepalkit.models.learner import Learner, Predictor, Settings
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.metrics import METRICS, TIE_DECIMALS
 from tepalkit.operators.validation import fingerprint
-from tepalkit.runtime import MAX_CONCURRENT_JOBS, concurrently, local_frame
+from tepalkit.runtime import concurrently, digest, local_frame
 from tepalkit.sources.files import list_names, read_document, write_document
-from tepalkit.tuning.held_out import judge_parts
+from tepalkit.tuning.held_out import Scores, judge_parts
 
 Grid = Mapping[str, Sequence]
 
-# One candidate's results: for each fold, the held-out row count and every metric.
-FoldScores = list[dict[str, float]]
+# One candidate's scores, fold by fold.
+FoldScores = list[Scores]
 
 _SQL_TYPES = {int: "int", float: "double", str: "string"}
 
@@ -35,10 +33,6 @@ def expand(grid: Grid) -> list[dict[str, Any]]:
     return [dict(zip(grid, values)) for values in product(*grid.values())]
 
 
-def digest(description: object) -> str:
-    return hashlib.sha256(json.dumps(description, sort_keys=True).encode()).hexdigest()[:24]
-
-
 @dataclass(frozen=True)
 class ScoreStore:
     """Finished scores as small documents, filed under a digest of the data that they hold for."""
@@ -145,17 +139,16 @@ def cross_validate(
             store.add(new_scores)
         return new_scores
 
-    at_once = max(1, MAX_CONCURRENT_JOBS // train.split.folds)
+    at_once = max(1, train.fits_at_once // train.split.folds)
     for new_scores in concurrently(train.spark, score_and_store, families.values(), at_once):
         scores.update(new_scores)
     return SearchResult(candidates, [scores[digest(candidate)] for candidate in settings], metric)
 
 
 def _score_family(learner: Learner, train: Examples, family: list[Settings]) -> dict[str, FoldScores]:
-    folds = range(train.split.folds)
-    predictors = concurrently(train.spark, lambda fold: learner.fit_family(train.other_folds(fold), family), folds)
-    metrics = judge_parts(train.train, F.col("fold"), predictors)
-    return {
-        digest(candidate): [{name: metrics[fold, position][name] for name in ("row_count", *METRICS)} for fold in folds]
-        for position, candidate in enumerate(family)
-    }
+    def fit_without(fold: int) -> Predictor:
+        return learner.fit_family(train.other_folds(fold), family)
+
+    predictors = concurrently(train.spark, fit_without, range(train.split.folds), train.fits_at_once)
+    by_fold = judge_parts(train.train, F.col("fold"), predictors)
+    return {digest(candidate): list(scores) for candidate, scores in zip(family, zip(*by_fold), strict=True)}

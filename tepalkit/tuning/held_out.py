@@ -2,60 +2,61 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tepalkit.models.learner import Predictor
+from tepalkit.operators.batch_sums import sum_over_batches
 from tepalkit.operators.examples import Examples
-from tepalkit.operators.metrics import weighted_metrics
 
-_COUNTS = ("labelled", "predicted", "correct")
-_COLUMNS = ("part", "candidate", "class_label", *_COUNTS)
+# The ``row_count`` of some held-out rows, and a candidate's metrics on them by name.
+Scores = dict[str, float]
 
 
-def judge(held_out: Examples, predict: Predictor) -> list[Row]:
-    """The metrics of each of the predictor's candidates, in order; none if there are no rows."""
-    metrics = judge_parts(held_out, F.lit(0), [predict])
-    return [metrics[key] for key in sorted(metrics)]
+def judge(held_out: Examples, predict: Predictor) -> list[Scores]:
+    """The scores of each of the predictor's candidates, in order; none if there are no rows."""
+    return judge_parts(held_out, F.lit(0), [predict])[0] if held_out.count else []
 
 
-def judge_parts(held_out: Examples, part: Column, predictors: Sequence[Predictor]) -> dict[tuple[int, int], Row]:
-    """Metrics by part and candidate, where ``predictors[i]`` predicts the rows whose ``part`` is i.
-
-    Tasks keep only three counts per candidate and class, so nothing that grows with the rows is
-    shuffled or collected.
-    """
+def judge_parts(held_out: Examples, part: Column, predictors: Sequence[Predictor]) -> list[list[Scores]]:
+    """Scores by part and candidate. ``predictors[i]`` predicts the rows whose ``part`` is i; every part has some."""
     class_count = len(held_out.classes)
 
-    def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros((len(_COUNTS), class_count)))
-        for batch in batches:
-            parts, labels, copies, *features = (column.to_numpy() for column in batch.columns)
-            for number in np.unique(parts):
-                here = np.flatnonzero(parts == number)
-                truth, weight = labels[here], copies[here]
-                labelled = np.bincount(truth, weight, class_count)
-                values = np.array([feature[here] for feature in features]).T
-                for candidate, guess in enumerate(predictors[number](values)):
-                    predicted = np.bincount(guess, weight, class_count)
-                    correct = np.bincount(truth, weight * (guess == truth), class_count)
-                    totals[number, candidate] += (labelled, predicted, correct)
-        for key, counts in totals.items():
-            columns = np.array(np.broadcast_arrays(*key, np.arange(class_count), *counts), dtype=np.int64)
-            yield pa.record_batch(list(columns), names=_COLUMNS)
+    def count_classes(parts: np.ndarray, labels: np.ndarray, copies: np.ndarray, *features: np.ndarray) -> np.ndarray:
+        values, counts = np.column_stack(features), []
+        for number, predict in enumerate(predictors):
+            here = parts == number
+            truth, weight = labels[here], copies[here]
+            for guess in predict(values[here]):
+                counts.append(np.bincount(truth, weight, class_count))
+                counts.append(np.bincount(guess, weight, class_count))
+                counts.append(np.bincount(truth, weight * (guess == truth), class_count))
+        return np.array(counts, dtype=float)
 
     rows = held_out.rows.select(
-        part.alias("_part"),
+        part,
         F.col("label").cast("int"),
-        held_out.copies.cast("double").alias("_weight"),
+        held_out.copies.cast("double"),
         *(F.col(name).cast("double") for name in held_out.task.features),
     )
-    per_task = rows.mapInArrow(count_classes, ", ".join(f"{name} bigint" for name in _COLUMNS))
-    per_class = per_task.groupBy(*_COLUMNS[:3]).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    metrics = weighted_metrics(per_class, ["part", "candidate"]).collect()
-    return {(row["part"], row["candidate"]): row for row in metrics}
+    totals = sum_over_batches(rows, count_classes, held_out.partitions).reshape(len(predictors), -1, 3, class_count)
+    return [[_scores(*counts) for counts in candidates] for candidates in totals]
+
+
+def _scores(labelled: np.ndarray, predicted: np.ndarray, correct: np.ndarray) -> Scores:
+    """What ``weighted_metrics`` gives for a table of class counts, for counts that are already local."""
+
+    def averaged(hits: np.ndarray, chances: np.ndarray) -> float:
+        return float(np.average(hits / np.maximum(chances, 1), weights=labelled))
+
+    accuracy = float(correct.sum() / labelled.sum())
+    return {
+        "row_count": int(labelled.sum()),
+        "accuracy": accuracy,
+        "f1": averaged(2 * correct, labelled + predicted),
+        "weighted_precision": averaged(correct, predicted),
+        "weighted_recall": accuracy,
+    }

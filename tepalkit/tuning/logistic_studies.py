@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tepalkit.models import LOGREG
 from tepalkit.models.learner import predictor
+from tepalkit.models.logistic import CONVERGED
 from tepalkit.operators.examples import Examples
 from tepalkit.runtime import concurrently, local_frame
 from tepalkit.tuning.held_out import judge
@@ -16,7 +17,8 @@ from tepalkit.tuning.held_out import judge
 def regularisation_path(examples: Examples, reg_params: Sequence[float]) -> DataFrame:
     """Per strength of the ridge penalty: the TRAIN ``objective`` and the TEST ``accuracy``."""
     with LOGREG.prepared(examples.train) as train:
-        fits = concurrently(examples.spark, lambda value: LOGREG.minimise(train, reg_param=value), reg_params)
+        fit = LOGREG.path(train)
+        fits = [fit(reg_param=value, **CONVERGED) for value in reg_params]
     metrics = judge(examples.test, predictor([classifier for classifier, _ in fits]))
     rows = [
         (step, reg_params[step], objective, metrics[step]["accuracy"] if metrics else None)
@@ -31,12 +33,13 @@ def compare_feature_sets(
     """Per named set of features, on the same rows: the TRAIN ``objective`` and TEST scores."""
 
     def assess(name: str) -> tuple:
-        with LOGREG.prepared(examples.with_features(feature_sets[name])) as narrowed:
-            classifier, objective = LOGREG.minimise(narrowed.train, reg_param=reg_param)
-            metrics = judge(narrowed.test, predictor([classifier]))
+        narrowed = ready.with_features(feature_sets[name])
+        classifier, objective = LOGREG.path(narrowed.train)(reg_param=reg_param, **CONVERGED)
+        metrics = judge(narrowed.test, predictor([classifier]))
         scores = (metrics[0]["accuracy"], metrics[0]["f1"]) if metrics else (None, None)
         return name, objective, examples.test.count, *scores
 
-    rows = concurrently(examples.spark, assess, feature_sets)
+    with LOGREG.prepared(examples) as ready:
+        rows = concurrently(examples.spark, assess, feature_sets)
     schema = "feature_set string, objective double, test_rows bigint, accuracy double, f1 double"
     return local_frame(examples.spark, rows, schema)

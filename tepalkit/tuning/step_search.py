@@ -10,6 +10,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.models import BAYES, LOGREG
+from tepalkit.models.learner import predictor
+from tepalkit.models.logistic import CONVERGED
 from tepalkit.operators.examples import Examples
 from tepalkit.runtime import local_frame
 from tepalkit.tuning.held_out import judge
@@ -24,6 +26,9 @@ REG_START, REG_STEP, REG_STEPS = 0.02, -0.001, 20
 L1_STEP, MAX_L1_STEPS = 0.00002, 50_001
 DEFAULT_L1_STEPS = 20
 
+# A trial goes on from the one before it, and seldom needs more than two of its iterations.
+TRIAL_SETTINGS = {**CONVERGED, "max_iterations": 20}
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -53,7 +58,8 @@ def walk(phase: int, candidates: Sequence[dict], accuracies: Iterable[float], be
             break
         best = accuracy
     log.info("phase %d stopped: %s", phase, stop_reason(trials, phase))
-    return trials + [Trial(phase, step, candidates[step], None, SKIPPED) for step in range(len(trials), len(candidates))]
+    skipped = range(len(trials), len(candidates))
+    return trials + [Trial(phase, step, candidates[step], None, SKIPPED) for step in skipped]
 
 
 def last_accepted(trials: Sequence[Trial]) -> Trial:
@@ -71,11 +77,12 @@ def search_logistic(train: Examples, judged_on: Examples, l1_steps: int = DEFAUL
         raise ValueError(f"phase 2 takes 1 to {MAX_L1_STEPS} steps, the last of which is L1 share 1")
     train.require_rows("usable training")
     judged_on.require_rows("usable held-out")
+    fit = LOGREG.path(train)
 
     @cache
     def accuracy(reg_param: float, elastic_net: float) -> float:
-        predict = LOGREG.fit_family(train, [{"reg_param": reg_param, "elastic_net": elastic_net}])
-        return judge(judged_on, predict)[0]["accuracy"]
+        classifier, _ = fit(reg_param=reg_param, elastic_net=elastic_net, **TRIAL_SETTINGS)
+        return judge(judged_on, predictor([classifier]))[0]["accuracy"]
 
     ridge = [{"reg_param": value, "elastic_net": 0.0} for value in steps(REG_START, REG_STEP, REG_STEPS)]
     first = walk(1, ridge, _lazily(accuracy, ridge))

@@ -24,7 +24,8 @@ PARCEL_COLUMNS = ["--features", "weight,value", "--target", "label", "--key", ""
 def parcels(tmp_path):
     """A CSV file without ids, sorted by class, whose features and classes are whole numbers."""
     random = Random(5)
-    lines = [f"{size},{round(random.gauss(size, 2))},x,{random.randrange(9)}" for size in (10, 20, 30) for _ in range(50)]
+    sizes = sorted([10, 20, 30] * 50)
+    lines = [f"{size},{round(random.gauss(size, 2))},x,{random.randrange(9)}" for size in sizes]
     path = tmp_path / "parcels.csv"
     path.write_text("\n".join(["label,weight,remark,value", *lines]))
     return str(path)
@@ -54,7 +55,8 @@ def test_tuning_a_file_without_ids(spark, parcels, tmp_path, options):
     report, results = read_report(tmp_path / learner), pd.read_parquet(tmp_path / learner / "results")
     assert report["classes"] == ["10", "20", "30"] and report["accuracy"] > 0.85
     assert list(results.columns) == ["weight", "value", "label", "prediction", "probability", "dataset_type"]
-    assert results["dataset_type"].value_counts().to_dict() == {"TRAIN": report["train_rows"], "TEST": report["test_rows"]}
+    sides = results["dataset_type"].value_counts().to_dict()
+    assert sides == {"TRAIN": report["train_rows"], "TEST": report["test_rows"]}
     assert len(results) == 150
 
 
@@ -72,8 +74,8 @@ def test_cross_validation_writes_its_table(spark, parcels, tmp_path):
 
 
 def test_a_query_can_be_saved(spark, awkward, tmp_path):
-    main(["query", "model_leaderboard", awkward, "--save-to", str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), awkward, results_sql.LEADERBOARD)
+    main(["query", "model_leaderboard", awkward, "--save-to", str(tmp_path / "new")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "new")), awkward, results_sql.LEADERBOARD)
 
 
 def test_a_stream_command_runs_until_it_has_caught_up(spark, awkward, tmp_path, capsys):
@@ -85,7 +87,7 @@ def test_a_stream_command_runs_until_it_has_caught_up(spark, awkward, tmp_path,
 def test_python_tasks_need_no_installed_package(parcels, tmp_path):
     root = Path(tepalkit.__file__).parents[1]
     script = f"import sys; sys.path.insert(0, {str(root)!r}); from tepalkit.cli import main; main()"
-    environment = {**os.environ, "PYTHONPATH": ""}
+    environment = {**os.environ, "PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": "-c spark.ui.enabled=false pyspark-shell"}
     arguments = ["tune", "tree", parcels, str(tmp_path), *PARCEL_COLUMNS]
     subprocess.run([sys.executable, "-c", script, *arguments], cwd=tmp_path, env=environment, check=True, timeout=300)
     assert read_report(tmp_path / "tree")["accuracy"] > 0.85

@@ -17,6 +17,7 @@ NEED_A_MODEL = {
     searches.bayes_cv_scores,
     searches.bayes_line_search,
     studies.bayes_tuned_job,
+    studies.bayes_variants_confusion,
     deployed.batch_score_saved_model,
     deployed.predictions_upsert,
     deployed.deployed_accuracy_by_site,
@@ -70,7 +71,9 @@ def test_constant_measurements(spark, constant, query):
     assert_matches_sql(query(spark, constant), constant, SQL[query])
 
 
-@pytest.mark.parametrize("query", [features.scale_new_readings, fitted.per_site_bayes_models, splits.split_class_balance])
+@pytest.mark.parametrize(
+    "query", [features.scale_new_readings, fitted.per_site_bayes_models, splits.split_class_balance]
+)
 def test_no_train_side(spark, tmp_path, query):
     add_file(tmp_path, "flowers", [(key, 1.0, 2.0, 3.0, float(key), "alba", 1) for key in ids_in(None, 3)])
     add_file(tmp_path, "readings", [(1, 1, 1.0, 2.0, 3.0, 4.0, 1, None, 0)])

@@ -14,7 +14,7 @@ from tepalkit.queries.inputs import saved_bayes
 from tepalkit.sources import published
 from tepalkit.sources.tables import read_table, table_path
 from tests import brute_force
-from tests.support import add_file, assert_matches_sql, read_report
+from tests.support import NAN, add_file, assert_matches_sql, read_report
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,12 @@ def test_scoring_fails_clearly_on_wrong_columns_or_a_missing_model(spark, awkwar
         scoring_job(spark, str(tmp_path / "nothing"), readings, output)
 
 
+def test_a_reading_whose_only_fault_is_nan_is_set_aside(spark, model, tmp_path):
+    readings = [(key, key, 5.0, width, 1.5, 0.3, 1, None, 0) for key, width in enumerate([3.4, NAN])]
+    found = scoring_job(spark, model, add_file(tmp_path, "readings", readings), str(tmp_path / "out"))
+    assert (found.count(), read_report(tmp_path / "out")["unscorable_readings"]) == (1, 1)
+
+
 def test_loads_may_come_in_any_order_or_twice_and_a_stopped_merge_resumes(spark, awkward, model, tmp_path, monkeypatch):
     write_monthly_loads(read_table(spark, awkward, "readings"), str(tmp_path / "months"))
     months = sorted((tmp_path / "months").glob("month=*"), reverse=True)

@@ -112,7 +112,7 @@ def test_concurrent_work_overlaps_keeps_its_order_and_inherits_job_tags(spark):
 
     def work(item):
         barrier.wait()
-        return item, spark.sparkContext.getJobTags()
+        return item, set(spark.sparkContext.getJobTags())
 
     spark.sparkContext.addJobTag("trial")
     try:

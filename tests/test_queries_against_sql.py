@@ -52,6 +52,7 @@ SQL = {
     searches.bayes_cv_scores: searches_sql.BAYES_FOLD_SCORES,
     searches.bayes_line_search: searches_sql.BAYES_STEPS,
     studies.bayes_tuned_job: studies_sql.TUNED_BAYES_RESULTS,
+    studies.bayes_variants_confusion: studies_sql.BAYES_VARIANT_CELLS,
     results.saved_results_report_job: results_sql.RUN_METRICS,
     results.results_overwrite_latest: results_sql.LATEST_RESULTS,
     results.results_export_named: results_sql.NAMED_RESULTS,
@@ -64,6 +65,9 @@ SQL = {
     results.model_leaderboard: results_sql.LEADERBOARD,
     results.train_test_gap: results_sql.ACCURACY_GAPS,
     results.most_confident_errors: results_sql.CONFIDENT_ERRORS,
+    results.suspected_mislabels: results_sql.UNANIMOUS_ERRORS,
+    results.run_probability_scores: results_sql.PROBABILITY_SCORES,
+    results.confidence_calibration: results_sql.CALIBRATION,
     results.roc_curve: results_sql.ROC_POINTS,
     results.auc_one_vs_rest: results_sql.ROC_AREAS,
     deployed.batch_score_saved_model: deployed_sql.ALL_READINGS_CLASSIFIED,

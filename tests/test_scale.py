@@ -18,7 +18,7 @@ AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJo
 
 
 def largest_share(rows):
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
+    sizes = [row["count"] for row in rows.withColumn("part", F.spark_partition_id()).groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)
 
 

@@ -57,7 +57,8 @@ def test_the_split_by_content_keeps_copies_together(spark, request, data):
 
 
 def test_both_zeros_are_the_same_content(spark):
-    rows = spark.createDataFrame([(zero, f"class {n}") for n in range(20) for zero in (0.0, -0.0)], "x double, y string")
+    twins = [(zero, f"class {n}") for n in range(20) for zero in (0.0, -0.0)]
+    rows = spark.createDataFrame(twins, "x double, y string")
     assert Split("content").assign(rows, Task(("x",), "y")).select("y", "fold").distinct().count() == 20
 
 

@@ -56,9 +56,10 @@ def test_prepared_input_is_stored_by_side_with_labels_and_statistics(spark, awkw
 
 
 def test_a_long_upload_is_written_in_pieces_that_each_have_the_header(spark, tmp_path):
-    lines = spark.createDataFrame([(7, n, f"line {n}") for n in range(9, 0, -1)], "file_id long, line_no long, line string")
+    backwards = [(7, n, f"line {n}") for n in range(9, 0, -1)]
+    lines = spark.createDataFrame(backwards, "file_id long, line_no long, line string")
     write_uploads(lines, str(tmp_path / "uploads"), lines_per_piece=4)
-    pieces = [path.read_text().replace("line ", "").split() for path in sorted(tmp_path.rglob("part-*"))]
+    pieces = sorted(path.read_text().replace("line ", "").split() for path in tmp_path.rglob("part-*"))
     assert pieces == [["1", "2", "3"], ["1", "4", "5", "6", "7"], ["1", "8", "9"]]
 
 
@@ -90,7 +91,8 @@ def test_a_rerun_replaces_or_empties_only_its_own_folder(spark, tmp_path):
 
 
 def test_a_failed_publication_leaves_the_folders_as_they_were(spark, tmp_path):
-    runs = [add_file(tmp_path / str(run), "runs", [(run, 1, "tree", datetime(2025, 1, run), [], None)]) for run in (1, 2)]
+    rows = [(run, 1, "tree", datetime(2025, 1, run), [], None) for run in (1, 2)]
+    runs = [add_file(tmp_path / str(row[0]), "runs", [row]) for row in rows]
     results = add_file(tmp_path, "run_results", [(run, 1, *[None] * 7, "TEST") for run in (1, 2)])
     publish_job(spark, runs[0], results, str(tmp_path / "out"))
     # A corrupted file, made up for the test.
@@ -105,7 +107,7 @@ def test_an_export_replaces_the_earlier_one(spark, small, awkward, tmp_path):
         for tables in (small, awkward):
             found = export_job(spark, table_path(tables, "runs"), table_path(tables, "run_results"), str(tmp_path))
     assert_matches_sql(found, awkward, results_sql.NAMED_RESULTS)
-    assert len(list(tmp_path.glob("run_id=*"))) == 9
+    assert len(list(tmp_path.glob("export/run_id=*"))) == 9
 
 
 def test_a_published_table_shows_its_last_complete_version(spark, tmp_path):

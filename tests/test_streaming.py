@@ -75,7 +75,7 @@ def test_run_metrics_count_every_row_once(spark, awkward, tmp_path):
 def test_the_streamed_model_equals_the_batch_model(spark, awkward, model, tmp_path):
     flowers = table_path(awkward, "flowers")
     found = stop_and_resume(lambda pace: update_bayes(spark, flowers, str(tmp_path), pace))
-    assert_matches_sql(found, awkward, streams_sql.BAYES_OF_ALL_FLOWERS)
+    assert_matches_sql(found.withColumnRenamed("row_count", "flower_count"), awkward, streams_sql.BAYES_OF_ALL_FLOWERS)
     readings = spark.read.parquet(table_path(awkward, "readings"))
     streamed, batch = (Classifier.load(spark, path) for path in (str(tmp_path / "model"), model))
     assert_rows(streamed.classify(readings), tuples(batch.classify(readings)))
@@ -96,7 +96,8 @@ def test_the_confusion_matrix_counts_every_flower_once(spark, awkward, model, tm
 def test_a_flower_moves_between_cells_as_news_arrives(spark, tmp_path):
     long_sepals, long_petals = (9.0, 9.0, 1.0, 1.0), (1.0, 1.0, 9.0, 9.0)
     add_file(tmp_path, "flowers", [(1, *long_sepals, "alba", 1), (2, *long_petals, "rubra", 1)])
-    inputs = saved_bayes(spark, str(tmp_path)), add_file(tmp_path, "readings", []), add_file(tmp_path, "determinations", [])
+    watched = [add_file(tmp_path, table, []) for table in ("readings", "determinations")]
+    inputs = saved_bayes(spark, str(tmp_path)), *watched
 
     def after(table, *rows):
         add_file(tmp_path, table, rows)

@@ -16,7 +16,7 @@ from tepalkit.plans.step_search import validated_logistic_search
 from tepalkit.queries import searches, splits, studies
 from tepalkit.queries.inputs import flower_examples
 from tepalkit.tuning.cross_validation import SearchResult, cross_validate, expand
-from tepalkit.tuning.step_search import L1_STEP, MAX_L1_STEPS, search_logistic, steps, stop_reason, walk
+from tepalkit.tuning.step_search import L1_STEP, MAX_L1_STEPS, TRIAL_SETTINGS, search_logistic, steps, stop_reason, walk
 from tests import brute_force
 from tests.support import add_file, assert_rows, ids_in, read_report, tuples
 
@@ -79,7 +79,8 @@ def test_perceptron_scores_cover_the_grid_in_order(spark, small):
 def test_step_size_matters_only_under_gradient_descent(spark, small):
     with PERCEPTRON.prepared(flower_examples(spark, small).train) as train:
         for solver, matters in (("l-bfgs", False), ("gd", True)):
-            pair = [PERCEPTRON.complete({"solver": solver, "step_size": size, "max_iterations": 3}) for size in (0.05, 1)]
+            brief = {"solver": solver, "max_iterations": 3}
+            pair = [PERCEPTRON.complete({**brief, "step_size": size}) for size in (0.05, 1)]
             assert (PERCEPTRON.family(pair[0]) != PERCEPTRON.family(pair[1])) == matters
             assert (PERCEPTRON.fit(train, **pair[0]).model != PERCEPTRON.fit(train, **pair[1]).model) == matters
 
@@ -189,7 +190,8 @@ def test_the_logistic_search_obeys_its_rule(spark, small):
         else:
             assert outcome == "rejected" and accuracy > 0.88
             stopped.add(phase)
-    scored = LOGREG.train(examples.train, reg_param=chosen[0], elastic_net=chosen[1]).score(examples.test.rows)
+    from_scratch = LOGREG.train(examples.train, reg_param=chosen[0], elastic_net=chosen[1], **TRIAL_SETTINGS)
+    scored = from_scratch.score(examples.test.rows)
     assert scored.where("label = prediction").count() / examples.test.count == pytest.approx(best)
 
 
