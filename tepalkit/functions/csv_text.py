@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-INTEGER = r" *+[+-]?+[0-9]++ *+"
 DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 NUMBER_FIELD = rf'(?:"(?:{DECIMAL})?+"|(?:{DECIMAL})?+)'
 
@@ -21,15 +20,15 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def is_integer(field: Column) -> Column:
-    return _is(field, INTEGER)
-
-
 def is_decimal(field: Column) -> Column:
     """Digits with optional sign, point, exponent and surrounding spaces; not NaN or Infinity."""
     return _is(field, DECIMAL)
 
 
+def has_point_or_exponent(decimal: Column) -> Column:
+    return decimal.contains(".") | decimal.contains("e") | decimal.contains("E")
+
+
 def is_well_formed(line: Column, field_count: int | None = None) -> Column:
     """Whether every quote is in its place and, if a count is given, the line has that many fields."""
     repeats = "*" if field_count is None else f"{{{field_count - 1}}}"

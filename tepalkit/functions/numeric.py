@@ -48,9 +48,9 @@ def argmax(array: str) -> Column:
     return (F.array_position(array, F.array_max(array)) - 1).cast("int")
 
 
-def string_array(values: Sequence[str]) -> Column:
-    """A constant array of strings, passed to Spark in one piece however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def constant_array(values: Sequence, entry_type: str = "string") -> Column:
+    """An array literal, passed to Spark in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{entry_type}>")
 
 
 def row_per_feature(features: Sequence[str], fields: Callable[[str], dict[str, Column]]) -> Column:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tepalkit.functions.numeric import argmax, finite, string_array
+from tepalkit.functions.numeric import argmax, constant_array, finite
 from tepalkit.models.softmax import Gaussians, Network
 from tepalkit.models.tree_model import Trees
 from tepalkit.operators.scaling import MINMAX, Scaler
@@ -68,7 +68,7 @@ class Classifier:
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class by name, as ``predicted_<target>``, and its ``confidence``."""
         outputs = {
-            self.predicted_column: F.get(string_array(self.classes), F.col("prediction").cast("int")),
+            self.predicted_column: F.get(constant_array(self.classes), F.col("prediction").cast("int")),
             "confidence": F.array_max("probability"),
         }
         return self.score(rows).withColumns(outputs).drop("probability", "prediction")

@@ -42,16 +42,14 @@ def compare_with_global(models: DataFrame, examples: Examples, group: str, smoot
     """
     test = examples.test
     per_group = models.groupBy(group).agg(F.collect_list(F.struct("label", "log_prior", "log_weights")).alias("model"))
-    score = " + ".join(
-        f"{scaled} * c.log_weights[{position}]"
-        for position, scaled in enumerate(test.scaler(MINMAX).expressions(test.task.features))
-    )
+    score = " + ".join(f"_scaled[{place}] * c.log_weights[{place}]" for place in range(len(test.task.features)))
     own_prediction = F.expr(f"array_min(transform(model, c -> struct(-({score} + c.log_prior), c.label))).label")
     rows = test.rows.select(group, *test.task.keys, *test.task.features, "label")
     if examples.train.count:
         rows = BAYES.fit(examples.train, smoothing=smoothing).score(rows).drop("probability")
     else:
         rows = rows.withColumn("prediction", F.lit(None).cast("double"))
+    rows = rows.withColumn("_scaled", test.scaler(MINMAX).array(test.task.features))
     tested = lookup_join(rows, per_group, [group], "left").select(
         group,
         F.lit(1).alias("test_rows"),

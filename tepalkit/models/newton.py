@@ -18,7 +18,7 @@ from tepalkit.operators.batch_sums import sum_over_batches
 MAX_PARAMETERS = 256
 
 # Shifting all intercepts alike changes no probability, so the Hessian alone cannot be inverted.
-DAMPING = 1e-10
+RELATIVE_DAMPING, MIN_DAMPING = 1e-10, 1e-14
 # No parameter moves further in one step: a rare class can have next to no curvature.
 MAX_MOVE = 8.0
 MAX_REWEIGHTINGS = 1000
@@ -40,7 +40,8 @@ class Expansion:
 
     def minimiser(self, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
         """Where the expansion plus the penalty is lowest. L1 is met as a ridge penalty of ``l1 / |weight|``."""
-        curvature = self.hessian + DAMPING * np.eye(len(self.terms))
+        damping = max(RELATIVE_DAMPING * self.hessian.trace(), MIN_DAMPING)
+        curvature = self.hessian + damping * np.eye(len(self.terms))
         pull = curvature @ self.terms - self.gradient
         terms = np.linalg.solve(curvature + np.diag(l1 + l2), pull)
         for _ in range(MAX_REWEIGHTINGS):

@@ -18,6 +18,9 @@ from tepalkit.operators.scaling import STANDARD
 MAX_BLOCK_ROWS = 128
 MIN_BLOCKS_PER_PARTITION = 500
 
+# A class that scores this much less than another has probability 0.
+HOPELESS_GAP = 1000.0
+
 
 def _are_layer_sizes(value: Any) -> bool:
     return isinstance(value, (list, tuple)) and all(isinstance(size, int) and size > 0 for size in value)
@@ -52,7 +55,12 @@ class Perceptron(Learner):
             seed=settings["seed"],
             blockSize=min(max(block_rows, 1), MAX_BLOCK_ROWS),
         ).fit(self.mllib_input(examples, len(examples.classes)))
-        return unpack_network(fitted.weights.toArray(), sizes)
+        network, trained = unpack_network(fitted.weights.toArray(), sizes), examples.by_label()
+        weights, biases = network.weights[-1], network.biases[-1]
+        # Far from all training rows, the unit of a class that had none could still win.
+        for label in set(range(sizes[-1])) - set(trained):
+            weights[label], biases[label] = weights[min(trained)], biases[min(trained)] - HOPELESS_GAP
+        return network
 
 
 def unpack_network(flat: np.ndarray, sizes: list[int]) -> Network:

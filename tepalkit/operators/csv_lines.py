@@ -6,7 +6,7 @@ what it needs to know of that header, so a large file is spread over tasks like
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tepalkit.functions import csv_text
@@ -22,8 +22,10 @@ HEADER = "header"
 TYPES = ("integer", "double", "string")
 
 
-def _headers(lines: DataFrame, file: str) -> DataFrame:
-    return lines.groupBy(file).agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
+def file_headers(lines: DataFrame, file: str, *aggregates: Column) -> DataFrame:
+    """Per file, its first line as ``header_no`` and ``header``, and any further ``aggregates``."""
+    first = F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
+    return lines.groupBy(file).agg(*first, *aggregates)
 
 
 def judge_lines(lines: DataFrame, file: str, task: Task) -> DataFrame:
@@ -35,7 +37,7 @@ def judge_lines(lines: DataFrame, file: str, task: Task) -> DataFrame:
     """
     names = [*task.features, task.target]
     proper = csv_text.split_fields(F.col("header")).eqNullSafe(F.lit(names))
-    headers = checkpointed(_headers(lines, file).withColumn("header_ok", proper))
+    headers = checkpointed(file_headers(lines, file).withColumn("header_ok", proper))
     line = F.col("line")
     verdict = (
         F.when(F.col("line_no") == F.col("header_no"), HEADER)
@@ -80,7 +82,7 @@ def infer_column_types(lines: DataFrame, file: str) -> DataFrame:
     Every line counts that is well formed, is not the header again, and has the header's number of
     fields. A file whose header is empty or malformed has no columns.
     """
-    headers = _headers(lines, file).select(file, "header", csv_text.split_fields(F.col("header")).alias("names"))
+    headers = file_headers(lines, file).select(file, "header", csv_text.split_fields(F.col("header")).alias("names"))
     headers = checkpointed(headers.dropna(subset="names"))
     widths = headers.select(file, "header", F.size("names").alias("width"))
     values = (
@@ -91,7 +93,7 @@ def infer_column_types(lines: DataFrame, file: str) -> DataFrame:
         .where("value != ''")
     )
     value = F.col("value")
-    breadth = F.when(csv_text.is_integer(value), 0).when(csv_text.is_decimal(value), 1).otherwise(2)
+    breadth = F.when(~csv_text.is_decimal(value), 2).when(csv_text.has_point_or_exponent(value), 1).otherwise(0)
     seen = values.groupBy(file, "position").agg(F.max(breadth).alias("breadth"), F.count("*").alias("value_count"))
     columns = headers.select(file, F.posexplode("names").alias("position", "column_name"))
     return (

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tepalkit.functions.numeric import string_array
+from tepalkit.functions.numeric import constant_array
 from tepalkit.operators.moments import Moments
 from tepalkit.operators.scaling import Scaler
 from tepalkit.operators.splitting import BY_ID, Split
@@ -56,19 +56,14 @@ class Examples:
     classes: tuple[str, ...]
     cells: dict[tuple[int, int | None], Moments]
     scaling_basis: Moments
-    # Known only while the rows are ``cached``.
+    # An upper bound, known only while the rows are ``cached``.
     partitions: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, task: Task, split: Split = BY_ID, scale_on_train: bool = False) -> Examples:
-        """Summarise the usable ones of ``rows`` in one aggregation.
-
-        Scaling statistics come from all usable rows, or with ``scale_on_train`` from the TRAIN side
-        alone, which keeps every trace of the TEST rows out of the model.
-        """
+    def of(cls, rows: DataFrame, task: Task, split: Split = BY_ID) -> Examples:
+        """Split the usable ones of ``rows``, and summarise them in one aggregation."""
         rows = split.assign(usable(rows, task), task)
-        examples = cls.from_summary(rows, summarise(rows, task), task, split)
-        return replace(examples, scaling_basis=_pool(examples.train.cells, task)) if scale_on_train else examples
+        return cls.from_summary(rows, summarise(rows, task), task, split)
 
     @classmethod
     def from_summary(cls, rows: DataFrame, summary: DataFrame, task: Task, split: Split) -> Examples:
@@ -86,7 +81,7 @@ class Examples:
         # A fixed order of the cells makes their pooled statistics repeatable to the last digit.
         collected.sort(key=lambda row: (row[0], str(row[1])))
         cells = {(labels[name], fold): Moments.from_row(moments) for name, fold, moments in collected}
-        label = F.array_position(string_array(classes), F.col(task.target).cast("string")) - 1
+        label = F.array_position(constant_array(classes), F.col(task.target).cast("string")) - 1
         return cls(rows.withColumn("label", label.cast("double")), task, split, classes, cells, _pool(cells, task))
 
     @property
@@ -126,6 +121,10 @@ class Examples:
             scaling_basis=self.scaling_basis.of_features(positions),
         )
 
+    def scaled_on_train(self) -> Examples:
+        """The same rows with scaling statistics of the TRAIN side alone, so that no TEST row shapes the model."""
+        return replace(self, scaling_basis=_pool(self.train.cells, self.task))
+
     def by_label(self) -> dict[int, Moments]:
         """The moments of every label that has rows here, in label order."""
         groups = defaultdict(list)
@@ -145,37 +144,44 @@ class Examples:
 
     @contextmanager
     def cached(self, merge_copies: bool = False) -> Iterator[Examples]:
-        """Hold just the columns that fitting reads, evenly partitioned, for repeated passes.
+        """Hold just the columns that fitting reads, for repeated passes; examples already held so are reused.
 
-        Rows are sorted inside their partitions, so a partition that is rebuilt after the loss of an
-        executor gives seeded row sampling the same rows in the same order. ``merge_copies`` keeps
-        one weighted row per distinct example, for learners that accept weights; measured values
-        have few digits, so the larger the table, the more it shrinks. Examples that are already
-        cached in the wanted form are used as they are.
+        ``merge_copies`` keeps one weighted row per distinct example, for learners that accept weights.
+        Measured values have few digits, so the larger the table, the more it shrinks.
+
+        Otherwise a table large enough to keep all cores busy stays in the partitions it is read in. A
+        smaller one is dealt out evenly, and sorted, so that a partition that is rebuilt after the loss
+        of an executor gives seeded row sampling the same rows in the same order.
         """
         if self.partitions and (COPIES in self.rows.columns) == merge_copies:
             yield self
             return
-        columns, partitions = [*self.task.features, "label", "fold"], self._even_partitions()
+        columns, partitions = [*self.task.features, "label", "fold"], self._partitions_for(self.count)
         if merge_copies:
-            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES)).repartition(partitions, *columns)
+            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
+        elif partitions > self._cores and self.rows.rdd.getNumPartitions() >= self._cores:
+            rows = self.rows.select(*columns)
         else:
             rows = self.rows.repartition(partitions, *self.task.keys).select(*columns)
-        with persisted(rows.sortWithinPartitions(F.xxhash64(*columns))) as rows:
-            rows.count()
-            yield replace(self, rows=rows, partitions=partitions)
+            rows = rows.sortWithinPartitions(F.xxhash64(*columns))
+        with persisted(rows):
+            partitions = self._partitions_for(rows.count())
+            yield replace(self, rows=rows.coalesce(partitions), partitions=partitions)
 
     @property
     def fits_at_once(self) -> int:
         """How many fits to overlap. Each caches vectors of its own, so one that fills the cluster runs alone."""
-        waiting_tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return max(1, min(MAX_CONCURRENT_JOBS, waiting_tasks // self._even_partitions()))
+        tasks_per_fit = self.partitions or self._partitions_for(self.count)
+        return max(1, min(MAX_CONCURRENT_JOBS, TASKS_PER_CORE * self._cores // tasks_per_fit))
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
 
-    def _even_partitions(self) -> int:
+    def _partitions_for(self, row_count: int) -> int:
         """All cores once there is work for them, then more."""
-        cores = self.spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.count / MIN_ROWS_PER_PARTITION))
-        return max(1, worthwhile, math.ceil(self.count / MAX_ROWS_PER_PARTITION))
+        worthwhile = min(self._cores, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
+        return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_PARTITION))
 
     def _subset(self, condition: str, folds: Sequence[int | None]) -> Examples:
         cells = {key: cell for key, cell in self.cells.items() if key[1] in folds}

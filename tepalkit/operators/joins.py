@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tepalkit.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 100_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,20 +40,18 @@ def lookup_join(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return rows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+    """An estimate on the safe side: every row as text, plus a word for each of its fields."""
+    row_size = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    return rows.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
     key_hash = F.xxhash64(*keys).alias("_key_hash")
+    counts = checkpointed(rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt))
     # Raising the threshold with the table keeps the list of frequent keys, 16 bytes each, small
     # enough to broadcast.
-    threshold = max(rows_per_salt, rows.count() // (MAX_BROADCAST_BYTES // 16))
-    frequent = checkpointed(
-        rows.groupBy(key_hash).agg(F.ceil(F.count("*") / threshold).alias("_salts")).where("_salts > 1")
-    )
+    threshold = max(rows_per_salt, (counts.agg(F.sum("count")).first()[0] or 0) // (MAX_BROADCAST_BYTES // 16))
+    frequent = counts.select("_key_hash", F.ceil(F.col("count") / threshold).alias("_salts")).where("_salts > 1")
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         counted = side.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")

@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tepalkit.operators.joins import join_on
-from tepalkit.runtime import checkpointed, shuffle_partitions
+from tepalkit.runtime import checkpointed, shuffle_partitions, work_folder
+from tepalkit.sources.tables import replace_table
+
+SAMPLES_PER_BAND = 30
 
 
 def first_per_group(
@@ -57,13 +61,14 @@ def running_counts(
     ``<name>_so_far`` for those up to and including it, and ``<name>_total`` for the whole group, as
     well as the group's following value as ``next_<value>``. Values must be finite.
 
-    The value axis is cut at approximate quantiles into bands of about equal size. Counts are
-    accumulated inside each band, then shifted by the totals of the bands before it. The cuts only
-    balance the work; the result is exact wherever they fall.
+    The counts per value are stored, and the value axis is cut into bands that hold about equally many
+    of them. Counts are accumulated inside each band, then shifted by the totals of the bands before
+    it. The cuts only balance the work; the result is exact wherever they fall.
     """
     ordered, earliest = (F.desc, F.max) if descending else (F.asc, F.min)
     points = rows.groupBy(*keys, value).agg(*(count.alias(name) for name, count in counts.items()))
-    points = Bucketizer(splits=_band_edges(rows, value), inputCol=value, outputCol="_band").transform(points)
+    points = replace_table(points, work_folder(rows.sparkSession, "counts"))
+    points = Bucketizer(splits=_band_edges(points, value), inputCol=value, outputCol="_band").transform(points)
 
     group = Window.partitionBy(*keys)
     by_band = group.orderBy(ordered("_band"))
@@ -96,7 +101,10 @@ def running_counts(
     )
 
 
-def _band_edges(rows: DataFrame, value: str) -> list[float]:
-    bands = 2 * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(value, [band / bands for band in range(1, bands)], 0.25 / bands)
-    return [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
+def _band_edges(points: DataFrame, value: str) -> list[float]:
+    """Evenly spaced values of a sample, whose size depends on the number of tasks and not on the data."""
+    bands = 2 * shuffle_partitions(points.sparkSession)
+    share = min(1.0, bands * SAMPLES_PER_BAND / max(points.count(), 1))
+    sample = np.sort(points.select(value).sample(share, seed=0).toArrow()[value])
+    cuts = np.unique(sample[SAMPLES_PER_BAND::SAMPLES_PER_BAND]).tolist()
+    return [-math.inf, *(cuts or [0.0]), math.inf]

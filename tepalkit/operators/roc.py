@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tepalkit.functions.numeric import finite
+from tepalkit.functions.numeric import constant_array, finite
 from tepalkit.operators.ordering import running_counts
+from tepalkit.runtime import shuffle_partitions
 
-# A sketch of m quantiles puts every share of cases within 1 / (2m) + 1 / SKETCH_ACCURACY of the
-# truth, wherever the scores crowd. That is 0.003 on either axis of a thinned curve, and twice
-# 0.0015 for an area.
+# Sketches put every share of cases within 1 / (2 * QUANTILES) + 1 / SKETCH_ACCURACY of the truth,
+# wherever the scores crowd. That is 0.0015 on either axis of a curve, and twice that for an area.
 SKETCH_ACCURACY = 2000
-CURVE_QUANTILES = 200
-AREA_QUANTILES = 500
+QUANTILES = 500
 CURVE_INTERVALS = 100
 
 # Each negative loses to the positives above it and to half of those that tie with it.
@@ -67,59 +67,67 @@ def roc_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _sketches(scored: DataFrame, keys: Sequence[str], quantiles: int) -> DataFrame:
-    """Per group and class, both kinds' counts and evenly spaced score quantiles, rising."""
-    shares = ", ".join(f"{(step + 0.5) / quantiles!r}D" for step in range(quantiles))
-    sketch = f"percentile_approx(if({{}}, score, NULL), array({shares}), {SKETCH_ACCURACY})"
+def _stand_ins(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A bounded number of weighted scores per group and class that stand in for all its cases.
+
+    Each is a quantile of the positives or of the negatives. Its weight, in ``positives`` or
+    ``negatives``, is ``QUANTILES`` times the cases it stands for. Input partitions are sketched in
+    shards, so that no task has to merge all sketches of a large group.
+    """
+    shards = math.isqrt(shuffle_partitions(scored.sparkSession))
+    shares = constant_array([(step + 0.5) / QUANTILES for step in range(QUANTILES)], "double")
     return (
         one_vs_rest_cases(scored, keys)
-        .groupBy(*keys, "class_index")
-        .agg(
-            F.expr("count_if(positive) AS positives"),
-            F.expr("count_if(NOT positive) AS negatives"),
-            F.expr(sketch.format("positive")).alias("positive_scores"),
-            F.expr(sketch.format("NOT positive")).alias("negative_scores"),
+        .withColumn("_shard", F.spark_partition_id() % shards)
+        .groupBy(*keys, "class_index", "positive", "_shard")
+        .agg(F.count("*").alias("cases"), F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("scores"))
+        .selectExpr(
+            *keys,
+            "class_index",
+            "explode(scores) AS score",
+            "if(positive, cases, 0L) AS positives",
+            "if(positive, 0L, cases) AS negatives",
         )
     )
 
 
 def thinned_roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``tpr`` reached at every whole percent of ``fpr``, in one pass that shuffles only sketches."""
-    sketches = _sketches(scored, keys, CURVE_QUANTILES).where("positives > 0 AND negatives > 0")
-    per_point = CURVE_QUANTILES // CURVE_INTERVALS
+    curve = Window.partitionBy(*keys, "class_index")
+
+    def share_so_far(kind: str) -> Column:
+        return F.try_divide(F.sum(kind).over(curve.orderBy(F.desc("score"))), F.sum(kind).over(curve))
+
+    reached = (
+        _stand_ins(scored, keys)
+        .withColumns({"tpr": share_so_far("positives"), "fpr": share_so_far("negatives")})
+        .dropna(subset=["tpr", "fpr"])
+        .groupBy(*keys, "class_index", F.ceil(F.col("fpr") * CURVE_INTERVALS).cast("int").alias("first_point"))
+        .agg(F.max("tpr").alias("tpr"))
+    )
+    # A rate holds until the next one is reached; before the first one, it is 0.
+    along = curve.orderBy("first_point")
+    start = F.when(F.row_number().over(along) == 1, 0).otherwise(F.col("first_point"))
+    end = F.lead("first_point", default=CURVE_INTERVALS + 1).over(along) - 1
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {CURVE_INTERVALS})) AS point_no")
-        # The highest negative that has to stay below the threshold; at the last point none has to.
-        .selectExpr("*", f"get(negative_scores, {CURVE_QUANTILES - 1} - {per_point} * point_no) AS barrier")
+        reached.withColumn("points", F.sequence(start, end))
+        .withColumn("point_no", F.explode("points"))
         .selectExpr(
             *keys,
             "class_index",
             "point_no",
             f"point_no / {CURVE_INTERVALS} AS fpr",
-            f"size(filter(positive_scores, s -> barrier IS NULL OR s > barrier)) / {CURVE_QUANTILES} AS tpr",
+            "if(point_no < first_point, 0D, tpr) AS tpr",
         )
     )
 
 
 def approximate_roc_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the mean of the classes' areas (``macro_auc``) and their pooled area (``micro_auc``).
-
-    Each quantile of a sketch stands in for its share of the cases, so the windows below hold a fixed
-    number of rows per class however many rows were scored.
-    """
-    stand_ins = _sketches(scored, keys, AREA_QUANTILES).selectExpr(
-        *keys,
-        "class_index",
-        """stack(2,
-            positive_scores, positives, 0L,
-            negative_scores, 0L, negatives
-        ) AS (scores, positives, negatives)""",
-    )
-    # Every stand-in counts for its own class and, under a null class, for the pool. Its weight is
-    # left multiplied by the number of quantiles, which cancels out of the area.
+    """Per group, the mean of the classes' areas (``macro_auc``) and their pooled area (``micro_auc``)."""
+    # Every stand-in counts for its own class and, under a null class, for the pool.
     points = (
-        stand_ins.withColumn("class_index", F.expr("explode(array(class_index, NULL))"))
-        .withColumn("score", F.explode("scores"))
+        _stand_ins(scored, keys)
+        .withColumn("class_index", F.expr("explode(array(class_index, NULL))"))
         .groupBy(*keys, "class_index", "score")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
@@ -127,7 +135,7 @@ def approximate_roc_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame
     areas = (
         points.withColumn("positives_so_far", F.sum("positives").over(so_far))
         .groupBy(*keys, "class_index")
-        .agg(F.expr(f"sum(positives + negatives) div {AREA_QUANTILES} AS cases"), F.expr(f"{_AREA} AS auc"))
+        .agg(F.expr(f"sum(positives + negatives) div {QUANTILES} AS cases"), F.expr(f"{_AREA} AS auc"))
     )
     return areas.groupBy(*keys).agg(
         F.max("cases").alias("cases"),

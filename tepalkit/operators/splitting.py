@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tepalkit.functions.numeric import stacked
+from tepalkit.functions.numeric import constant_array, stacked
 from tepalkit.operators.joins import lookup_join
 from tepalkit.runtime import checkpointed
 from tepalkit.task import Task
@@ -20,11 +20,11 @@ DRAW_RANGE = 16**7
 
 @dataclass(frozen=True)
 class Split:
-    """How rows are dealt out. Each row draws one number, which decides both its side and its fold.
+    """How rows are dealt out. Each draws a number: its last digit decides the side, and the rest the fold.
 
     ``id`` draws the first seven hex digits of the MD5 of the key, which any other tool can repeat.
     ``content`` hashes features and class, so that identical records stay on one side.
-    ``random`` hashes the key with the seed; without a key it draws by position in the input files.
+    ``random`` hashes the key with the seed, so that every seed gives another split.
     ``none`` puts every row on the TRAIN side, for a model that is to be deployed.
     """
 
@@ -41,12 +41,10 @@ class Split:
 
     def assign(self, rows: DataFrame, task: Task) -> DataFrame:
         """Add ``dataset_type`` (TRAIN or TEST) and ``fold``, which is null on the TEST side."""
-        trains = f"_draw % 10 < {self.train_tenths}"
-        sides = {
-            "dataset_type": F.expr(f"if({trains}, '{TRAIN}', '{TEST}')"),
-            "fold": F.expr(f"if({trains}, int((_draw div 10) % {self.folds}), NULL)"),
-        }
-        return rows.withColumn("_draw", self._draw(task)).withColumns(sides).drop("_draw")
+        # A lookup names the draw only once, so that a filter on side or fold hashes only once.
+        folds = [fold if tenth < self.train_tenths else None for fold in range(self.folds) for tenth in range(10)]
+        fold = F.get(constant_array(folds, "int"), (self._draw(task) % len(folds)).cast("int"))
+        return rows.withColumn("fold", fold).withColumn("dataset_type", F.nvl2("fold", F.lit(TRAIN), F.lit(TEST)))
 
     def require_folds(self, present: Iterable[int | None]) -> None:
         if empty := sorted(set(range(self.folds)) - set(present)):
@@ -60,12 +58,10 @@ class Split:
             return F.lit(0)
         if self.by == "content":
             return F.pmod(F.xxhash64(F.lit(self.seed), *task.features, task.target), DRAW_RANGE)
-        if self.by == "random" and task.key:
-            return F.pmod(F.xxhash64(F.lit(self.seed), task.key), DRAW_RANGE)
-        if self.by == "random":
-            return F.floor(F.rand(self.seed) * DRAW_RANGE)
         if task.key is None:
-            raise ValueError("rows without a key cannot be split by id; split by content or at random")
+            raise ValueError("rows without a key can only be split by content")
+        if self.by == "random":
+            return F.pmod(F.xxhash64(F.lit(self.seed), task.key), DRAW_RANGE)
         return F.expr(f"bigint(conv(substr(md5(string(`{task.key}`)), 1, 7), 16, 10))")
 
 
@@ -74,9 +70,9 @@ ALL_TRAIN = Split("none")
 
 
 def assign_folds(rows: DataFrame, task: Task, split: Split = BY_ID) -> DataFrame:
-    """The TRAIN rows with their ``fold``; fails if a fold would be empty."""
+    """The TRAIN rows with their ``fold``; fails if a fold would be empty. One row of each settles that."""
     train = split.assign(rows, task).where(F.col("dataset_type") == TRAIN)
-    split.require_folds(row["fold"] for row in train.select("fold").distinct().collect())
+    split.require_folds(fold for fold in range(split.folds) if not train.where(F.col("fold") == fold).isEmpty())
     return train
 
 

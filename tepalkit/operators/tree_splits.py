@@ -7,25 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tepalkit.functions.numeric import row_per_feature, stacked, string_array
+from tepalkit.functions.numeric import constant_array, stacked
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.ordering import first_per_group, running_counts
+from tepalkit.runtime import local_frame
 
 # Gains equal to this many decimals tie.
 GAIN_DECIMALS = 12
 
 
-def cut_points(rows: DataFrame, features: Sequence[str], bins: int = 32, accuracy: int = 10_000) -> DataFrame:
-    """Per feature, the values that cut it into ``bins`` of equal frequency, to 1 / ``accuracy``."""
-    shares = F.expr(f"array({', '.join(f'{cut / bins!r}D' for cut in range(1, bins))})")
-    cuts = row_per_feature(
-        features, lambda name: {"cuts": F.percentile_approx(F.col(name).cast("double"), shares, accuracy)}
-    )
-    return (
-        rows.agg(cuts)
-        .select("feature", F.posexplode("cuts").alias("position", "threshold"))
-        .selectExpr("feature", "position + 1 AS cut_no", "threshold")
-    )
+def cut_points(rows: DataFrame, features: Sequence[str], bins: int = 32, rank_error: float = 0.0005) -> DataFrame:
+    """Per feature, the values that cut it into ``bins`` of equal frequency, give or take ``rank_error`` of the rows.
+
+    Unlike ``percentile_approx``, ``approxQuantile`` merges its sketches in a tree and not in a single task.
+    """
+    quantiles = rows.approxQuantile(list(features), [cut / bins for cut in range(1, bins)], rank_error)
+    cuts = [(name, *cut) for name, values in zip(features, quantiles) for cut in enumerate(values, start=1)]
+    return local_frame(rows.sparkSession, cuts, "feature string, cut_no int, threshold double")
 
 
 def _gini(counts: Sequence[str], size: str) -> str:
@@ -73,7 +71,7 @@ def best_splits(examples: Examples) -> DataFrame:
     winners = first_per_group(candidates, ["impurity", "position"], [by_gain, "threshold"], 1, "_place")
     return winners.select(
         "impurity",
-        F.get(string_array(features), "position").alias("feature"),
+        F.get(constant_array(features), "position").alias("feature"),
         "threshold",
         "gain",
         "left_rows",

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tepalkit.operators.examples import Examples
+from tepalkit.operators.examples import Examples, summarise
 from tepalkit.operators.scaling import MINMAX, STANDARD, UNSCALED
 from tepalkit.operators.splitting import BY_ID, Split
 from tepalkit.operators.validation import faults, is_usable, require_task_columns
@@ -18,6 +18,7 @@ from tepalkit.sources.tables import replace_table
 from tepalkit.task import FLOWERS, Task
 
 INPUT_FORMATS = ("csv", "csv-inferred", "parquet")
+ROW_ID = "row_id"
 
 
 def screen(rows: DataFrame, task: Task, output_path: str) -> tuple[DataFrame, DataFrame]:
@@ -51,12 +52,17 @@ class Setup:
     def load(self, spark: SparkSession, input_path: str, output_path: str) -> tuple[Examples, dict[str, int]]:
         """The usable examples, and the row counts for the job's report.
 
-        The input is parsed once, into ``<output_path>/input``; every later pass reads that Parquet.
+        The input is parsed and split once, into ``<output_path>/input``; every later pass reads that
+        Parquet. Rows without a key are given a ``row_id`` on the way.
         """
-        rows = self.read(spark, input_path)
-        require_task_columns(rows, self.task)
-        usable, quarantined = screen(rows.select(*self.task.columns), self.task, f"{output_path}/input")
-        examples = Examples.of(usable, self.task, self.split, self.scale_on_train)
+        rows, task = self.read(spark, input_path), self.task
+        require_task_columns(rows, task)
+        if task.key is None:
+            rows, task = rows.withColumn(ROW_ID, F.monotonically_increasing_id()), replace(task, key=ROW_ID)
+        usable, quarantined = screen(self.split.assign(rows.select(*task.columns), task), task, f"{output_path}/input")
+        examples = Examples.from_summary(usable, summarise(usable, task), task, self.split)
+        if self.scale_on_train:
+            examples = examples.scaled_on_train()
         return examples, {
             "unusable_rows": quarantined.count(),
             "train_rows": examples.train.count,

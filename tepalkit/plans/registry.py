@@ -44,8 +44,6 @@ def registration_job(spark: SparkSession, study_path: str, tables_path: str, stu
     return runs
 
 
-def _sample_id(scored: DataFrame, key: str | None) -> Column:
-    """The key as a number. Rows without one are only told apart, and cannot be matched between runs."""
-    if key is None:
-        return F.monotonically_increasing_id()
+def _sample_id(scored: DataFrame, key: str) -> Column:
+    """The key itself if it is a whole number, otherwise its hash."""
     return F.col(key).cast("bigint") if isinstance(scored.schema[key].dataType, IntegralType) else F.xxhash64(key)

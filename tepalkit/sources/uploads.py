@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tepalkit.runtime import shuffle_partitions
+from tepalkit.operators.csv_lines import file_headers
+from tepalkit.operators.joins import lookup_join
+from tepalkit.runtime import checkpointed, shuffle_partitions
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 LINE_END = "\n"
@@ -43,27 +45,24 @@ def in_file_order(text: DataFrame) -> DataFrame:
 def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write ``(file_id, line_no, line)`` rows as text files, one subfolder per piece of an upload.
 
-    A long upload is cut into pieces that different tasks write. Each piece starts with the
-    upload's header, so that it can be read, or arrive in a stream, on its own. The subfolders stand
-    on shelves, which readers list side by side.
+    The lines of a long upload are dealt out to pieces that different tasks write. Each piece starts
+    with the upload's header, so that it can be read, or arrive in a stream, on its own. The
+    subfolders stand on shelves, which readers list side by side.
     """
-    partitions = shuffle_partitions(lines.sparkSession)
-    pieces = lines.select("file_id", "line_no", "line").withColumn(
-        "piece", F.expr(f"line_no div {lines_per_piece}")
-    )
-    starts = pieces.groupBy("file_id", "piece").agg(F.min(F.struct("line_no", "line")).alias("start"))
-    headers = starts.groupBy("file_id").agg(F.min("start").alias("header"))
-    repeated_headers = (
-        starts.join(headers, "file_id")
-        .where(F.col("start") != F.col("header"))
-        .select("file_id", "header.line_no", "header.line", "piece")
+    uploads = checkpointed(file_headers(lines, "file_id", F.ceil(F.count("*") / lines_per_piece).alias("pieces")))
+    every_piece = F.expr("explode(sequence(0, pieces - 1))")
+    heads = uploads.select("file_id", every_piece, "header_no", _with_mark_kept("header"))
+    bodies = (
+        lookup_join(lines, uploads.drop("header"), ["file_id"])
+        .where(F.col("line_no") != F.col("header_no"))
+        .select("file_id", F.pmod(F.xxhash64("line_no"), "pieces").alias("piece"), "line_no", "line")
     )
+    partitions = shuffle_partitions(lines.sparkSession)
     (
-        pieces.unionByName(repeated_headers)
+        bodies.union(heads)
         .withColumn("upload", F.concat_ws("_", "file_id", "piece"))
         .withColumn("shelf", F.pmod(F.xxhash64("upload"), SHELVES_PER_PARTITION * partitions))
-        .repartition(partitions, "shelf", "upload")
-        .withColumn("line", _with_mark_kept())
+        .repartition(partitions, "shelf")
         .sortWithinPartitions("shelf", "upload", "line_no")
         .select("shelf", "upload", "line")
         .write.partitionBy("shelf", "upload")
@@ -71,12 +70,9 @@ def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     )
 
 
-def _with_mark_kept() -> Column:
+def _with_mark_kept(first_line: str) -> Column:
     """Readers drop one byte order mark at the start of a file, so one that is data is doubled."""
-    line = F.col("line")
-    is_first = F.row_number().over(Window.partitionBy("shelf", "upload").orderBy("line_no")) == 1
-    doubled = F.concat(F.lit(BYTE_ORDER_MARK), line)
-    return F.when(is_first & line.startswith(BYTE_ORDER_MARK), doubled).otherwise(line)
+    return F.regexp_replace(first_line, f"^{BYTE_ORDER_MARK}", 2 * BYTE_ORDER_MARK)
 
 
 def upload_id(file: str) -> Column:

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import DataStreamReader
 from tepalkit.sources.files import is_file, list_names
 
 # For state with an entry per reading or flower: keep it on the executors' disks, not in their
-# heaps, and checkpoint only what a batch changed.
+# heaps, checkpoint only what a batch changed, and spare each write the lookup that counts entries.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

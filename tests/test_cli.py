@@ -54,7 +54,7 @@ def test_tuning_a_file_without_ids(spark, parcels, tmp_path, options):
     main(["tune", learner, parcels, str(tmp_path), *PARCEL_COLUMNS, *others])
     report, results = read_report(tmp_path / learner), pd.read_parquet(tmp_path / learner / "results")
     assert report["classes"] == ["10", "20", "30"] and report["accuracy"] > 0.85
-    assert list(results.columns) == ["weight", "value", "label", "prediction", "probability", "dataset_type"]
+    assert list(results.columns) == ["row_id", "weight", "value", "label", "prediction", "probability", "dataset_type"]
     sides = results["dataset_type"].value_counts().to_dict()
     assert sides == {"TRAIN": report["train_rows"], "TEST": report["test_rows"]}
     assert len(results) == 150

@@ -94,3 +94,13 @@ def test_learners_accept_a_single_class(spark, tmp_path, learner):
     examples = flower_examples(spark, str(tmp_path))
     scored = learner.train(examples.train).score(examples.rows).collect()
     assert [(row["prediction"], row["probability"]) for row in scored] == [(0.0, [1.0])] * len(EVERY_SIDE)
+
+
+@pytest.mark.parametrize("learner", [*LEARNERS.values(), GAUSSIAN_BAYES], ids=lambda learner: learner.name)
+def test_a_class_without_training_rows_has_probability_zero(spark, tmp_path, learner):
+    names = dict.fromkeys(ids_in(None, 5), "unseen") | dict(zip(ids_in(0, 4), ["alba", "rubra"] * 2))
+    rows = [(key, 1.0, 2.0, 3.0, 99.0 * (name == "unseen"), name, 1) for key, name in names.items()]
+    add_file(tmp_path, "flowers", rows)
+    examples = flower_examples(spark, str(tmp_path))
+    scored = learner.train(examples.train).score(examples.rows).collect()
+    assert examples.classes[0] == "unseen" and {row["probability"][0] for row in scored} == {0.0}

@@ -8,9 +8,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tepalkit import Task
+from tepalkit.models import FOREST
+from tepalkit.operators.examples import Examples
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.ordering import numbered, running_counts
 from tepalkit.queries import features, fitted, results, splits, uploads
+from tepalkit.queries.inputs import flower_examples
+from tepalkit.streaming.deliveries import first_deliveries
 from tests.support import assert_rows, executed_plan, session_settings, tuples
 
 # Keep shuffles as they are planned, the way they stay on large data.
@@ -59,6 +64,29 @@ def test_numbering_is_exact_across_partitions(spark):
         assert largest_share(found) < 0.25
 
 
+def test_a_large_table_is_cached_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("tepalkit.operators.examples.MAX_ROWS_PER_PARTITION", 10)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * cores, numPartitions=cores).selectExpr("id", "id % 7 AS x", "id % 3 AS y")
+    with Examples.of(rows, Task(("x",), "y", "id")).cached() as held:
+        assert "Exchange" not in executed_plan(held.rows)
+        assert (held.rows.count(), held.fits_at_once) == (100 * cores, 1)
+
+
+def test_a_seeded_forest_is_the_same_after_its_cached_rows_are_lost(spark, awkward, monkeypatch):
+    monkeypatch.setattr("tepalkit.operators.examples.MIN_ROWS_PER_PARTITION", 100)
+    with FOREST.prepared(flower_examples(spark, awkward)) as held:
+        before = FOREST.fit(held, num_trees=3).model.importances
+        spark.catalog.clearCache()
+        assert FOREST.fit(held, num_trees=3).model.importances == before
+
+
+def test_repeated_deliveries_are_merged_before_the_shuffle(spark):
+    copies = spark.range(3000, numPartitions=3).selectExpr("id % 2 AS reading_id")
+    assert_rows(first_deliveries(copies), [(0,), (1,)])
+    assert "partial_min" in executed_plan(first_deliveries(copies)).partition("Exchange")[2]
+
+
 @pytest.mark.parametrize("query", [results.results_preview, results.most_confident_errors])
 def test_top_rows_are_limited_before_the_shuffle(spark, awkward, query):
     assert re.search(r"WindowGroupLimit .* 20, Partial", executed_plan(query(spark, awkward)))
@@ -90,6 +118,8 @@ def test_metrics_read_only_test_rows_and_four_columns(spark, small):
         fitted.tree_best_splits,
         fitted.per_site_bayes_models,
         results.roc_curve,
+        results.roc_curve_thinned,
+        results.suspected_mislabels,
         results.confusion_matrix,
         results.model_pair_disagreement,
         results.runs_comparable_check,

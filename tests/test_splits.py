@@ -69,7 +69,7 @@ def test_other_ratios_and_fold_counts(spark, medium):
 
 
 def test_scaling_can_leave_out_the_test_side(spark, awkward):
-    examples = Examples.of(usable_flowers(spark, awkward), FLOWERS, scale_on_train=True)
+    examples = Examples.of(usable_flowers(spark, awkward), FLOWERS).scaled_on_train()
     train = brute_force.examples(awkward).query("is_train")[brute_force.FEATURES]
     assert examples.test.scaler("standard").offsets == pytest.approx(train.mean().tolist())
 

@@ -11,7 +11,7 @@ from tepalkit.plans.ingest import load_job
 from tepalkit.plans.preparation import FROM_PARQUET, preparation_job, screen
 from tepalkit.plans.saved_results import export_job, publish_job
 from tepalkit.queries import features_sql, results_sql
-from tepalkit.sources.csv_tables import read_examples, write_csv
+from tepalkit.sources.csv_tables import read_csv, read_examples, write_csv
 from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.tables import read_table, table_path
 from tepalkit.sources.uploads import write_uploads
@@ -28,6 +28,24 @@ def test_csv_changes_no_value_in_any_column_order(spark, awkward, tmp_path):
     assert sorted(map(repr, tuples(found))) == sorted(map(repr, tuples(flowers)))
 
 
+@pytest.mark.parametrize("line_breaks", [[], ["\r", "a\rb", "\n", "a\r\n", '"\n"']])
+def test_csv_keeps_odd_text(spark, tmp_path, line_breaks):
+    # Text made up for the test.
+    odd = [None, "", " ", '"', '""', '\\"', "#x", ",", "\t", "\0", "a\0", "\ufeffx", "\u2028", "\x85", "null", "\\N"]
+    rows = [(text, number, text) for number, text in enumerate(odd + line_breaks)]
+    schema = "first string, number int, last string"
+    write_csv(spark.createDataFrame(rows, schema).coalesce(1), str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path), schema), rows)
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_csv_file_is_split_between_tasks_unless_a_record_spans_lines(spark, tmp_path, name, is_split):
+    (tmp_path / "large.csv").write_text("\n".join([HEADER, *["1,2,3,4,alba"] * 500, f"1,2,3,4,{name}"]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_csv(spark, str(tmp_path))
+        assert (rows.count(), rows.rdd.getNumPartitions() > 1) == (501, is_split)
+
+
 def test_screening_puts_each_flower_in_exactly_one_folder(spark, awkward, tmp_path):
     flowers = read_table(spark, awkward, "flowers")
     screen(flowers, FLOWERS, str(tmp_path))
@@ -60,7 +78,8 @@ def test_a_long_upload_is_written_in_pieces_that_each_have_the_header(spark, tmp
     lines = spark.createDataFrame(backwards, "file_id long, line_no long, line string")
     write_uploads(lines, str(tmp_path / "uploads"), lines_per_piece=4)
     pieces = sorted(path.read_text().replace("line ", "").split() for path in tmp_path.rglob("part-*"))
-    assert pieces == [["1", "2", "3"], ["1", "4", "5", "6", "7"], ["1", "8", "9"]]
+    assert [piece[0] for piece in pieces] == ["1", "1", "1"]
+    assert sorted(line for piece in pieces for line in piece[1:]) == list("23456789")
 
 
 def test_a_file_read_by_many_tasks_has_one_header_and_its_lines_add_up(spark, tmp_path):
