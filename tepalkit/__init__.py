@@ -4,9 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
+from tepalkit.errors import InputError
 from tepalkit.task import FLOWERS, MEASUREMENTS, Task
 
-__all__ = ["FLOWERS", "MEASUREMENTS", "Task"]
+__all__ = ["FLOWERS", "MEASUREMENTS", "InputError", "Task"]
 
 # The few functions that run inside Python tasks travel with the task, so executors need no
 # installed copy of this package.

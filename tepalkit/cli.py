@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tepalkit.errors import InputError
 from tepalkit.models import GAUSSIAN_BAYES, LEARNERS, Learner
 from tepalkit.operators.field_data import READING_IDS
 from tepalkit.operators.metrics import METRICS
@@ -18,7 +19,7 @@ from tepalkit.operators.splitting import BY_ID, SPLIT_RULES, Split
 from tepalkit.plans.current_predictions import upsert_job
 from tepalkit.plans.deployment import retraining_job, scoring_job, training_job
 from tepalkit.plans.ingest import load_job
-from tepalkit.plans.preparation import INPUT_FORMATS, Setup, preparation_job, validation_job
+from tepalkit.plans.preparation import INPUT_FORMATS, Setup, Source, preparation_job, validation_job
 from tepalkit.plans.registry import registration_job
 from tepalkit.plans.saved_results import export_job, publish_job, report_job
 from tepalkit.plans.step_search import logistic_search_job
@@ -34,6 +35,7 @@ from tepalkit.task import FLOWERS, Task
 from tepalkit.tuning.step_search import DEFAULT_L1_STEPS, MAX_L1_STEPS
 
 ALL_LEARNERS = {**LEARNERS, GAUSSIAN_BAYES.name: GAUSSIAN_BAYES}
+SHOWN_ROWS = 50
 
 
 def run_query(spark: SparkSession, name: str, tables_path: str, save_to: str | None = None) -> DataFrame:
@@ -93,18 +95,22 @@ _COLUMN_OPTIONS = {
     "--features": {"type": _names, "default": FLOWERS.features, "help": "comma-separated numeric columns"},
     "--target": {"default": FLOWERS.target, "help": "the class column"},
 }
+_SOURCE_OPTIONS = {
+    **_COLUMN_OPTIONS,
+    "--key": {"default": FLOWERS.key, "help": "the id column, by default %(default)s; '' if there is none"},
+    "--key-type": {"default": "bigint", "help": "the SQL type of the id column in CSV"},
+    "--format": {"choices": INPUT_FORMATS, "default": "csv", "help": "csv-inferred infers the column types"},
+    "--single-line": {"action": "store_true", "help": "skip the check for CSV records that span lines"},
+}
 
 # The arguments that stand for each job parameter.
 ARGUMENTS = {
     "learner": {"learner": {"type": _learner, "help": ", ".join(ALL_LEARNERS)}},
     "name": {"name": {"choices": list(catalogue()), "metavar": "name", "help": "one of: %(choices)s"}},
     "task": _COLUMN_OPTIONS,
+    "source": _SOURCE_OPTIONS,
     "setup": {
-        **_COLUMN_OPTIONS,
-        "--key": {"default": FLOWERS.key, "help": "the id column; '' if there is none"},
-        "--key-type": {"default": "bigint", "help": "the SQL type of the id column in CSV"},
-        "--format": {"choices": INPUT_FORMATS, "default": "csv", "help": "csv-inferred infers the column types"},
-        "--single-line": {"action": "store_true", "help": "skip the check for CSV records that span lines"},
+        **_SOURCE_OPTIONS,
         "--split": {"choices": SPLIT_RULES, "help": "by default id, or random without an id column"},
         "--train-tenths": {"type": int, "default": BY_ID.train_tenths, "help": "tenths of the rows to train on"},
         "--folds": {"type": int, "default": BY_ID.folds},
@@ -130,16 +136,21 @@ ARGUMENTS = {
 }
 
 
-def _setup(options: Namespace) -> Setup:
+def _source(options: Namespace) -> Source:
     task = Task(options.features, options.target, options.key or None)
-    split = Split(options.split or ("id" if task.key else "random"), options.train_tenths, options.folds, options.seed)
-    multi_line = False if options.single_line else None
-    return Setup(task, split, options.scale_on_train, options.format, options.key_type, multi_line)
+    return Source(task, options.format, options.key_type, multi_line=False if options.single_line else None)
+
+
+def _setup(options: Namespace) -> Setup:
+    rule = options.split or ("id" if options.key else "random")
+    split = Split(rule, options.train_tenths, options.folds, options.seed)
+    return Setup(**vars(_source(options)), split=split, scale_on_train=options.scale_on_train)
 
 
 # Job parameters that are put together from several options.
 _COMPOSED = {
     "task": lambda options: Task(options.features, options.target),
+    "source": _source,
     "setup": _setup,
     "pace": lambda options: Pace(options.interval, options.files_per_batch),
 }
@@ -161,16 +172,23 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def _run(options: Namespace) -> None:
     command = COMMANDS[options.command]
     arguments = {
         name: _COMPOSED[name](options) if name in _COMPOSED else getattr(options, name)
         for name in _parameters(command.job)
     }
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tepalkit").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tepalkit {options.command}").getOrCreate()
     result = command.job(spark, **arguments)
     if command.shows_result:
-        result.show()
+        result.show(SHOWN_ROWS)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tepalkit").setLevel(logging.INFO)
+    try:
+        _run(parser.parse_args(argv))
+    except InputError as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

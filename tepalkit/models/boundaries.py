@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tepalkit.errors import InputError
 from tepalkit.models.classifier import Classifier
 from tepalkit.operators.examples import Examples
 
@@ -19,7 +20,7 @@ def boundary_grid(classifier: Classifier, examples: Examples, axes: Sequence[str
     predicted class and its ``confidence``.
     """
     if steps < 2:
-        raise ValueError("a grid needs at least 2 steps per axis")
+        raise InputError("a grid needs at least 2 steps per axis")
     basis, (x, y) = examples.scaling_basis, axes
     step_of = {x: "x_step", y: "y_step"}
     statistics = zip(examples.task.features, basis.minimum.tolist(), basis.maximum.tolist(), basis.mean.tolist())

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.functions.numeric import argmax, constant_array, finite
 from tepalkit.models.softmax import Gaussians, Network
 from tepalkit.models.tree_model import Trees
@@ -91,7 +92,7 @@ class Classifier:
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         document = read_document(spark, f"{path}/{DOCUMENT}")
         if document is None:
-            raise ValueError(f"no saved classifier in {path}")
+            raise InputError(f"no saved classifier in {path}")
         kind = document["model"]["kind"]
         if kind in _PLAIN_MODELS:
             model = _PLAIN_MODELS[kind](**document["model"]["parameters"])

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.models.classifier import Classifier
 from tepalkit.models.softmax import SoftmaxModel
 from tepalkit.models.tree_model import Trees
@@ -53,7 +54,7 @@ class Learner(ABC):
     def complete(self, given: Settings) -> dict[str, Any]:
         """``given`` with defaults for the rest; fails on an unknown or invalid setting."""
         if wrong := {name: given[name] for name in given if name not in self.applicable(given)}:
-            raise ValueError(f"invalid {self.name} settings {wrong}; it takes {', '.join(self.settings)}")
+            raise InputError(f"invalid {self.name} settings {wrong}; it takes {', '.join(self.settings)}")
         return {name: given.get(name, setting.default) for name, setting in self.settings.items()}
 
     def applicable(self, given: Settings) -> dict[str, Any]:

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.runtime import work_folder
 
 LEAF = -1
@@ -101,7 +102,7 @@ class Trees:
         """Read the nodes from MLlib's saved form, which alone has the class counts of inner nodes."""
         is_forest = isinstance(self.fitted, RandomForestClassificationModel)
         if (self.fitted.totalNumNodes if is_forest else self.fitted.numNodes) > MAX_NODES:
-            raise ValueError(f"the model has more than {MAX_NODES} nodes; lower its depth or tree count")
+            raise InputError(f"the model has more than {MAX_NODES} nodes; lower its depth or tree count")
         folder = work_folder(spark, "trees")
         self.fitted.save(folder)
         saved = spark.read.parquet(f"{folder}/data")

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.functions.numeric import constant_array
 from tepalkit.operators.moments import Moments
 from tepalkit.operators.scaling import Scaler
@@ -137,7 +138,7 @@ class Examples:
 
     def require_rows(self, what: str) -> None:
         if not self.cells:
-            raise ValueError(f"there are no {what} rows")
+            raise InputError(f"there are no {what} rows")
 
     def require_folds(self) -> None:
         self.split.require_folds(fold for _, fold in self.cells)
@@ -158,7 +159,7 @@ class Examples:
             return
         columns, partitions = [*self.task.features, "label", "fold"], self._partitions_for(self.count)
         if merge_copies:
-            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
+            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES)).coalesce(partitions)
         elif partitions > self._cores and self.rows.rdd.getNumPartitions() >= self._cores:
             rows = self.rows.select(*columns)
         else:

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.functions.numeric import finite, row_per_feature
 from tepalkit.operators.moments import Moments
 
@@ -32,7 +33,7 @@ class Scaler:
             MINMAX: (moments.minimum, moments.maximum - moments.minimum),
         }[method]
         if not np.isfinite([offsets, spreads]).all():
-            raise ValueError(f"the {method} scaler overflows; some feature values are absurdly large")
+            raise InputError(f"the {method} scaler overflows; some feature values are absurdly large")
         return cls(method, offsets.tolist(), spreads.tolist())
 
     @property

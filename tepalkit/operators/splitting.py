@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.functions.numeric import constant_array, stacked
 from tepalkit.operators.joins import lookup_join
 from tepalkit.runtime import checkpointed
@@ -35,9 +36,9 @@ class Split:
 
     def __post_init__(self) -> None:
         if self.by not in SPLIT_RULES:
-            raise ValueError(f"unknown split rule {self.by!r}; choose from {', '.join(SPLIT_RULES)}")
+            raise InputError(f"unknown split rule {self.by!r}; choose from {', '.join(SPLIT_RULES)}")
         if not 0 < self.train_tenths <= 10 or self.folds < 2:
-            raise ValueError("a split needs 1 to 10 tenths for training and at least 2 folds")
+            raise InputError("a split needs 1 to 10 tenths for training and at least 2 folds")
 
     def assign(self, rows: DataFrame, task: Task) -> DataFrame:
         """Add ``dataset_type`` (TRAIN or TEST) and ``fold``, which is null on the TEST side."""
@@ -48,7 +49,7 @@ class Split:
 
     def require_folds(self, present: Iterable[int | None]) -> None:
         if empty := sorted(set(range(self.folds)) - set(present)):
-            raise ValueError(
+            raise InputError(
                 f"fold {', '.join(map(str, empty))} is empty: "
                 f"too few usable training rows for {self.folds}-fold cross-validation"
             )
@@ -59,7 +60,7 @@ class Split:
         if self.by == "content":
             return F.pmod(F.xxhash64(F.lit(self.seed), *task.features, task.target), DRAW_RANGE)
         if task.key is None:
-            raise ValueError("rows without a key can only be split by content")
+            raise InputError("rows without a key can only be split by content")
         if self.by == "random":
             return F.pmod(F.xxhash64(F.lit(self.seed), task.key), DRAW_RANGE)
         return F.expr(f"bigint(conv(substr(md5(string(`{task.key}`)), 1, 7), 16, 10))")

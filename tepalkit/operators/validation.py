@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tepalkit.errors import InputError
 from tepalkit.functions.numeric import finite, stacked
 from tepalkit.task import Task
 
@@ -16,10 +17,10 @@ def require_columns(rows: DataFrame, numeric: Sequence[str], others: Sequence[st
     """Fail before any work is done if a column is missing or one of ``numeric`` holds no numbers."""
     types = {field.name: field.dataType for field in rows.schema}
     if missing := [name for name in (*others, *numeric) if name not in types]:
-        raise ValueError(f"missing column {', '.join(missing)}; the table has {', '.join(types)}")
+        raise InputError(f"missing column {', '.join(missing)}; the table has {', '.join(types)}")
     if wrong := [name for name in numeric if not isinstance(types[name], NumericType)]:
         found = ", ".join(f"{name} is {types[name].simpleString()}" for name in wrong)
-        raise ValueError(f"features must be numeric, but {found}")
+        raise InputError(f"features must be numeric, but {found}")
 
 
 def require_task_columns(rows: DataFrame, task: Task) -> None:

@@ -15,7 +15,7 @@ from tepalkit.operators.examples import Examples
 from tepalkit.operators.field_data import READING_IDS, distinct_readings
 from tepalkit.operators.run_reports import latest_finished
 from tepalkit.operators.splitting import ALL_TRAIN
-from tepalkit.plans.preparation import FROM_PARQUET, Setup
+from tepalkit.plans.preparation import FROM_PARQUET, Source
 from tepalkit.plans.reports import write_report
 from tepalkit.runtime import concurrently, side_by_side
 from tepalkit.sources.tables import replace_table
@@ -30,10 +30,10 @@ def training_job(
     input_path: str,
     model_path: str,
     settings: Settings | None = None,
-    setup: Setup = FROM_PARQUET,
+    source: Source = FROM_PARQUET,
 ) -> Classifier:
     """Fit on every usable row, and save the model with its scaling and class names."""
-    examples = Examples.of(setup.read(spark, input_path), setup.task, ALL_TRAIN)
+    examples = Examples.of(source.read(spark, input_path), source.task, ALL_TRAIN)
     classifier = learner.train(examples, **(settings or {}))
     classifier.save(spark, model_path)
     log.info("saved %s of %d rows with %s to %s", learner.name, examples.count, classifier.settings, model_path)

@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.operators.examples import Examples, summarise
 from tepalkit.operators.scaling import MINMAX, STANDARD, UNSCALED
 from tepalkit.operators.splitting import BY_ID, Split
@@ -30,12 +31,10 @@ def screen(rows: DataFrame, task: Task, output_path: str) -> tuple[DataFrame, Da
 
 
 @dataclass(frozen=True)
-class Setup:
-    """How a training job reads and divides its input. The defaults suit flowers in headered CSV."""
+class Source:
+    """How labelled rows are read. The defaults suit flowers in headered CSV."""
 
     task: Task = FLOWERS
-    split: Split = BY_ID
-    scale_on_train: bool = False
     input_format: str = "csv"
     key_type: str = "bigint"
     multi_line: bool | None = None
@@ -47,7 +46,15 @@ class Setup:
             return read_csv(spark, path, multi_line=self.multi_line)
         if self.input_format == "parquet":
             return spark.read.parquet(path)
-        raise ValueError(f"unknown input format {self.input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
+        raise InputError(f"unknown input format {self.input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
+
+
+@dataclass(frozen=True)
+class Setup(Source):
+    """How a tuning job reads its input, and how it divides it."""
+
+    split: Split = BY_ID
+    scale_on_train: bool = False
 
     def load(self, spark: SparkSession, input_path: str, output_path: str) -> tuple[Examples, dict[str, int]]:
         """The usable examples, and the row counts for the job's report.
@@ -70,20 +77,20 @@ class Setup:
         }
 
 
-DEFAULT_SETUP = Setup()
+FROM_CSV = Setup()
 FROM_PARQUET = Setup(input_format="parquet")
 
 
-def validation_job(spark: SparkSession, input_path: str, output_path: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+def validation_job(spark: SparkSession, input_path: str, output_path: str, source: Source = FROM_CSV) -> DataFrame:
     """List every value that training would trip over, and sort the rows into usable and quarantined ones.
 
     Each row is written once, to one of two folders under ``<output_path>/input``.
     """
-    _, quarantined = screen(setup.read(spark, input_path), setup.task, f"{output_path}/input")
-    return faults(quarantined, setup.task)
+    _, quarantined = screen(source.read(spark, input_path), source.task, f"{output_path}/input")
+    return faults(quarantined, source.task)
 
 
-def preparation_job(spark: SparkSession, input_path: str, output_path: str, setup: Setup = DEFAULT_SETUP) -> DataFrame:
+def preparation_job(spark: SparkSession, input_path: str, output_path: str, setup: Setup = FROM_CSV) -> DataFrame:
     """Store what all learners share: labels, split, folds, and raw, standard and min-max vectors.
 
     Writes ``examples`` (one folder per side), ``labels``, and the scalers' statistics in the report.

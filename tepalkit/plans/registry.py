@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tepalkit.errors import InputError
 from tepalkit.plans.reports import read_report
 from tepalkit.runtime import concurrently, digest, local_frame
 from tepalkit.sources.files import is_file, list_names
@@ -27,7 +28,7 @@ def registration_job(spark: SparkSession, study_path: str, tables_path: str, stu
     reports = {folder: read_report(spark, folder) for folder in folders if not is_file(spark, folder)}
     finished = [folder for folder, report in reports.items() if "finished_at" in report]
     if not finished:
-        raise ValueError(f"no finished model in {study_path}")
+        raise InputError(f"no finished model in {study_path}")
 
     def store_results(folder: str) -> tuple:
         report, scored = reports[folder], spark.read.parquet(f"{folder}/results")

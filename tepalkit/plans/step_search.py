@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tepalkit.models import LOGREG
 from tepalkit.operators.examples import Examples
-from tepalkit.plans.preparation import DEFAULT_SETUP, Setup
+from tepalkit.plans.preparation import FROM_CSV, Setup
 from tepalkit.plans.reports import write_report
 from tepalkit.runtime import local_frame
 from tepalkit.sources.tables import replace_table
@@ -33,7 +33,7 @@ def logistic_search_job(
     input_path: str,
     output_path: str,
     l1_steps: int = DEFAULT_L1_STEPS,
-    setup: Setup = DEFAULT_SETUP,
+    setup: Setup = FROM_CSV,
 ) -> DataFrame:
     """Search on TEST accuracy and return every step of both phases.
 

@@ -14,7 +14,7 @@ from tepalkit.models.tree_model import Trees
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.metrics import METRICS, METRICS_SCHEMA, TIE_DECIMALS, evaluate, only_test
 from tepalkit.operators.validation import fingerprint
-from tepalkit.plans.preparation import DEFAULT_SETUP, Setup
+from tepalkit.plans.preparation import FROM_CSV, Setup
 from tepalkit.plans.reports import read_report, withdraw_report, write_report
 from tepalkit.runtime import concurrently, digest, local_frame, side_by_side
 from tepalkit.sources.tables import replace_table
@@ -30,7 +30,7 @@ def tuned_job(
     learner: Learner,
     input_path: str,
     output_path: str,
-    setup: Setup = DEFAULT_SETUP,
+    setup: Setup = FROM_CSV,
     grid: Grid | None = None,
     metric: str = "f1",
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def cross_validation_job(
     learner: Learner,
     input_path: str,
     output_path: str,
-    setup: Setup = DEFAULT_SETUP,
+    setup: Setup = FROM_CSV,
     grid: Grid | None = None,
     metric: str = "f1",
 ) -> DataFrame:
@@ -71,7 +71,7 @@ def comparison_job(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    setup: Setup = DEFAULT_SETUP,
+    setup: Setup = FROM_CSV,
     learners: Sequence[Learner] = tuple(LEARNERS.values()),
 ) -> DataFrame:
     """Tune several learners side by side on the same labels, split and folds, and rank them on TEST.

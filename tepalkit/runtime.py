@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tepalkit.errors import InputError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
@@ -33,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tepalkit-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -74,15 +76,15 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that has to be small; fail, rather than truncate, if it is not."""
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise ValueError(f"more than {limit} {what}")
+        raise InputError(f"more than {limit} {what}")
     return collected
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few local tuples, sent through Arrow so that reading it needs no Python."""
+    """A few local tuples as a DataFrame that needs no Python to be read, and is written as one file, in order."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def concurrently(

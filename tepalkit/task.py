@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from tepalkit.errors import InputError
+
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 PLANES = {"sepal": MEASUREMENTS[:2], "petal": MEASUREMENTS[2:]}
 
@@ -21,14 +23,14 @@ class Task:
 
     def __post_init__(self) -> None:
         if not self.features:
-            raise ValueError("a task needs at least one feature column")
+            raise InputError("a task needs at least one feature column")
         if len(set(self.columns)) < len(self.columns):
-            raise ValueError(f"a column is named twice in {self.columns}")
+            raise InputError(f"a column is named twice in {self.columns}")
         for name in self.columns:
             if not name.isidentifier():
-                raise ValueError(f"column {name!r} must be named with letters, digits and '_' only")
+                raise InputError(f"column {name!r} must be named with letters, digits and '_' only")
             if name in ADDED_COLUMNS and not name == self.target == "label":
-                raise ValueError(f"column {name!r} clashes with an output column; rename it")
+                raise InputError(f"column {name!r} clashes with an output column; rename it")
 
     @property
     def keys(self) -> tuple[str, ...]:

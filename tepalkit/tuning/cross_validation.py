@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tepalkit.errors import InputError
 from tepalkit.models.learner import Learner, Predictor, Settings
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.metrics import METRICS, TIE_DECIMALS
@@ -119,11 +120,11 @@ def cross_validate(
     those that are missing. ``train`` should come from ``learner.prepared``.
     """
     if metric not in METRICS:
-        raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")
+        raise InputError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")
     train.require_folds()
     candidates = expand(learner.grid if grid is None else grid)
     if not candidates:
-        raise ValueError("the grid has a setting without values")
+        raise InputError("the grid has a setting without values")
     settings = [learner.complete(candidate) for candidate in candidates]
     store = ScoreStore.open(store_path, learner, train) if store_path else None
     scores = store.load() if store else {}

@@ -9,6 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tepalkit.errors import InputError
 from tepalkit.models import BAYES, LOGREG
 from tepalkit.models.learner import predictor
 from tepalkit.models.logistic import CONVERGED
@@ -74,7 +75,7 @@ def stop_reason(trials: Sequence[Trial], phase: int) -> str:
 def search_logistic(train: Examples, judged_on: Examples, l1_steps: int = DEFAULT_L1_STEPS) -> list[Trial]:
     """Phase 1 lowers the regularisation; phase 2 keeps the last accepted one and raises the L1 share."""
     if not 1 <= l1_steps <= MAX_L1_STEPS:
-        raise ValueError(f"phase 2 takes 1 to {MAX_L1_STEPS} steps, the last of which is L1 share 1")
+        raise InputError(f"phase 2 takes 1 to {MAX_L1_STEPS} steps, the last of which is L1 share 1")
     train.require_rows("usable training")
     judged_on.require_rows("usable held-out")
     fit = LOGREG.path(train)

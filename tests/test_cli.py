@@ -60,6 +60,12 @@ def test_tuning_a_file_without_ids(spark, parcels, tmp_path, options):
     assert len(results) == 150
 
 
+def test_unsuitable_input_ends_with_one_line_of_explanation(spark, parcels, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stopped:
+        main(["tune", "bayes", parcels, str(tmp_path)])
+    assert stopped.value.code == 1 and "tepalkit: error: missing column flower_id" in capsys.readouterr().err
+
+
 def test_training_and_scoring_are_separate_commands(spark, parcels, tmp_path):
     main(["train", "gaussian_bayes", parcels, str(tmp_path / "model"), *PARCEL_COLUMNS])
     pd.DataFrame({"code": ["a", "b", "b"], "weight": [29, 11, 11], "value": [1, 2, 2]}).to_parquet(tmp_path / "new")
