@@ -5,7 +5,7 @@ The tables are those described in ``run_reports``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tepalkit.functions.numeric import entry_at, finite_or_null, is_distribution, whole_number
@@ -57,28 +57,40 @@ def integrity(runs: DataFrame, results: DataFrame) -> DataFrame:
     return per_run.fillna(0)
 
 
-def comparability(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Compare every run with the first of its study: samples, split, labels and class order.
+def _patterns(runs: DataFrame, results: DataFrame, *traits: Column) -> DataFrame:
+    """Per study, how many ``samples`` show each ``pattern``: their ``traits`` in every run, by rising ``run_id``.
 
-    The window below holds one sample of one study, which is at most one row per run.
+    Runs are thus compared without being paired sample by sample. A pattern has at most one entry per
+    run of its study, and distinct patterns are few, because runs mostly agree.
     """
+    entries = results.select("run_id", "sample_id", F.struct("run_id", *traits).alias("entry"))
+    return (
+        lookup_join(entries, runs.select("run_id", "study_id"), ["run_id"])
+        .groupBy("study_id", "sample_id")
+        .agg(F.sort_array(F.collect_set("entry")).alias("pattern"))
+        .groupBy("study_id", "pattern")
+        .agg(F.count("*").alias("samples"))
+    )
+
+
+def comparability(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Compare every run with the first of its study: samples, split, labels and class order."""
     bases = runs.groupBy("study_id").agg(
         F.min("run_id").alias("base_run_id"), F.min_by("classes", "run_id").alias("base_classes")
     )
     paired = runs.join(bases, "study_id").selectExpr(
         "run_id", "base_run_id", "classes <=> base_classes AS same_classes"
     )
-    samples = results.select("run_id", "sample_id", "dataset_type", finite_or_null("label").alias("label")).distinct()
-    in_base = F.expr("max(if(run_id = base_run_id, struct(dataset_type, label), NULL))")
     counts = (
-        lookup_join(samples, paired.drop("same_classes"), ["run_id"])
-        .withColumn("base", in_base.over(Window.partitionBy("base_run_id", "sample_id")))
+        _patterns(runs, results, F.col("dataset_type"), finite_or_null("label").alias("label"))
+        .join(bases, "study_id")
+        .selectExpr("samples", "if(pattern[0].run_id = base_run_id, pattern[0], NULL) AS base", "inline(pattern)")
         .groupBy("run_id")
         .agg(
-            F.expr("count(*) AS samples"),
-            F.expr("count(base) AS shared_samples"),
-            F.expr("count_if(dataset_type != base.dataset_type) AS split_differs"),
-            F.expr("count_if(label != base.label) AS label_differs"),
+            F.expr("sum(samples) AS samples"),
+            F.expr("sum(samples) FILTER (WHERE base IS NOT NULL) AS shared_samples"),
+            F.expr("sum(samples) FILTER (WHERE dataset_type != base.dataset_type) AS split_differs"),
+            F.expr("sum(samples) FILTER (WHERE label != base.label) AS label_differs"),
         )
     )
     base_samples = F.expr("max(if(run_id = base_run_id, samples, 0))").over(Window.partitionBy("base_run_id"))
@@ -103,18 +115,10 @@ def comparability(runs: DataFrame, results: DataFrame) -> DataFrame:
 def disagreement(runs: DataFrame, results: DataFrame) -> DataFrame:
     """For every two runs of a study, count the shared TEST samples that both, one or neither got right.
 
-    Runs are not paired sample by sample. Each sample is reduced to its pattern of verdicts, at most
-    one per run of its study; equal patterns are counted, and only the distinct patterns, which are
-    few because good models mostly agree, are unfolded into the report's pairs of runs.
+    Only the distinct patterns of verdicts are unfolded into the report's pairs of runs.
     """
-    verdicts = only_test(results).where(is_judged()).selectExpr("run_id", "sample_id", "label = prediction AS right")
-    patterns = (
-        lookup_join(verdicts, runs.select("run_id", "study_id"), ["run_id"])
-        .groupBy("study_id", "sample_id")
-        .agg(F.expr("sort_array(collect_set(struct(run_id, right))) AS pattern"))
-        .groupBy("study_id", "pattern")
-        .agg(F.count("*").alias("samples"))
-    )
+    is_right = (F.col("label") == F.col("prediction")).alias("right")
+    patterns = _patterns(runs, only_test(results).where(is_judged()), is_right)
     return (
         patterns.selectExpr("*", "posexplode(pattern) AS (position, b)")
         .selectExpr("study_id", "samples", "b", "explode(slice(pattern, 1, position)) AS a")

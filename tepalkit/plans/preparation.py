@@ -59,14 +59,19 @@ class Setup(Source):
     def load(self, spark: SparkSession, input_path: str, output_path: str) -> tuple[Examples, dict[str, int]]:
         """The usable examples, and the row counts for the job's report.
 
-        The input is parsed and split once, into ``<output_path>/input``; every later pass reads that
-        Parquet. Rows without a key are given a ``row_id`` on the way.
+        Unusable rows are set aside in ``<output_path>/input``. The usable ones are stored there too if
+        they had to be parsed, or given a ``row_id`` for want of a key, so that neither happens twice.
         """
         rows, task = self.read(spark, input_path), self.task
         require_task_columns(rows, task)
         if task.key is None:
             rows, task = rows.withColumn(ROW_ID, F.monotonically_increasing_id()), replace(task, key=ROW_ID)
-        usable, quarantined = screen(self.split.assign(rows.select(*task.columns), task), task, f"{output_path}/input")
+        rows = self.split.assign(rows.select(*task.columns), task)
+        if self.input_format == "parquet" and self.task.key:
+            usable = rows.where(is_usable(task))
+            _, quarantined = screen(rows.where(~is_usable(task)), task, f"{output_path}/input")
+        else:
+            usable, quarantined = screen(rows, task, f"{output_path}/input")
         examples = Examples.from_summary(usable, summarise(usable, task), task, self.split)
         if self.scale_on_train:
             examples = examples.scaled_on_train()

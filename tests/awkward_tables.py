@@ -31,7 +31,7 @@ ODD_LINES = [
     "1e3,1E-2,1e+2, 7 , padded ",
     "1e999,0,-0,00012,alba",
     "1,2,3,4,alba\r",
-    "1,2,3,4,al ba",
+    "1,2,3,4,al\u2028ba",
     "1,2,3,4,back\\",
     "1,2,3,4,\U0001f33c",
     '1,2,3,4,"\U0001f33c"',
@@ -82,7 +82,7 @@ def csv_lines(random: Random) -> list[tuple]:
         3: [HEADER],
         4: ["", HEADER, *good],
         5: ['a,"b', "1,2"],
-        6: ["﻿" + HEADER, *good],
+        6: ["\ufeff" + HEADER, *good],
         7: [HEADER + " ", *good],
         8: [' a,,"c,""d""",a,empty', "1,2.5,x, +3 ,", '-4,7,8,"9",""', "1,2", ' a,,"c,""d""",a,empty'],
         9: ['""', "1", "", '""', " "],

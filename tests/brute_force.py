@@ -71,6 +71,15 @@ def ridge_logistic(inputs: np.ndarray, labels: np.ndarray, strength: float) -> n
     return terms
 
 
+def ridge_on_train(flowers: pd.DataFrame, strength: float, features: list[str] = FEATURES) -> dict[str, float]:
+    """The ``objective`` of the exact minimiser over the TRAIN rows' classes, and its metrics on the others."""
+    train, test = flowers[flowers["is_train"]], flowers[~flowers["is_train"]]
+    inputs, (present, labels) = standardised(train, flowers, features), np.unique(train["label"], return_inverse=True)
+    terms = ridge_logistic(inputs, labels, strength)
+    predictions = present[(with_ones(standardised(test, flowers, features)) @ terms).argmax(axis=1)]
+    return {"objective": objective(terms, inputs, labels, strength), **metrics(test["label"], predictions)}
+
+
 def metrics(labels: np.ndarray, predictions: np.ndarray) -> dict[str, float]:
     labels, predictions = np.asarray(labels), np.asarray(predictions)
     f1 = precision = recall = 0.0

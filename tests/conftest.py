@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
+from tests.support import run_side_by_side
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -42,3 +45,14 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module", params=["small", "awkward"])
+def tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def answer(spark: SparkSession, tables: str, request: pytest.FixtureRequest) -> Callable[[Callable], pa.Table]:
+    """Gives the result of any of the test module's ``QUERIES`` on ``tables``, or raises its error."""
+    return run_side_by_side(spark, tables, request.module.QUERIES)

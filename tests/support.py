@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -82,6 +83,17 @@ def run_sql(tables: Path | str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def run_side_by_side(spark: SparkSession, tables: str, queries: Iterable[Callable]) -> Callable[[Callable], pa.Table]:
+    """Run several queries at a time, as one leaves most cores idle on small tables; look their results up later."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, tables).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        outcomes = {query: pool.submit(run, query) for query in queries}
+    return lambda query: outcomes[query].result()
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -110,9 +122,9 @@ def assert_rows(found: DataFrame | pa.Table, expected: Iterable[Sequence]) -> No
     assert len(found_rows) == len(expected_rows)
 
 
-def assert_matches_sql(found: DataFrame, tables: Path | str, sql: str) -> None:
+def assert_matches_sql(found: DataFrame | pa.Table, tables: Path | str, sql: str) -> None:
     expected = run_sql(tables, sql)
-    assert found.columns == expected.column_names
+    assert found.schema.names == expected.column_names
     assert_rows(found, tuples(expected))
 
 

@@ -7,7 +7,7 @@ import pytest
 from tepalkit.models import GAUSSIAN_BAYES, LEARNERS
 from tepalkit.queries import deployed, features, fitted, searches, splits, streams, studies
 from tepalkit.queries.inputs import flower_examples
-from tests.support import SCHEMAS, add_file, assert_matches_sql, ids_in
+from tests.support import SCHEMAS, add_file, assert_matches_sql, ids_in, run_side_by_side
 from tests.test_queries_against_sql import SQL
 
 NEED_A_MODEL = {
@@ -44,13 +44,18 @@ def constant(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def answer_on_empty(spark, empty):
+    return run_side_by_side(spark, empty, SQL)
+
+
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows_or_a_clear_error(spark, empty, query):
+def test_empty_tables_give_no_rows_or_a_clear_error(empty, answer_on_empty, query):
     if query in NEED_A_MODEL:
         with pytest.raises(ValueError, match="usable training rows"):
-            query(spark, empty)
+            answer_on_empty(query)
     else:
-        assert_matches_sql(query(spark, empty), empty, SQL[query])
+        assert_matches_sql(answer_on_empty(query), empty, SQL[query])
 
 
 @pytest.mark.parametrize(

@@ -80,10 +80,9 @@ SQL = {
     streams.stream_daily_range_check: streams_sql.DAILY_RANGES,
     streams.stream_confusion_late_labels: streams_sql.CURRENT_CONFUSION,
 }
+QUERIES = list(SQL)
 
 
-@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("data", ["small", "awkward"])
-def test_query_matches_sql(spark, request, data, query):
-    tables = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, tables), tables, SQL[query])
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_query_matches_sql(tables, answer, query):
+    assert_matches_sql(answer(query), tables, SQL[query])

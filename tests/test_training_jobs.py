@@ -16,9 +16,10 @@ from tepalkit.queries.inputs import flowers_as_csv
 from tepalkit.tuning.cross_validation import expand
 from tests import brute_force
 from tests.brute_force import FEATURES
-from tests.support import assert_rows, read_report, tuples
+from tests.support import assert_rows, read_report, run_side_by_side, tuples
 
 ACCURACY_FLOORS = {"logreg": 0.9, "tree": 0.85, "forest": 0.88, "bayes": 0.6, "perceptron": 0.88}
+TUNED_JOBS = {model: getattr(studies, f"{model}_tuned_job") for model in LEARNERS}
 
 
 def check_results(results: pd.DataFrame, tables: str) -> np.ndarray:
@@ -43,6 +44,11 @@ def study(spark, small, tmp_path_factory):
     return folder, comparison_job(spark, flowers_as_csv(spark, small), str(folder)).toPandas().set_index("model")
 
 
+@pytest.fixture(scope="module")
+def answer_on_awkward(spark, awkward):
+    return run_side_by_side(spark, awkward, [studies.five_model_comparison_job, *TUNED_JOBS.values()])
+
+
 @pytest.mark.parametrize("model", LEARNERS)
 def test_study_saves_coherent_results_and_reports_their_metrics(study, small, model):
     folder, ranking = study
@@ -86,8 +92,8 @@ def test_logistic_log_odds_are_affine_in_the_measurements(spark, small):
     assert design @ np.linalg.lstsq(design, log_odds)[0] == pytest.approx(log_odds, abs=1e-8)
 
 
-def test_tree_probabilities_are_the_label_shares_of_their_training_rows(spark, awkward):
-    results = studies.tree_tuned_job(spark, awkward).toPandas()
+def test_tree_probabilities_are_the_label_shares_of_their_training_rows(awkward, answer_on_awkward):
+    results = answer_on_awkward(studies.tree_tuned_job).to_pandas()
     check_results(results, awkward)
     train = results[results["dataset_type"] == "TRAIN"]
     for probability, leaf in train.groupby(train["probability"].map(tuple)):
@@ -95,12 +101,16 @@ def test_tree_probabilities_are_the_label_shares_of_their_training_rows(spark, a
         assert shares == pytest.approx(probability)
 
 
-@pytest.mark.parametrize("job", [studies.logreg_tuned_job, studies.forest_tuned_job, studies.perceptron_tuned_job])
-def test_jobs_cope_with_odd_names_and_classes_missing_from_train(spark, awkward, job):
-    results = job(spark, awkward).toPandas()
+@pytest.mark.parametrize("model", LEARNERS)
+def test_jobs_cope_with_odd_names_and_classes_missing_from_train(awkward, answer_on_awkward, model):
+    results = answer_on_awkward(TUNED_JOBS[model]).to_pandas()
     check_results(results, awkward)
     test = results[results["dataset_type"] == "TEST"]
-    assert (test["label"] == test["prediction"]).mean() > 0.85
+    alone = brute_force.metrics(test["label"], test["prediction"])
+    # Multinomial naive Bayes promises no accuracy; its rows are compared with SQL instead.
+    assert model == "bayes" or alone["accuracy"] > ACCURACY_FLOORS[model]
+    together = answer_on_awkward(studies.five_model_comparison_job).to_pandas().set_index("model")
+    assert together.loc[model, list(METRICS)].to_dict() == pytest.approx(alone)
 
 
 def test_a_rerun_replaces_the_results(spark, small, awkward, tmp_path, capsys):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from tepalkit import FLOWERS, MEASUREMENTS
@@ -20,9 +22,18 @@ from tepalkit.tuning.step_search import L1_STEP, MAX_L1_STEPS, TRIAL_SETTINGS, s
 from tests import brute_force
 from tests.support import add_file, assert_rows, ids_in, read_report, tuples
 
+QUERIES = [
+    searches.perceptron_cv_scores,
+    searches.logreg_line_search_validated,
+    studies.logreg_line_search_job,
+    searches.logreg_cv_scores,
+    searches.forest_cv_scores,
+    searches.tree_cv_scores,
+]
+
 
 def check_fold_scores(scores, learner, tables, floor):
-    table = scores.toPandas().sort_values(["candidate", "fold"])
+    table = scores.to_pandas().sort_values(["candidate", "fold"])
     candidates = expand(learner.grid)
     sizes = brute_force.examples(tables).query("is_train").groupby("fold").size().tolist()
     assert table["held_out_rows"].tolist() == sizes * len(candidates)
@@ -50,28 +61,43 @@ def mllib_means(spark, tables, estimator, grid):
     return validator.fit(vectors.where("dataset_type = 'TRAIN'")).avgMetrics
 
 
-def test_tree_scores_equal_those_of_one_fit_per_candidate(spark, small):
-    table = check_fold_scores(searches.tree_cv_scores(spark, small), TREE, small, 0.8)
+def test_tree_scores_equal_those_of_one_fit_per_candidate(spark, answer, tables):
+    table = check_fold_scores(answer(searches.tree_cv_scores), TREE, tables, 0.8)
     grid = {"maxDepth": [5, 7, 10], "impurity": ["gini", "entropy"]}
-    expected = mllib_means(spark, small, DecisionTreeClassifier(featuresCol="raw"), grid)
+    expected = mllib_means(spark, tables, DecisionTreeClassifier(featuresCol="raw"), grid)
     assert table["mean_f1"].tolist()[::3] == pytest.approx(expected)
 
 
 def test_logistic_scores_equal_those_of_unmerged_rows(spark, small):
-    table = check_fold_scores(searches.logreg_cv_scores(spark, small), LOGREG, small, 0.85)
+    table = check_fold_scores(searches.logreg_cv_scores(spark, small).toArrow(), LOGREG, small, 0.85)
     estimator = LogisticRegression(featuresCol="standard", maxIter=20, standardization=False)
     expected = mllib_means(spark, small, estimator, {"regParam": [0.001, 0.002], "elasticNetParam": [1e-4, 1e-5]})
     assert table["mean_f1"].tolist()[::3] == pytest.approx(expected, abs=0.002)
 
 
-def test_forest_scores_cover_the_grid_in_order(spark, small):
-    table = check_fold_scores(searches.forest_cv_scores(spark, small), FOREST, small, 0.8)
+def test_logistic_scores_come_from_the_classes_that_a_fold_was_trained_on(spark, answer, tables):
+    table = check_fold_scores(answer(searches.logreg_cv_scores), LOGREG, tables, 0.85)
+    flowers = brute_force.examples(tables)
+    estimator = LogisticRegression(regParam=0.001, elasticNetParam=1e-4, maxIter=20, standardization=False)
+    for fold in range(3):
+        train, held_out = flowers.query(f"is_train and fold != {fold}"), flowers.query(f"fold == {fold}")
+        present, labels = np.unique(train["label"], return_inverse=True)
+        rows = zip(labels.tolist(), map(Vectors.dense, brute_force.standardised(train, flowers)))
+        model = estimator.fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(1))
+        terms = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
+        scores = brute_force.with_ones(brute_force.standardised(held_out, flowers)) @ terms.T
+        expected = brute_force.metrics(held_out["label"], present[scores.argmax(axis=1)])
+        assert table["f1"].iloc[fold] == pytest.approx(expected["f1"])
+
+
+def test_forest_scores_cover_the_grid_in_order(answer, tables):
+    table = check_fold_scores(answer(searches.forest_cv_scores), FOREST, tables, 0.8)
     settings = table[["num_trees", "max_depth", "subsampling_rate"]].to_numpy()[::3].tolist()
     assert settings[:4] == [[5, 5, 0.8], [5, 5, 0.9], [5, 5, 1.0], [5, 7, 0.8]] and len(settings) == 27
 
 
-def test_perceptron_scores_cover_the_grid_in_order(spark, small):
-    table = check_fold_scores(searches.perceptron_cv_scores(spark, small), PERCEPTRON, small, 0.8)
+def test_perceptron_scores_cover_the_grid_in_order(answer, tables):
+    table = check_fold_scores(answer(searches.perceptron_cv_scores), PERCEPTRON, tables, 0.8)
     settings = table[["hidden_layers", "step_size"]].to_numpy()[::3].tolist()
     assert settings == [["5,4", 0.05], ["5,4", 0.1], ["8", 0.05], ["8", 0.1]]
 
@@ -174,10 +200,12 @@ def test_phase_two_can_reach_but_not_pass_a_pure_l1_penalty(spark, small):
         search_logistic(examples.train, examples.test, MAX_L1_STEPS + 1)
 
 
-def test_the_logistic_search_obeys_its_rule(spark, small):
-    trials = studies.logreg_line_search_job(spark, small).orderBy("phase", "step").collect()
+def test_the_logistic_search_obeys_its_rule(spark, answer, tables):
+    trials = sorted(tuples(answer(studies.logreg_line_search_job)))
     assert [row[:2] for row in trials] == [(phase, step) for phase in (1, 2) for step in range(20)]
-    examples = flower_examples(spark, small)
+    examples, flowers = flower_examples(spark, tables), brute_force.examples(tables)
+    for _, _, reg_param, _, _, accuracy, _ in trials[:20]:
+        assert accuracy in (None, brute_force.ridge_on_train(flowers, reg_param)["accuracy"])
     best, chosen, stopped = 0, None, set()
     for phase, step, reg_param, elastic_net, test_rows, accuracy, outcome in trials:
         expected = (0.02 - 0.001 * step, 0) if phase == 1 else (chosen[0], 0.00002 * step)
@@ -195,6 +223,14 @@ def test_the_logistic_search_obeys_its_rule(spark, small):
     assert scored.where("label = prediction").count() / examples.test.count == pytest.approx(best)
 
 
+def test_the_validated_search_reports_the_test_accuracy_of_its_choice(answer, tables):
+    (found,) = answer(searches.logreg_line_search_validated).to_pylist()
+    flowers = brute_force.examples(tables)
+    assert (found["validation_rows"], found["test_rows"]) == ((flowers["fold"] == 0).sum(), (flowers["fold"] < 0).sum())
+    assert found["validation_accuracy"] > 0.88
+    assert found["test_accuracy"] == brute_force.ridge_on_train(flowers, found["reg_param"])["accuracy"] > 0.88
+
+
 def test_the_validated_search_never_looks_at_test_labels(spark, small, tmp_path):
     examples = flower_examples(spark, small)
     honest = validated_logistic_search(examples, str(tmp_path / "honest"), l1_steps=2).first()
