@@ -58,7 +58,7 @@ def typed_rows(judged: DataFrame, file: str, task: Task) -> DataFrame:
         file, F.split("line", ",", len(task.features) + 1).alias("fields")
     )
     numbers = [
-        F.expr(f"try_cast(btrim(fields[{position}], '\" ') AS double) AS `{name}`")
+        F.replace(F.col("fields")[position], F.lit('"')).try_cast("double").alias(name)
         for position, name in enumerate(task.features)
     ]
     text = csv_text.unquoted(F.col("fields")[len(task.features)])

@@ -11,23 +11,22 @@ from tepalkit.sources.tables import replace_table
 from tepalkit.sources.uploads import in_file_order, scan_text
 from tepalkit.task import FLOWERS, Task
 
-LINES_PER_FILE = 2_000_000
-
 
 def load_text(text: DataFrame, task: Task, table_path: str, quarantine_path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write the accepted and the rejected lines of ``scan_text``; return the first, and line counts."""
-    spark = text.sparkSession
-    with persisted(in_file_order(text)) as lines:
+    """Write the accepted and the rejected lines of ``scan_text``; return the first, and line counts.
+
+    Lines are dealt out evenly first, so that the largest uploads do not fall to a few tasks, and the
+    many small ones do not turn into as many small Parquet files.
+    """
+    with persisted(in_file_order(text).repartition("file", "line_no")) as lines:
         judged = judge_lines(lines, "file", task)
-        counts = dict(judged.groupBy("verdict").count().collect())
-        # Many small uploads must not turn into as many small Parquet files.
-        judged = judged.coalesce(max(spark.sparkContext.defaultParallelism, sum(counts.values()) // LINES_PER_FILE))
-        table, _ = side_by_side(
-            spark,
+        table, _, counts = side_by_side(
+            text.sparkSession,
             lambda: replace_table(typed_rows(judged, "file", task), table_path),
             lambda: replace_table(rejected_lines(judged, "file"), quarantine_path),
+            judged.groupBy("verdict").count().collect,
         )
-    return table, counts
+    return table, dict(counts)
 
 
 def load_job(

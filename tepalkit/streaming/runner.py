@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tepalkit.sources.files import is_file, list_names
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 # For state with an entry per reading or flower: keep it on the executors' disks, not in their
 # heaps, checkpoint only what a batch changed, and spare each write the lookup that counts entries.
 LARGE_STATE_SETTINGS = {
@@ -28,7 +30,8 @@ class Pace:
     """How a stream runs.
 
     With an ``interval`` such as '1 minute' it keeps watching; without one it takes what has arrived
-    and returns. ``files_per_batch`` cuts a backlog into several batches.
+    and returns. A backlog is cut into batches of ``files_per_batch`` files, or else of a size that
+    suits the cluster, so that a stop loses little work.
     """
 
     interval: str | None = None
@@ -37,7 +40,9 @@ class Pace:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark would skip a file whose time stamp lags the newest by more than a week.
         reader = spark.readStream.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def parquet(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """The Parquet files in a folder, or a single such file, as a stream."""

@@ -13,9 +13,11 @@ from tepalkit.models import FOREST
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.ordering import numbered, running_counts
+from tepalkit.plans.ingest import load_job
 from tepalkit.queries import features, fitted, results, splits, uploads
 from tepalkit.queries.inputs import flower_examples
 from tepalkit.streaming.deliveries import first_deliveries
+from tests.awkward_tables import HEADER
 from tests.support import assert_rows, executed_plan, session_settings, tuples
 
 # Keep shuffles as they are planned, the way they stay on large data.
@@ -64,6 +66,15 @@ def test_numbering_is_exact_across_partitions(spark):
         assert largest_share(found) < 0.25
 
 
+def test_a_dominant_upload_is_loaded_by_many_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number, size in enumerate([4000, *[5] * 20]):
+        (tmp_path / "in" / f"{number}.csv").write_text("\n".join([HEADER, *["1,2,3,4,alba"] * size]))
+    table = load_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    sizes = [size for _, size in tuples(table.select(F.input_file_name().alias("part")).groupBy("part").count())]
+    assert sum(sizes) == 4100 and max(sizes) < 4100 / 4
+
+
 def test_a_large_table_is_cached_without_a_shuffle(spark, monkeypatch):
     monkeypatch.setattr("tepalkit.operators.examples.MAX_ROWS_PER_PARTITION", 10)
     cores = spark.sparkContext.defaultParallelism

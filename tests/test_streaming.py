@@ -111,6 +111,13 @@ def test_a_flower_moves_between_cells_as_news_arrives(spark, tmp_path):
     assert after("determinations", (1, 77, None, later)) == []
 
 
+def test_a_backlog_is_cut_into_batches_even_if_every_file_exceeds_their_size(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("tepalkit.streaming.runner.BATCH_BYTES_PER_CORE", 1)
+    found = track_run_metrics(spark, table_path(awkward, "run_results"), str(tmp_path))
+    assert_matches_sql(found, awkward, streams_sql.METRICS_PER_SIDE)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
+
+
 def test_a_watched_folder_may_start_empty_and_holds_plain_files(spark, tmp_path):
     uploads, output = tmp_path / "uploads", str(tmp_path / "out")
     uploads.mkdir()
