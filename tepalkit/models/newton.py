@@ -21,8 +21,8 @@ MAX_PARAMETERS = 256
 RELATIVE_DAMPING, MIN_DAMPING = 1e-10, 1e-14
 # No parameter moves further in one step: a rare class can have next to no curvature.
 MAX_MOVE = 8.0
-MAX_REWEIGHTINGS = 1000
-NEGLIGIBLE = 1e-10
+# Reweighting ends once no weight changes by more than a negligible amount; smaller weights are 0.
+MAX_REWEIGHTINGS, NEGLIGIBLE = 1000, 1e-10
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,8 @@ MAX_CLASSES = 100_000
 # An iterative fit pays for every task in every iteration, so small inputs get few partitions.
 MIN_ROWS_PER_PARTITION = 40_000
 MAX_ROWS_PER_PARTITION = 2_000_000
+
+# So many tasks in flight keep a core busy while the fits that they belong to plan their next step.
 TASKS_PER_CORE = 5
 
 COPIES = "_copies"

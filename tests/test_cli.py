@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import subprocess
 import sys
+from functools import wraps
 from pathlib import Path
 from random import Random
 
@@ -12,7 +14,7 @@ import pandas as pd
 import pytest
 
 import tepalkit
-from tepalkit.cli import COMMANDS, main
+from tepalkit.cli import COMMANDS, Command, main
 from tepalkit.queries import catalogue, results_sql
 from tepalkit.sources.tables import table_path
 from tests.support import assert_matches_sql, read_report
@@ -38,6 +40,20 @@ def test_every_command_explains_itself(command, capsys):
     assert stopped.value.code == 0 and "_path" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", COMMANDS)
+def test_every_command_passes_its_arguments_to_its_job(spark, name, monkeypatch):
+    signature, calls = inspect.signature(COMMANDS[name].job), []
+
+    @wraps(COMMANDS[name].job)
+    def recording(*given, **named):
+        calls.append(signature.bind(*given, **named).arguments)
+
+    monkeypatch.setitem(COMMANDS, name, Command(recording, shows_result=False))
+    required = [key for key, parameter in signature.parameters.items() if parameter.default is parameter.empty][1:]
+    main([name, *({"learner": "tree", "name": "roc_curve"}.get(key, key) for key in required)])
+    assert all(calls[0][key] == key for key in required if key.endswith("_path"))
+
+
 def test_every_query_explains_itself():
     assert all(query.__doc__ for query in catalogue().values())
 
