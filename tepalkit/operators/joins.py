@@ -11,6 +11,8 @@ from tepalkit.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 100_000
+# A frequent key takes 16 bytes: its hash and its number of salts.
+MAX_FREQUENT_KEYS = MAX_BROADCAST_BYTES // 16
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,23 +22,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``lookup``, which has at most one row per key; null keys match.
 
     The lookup is measured first. A small one is broadcast, and ``rows`` are not shuffled at all.
     With a large one, the rows of each frequent key are spread over several tasks. The lookup is
     read more than once, so pass one that is cheap to compute, stored or checkpointed.
     """
-    if _size_in_bytes(lookup) <= max_broadcast_bytes:
+    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how, rows_per_salt)
+    return _salted_join(rows, lookup, keys, how)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -45,12 +40,11 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    counts = checkpointed(rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt))
-    # Raising the threshold with the table keeps the list of frequent keys, 16 bytes each, small
-    # enough to broadcast.
-    threshold = max(rows_per_salt, (counts.agg(F.sum("count")).first()[0] or 0) // (MAX_BROADCAST_BYTES // 16))
+    counts = checkpointed(rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT))
+    # Raising the threshold with the table keeps the list of frequent keys small enough to broadcast.
+    threshold = max(ROWS_PER_SALT, (counts.agg(F.sum("count")).first()[0] or 0) // MAX_FREQUENT_KEYS)
     frequent = counts.select("_key_hash", F.ceil(F.col("count") / threshold).alias("_salts")).where("_salts > 1")
 
     def with_salt_count(side: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tepalkit import Task
 from tepalkit.models import FOREST
+from tepalkit.operators import joins
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.ordering import numbered, running_counts
@@ -18,7 +19,7 @@ from tepalkit.queries import features, fitted, results, splits, uploads
 from tepalkit.queries.inputs import flower_examples
 from tepalkit.streaming.deliveries import first_deliveries
 from tests.awkward_tables import HEADER
-from tests.support import assert_rows, executed_plan, session_settings, tuples
+from tests.support import assert_rows, executed_plan, run_side_by_side, session_settings, tuples
 
 # Keep shuffles as they are planned, the way they stay on large data.
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -30,14 +31,16 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, how):
+def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, how, monkeypatch):
     rows = spark.range(6000).selectExpr("id", "CASE WHEN id < 3000 THEN 7 WHEN id < 4000 THEN id END AS key")
     lookup = spark.range(3500).selectExpr("nullif(id, 0) AS key", "id * 10 AS found")
     expected = [(n, key, (key or 0) * 10 if (key or 0) < 3500 else None) for n, key in tuples(rows)]
     expected = [row for row in expected if how == "left" or row[2] is not None]
     with session_settings(spark, AS_IF_LARGE):
         broadcast = lookup_join(rows, lookup, ["key"], how)
-        salted = lookup_join(rows, lookup, ["key"], how, max_broadcast_bytes=1000, rows_per_salt=50)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+        salted = lookup_join(rows, lookup, ["key"], how)
         assert "hashpartitioning" not in executed_plan(broadcast)
         assert "SortMergeJoin" in executed_plan(salted)
         assert largest_share(salted) < 0.25
@@ -45,6 +48,26 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, how):
         assert_rows(salted, expected)
 
 
+def test_queries_give_the_same_rows_when_no_lookup_can_be_broadcast(spark, awkward, monkeypatch):
+    queries = [
+        uploads.csv_load_typed,
+        uploads.csv_infer_schema,
+        uploads.csv_reject_report,
+        features.label_index_apply,
+        splits.split_by_content,
+        fitted.per_site_bayes_models,
+        results.results_overwrite_latest,
+        results.results_export_named,
+        results.runs_comparable_check,
+    ]
+    broadcast = run_side_by_side(spark, awkward, queries)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    salted = run_side_by_side(spark, awkward, queries)
+    for query in queries:
+        assert_rows(salted(query), tuples(broadcast(query)))
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_counts_are_exact_across_bands(spark, descending):
     rows = spark.range(6000).selectExpr("if(id % 10 < 8, 0, id % 3) AS key", "pow(id % 1500 - 200, 3) AS value")
