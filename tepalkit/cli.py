@@ -100,7 +100,7 @@ _SOURCE_OPTIONS = {
     "--key": {"default": FLOWERS.key, "help": "the id column, by default %(default)s; '' if there is none"},
     "--key-type": {"default": "bigint", "help": "the SQL type of the id column in CSV"},
     "--format": {"choices": INPUT_FORMATS, "default": "csv", "help": "csv-inferred infers the column types"},
-    "--single-line": {"action": "store_true", "help": "skip the check for CSV records that span lines"},
+    "--multi-line": {"action": "store_true", "help": "let quoted CSV values span lines; a file is then one task"},
 }
 
 # The arguments that stand for each job parameter.
@@ -138,7 +138,7 @@ ARGUMENTS = {
 
 def _source(options: Namespace) -> Source:
     task = Task(options.features, options.target, options.key or None)
-    return Source(task, options.format, options.key_type, multi_line=False if options.single_line else None)
+    return Source(task, options.format, options.key_type, options.multi_line)
 
 
 def _setup(options: Namespace) -> Setup:

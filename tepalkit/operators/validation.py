@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ def require_task_columns(rows: DataFrame, task: Task) -> None:
 
 
 def is_usable(task: Task) -> Column:
-    """Whether a row has a class and finite features."""
-    return F.col(task.target).isNotNull() & finite(*task.features)
+    """Whether a row has a class, finite features and, if the task names one, a key."""
+    return reduce(and_, map(F.isnotnull, (*task.keys, task.target)), finite(*task.features))
 
 
 def usable(rows: DataFrame, task: Task) -> DataFrame:
@@ -42,12 +44,12 @@ def faults(rows: DataFrame, task: Task) -> DataFrame:
 
     def problem(name: str) -> Column:
         missing = F.when(F.isnull(name), "null")
-        if name == task.target:
+        if name not in task.features:
             return missing
         return missing.when(F.isnan(name), "nan").when(~finite(name), "infinite")
 
     require_task_columns(rows, task)
-    checks = [{"column_name": F.lit(name), "problem": problem(name)} for name in (*task.features, task.target)]
+    checks = [{"column_name": F.lit(name), "problem": problem(name)} for name in task.columns]
     return rows.where(~is_usable(task)).select(*task.keys, stacked(checks)).dropna(subset="problem")
 
 

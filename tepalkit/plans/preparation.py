@@ -14,7 +14,7 @@ from tepalkit.operators.splitting import BY_ID, Split
 from tepalkit.operators.validation import faults, is_usable, require_task_columns
 from tepalkit.plans.reports import write_report
 from tepalkit.runtime import local_frame
-from tepalkit.sources.csv_tables import read_csv, read_examples
+from tepalkit.sources.csv_tables import UNPARSED, read_examples
 from tepalkit.sources.tables import replace_table
 from tepalkit.task import FLOWERS, Task
 
@@ -37,13 +37,12 @@ class Source:
     task: Task = FLOWERS
     input_format: str = "csv"
     key_type: str = "bigint"
-    multi_line: bool | None = None
+    multi_line: bool = False
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        if self.input_format == "csv":
-            return read_examples(spark, path, self.task, self.key_type, self.multi_line)
-        if self.input_format == "csv-inferred":
-            return read_csv(spark, path, multi_line=self.multi_line)
+        if self.input_format in ("csv", "csv-inferred"):
+            infer_types = self.input_format == "csv-inferred"
+            return read_examples(spark, path, self.task, self.key_type, self.multi_line, infer_types)
         if self.input_format == "parquet":
             return spark.read.parquet(path)
         raise InputError(f"unknown input format {self.input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
@@ -59,14 +58,15 @@ class Setup(Source):
     def load(self, spark: SparkSession, input_path: str, output_path: str) -> tuple[Examples, dict[str, int]]:
         """The usable examples, and the row counts for the job's report.
 
-        Unusable rows are set aside in ``<output_path>/input``. The usable ones are stored there too if
-        they had to be parsed, or given a ``row_id`` for want of a key, so that neither happens twice.
+        Unusable rows are set aside in ``<output_path>/input``, with their text if it did not parse. The usable ones
+        are stored there too if they had to be parsed, or given a ``row_id`` for want of a key, so that neither happens
+        twice.
         """
         rows, task = self.read(spark, input_path), self.task
         require_task_columns(rows, task)
         if task.key is None:
             rows, task = rows.withColumn(ROW_ID, F.monotonically_increasing_id()), replace(task, key=ROW_ID)
-        rows = self.split.assign(rows.select(*task.columns), task)
+        rows = self.split.assign(rows.select(*task.columns, *{UNPARSED}.intersection(rows.columns)), task)
         if self.input_format == "parquet" and self.task.key:
             usable = rows.where(is_usable(task))
             _, quarantined = screen(rows.where(~is_usable(task)), task, f"{output_path}/input")
@@ -83,6 +83,7 @@ class Setup(Source):
 
 
 FROM_CSV = Setup()
+FROM_EXPORT = Setup(multi_line=True)
 FROM_PARQUET = Setup(input_format="parquet")
 
 

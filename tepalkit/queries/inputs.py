@@ -30,7 +30,10 @@ def flower_examples(spark: SparkSession, tables: str, split: Split = BY_ID) -> E
 
 
 def flowers_as_csv(spark: SparkSession, tables: str) -> str:
-    """Export the flowers as the headered CSV that the training jobs read, and return its path."""
+    """Export the flowers as the headered CSV that the training jobs read, and return its path.
+
+    A species may hold a line break, so the export is read with ``multi_line``.
+    """
     path = work_folder(spark, "flowers-csv")
     write_csv(read_table(spark, tables, "flowers").select(*FLOWERS.columns), path)
     return path

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.models import BAYES, FOREST, GAUSSIAN_BAYES, LOGREG, PERCEPTRON, TREE, Learner
 from tepalkit.operators.run_reports import confusion_matrices
-from tepalkit.plans.preparation import FROM_PARQUET
+from tepalkit.plans.preparation import FROM_EXPORT, FROM_PARQUET
 from tepalkit.plans.registry import registration_job
 from tepalkit.plans.step_search import logistic_search_job
 from tepalkit.plans.training import comparison_job, tuned_job
@@ -16,7 +16,7 @@ from tepalkit.sources.tables import read_table, table_path
 
 
 def _tuned(spark: SparkSession, tables: str, learner: Learner) -> DataFrame:
-    return tuned_job(spark, learner, flowers_as_csv(spark, tables), work_folder(spark, "tuned"))
+    return tuned_job(spark, learner, flowers_as_csv(spark, tables), work_folder(spark, "tuned"), FROM_EXPORT)
 
 
 def logreg_tuned_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,12 +46,13 @@ def perceptron_tuned_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def five_model_comparison_job(spark: SparkSession, tables: str) -> DataFrame:
     """All five learners tuned on one split, and ranked by TEST accuracy and F1."""
-    return comparison_job(spark, flowers_as_csv(spark, tables), work_folder(spark, "study"))
+    return comparison_job(spark, flowers_as_csv(spark, tables), work_folder(spark, "study"), FROM_EXPORT)
 
 
 def logreg_line_search_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every step of the search that lowers the penalty, then raises its L1 share, while TEST accuracy holds."""
-    return logistic_search_job(spark, flowers_as_csv(spark, tables), work_folder(spark, "logreg-search"))
+    folder = work_folder(spark, "logreg-search")
+    return logistic_search_job(spark, flowers_as_csv(spark, tables), folder, setup=FROM_EXPORT)
 
 
 def bayes_variants_confusion(spark: SparkSession, tables: str) -> DataFrame:

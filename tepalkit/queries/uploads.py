@@ -32,4 +32,4 @@ def csv_load_typed(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, tables: str) -> DataFrame:
     """The flowers as read from headered CSV without a schema, their types inferred from all values."""
-    return read_csv(spark, flowers_as_csv(spark, tables))
+    return read_csv(spark, flowers_as_csv(spark, tables), multi_line=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tepalkit.functions.csv_text import is_well_formed
 from tepalkit.task import Task
 
 DIALECT = {
@@ -22,18 +23,15 @@ DIALECT = {
 # A file with line breaks inside values is read by a single task, so none may grow beyond this.
 MAX_RECORDS_PER_FILE = 2_000_000
 
+# The column in which ``read_examples`` keeps the text of a record that it could not parse.
+UNPARSED = "unparsed_record"
+
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     # With a null marker that occurs in no file, only unquoted empty fields become null.
     return spark.read.options(**DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
 
 
-def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open, so that its record goes on in the next line."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` in place of all that ``path`` held."""
     writer = rows.write.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE, partitionOverwriteMode="static")
@@ -41,28 +39,38 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Read CSV under ``schema``, or infer the types in an extra pass if there is none.
+    """Read CSV under ``schema``, or infer the types in an extra pass; a record that does not fit fails the job.
 
-    Spark can split a file between tasks only if no quoted value holds a line break. Unless
-    ``multi_line`` says whether one does, a quick pass over the plain text finds out.
+    Every line is one record, and a large file is split between tasks. ``multi_line`` lets quoted values hold line
+    breaks. Use it only for trusted files of bounded size, such as those of ``write_csv``: one task then reads a whole
+    file, and a stray quote swallows the lines after it.
     """
-    reader = _reader(spark, _spans_lines(spark, path) if multi_line is None else multi_line)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, enforceSchema=False)
+    reader = _reader(spark, multi_line)
+    return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST")
 
 
 def read_examples(
-    spark: SparkSession, path: str, task: Task, key_type: str = "bigint", multi_line: bool | None = None
+    spark: SparkSession,
+    path: str,
+    task: Task,
+    key_type: str = "bigint",
+    multi_line: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read labelled rows from CSV, in any column order, without a pass to infer types.
+    """Read labelled rows from CSV in any column order, one row for every record; see ``read_csv`` for ``multi_line``.
 
-    Features are doubles, and one that does not parse is null; columns outside the task are text.
+    Unless types are inferred, features are doubles and columns outside the task are text. A value that does not parse
+    is null, and so are all values of a record with too many or too few fields, which may have shifted. The text of
+    either kind of record is kept in ``UNPARSED``.
     """
-    types = dict.fromkeys(task.features, DoubleType())
-    types.update(dict.fromkeys(task.keys, StructType.fromDDL(key_type)))
-    names = _reader(spark, multi_line=True).csv(path).columns
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
-    return read_csv(spark, path, schema, multi_line)
+    fields = _reader(spark, multi_line).csv(path, inferSchema=infer_types).schema.fields
+    if not infer_types:
+        types = dict.fromkeys(task.features, DoubleType()) | dict.fromkeys(task.keys, StructType.fromDDL(key_type))
+        fields = [StructField(field.name, types.get(field.name, StringType())) for field in fields]
+    # With column pruning, Spark would not count the fields of a record.
+    reader = _reader(spark, multi_line).options(columnNameOfCorruptRecord=UNPARSED, columnPruning=False)
+    records = reader.csv(path, schema=StructType([*fields, StructField(UNPARSED, StringType())]), enforceSchema=False)
+    aligned = F.isnull(UNPARSED) | is_well_formed(F.col(UNPARSED), len(fields))
+    return records.withColumns({name: F.when(aligned, F.col(name)) for name in task.columns if name in records.columns})

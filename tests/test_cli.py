@@ -62,7 +62,7 @@ def test_every_query_explains_itself():
     "options",
     [
         ["tree", "--format", "csv-inferred", "--grid", '{"max_depth": [0, 3]}'],
-        ["logreg", "--split", "content", "--folds", "2", "--metric", "accuracy", "--scale-on-train", "--single-line"],
+        ["logreg", "--split", "content", "--folds", "2", "--metric", "accuracy", "--scale-on-train", "--multi-line"],
     ],
 )
 def test_tuning_a_file_without_ids(spark, parcels, tmp_path, options):

@@ -8,10 +8,10 @@ import pytest
 
 from tepalkit import FLOWERS
 from tepalkit.plans.ingest import load_job
-from tepalkit.plans.preparation import FROM_PARQUET, preparation_job, screen
+from tepalkit.plans.preparation import FROM_CSV, FROM_PARQUET, preparation_job, screen
 from tepalkit.plans.saved_results import export_job, publish_job
 from tepalkit.queries import features_sql, results_sql
-from tepalkit.sources.csv_tables import read_csv, read_examples, write_csv
+from tepalkit.sources.csv_tables import UNPARSED, read_csv, read_examples, write_csv
 from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.tables import read_table, table_path
 from tepalkit.sources.uploads import write_uploads
@@ -23,7 +23,7 @@ from tests.support import add_file, assert_matches_sql, assert_rows, read_report
 def test_csv_changes_no_value_in_any_column_order(spark, awkward, tmp_path):
     flowers = read_table(spark, awkward, "flowers").select(*reversed(FLOWERS.columns))
     write_csv(flowers, str(tmp_path))
-    found = read_examples(spark, str(tmp_path), FLOWERS)
+    found = read_examples(spark, str(tmp_path), FLOWERS, multi_line=True).drop(UNPARSED)
     assert found.dtypes == flowers.dtypes
     assert sorted(map(repr, tuples(found))) == sorted(map(repr, tuples(flowers)))
 
@@ -35,15 +35,28 @@ def test_csv_keeps_odd_text(spark, tmp_path, line_breaks):
     rows = [(text, number, text) for number, text in enumerate(odd + line_breaks)]
     schema = "first string, number int, last string"
     write_csv(spark.createDataFrame(rows, schema).coalesce(1), str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), schema), rows)
-
-
-@pytest.mark.parametrize(("name", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
-def test_a_csv_file_is_split_between_tasks_unless_a_record_spans_lines(spark, tmp_path, name, is_split):
-    (tmp_path / "large.csv").write_text("\n".join([HEADER, *["1,2,3,4,alba"] * 500, f"1,2,3,4,{name}"]))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv(spark, str(tmp_path))
-        assert (rows.count(), rows.rdd.getNumPartitions() > 1) == (501, is_split)
+    assert_rows(read_csv(spark, str(tmp_path), schema, multi_line=bool(line_breaks)), rows)
+
+
+def test_a_csv_file_is_split_between_tasks_and_no_faulty_line_is_lost_or_learned(spark, tmp_path):
+    # Corrupted lines, made up for the test: an unclosed quote, a decimal comma, a bad id and a missing field.
+    faulty = ['100,"5.1,3.5,1.4,0.2,alba,x', "101,5,1,3.5,1.4,0.2,alba,x", "1o2,1,2,3,4,alba,x", "103,1,2,3,4,alba"]
+    lines = [f"{key},1,2,3,{key % 7},{('alba', 'rubra')[key % 2]},x" for key in range(1000)]
+    lines[100:105] = [*faulty, '104,1,2,3,4,alba,"unclosed']
+    (tmp_path / "in.csv").write_text("\n".join([f"flower_id,{HEADER},remark", *lines]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert FROM_CSV.read(spark, str(tmp_path / "in.csv")).rdd.getNumPartitions() > 1
+        examples, counts = FROM_CSV.load(spark, str(tmp_path / "in.csv"), str(tmp_path))
+    assert (sum(counts.values()), counts["unusable_rows"], examples.classes) == (1000, 4, ("alba", "rubra"))
+    quarantined = spark.read.parquet(f"{tmp_path}/input/screening=quarantined")
+    assert_rows(quarantined.select(UNPARSED), [(line,) for line in faulty])
+
+
+def test_a_plain_csv_scan_refuses_a_record_that_does_not_fit(spark, tmp_path):
+    # A corrupted line, made up for the test.
+    (tmp_path / "in.csv").write_text("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path)).collect()
 
 
 def test_screening_puts_each_flower_in_exactly_one_folder(spark, awkward, tmp_path):

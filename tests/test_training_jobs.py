@@ -10,6 +10,7 @@ from tepalkit.models import BAYES, GAUSSIAN_BAYES, LEARNERS, TREE, Classifier
 from tepalkit.models.trees import DecisionTree
 from tepalkit.operators.metrics import METRICS
 from tepalkit.plans import training
+from tepalkit.plans.preparation import FROM_EXPORT
 from tepalkit.plans.training import comparison_job, tuned_job
 from tepalkit.queries import studies
 from tepalkit.queries.inputs import flowers_as_csv
@@ -116,7 +117,7 @@ def test_jobs_cope_with_odd_names_and_classes_missing_from_train(awkward, answer
 def test_a_rerun_replaces_the_results(spark, small, awkward, tmp_path, capsys):
     tuned_job(spark, BAYES, flowers_as_csv(spark, small), str(tmp_path))
     assert "only showing top 20 rows" in capsys.readouterr().out
-    tuned_job(spark, BAYES, flowers_as_csv(spark, awkward), str(tmp_path))
+    tuned_job(spark, BAYES, flowers_as_csv(spark, awkward), str(tmp_path), FROM_EXPORT)
     check_results(pd.read_parquet(tmp_path / "bayes" / "results"), awkward)
 
 
@@ -125,7 +126,7 @@ def test_study_resumes_with_the_unfinished_models_and_notices_new_input(spark, s
     with monkeypatch.context() as broken:
         broken.setattr(DecisionTree, "fit_model", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            comparison_job(spark, csv, str(tmp_path), learners=learners)
+            comparison_job(spark, csv, str(tmp_path), FROM_EXPORT, learners)
 
     tuned, cross_validate = [], training.cross_validate
 
@@ -134,9 +135,9 @@ def test_study_resumes_with_the_unfinished_models_and_notices_new_input(spark, s
         return cross_validate(learner, *arguments)
 
     monkeypatch.setattr(training, "cross_validate", recording)
-    resumed = tuples(comparison_job(spark, csv, str(tmp_path), learners=learners))
+    resumed = tuples(comparison_job(spark, csv, str(tmp_path), FROM_EXPORT, learners))
     assert tuned == ["tree"]
-    assert_rows(comparison_job(spark, csv, str(tmp_path), learners=learners), resumed)
+    assert_rows(comparison_job(spark, csv, str(tmp_path), FROM_EXPORT, learners), resumed)
     assert tuned == ["tree"]
-    comparison_job(spark, flowers_as_csv(spark, awkward), str(tmp_path), learners=learners)
+    comparison_job(spark, flowers_as_csv(spark, awkward), str(tmp_path), FROM_EXPORT, learners)
     assert sorted(tuned[1:]) == ["bayes", "gaussian_bayes", "tree"]
