@@ -32,7 +32,7 @@ from tepalkit.streaming.monitoring import check_daily_ranges, track_run_metrics
 from tepalkit.streaming.runner import Pace
 from tepalkit.streaming.scoring import score_readings
 from tepalkit.task import FLOWERS, Task
-from tepalkit.tuning.step_search import DEFAULT_L1_STEPS, MAX_L1_STEPS
+from tepalkit.tuning.step_search import DEFAULT_L1_STEPS, DEFAULT_SOLVER, MAX_L1_STEPS, TRIAL_SETTINGS
 
 ALL_LEARNERS = {**LEARNERS, GAUSSIAN_BAYES.name: GAUSSIAN_BAYES}
 SHOWN_ROWS = 50
@@ -128,6 +128,9 @@ ARGUMENTS = {
     "l1_steps": {
         "--l1-steps": {"type": int, "default": DEFAULT_L1_STEPS, "help": f"limit of phase 2, at most {MAX_L1_STEPS}"}
     },
+    "solver": {
+        "--solver": {"choices": list(TRIAL_SETTINGS), "default": DEFAULT_SOLVER, "help": "l-bfgs fits each trial afresh"}
+    },
     "study_id": {"--study-id": {"type": int, "default": 1, "help": "groups the runs that are compared"}},
     "smoothing": {"--smoothing": {"type": float, "default": 1.0}},
     "keep_unscorable": {"--keep-unscorable": {"action": "store_true", "help": "keep incomplete rows, with nulls"}},

@@ -28,7 +28,8 @@ class Logistic(Learner):
     The penalty is ``elastic_net`` times their absolute sum plus the remaining share of half their
     sum of squares. Weights apply to standardised features; intercepts are free and sum to 0.
 
-    MLlib does the fitting, unless the ``solver`` is 'newton' and the model is small enough for it.
+    The ``solver`` alone chooses the method. 'l-bfgs' is MLlib's. 'newton' needs far fewer passes, but the cost of
+    each grows with the square of the number of classes and features.
     """
 
     name = "logreg"
@@ -62,14 +63,13 @@ class Logistic(Learner):
         inputs = examples.scaler(self.scaling).columns(examples.task.features).values()
         rows = examples.rows.select(position, examples.copies.cast("double"), *inputs)
         exact = newton.Newton(rows, list(sizes.values()), examples.partitions)
-        shape = len(sizes), 1 + len(inputs)
 
         def fit(**given: Any) -> tuple[Classifier, float]:
             settings = self.complete(given)
             problem = [settings[name] for name in ("reg_param", "elastic_net", "max_iterations", "tolerance")]
             if len(sizes) == 1:
-                terms, objective = np.zeros(shape), 0.0
-            elif settings["solver"] == "newton" and np.prod(shape) <= newton.MAX_PARAMETERS:
+                terms, objective = np.zeros((1, 1 + len(inputs))), 0.0
+            elif settings["solver"] == "newton":
                 terms, objective = exact.minimise(*problem)
             else:
                 terms, objective = _fit_by_mllib(self.mllib_input(examples, len(sizes), position), *problem)

@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame
 
 from tepalkit.operators.batch_sums import sum_over_batches
 
-# The cost of a row grows with the square of the parameter count; beyond this, L-BFGS is cheaper.
-MAX_PARAMETERS = 256
-
 # Shifting all intercepts alike changes no probability, so the Hessian alone cannot be inverted.
 RELATIVE_DAMPING, MIN_DAMPING = 1e-10, 1e-14
 # No parameter moves further in one step: a rare class can have next to no curvature.

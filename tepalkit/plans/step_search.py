@@ -16,6 +16,7 @@ from tepalkit.sources.tables import replace_table
 from tepalkit.tuning.held_out import judge
 from tepalkit.tuning.step_search import (
     DEFAULT_L1_STEPS,
+    DEFAULT_SOLVER,
     TRIAL_SETTINGS,
     Trial,
     last_accepted,
@@ -34,16 +35,18 @@ def logistic_search_job(
     output_path: str,
     l1_steps: int = DEFAULT_L1_STEPS,
     setup: Setup = FROM_CSV,
+    solver: str = DEFAULT_SOLVER,
 ) -> DataFrame:
-    """Search on TEST accuracy and return every step of both phases.
+    """Search on TEST accuracy, save the last accepted model, and return every step of both phases.
 
     The TEST rows steer the search, so its last accuracy flatters the model;
     ``validated_logistic_search`` gives an honest one.
     """
     examples, counts = setup.load(spark, input_path, output_path)
-    with LOGREG.prepared(examples) as ready:
-        trials = search_logistic(ready.train, ready.test, l1_steps)
-    return _record(spark, trials, output_path, counts).select(
+    with LOGREG.prepared(examples.train) as train, LOGREG.prepared(examples.test) as test:
+        trials, classifier = search_logistic(train, test, l1_steps, solver)
+    classifier.save(spark, f"{output_path}/model")
+    return record_search(spark, trials, output_path, {**counts, "settings": classifier.settings}).select(
         "phase",
         "step",
         "reg_param",
@@ -58,9 +61,9 @@ def validated_logistic_search(examples: Examples, output_path: str, l1_steps: in
     """Search on one TRAIN fold, refit on all of TRAIN, and only then look at TEST; returns one row."""
     with LOGREG.prepared(examples.train) as train:
         validation = train.in_fold(VALIDATION_FOLD)
-        trials = search_logistic(train.other_folds(VALIDATION_FOLD), validation, l1_steps)
+        trials, _ = search_logistic(train.other_folds(VALIDATION_FOLD), validation, l1_steps)
         chosen = last_accepted(trials)
-        predict = LOGREG.fit_family(train, [{**chosen.settings, **TRIAL_SETTINGS}])
+        predict = LOGREG.fit_family(train, [{**chosen.settings, **TRIAL_SETTINGS[DEFAULT_SOLVER]}])
     metrics = judge(examples.test, predict)
     summary = {
         **chosen.settings,
@@ -69,7 +72,7 @@ def validated_logistic_search(examples: Examples, output_path: str, l1_steps: in
         "test_rows": examples.test.count,
         "test_accuracy": metrics[0]["accuracy"] if metrics else None,
     }
-    _record(examples.spark, trials, output_path, summary)
+    record_search(examples.spark, trials, output_path, summary)
     schema = ", ".join(f"{name} {'bigint' if name.endswith('_rows') else 'double'}" for name in summary)
     return local_frame(examples.spark, [tuple(summary.values())], schema)
 
@@ -77,10 +80,11 @@ def validated_logistic_search(examples: Examples, output_path: str, l1_steps: in
 def validated_bayes_search(examples: Examples, output_path: str) -> DataFrame:
     """Search naive Bayes' smoothing on one TRAIN fold and return every step."""
     trials = search_bayes(examples.other_folds(VALIDATION_FOLD), examples.in_fold(VALIDATION_FOLD))
-    return _record(examples.spark, trials, output_path, {})
+    return record_search(examples.spark, trials, output_path, {})
 
 
-def _record(spark: SparkSession, trials: Sequence[Trial], output_path: str, findings: dict) -> DataFrame:
+def record_search(spark: SparkSession, trials: Sequence[Trial], output_path: str, findings: dict) -> DataFrame:
+    """Store and return the ``trials``, and report the ``findings`` with where and why the search stopped."""
     stored = replace_table(trial_table(spark, trials), f"{output_path}/trials")
     chosen = last_accepted(trials)
     phases = sorted({trial.phase for trial in trials})

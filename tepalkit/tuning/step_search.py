@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.errors import InputError
-from tepalkit.models import BAYES, LOGREG
+from tepalkit.models import BAYES, LOGREG, Classifier
 from tepalkit.models.learner import predictor
 from tepalkit.models.logistic import CONVERGED
 from tepalkit.operators.examples import Examples
@@ -27,8 +26,10 @@ REG_START, REG_STEP, REG_STEPS = 0.02, -0.001, 20
 L1_STEP, MAX_L1_STEPS = 0.00002, 50_001
 DEFAULT_L1_STEPS = 20
 
-# A trial goes on from the one before it, and seldom needs more than two of its iterations.
-TRIAL_SETTINGS = {**CONVERGED, "max_iterations": 20}
+# A trial's settings under each solver. With Newton's method it goes on from the trial before it, and seldom needs
+# more than two of its iterations; with L-BFGS it is a fresh MLlib fit.
+TRIAL_SETTINGS = {"newton": {**CONVERGED, "max_iterations": 20}, "l-bfgs": {"solver": "l-bfgs", "max_iterations": 20}}
+DEFAULT_SOLVER = "newton"
 
 
 @dataclass(frozen=True)
@@ -72,28 +73,33 @@ def stop_reason(trials: Sequence[Trial], phase: int) -> str:
     return f"accuracy dropped at step {drops[0]}" if drops else "its last step was reached"
 
 
-def search_logistic(train: Examples, judged_on: Examples, l1_steps: int = DEFAULT_L1_STEPS) -> list[Trial]:
-    """Phase 1 lowers the regularisation; phase 2 keeps the last accepted one and raises the L1 share."""
+def search_logistic(
+    train: Examples, judged_on: Examples, l1_steps: int = DEFAULT_L1_STEPS, solver: str = DEFAULT_SOLVER
+) -> tuple[list[Trial], Classifier]:
+    """Phase 1 lowers the regularisation; phase 2 keeps the last accepted one and raises the L1 share.
+
+    Returns all trials, and the classifier of the last accepted one.
+    """
     if not 1 <= l1_steps <= MAX_L1_STEPS:
         raise InputError(f"phase 2 takes 1 to {MAX_L1_STEPS} steps, the last of which is L1 share 1")
+    if solver not in TRIAL_SETTINGS:
+        raise InputError(f"unknown solver {solver!r}; choose from {', '.join(TRIAL_SETTINGS)}")
     train.require_rows("usable training")
     judged_on.require_rows("usable held-out")
-    fit = LOGREG.path(train)
+    fit, classifiers, accuracies = LOGREG.path(train), {}, {}
 
-    @cache
-    def accuracy(reg_param: float, elastic_net: float) -> float:
-        classifier, _ = fit(reg_param=reg_param, elastic_net=elastic_net, **TRIAL_SETTINGS)
-        return judge(judged_on, predictor([classifier]))[0]["accuracy"]
+    def accuracy(settings: dict[str, float]) -> float:
+        if (penalty := tuple(settings.values())) not in accuracies:
+            classifiers[penalty], _ = fit(**settings, **TRIAL_SETTINGS[solver])
+            accuracies[penalty] = judge(judged_on, predictor([classifiers[penalty]]))[0]["accuracy"]
+        return accuracies[penalty]
 
     ridge = [{"reg_param": value, "elastic_net": 0.0} for value in steps(REG_START, REG_STEP, REG_STEPS)]
-    first = walk(1, ridge, _lazily(accuracy, ridge))
+    first = walk(1, ridge, map(accuracy, ridge))
     reached = last_accepted(first)
     mixed = [{**reached.settings, "elastic_net": value} for value in steps(0.0, L1_STEP, l1_steps)]
-    return first + walk(2, mixed, _lazily(accuracy, mixed), reached.accuracy)
-
-
-def _lazily(accuracy: Callable[..., float], candidates: Sequence[dict]) -> Iterator[float]:
-    return (accuracy(**settings) for settings in candidates)
+    trials = first + walk(2, mixed, map(accuracy, mixed), reached.accuracy)
+    return trials, classifiers[tuple(last_accepted(trials).settings.values())]
 
 
 def search_bayes(train: Examples, judged_on: Examples, step_size: float = 0.1, max_steps: int = 50) -> list[Trial]:

@@ -5,15 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tepalkit.models import BAYES, LOGREG, newton
+from tepalkit.models import BAYES, LOGREG, Classifier, newton
 from tepalkit.models.learner import predictor
 from tepalkit.models.logistic import CONVERGED
 from tepalkit.operators.batch_sums import sum_over_batches
 from tepalkit.operators.metrics import evaluate
+from tepalkit.plans.preparation import FROM_PARQUET
+from tepalkit.plans.step_search import logistic_search_job
 from tepalkit.queries.inputs import flower_examples
 from tepalkit.tuning.held_out import judge
 from tests import brute_force
-from tests.support import add_file, ids_in, session_settings
+from tests.support import add_file, ids_in, read_report, session_settings
 
 
 def terms_of(classifier):
@@ -61,13 +63,21 @@ def test_a_further_penalty_costs_few_passes_and_ends_where_a_fresh_fit_does(spar
     assert terms_of(continued) == pytest.approx(terms_of(fresh), abs=1e-4)
 
 
-def test_a_model_too_wide_for_newton_is_left_to_mllib(spark, small, passes, monkeypatch):
+def test_both_solvers_reach_the_same_minimum(spark, small):
     with LOGREG.prepared(flower_examples(spark, small)) as examples:
         _, by_newton = LOGREG.path(examples)(reg_param=0.05, **CONVERGED)
-        passes.clear()
-        monkeypatch.setattr(newton, "MAX_PARAMETERS", 4)
-        _, by_mllib = LOGREG.path(examples)(reg_param=0.05, **CONVERGED)
-    assert passes == [] and by_mllib == pytest.approx(by_newton, abs=1e-10)
+        _, by_mllib = LOGREG.path(examples)(reg_param=0.05, **{**CONVERGED, "solver": "l-bfgs"})
+    assert by_mllib == pytest.approx(by_newton, abs=1e-10)
+
+
+@pytest.mark.parametrize("solver", ["newton", "l-bfgs"])
+def test_a_search_among_sixty_species_runs_and_records_the_solver_asked_for(spark, tmp_path, passes, monkeypatch, solver):
+    monkeypatch.setattr("tepalkit.tuning.step_search.REG_STEPS", 2)
+    rows = [(key, key % 60 / 9, key % 5 / 2, key % 4 / 3, key % 7 / 9, f"kind {key % 60}", 1) for key in range(900)]
+    logistic_search_job(spark, add_file(tmp_path, "flowers", rows), str(tmp_path), 1, FROM_PARQUET, solver)
+    saved = Classifier.load(spark, str(tmp_path / "model"))
+    assert len(saved.classes) == 60 and bool(passes) == (solver == "newton")
+    assert saved.settings["solver"] == read_report(tmp_path)["settings"]["solver"] == solver
 
 
 def test_separable_classes_without_a_penalty_end_with_finite_weights(spark, tmp_path, passes):
