@@ -19,9 +19,6 @@ from tepalkit.sources.files import read_document, write_document
 
 DOCUMENT = "classifier.json"
 
-# Far beyond any real input, and small enough that no score overflows into NaN.
-LARGEST_INPUT = 1e100
-
 _PLAIN_MODELS = {"Network": Network, "Gaussians": Gaussians}
 
 
@@ -40,13 +37,14 @@ class Classifier:
         return f"predicted_{self.target}"
 
     @property
-    def input_range(self) -> tuple[float, float]:
-        """Min-max scaled inputs are clipped, because multinomial naive Bayes takes them as counts."""
-        return (0.0, 1.0) if self.scaler.method == MINMAX else (-LARGEST_INPUT, LARGEST_INPUT)
+    def clips_inputs(self) -> bool:
+        """Min-max scaled inputs are clipped to their range, because multinomial naive Bayes takes them as counts."""
+        return self.scaler.method == MINMAX
 
     def inputs(self, values: np.ndarray) -> np.ndarray:
         """What the model is given for a local batch of feature values."""
-        return np.clip(self.scaler.apply(values), *self.input_range)
+        scaled = self.scaler.apply(values)
+        return scaled.clip(0, 1) if self.clips_inputs else scaled
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` (one entry per label) and ``prediction`` (the likeliest, lowest on ties).
@@ -54,11 +52,10 @@ class Classifier:
         Both are null where a feature is not finite. Every row is scored on its own: no shuffle.
         """
         require_columns(rows, self.features)
-        low, high = self.input_range
-        inputs = {
-            f"_input{position}": F.expr(f"least(greatest({scaled}, {low!r}D), {high!r}D)")
-            for position, scaled in enumerate(self.scaler.expressions(self.features))
-        }
+        scaled = self.scaler.expressions(self.features)
+        if self.clips_inputs:
+            scaled = [f"least(greatest({value}, 0D), 1D)" for value in scaled]
+        inputs = {f"_input{position}": F.expr(f"coalesce({value}, 0D)") for position, value in enumerate(scaled)}
         scored = self.model.with_probability(rows.drop("probability").withColumns(inputs), list(inputs))
         return (
             scored.drop(*inputs)

@@ -13,11 +13,6 @@ from tepalkit.models.softmax import Network
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import STANDARD
 
-# MLlib stacks rows into blocks, which is faster, and gives every block the same weight. Many blocks
-# per partition keep the rows of its last, shorter one from counting too much.
-MAX_BLOCK_ROWS = 128
-MIN_BLOCKS_PER_PARTITION = 500
-
 # A class that scores this much less than another has probability 0.
 HOPELESS_GAP = 1000.0
 
@@ -27,6 +22,8 @@ def _are_layer_sizes(value: Any) -> bool:
 
 
 class Perceptron(Learner):
+    """MLlib stacks ``block_size`` rows into one matrix, which is faster, and gives every block the same weight."""
+
     name = "perceptron"
     scaling = STANDARD
     settings = {
@@ -34,6 +31,7 @@ class Perceptron(Learner):
         "step_size": number(0.03, 1e-12),
         "solver": one_of("l-bfgs", "gd"),
         "max_iterations": number(200, 1),
+        "block_size": number(128, 1),
         "seed": number(SEED, 0),
     }
     # The candidates that tuning tries by default.
@@ -45,7 +43,6 @@ class Perceptron(Learner):
 
     def fit_model(self, examples: Examples, settings: Settings) -> Network:
         sizes = [len(examples.task.features), *settings["hidden_layers"], len(examples.classes)]
-        block_rows = examples.count // (examples.partitions or 1) // MIN_BLOCKS_PER_PARTITION
         fitted = MultilayerPerceptronClassifier(
             featuresCol="_features",
             layers=sizes,
@@ -53,7 +50,7 @@ class Perceptron(Learner):
             stepSize=settings["step_size"],
             maxIter=settings["max_iterations"],
             seed=settings["seed"],
-            blockSize=min(max(block_rows, 1), MAX_BLOCK_ROWS),
+            blockSize=settings["block_size"],
         ).fit(self.mllib_input(examples, len(examples.classes)))
         network, trained = unpack_network(fitted.weights.toArray(), sizes), examples.by_label()
         weights, biases = network.weights[-1], network.biases[-1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,12 +16,18 @@ from tepalkit.operators.scaling import Scaler
 
 # The score of a class that had no training rows: its probability is exactly 0.
 IMPOSSIBLE = -1e300
+# A score that overflows counts as this or as impossible, by its sign; one that is left undefined, as impossible.
+CERTAIN = sys.float_info.max
 
 # Up to this many parameters a model is written out as SQL arithmetic. Beyond it the generated Java
 # methods outgrow what the JVM compiles, and matrix products on Arrow batches are faster.
 MAX_INLINE_PARAMETERS = 128
 
 
+def _saturated(score: str) -> str:
+    return f"least(greatest(nanvl({score}, {IMPOSSIBLE!r}D), {IMPOSSIBLE!r}D), {CERTAIN!r}D)"
+
+
 class SoftmaxModel(ABC):
     @property
     @abstractmethod
@@ -39,6 +46,7 @@ class SoftmaxModel(ABC):
         if self.parameter_count > MAX_INLINE_PARAMETERS:
             return rows.withColumn("probability", self.probability_of(F.array(*inputs)))
         stages = self.stages(inputs)
+        stages[-1] = {name: _saturated(sql) for name, sql in stages[-1].items()}
         scores = list(stages[-1])
         odds = {f"{score}_odds": f"coalesce(exp({score} - _top), 0D)" for score in scores}
         stages += [{"_top": f"greatest({', '.join(scores)}, {IMPOSSIBLE!r}D)"}, odds, {"_total": " + ".join(odds)}]
@@ -57,6 +65,7 @@ class SoftmaxModel(ABC):
         def probability(arrays: pa.Array) -> pa.Array:
             values = arrays.flatten().to_numpy().reshape(len(arrays), -1)
             scores = self.scores(scaler.apply(values) if scaler else values)
+            scores = np.fmax(scores, IMPOSSIBLE).clip(max=CERTAIN)
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
             shares = odds / odds.sum(axis=1, keepdims=True)
             return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, shares.shape[1]), shares.ravel())

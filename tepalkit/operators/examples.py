@@ -23,8 +23,9 @@ from tepalkit.task import Task
 # Every model holds parameters for each class, so a target with more is taken for a mistake.
 MAX_CLASSES = 100_000
 
-# An iterative fit pays for every task in every iteration, so small inputs get few partitions.
-MIN_ROWS_PER_PARTITION = 40_000
+# An iterative fit pays for every task in every iteration, so n partitions hold n times this many rows each, up to
+# the maximum.
+ROWS_PER_PARTITION_STEP = 6_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 
 # So many tasks in flight keep a core busy while the fits that they belong to plan their next step.
@@ -43,6 +44,10 @@ def _pool(cells: Mapping[tuple, Moments], task: Task) -> Moments:
     return Moments.pooled(cells.values()) if cells else Moments.empty(len(task.features))
 
 
+def _partitions_for(row_count: int) -> int:
+    return max(1, math.isqrt(row_count // ROWS_PER_PARTITION_STEP), math.ceil(row_count / MAX_ROWS_PER_PARTITION))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Usable rows with ``label``, ``dataset_type`` and ``fold``, and their moments per label and fold.
@@ -152,39 +157,27 @@ class Examples:
         ``merge_copies`` keeps one weighted row per distinct example, for learners that accept weights.
         Measured values have few digits, so the larger the table, the more it shrinks.
 
-        Otherwise a table large enough to keep all cores busy stays in the partitions it is read in. A
-        smaller one is dealt out evenly, and sorted, so that a partition that is rebuilt after the loss
-        of an executor gives seeded row sampling the same rows in the same order.
+        Rows are dealt out by their key and sorted, into a number of partitions that follows from their count alone.
+        Seeded row sampling thus sees the same rows in the same order on any cluster, and after the loss of an executor.
         """
         if self.partitions and (COPIES in self.rows.columns) == merge_copies:
             yield self
             return
-        columns, partitions = [*self.task.features, "label", "fold"], self._partitions_for(self.count)
+        columns, partitions = [*self.task.features, "label", "fold"], _partitions_for(self.count)
         if merge_copies:
-            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES)).coalesce(partitions)
-        elif partitions > self._cores and self.rows.rdd.getNumPartitions() >= self._cores:
-            rows = self.rows.select(*columns)
+            rows = self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES)).repartition(partitions, *columns)
         else:
             rows = self.rows.repartition(partitions, *self.task.keys).select(*columns)
-            rows = rows.sortWithinPartitions(F.xxhash64(*columns))
-        with persisted(rows):
-            partitions = self._partitions_for(rows.count())
-            yield replace(self, rows=rows.coalesce(partitions), partitions=partitions)
+        with persisted(rows.sortWithinPartitions(F.xxhash64(*columns))) as rows:
+            needed = _partitions_for(rows.count())
+            yield replace(self, rows=rows.coalesce(needed) if needed < partitions else rows, partitions=needed)
 
     @property
     def fits_at_once(self) -> int:
         """How many fits to overlap. Each caches vectors of its own, so one that fills the cluster runs alone."""
-        tasks_per_fit = self.partitions or self._partitions_for(self.count)
-        return max(1, min(MAX_CONCURRENT_JOBS, TASKS_PER_CORE * self._cores // tasks_per_fit))
-
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
-    def _partitions_for(self, row_count: int) -> int:
-        """All cores once there is work for them, then more."""
-        worthwhile = min(self._cores, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
-        return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_PARTITION))
+        tasks_per_fit = self.partitions or _partitions_for(self.count)
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(1, min(MAX_CONCURRENT_JOBS, TASKS_PER_CORE * cores // tasks_per_fit))
 
     def _subset(self, condition: str, folds: Sequence[int | None]) -> Examples:
         cells = {key: cell for key, cell in self.cells.items() if key[1] in folds}

@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 
-from tepalkit.models import BAYES, FOREST, GAUSSIAN_BAYES, LOGREG, PERCEPTRON, TREE, softmax
+from tepalkit.models import BAYES, FOREST, GAUSSIAN_BAYES, LOGREG, PERCEPTRON, TREE, Classifier, softmax
 from tepalkit.models.perceptron import unpack_network
+from tepalkit.operators.scaling import STANDARD, Scaler
 from tepalkit.queries.inputs import flower_examples
 from tests import brute_force
 from tests.brute_force import FEATURES
@@ -47,6 +48,29 @@ def test_sql_and_arrow_scoring_agree_even_on_odd_readings(spark, small, awkward,
     assert_rows(classifier.classify(readings), tuples(inline))
 
 
+@pytest.mark.parametrize("inline_limit", [0, softmax.MAX_INLINE_PARAMETERS])
+@pytest.mark.parametrize("learner", [LOGREG, GAUSSIAN_BAYES, TREE], ids=lambda learner: learner.name)
+def test_huge_readings_are_scored_without_nan(spark, small, monkeypatch, learner, inline_limit):
+    monkeypatch.setattr(softmax, "MAX_INLINE_PARAMETERS", inline_limit)
+    huge = [(1.7e308, -1.7e308, 1.7e308, 1.0), (5.0, 3.0, 1e200, 1.0), (-1.7e308,) * 4]
+    scored = learner.train(flower_examples(spark, small)).score(spark.createDataFrame(huge, FEATURES))
+    assert [sum(row["probability"]) for row in scored.collect()] == pytest.approx([1, 1, 1])
+
+
+def test_huge_readings_keep_their_proportions(spark):
+    model = softmax.Network([[[1.0, 0.0], [0.0, 1.0]]], [[0.0, 0.0]])
+    classifier = Classifier("logreg", {}, ("x", "y"), "larger", ("x", "y"), Scaler(STANDARD, [0, 0], [1, 1]), model)
+    readings = spark.createDataFrame([(1e150, 1e200)], "x double, y double")
+    assert tuples(classifier.classify(readings)) == [(1e150, 1e200, "y", 1.0)]
+
+
+def test_the_perceptron_fits_with_the_block_size_that_it_records(spark, small):
+    with PERCEPTRON.prepared(flower_examples(spark, small)) as examples:
+        usual, other = (PERCEPTRON.fit(examples, max_iterations=3, **given) for given in ({}, {"block_size": 1000}))
+    assert (usual.settings["block_size"], other.settings["block_size"]) == (128, 1000)
+    assert not np.allclose(usual.model.weights[0], other.model.weights[0])
+
+
 @pytest.mark.parametrize("impurity", ["gini", "entropy"])
 def test_cutting_a_deep_tree_equals_growing_a_shallow_one(spark, small, impurity):
     examples, flowers = flower_examples(spark, small), brute_force.examples(small)

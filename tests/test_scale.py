@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
@@ -98,21 +99,24 @@ def test_a_dominant_upload_is_loaded_by_many_tasks(spark, tmp_path):
     assert sum(sizes) == 4100 and max(sizes) < 4100 / 4
 
 
-def test_a_large_table_is_cached_without_a_shuffle(spark, monkeypatch):
+@pytest.mark.parametrize("merge_copies", [False, True])
+def test_a_large_table_is_cached_in_bounded_partitions_and_fitted_alone(spark, monkeypatch, merge_copies):
     monkeypatch.setattr("tepalkit.operators.examples.MAX_ROWS_PER_PARTITION", 10)
     cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(100 * cores, numPartitions=cores).selectExpr("id", "id % 7 AS x", "id % 3 AS y")
-    with Examples.of(rows, Task(("x",), "y", "id")).cached() as held:
-        assert "Exchange" not in executed_plan(held.rows)
-        assert (held.rows.count(), held.fits_at_once) == (100 * cores, 1)
+    rows = spark.range(100 * cores, numPartitions=cores).selectExpr("id", "id / 7 AS x", "id % 3 AS y")
+    with Examples.of(rows, Task(("x",), "y", "id")).cached(merge_copies) as held:
+        assert (held.rows.count(), held.rows.rdd.getNumPartitions(), held.fits_at_once) == (100 * cores, 10 * cores, 1)
 
 
-def test_a_seeded_forest_is_the_same_after_its_cached_rows_are_lost(spark, awkward, monkeypatch):
-    monkeypatch.setattr("tepalkit.operators.examples.MIN_ROWS_PER_PARTITION", 100)
-    with FOREST.prepared(flower_examples(spark, awkward)) as held:
+@pytest.mark.parametrize("limit", ["ROWS_PER_PARTITION_STEP", "MAX_ROWS_PER_PARTITION"])
+def test_a_seeded_forest_is_the_same_after_its_cache_is_lost_and_in_another_layout(spark, awkward, monkeypatch, limit):
+    monkeypatch.setattr(f"tepalkit.operators.examples.{limit}", 25)
+    examples = flower_examples(spark, awkward)
+    with FOREST.prepared(examples) as held:
         before = FOREST.fit(held, num_trees=3).model.importances
         spark.catalog.clearCache()
         assert FOREST.fit(held, num_trees=3).model.importances == before
+    assert FOREST.train(replace(examples, rows=examples.rows.repartition(11)), num_trees=3).model.importances == before
 
 
 def test_repeated_deliveries_are_merged_before_the_shuffle(spark):
