@@ -218,7 +218,7 @@ def test_the_logistic_search_obeys_its_rule(spark, answer, tables):
         else:
             assert outcome == "rejected" and accuracy > 0.88
             stopped.add(phase)
-    from_scratch = LOGREG.train(examples.train, reg_param=chosen[0], elastic_net=chosen[1], **TRIAL_SETTINGS)
+    from_scratch = LOGREG.train(examples.train, reg_param=chosen[0], elastic_net=chosen[1], **TRIAL_SETTINGS["newton"])
     scored = from_scratch.score(examples.test.rows)
     assert scored.where("label = prediction").count() / examples.test.count == pytest.approx(best)
 
