@@ -18,56 +18,55 @@ ACCEPTED = "accepted"
 VERDICTS = ("under_bad_header", "blank", "repeated_header", "malformed", "bad_number", ACCEPTED)
 HEADER = "header"
 
+# However often a file repeats its header, the repeats are unfolded from their count in arrays of this size.
+_ECHOES_PER_ARRAY = 100_000
+
 # From the narrowest to the widest; a column takes the widest type among its values.
 TYPES = ("integer", "double", "string")
 
 
-def file_headers(lines: DataFrame, file: str, *aggregates: Column) -> DataFrame:
-    """Per file, its first line as ``header_no`` and ``header``, and any further ``aggregates``."""
-    first = F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
-    return lines.groupBy(file).agg(*first, *aggregates)
+def file_headers(lines: DataFrame, file: str) -> DataFrame:
+    """Per file, the line with the lowest ``line_no`` as ``header``."""
+    return lines.groupBy(file).agg(F.min_by("line", "line_no").alias("header"))
 
 
-def judge_lines(lines: DataFrame, file: str, task: Task) -> DataFrame:
-    """Add ``header_ok`` and a ``verdict``: 'header', or the first of ``VERDICTS`` that applies.
+def judge_lines(lines: DataFrame, headers: DataFrame, file: str, task: Task) -> DataFrame:
+    """Every ``line`` with its file, ``header_ok`` and a ``verdict``: 'header', or the first of ``VERDICTS`` that applies.
 
-    A proper header names the task's features and then its target. A line is malformed if its
-    quotes or its number of fields are wrong, and has a bad number if a feature is neither empty nor
-    a decimal number.
+    A proper header names the task's features and then its target. A line is malformed if its quotes or its number of
+    fields are wrong, and has a bad number if a feature is neither empty nor a decimal number. Of the lines that read
+    like their file's header one is the header, and it does not matter which, so lines need no numbers.
     """
     names = [*task.features, task.target]
     proper = csv_text.split_fields(F.col("header")).eqNullSafe(F.lit(names))
-    headers = checkpointed(file_headers(lines, file).withColumn("header_ok", proper))
-    line = F.col("line")
+    headed = lookup_join(lines.select(file, "line"), checkpointed(headers.withColumn("header_ok", proper)), [file])
+    line, improper = F.col("line"), ~F.col("header_ok")
     verdict = (
-        F.when(F.col("line_no") == F.col("header_no"), HEADER)
-        .when(~F.col("header_ok"), "under_bad_header")
+        F.when(improper, "under_bad_header")
         .when(csv_text.is_record(line, len(task.features)), ACCEPTED)
         .when(line == "", "blank")
-        .when(line == F.col("header"), "repeated_header")
         .when(csv_text.is_well_formed(line, len(names)), "bad_number")
         .otherwise("malformed")
     )
-    return lookup_join(lines, headers, [file]).select(*lines.columns, "header_ok", verdict.alias("verdict"))
+    others = headed.where("line != header").select(file, "line", "header_ok", verdict.alias("verdict"))
+
+    echoes = headed.where("line = header").groupBy(file, "line", "header_ok").count()
+    echoes = echoes.withColumn("first", F.expr(f"explode(sequence(1, count, {_ECHOES_PER_ARRAY}))"))
+    echoes = echoes.withColumn("echo", F.expr(f"explode(sequence(first, least(count, first + {_ECHOES_PER_ARRAY - 1})))"))
+    echo_verdict = F.when(F.col("echo") == 1, HEADER).when(improper, "under_bad_header").otherwise("repeated_header")
+    return others.union(echoes.select(file, "line", "header_ok", echo_verdict))
 
 
-def typed_rows(judged: DataFrame, file: str, task: Task) -> DataFrame:
-    """The accepted lines as numbers and a class name. Empty fields, quoted or not, are null."""
+def with_values(judged: DataFrame, task: Task) -> DataFrame:
+    """Add the numbers and the class name of accepted lines. Empty fields, quoted or not, are null."""
     # Only the last field of an accepted line can hold a comma.
-    fields = judged.where(F.col("verdict") == ACCEPTED).select(
-        file, F.split("line", ",", len(task.features) + 1).alias("fields")
-    )
-    numbers = [
-        F.replace(F.col("fields")[position], F.lit('"')).try_cast("double").alias(name)
+    fields = F.when(F.col("verdict") == ACCEPTED, F.split("line", ",", len(task.features) + 1))
+    values = {
+        name: F.replace(F.col("_fields")[position], F.lit('"')).try_cast("double")
         for position, name in enumerate(task.features)
-    ]
-    text = csv_text.unquoted(F.col("fields")[len(task.features)])
-    return fields.select(file, *numbers, F.nullif(text, F.lit("")).alias(task.target))
-
-
-def rejected_lines(judged: DataFrame, file: str) -> DataFrame:
-    rejected = judged.where(~F.col("verdict").isin(HEADER, ACCEPTED))
-    return rejected.select(file, "line", F.col("verdict").alias("reason"))
+    }
+    values[task.target] = F.nullif(csv_text.unquoted(F.col("_fields")[len(task.features)]), F.lit(""))
+    return judged.withColumn("_fields", fields).withColumns(values).drop("_fields", "header_ok")
 
 
 def verdict_counts(judged: DataFrame, file: str) -> DataFrame:

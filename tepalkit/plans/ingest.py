@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tepalkit.operators.csv_lines import judge_lines, rejected_lines, typed_rows
+from tepalkit.operators.csv_lines import ACCEPTED, HEADER, judge_lines, with_values
 from tepalkit.plans.reports import write_report
-from tepalkit.runtime import persisted, side_by_side
 from tepalkit.sources.tables import replace_table
-from tepalkit.sources.uploads import in_file_order, scan_text
+from tepalkit.sources.uploads import scan_text, whole_uploads
 from tepalkit.task import FLOWERS, Task
 
 
-def load_text(text: DataFrame, task: Task, table_path: str, quarantine_path: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write the accepted and the rejected lines of ``scan_text``; return the first, and line counts.
+def parse_uploads(text: DataFrame, uploads_path: str, task: Task, line_end: str | None = None) -> DataFrame:
+    """Every line of the uploads in a ``scan_text``, with its verdict and values. Lines are judged where they are read."""
+    lines, headers = whole_uploads(text, uploads_path, line_end)
+    return with_values(judge_lines(lines, headers, "file", task), task)
 
-    Lines are dealt out evenly first, so that the largest uploads do not fall to a few tasks, and the
-    many small ones do not turn into as many small Parquet files.
+
+def store_lines(parsed: DataFrame, task: Task, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write each line once, to ``outcome=accepted``, ``outcome=quarantined`` or ``outcome=header``.
+
+    Accepted lines keep their values, and the others their text. Returns the typed table and the lines per verdict.
     """
-    with persisted(in_file_order(text).repartition("file", "line_no")) as lines:
-        judged = judge_lines(lines, "file", task)
-        table, _, counts = side_by_side(
-            text.sparkSession,
-            lambda: replace_table(typed_rows(judged, "file", task), table_path),
-            lambda: replace_table(rejected_lines(judged, "file"), quarantine_path),
-            judged.groupBy("verdict").count().collect,
-        )
-    return table, dict(counts)
+    verdict = F.col("verdict")
+    outcome = F.when(verdict.isin(ACCEPTED, HEADER), verdict).otherwise("quarantined")
+    sorted_out = parsed.withColumns({"outcome": outcome, "line": F.when(verdict != ACCEPTED, F.col("line"))})
+    stored = replace_table(sorted_out, path, ["outcome"])
+    table = stored.where(F.col("outcome") == ACCEPTED).select("file", *task.features, task.target)
+    return table, dict(stored.groupBy("verdict").count().collect())
 
 
 def load_job(
@@ -34,10 +36,10 @@ def load_job(
 ) -> DataFrame:
     """Load all files under ``uploads_path``, replacing any earlier load.
 
-    Writes ``table``, ``quarantine`` (file, line and reason), and a report with the number of lines
-    per verdict; with the headers they add up to the input.
+    Under ``lines``, the typed table is ``outcome=accepted``, and ``outcome=quarantined`` has file, line and verdict of
+    what was rejected. The report counts the lines per verdict; with the headers they add up to the input.
     """
-    text = scan_text(spark.read, uploads_path, line_end)
-    table, counts = load_text(text, task, f"{output_path}/table", f"{output_path}/quarantine")
+    parsed = parse_uploads(scan_text(spark.read, uploads_path, line_end), uploads_path, task, line_end)
+    table, counts = store_lines(parsed, task, f"{output_path}/lines")
     write_report(spark, output_path, {"lines": counts})
     return table

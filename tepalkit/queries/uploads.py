@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tepalkit.operators.csv_lines import infer_column_types, judge_lines, verdict_counts
+from tepalkit.operators.csv_lines import file_headers, infer_column_types, judge_lines, verdict_counts
 from tepalkit.plans.ingest import load_job
 from tepalkit.queries.inputs import flowers_as_csv, restored_uploads
 from tepalkit.runtime import work_folder
@@ -21,7 +21,8 @@ def csv_infer_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_reject_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per uploaded file, how many lines would load and why the others would not."""
-    return verdict_counts(judge_lines(read_table(spark, tables, "csv_lines"), "file_id", FLOWERS), "file_id")
+    lines = read_table(spark, tables, "csv_lines")
+    return verdict_counts(judge_lines(lines, file_headers(lines, "file_id"), "file_id", FLOWERS), "file_id")
 
 
 def csv_load_typed(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Uploaded text files as a table of lines, and such a table as files again."""
+"""Uploaded text files as a table of lines, and such a table as files again.
+
+An upload is a file whose first line is its header. A long one may be sent in parallel: its further lines go to files in
+``_pieces/upload=<name>/``, which no reader lists, and its head goes last, to a visible folder ``upload=<name>/``. The
+arrival of the head commits the upload, so that it is always read whole.
+"""
 
 from __future__ import annotations
 
@@ -6,24 +11,27 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tepalkit.functions.numeric import constant_array
 from tepalkit.operators.csv_lines import file_headers
 from tepalkit.operators.joins import lookup_join
 from tepalkit.runtime import checkpointed, shuffle_partitions
+from tepalkit.sources.files import list_names
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 LINE_END = "\n"
 LINES_PER_PIECE = 250_000
+PIECES = "_pieces"
 SHELVES_PER_PARTITION = 8
 
 
 def scan_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None = None
+    reader: DataFrameReader | DataStreamReader, folders: str | list[str], line_end: str | None = None
 ) -> DataFrame:
-    """Every line under ``folder`` with its ``file`` and the byte at which its split starts.
+    """Every line under ``folders`` with its ``file`` and the byte at which its split starts.
 
     Without ``line_end``, any of LF, CRLF and CR ends a line.
     """
-    text = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    text = reader.text(folders, lineSep=line_end, recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -31,50 +39,53 @@ def scan_text(
     )
 
 
-def in_file_order(text: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``line_no`` that sorts them as they lie in their file.
+def whole_uploads(text: DataFrame, folder: str, line_end: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """For a ``scan_text`` of files in ``folder``: every ``line`` of each upload, and its ``header``, by head ``file``."""
+    first_splits = text.where("split_start = 0").withColumn("line_no", F.monotonically_increasing_id())
+    headers, lines = checkpointed(file_headers(first_splits, "file")), text.select("file", "line")
+    if not (continued := list_names(text.sparkSession, f"{folder}/{PIECES}")):
+        return lines, headers
 
-    A large file is read by many tasks, so the number is a pair: the split, and the row's place in
-    its task. A retried task assigns the same pairs, but a second scan may cut the files differently
-    once executors have come or gone. Persist the result if it is read more than once.
-    """
-    place = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
-    return text.select("file", place.alias("line_no"), "line")
+    heads = headers.groupBy(_parent_name("file")).agg(F.min("file").alias("file"))
+    heads = checkpointed(heads.where(F.array_contains(constant_array(continued), F.col("parent"))))
+    if not (paths := [f"{folder}/{PIECES}/{name}" for name, _ in heads.collect()]):
+        return lines, headers
+    pieces = scan_text(text.sparkSession.read, paths, line_end).select(_parent_name("file"), "line")
+    return lines.union(lookup_join(pieces, heads, ["parent"]).select("file", "line")), headers
 
 
 def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write ``(file_id, line_no, line)`` rows as text files, one subfolder per piece of an upload.
+    """Add ``(file_id, line_no, line)`` rows to ``folder`` as uploads; every line is written exactly once.
 
-    The lines of a long upload are dealt out to pieces that different tasks write. Each piece starts
-    with the upload's header, so that it can be read, or arrive in a stream, on its own. The
-    subfolders stand on shelves, which readers list side by side.
+    The lines of a long upload are dealt out to pieces that different tasks write. The heads stand on shelves, which
+    readers list side by side.
     """
-    uploads = checkpointed(file_headers(lines, "file_id", F.ceil(F.count("*") / lines_per_piece).alias("pieces")))
-    every_piece = F.expr("explode(sequence(0, pieces - 1))")
-    heads = uploads.select("file_id", every_piece, "header_no", _with_mark_kept("header"))
-    bodies = (
-        lookup_join(lines, uploads.drop("header"), ["file_id"])
-        .where(F.col("line_no") != F.col("header_no"))
-        .select("file_id", F.pmod(F.xxhash64("line_no"), "pieces").alias("piece"), "line_no", "line")
+    sizes = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"), F.count("*").alias("lines"))
+    lines = lookup_join(lines, checkpointed(sizes), ["file_id"])
+    is_header = F.col("line_no") == F.col("header_no")
+    # Readers drop one byte order mark at the start of a file: the header's is doubled, and no piece begins with one.
+    in_head = is_header | F.col("line").startswith(BYTE_ORDER_MARK)
+    dealt = lines.select(
+        F.col("file_id").alias("upload"),
+        F.when(in_head, 0).otherwise(F.pmod(F.xxhash64("line_no"), F.ceil(F.col("lines") / lines_per_piece))).alias("piece"),
+        "line_no",
+        F.when(is_header, F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "$0$0")).otherwise(F.col("line")).alias("line"),
     )
     partitions = shuffle_partitions(lines.sparkSession)
-    (
-        bodies.union(heads)
-        .withColumn("upload", F.concat_ws("_", "file_id", "piece"))
-        .withColumn("shelf", F.pmod(F.xxhash64("upload"), SHELVES_PER_PARTITION * partitions))
-        .repartition(partitions, "shelf")
-        .sortWithinPartitions("shelf", "upload", "line_no")
-        .select("shelf", "upload", "line")
-        .write.partitionBy("shelf", "upload")
-        .text(folder, lineSep=LINE_END)
-    )
 
+    def write(rows: DataFrame, path: str, spread_by: list[str], folders: list[str]) -> None:
+        ordered = rows.repartition(partitions, *spread_by).sortWithinPartitions(*folders, "line_no")
+        ordered.select(*folders, "line").write.mode("append").partitionBy(*folders).text(path, lineSep=LINE_END)
 
-def _with_mark_kept(first_line: str) -> Column:
-    """Readers drop one byte order mark at the start of a file, so one that is data is doubled."""
-    return F.regexp_replace(first_line, f"^{BYTE_ORDER_MARK}", 2 * BYTE_ORDER_MARK)
+    write(dealt.where("piece > 0"), f"{folder}/{PIECES}", ["upload", "piece"], ["upload"])
+    heads = dealt.where("piece = 0").withColumn("shelf", F.pmod(F.xxhash64("upload"), SHELVES_PER_PARTITION * partitions))
+    write(heads, folder, ["shelf"], ["shelf", "upload"])
 
 
 def upload_id(file: str) -> Column:
     """The ``file_id`` in the path of a file made by ``write_uploads``."""
-    return F.regexp_extract(file, r"/upload=(-?\d+)_[^/]*/[^/]*$", 1).cast("bigint")
+    return F.substring_index(_parent_name(file), "=", -1).cast("bigint")
+
+
+def _parent_name(file: str) -> Column:
+    return F.split_part(file, F.lit("/"), F.lit(-2)).alias("parent")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tepalkit.plans.ingest import load_text
+from tepalkit.plans.ingest import parse_uploads, store_lines
 from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.uploads import scan_text
 from tepalkit.streaming.runner import CATCH_UP, Pace
@@ -24,7 +24,7 @@ def ingest_uploads(
     task: Task = FLOWERS,
     line_end: str | None = None,
 ) -> DataFrame:
-    """Append each new file's lines to ``table`` or ``quarantine``, and publish and return ``counts``.
+    """Append each new upload to ``lines``, as accepted or quarantined, and publish and return ``counts``.
 
     Files must appear in the folder whole, for instance by being moved there. Per class, the counts
     are the accepted rows (``row_count``) and those of them with every feature (``complete_rows``).
@@ -35,9 +35,8 @@ def ingest_uploads(
     is_complete = " AND ".join(f"`{name}` IS NOT NULL" for name in task.features)
 
     def load(text: DataFrame, batch_id: int) -> None:
-        accepted, verdicts = load_text(
-            text, task, f"{output_path}/table/batch={batch_id}", f"{output_path}/quarantine/batch={batch_id}"
-        )
+        parsed = parse_uploads(text, uploads_path, task, line_end)
+        accepted, verdicts = store_lines(parsed, task, f"{output_path}/lines/batch={batch_id}")
         added = accepted.selectExpr(task.target, "1L", f"bigint({is_complete})")
         totals = (F.sum(name).alias(name) for name in ("row_count", "complete_rows"))
         counts.publish(counts.read(before=batch_id).union(added).groupBy(task.target).agg(*totals), batch_id)

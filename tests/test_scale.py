@@ -9,15 +9,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tepalkit import Task
+from tepalkit import FLOWERS, Task
 from tepalkit.models import FOREST
 from tepalkit.operators import joins
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.ordering import numbered, running_counts
-from tepalkit.plans.ingest import load_job
+from tepalkit.plans.ingest import load_job, parse_uploads
 from tepalkit.queries import features, fitted, results, splits, uploads
 from tepalkit.queries.inputs import flower_examples
+from tepalkit.sources.uploads import scan_text
 from tepalkit.streaming.deliveries import first_deliveries
 from tests.awkward_tables import HEADER
 from tests.support import assert_rows, executed_plan, run_side_by_side, session_settings, tuples
@@ -90,13 +91,16 @@ def test_numbering_is_exact_across_partitions(spark):
         assert largest_share(found) < 0.25
 
 
-def test_a_dominant_upload_is_loaded_by_many_tasks(spark, tmp_path):
+def test_a_dominant_upload_is_loaded_by_many_tasks_without_a_shuffle_of_its_lines(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for number, size in enumerate([4000, *[5] * 20]):
         (tmp_path / "in" / f"{number}.csv").write_text("\n".join([HEADER, *["1,2,3,4,alba"] * size]))
-    table = load_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        table = load_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     sizes = [size for _, size in tuples(table.select(F.input_file_name().alias("part")).groupBy("part").count())]
     assert sum(sizes) == 4100 and max(sizes) < 4100 / 4
+    plan = executed_plan(parse_uploads(scan_text(spark.read, str(tmp_path / "in")), str(tmp_path / "in"), FLOWERS))
+    assert ["partial_count" in below for below in re.findall(r"- Exchange .*\n(.*)", plan)] == [True]
 
 
 @pytest.mark.parametrize("merge_copies", [False, True])

@@ -10,11 +10,11 @@ from tepalkit import FLOWERS
 from tepalkit.plans.ingest import load_job
 from tepalkit.plans.preparation import FROM_CSV, FROM_PARQUET, preparation_job, screen
 from tepalkit.plans.saved_results import export_job, publish_job
-from tepalkit.queries import features_sql, results_sql
+from tepalkit.queries import features_sql, results_sql, uploads_sql
 from tepalkit.sources.csv_tables import UNPARSED, read_csv, read_examples, write_csv
 from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.tables import read_table, table_path
-from tepalkit.sources.uploads import write_uploads
+from tepalkit.sources.uploads import LINE_END, upload_id, write_uploads
 from tests import brute_force
 from tests.awkward_tables import HEADER
 from tests.support import add_file, assert_matches_sql, assert_rows, read_report, run_sql, session_settings, tuples
@@ -86,13 +86,17 @@ def test_prepared_input_is_stored_by_side_with_labels_and_statistics(spark, awkw
     assert report["scalers"]["standard_features"]["spreads"] == pytest.approx(deviations)
 
 
-def test_a_long_upload_is_written_in_pieces_that_each_have_the_header(spark, tmp_path):
-    backwards = [(7, n, f"line {n}") for n in range(9, 0, -1)]
-    lines = spark.createDataFrame(backwards, "file_id long, line_no long, line string")
-    write_uploads(lines, str(tmp_path / "uploads"), lines_per_piece=4)
-    pieces = sorted(path.read_text().replace("line ", "").split() for path in tmp_path.rglob("part-*"))
-    assert [piece[0] for piece in pieces] == ["1", "1", "1"]
-    assert sorted(line for piece in pieces for line in piece[1:]) == list("23456789")
+def test_uploads_written_in_pieces_load_as_if_each_were_one_file(spark, awkward, tmp_path):
+    lines = read_table(spark, awkward, "csv_lines")
+    write_uploads(lines, str(tmp_path / "in"), lines_per_piece=4)
+    assert len(list(tmp_path.glob("in/_pieces/upload=-1/part-*"))) > 1
+    table = load_job(spark, str(tmp_path / "in"), str(tmp_path), line_end=LINE_END)
+    assert_matches_sql(table.select(upload_id("file").alias("file_id"), *table.columns[1:]), awkward, uploads_sql.TYPED_ROWS)
+    counts = read_report(tmp_path)["lines"]
+    assert (sum(counts.values()), counts["header"]) == (lines.count(), lines.select("file_id").distinct().count())
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    assert stored.select("file").distinct().count() == counts["header"]
+    assert stored.select(upload_id("file"), "line").dropna().exceptAll(lines.select("file_id", "line")).isEmpty()
 
 
 def test_a_file_read_by_many_tasks_has_one_header_and_its_lines_add_up(spark, tmp_path):
@@ -106,7 +110,8 @@ def test_a_file_read_by_many_tasks_has_one_header_and_its_lines_add_up(spark, tm
     rejected = {"repeated_header": 299, "blank": 300, "bad_number": 300, "malformed": 300, "under_bad_header": 498}
     assert read_report(tmp_path / "out")["lines"] == {"header": 2, "accepted": 300, **rejected}
     assert_rows(table.drop("file"), [(1.0, 2.0, 3.0, 4.0, "alba")] * 300)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").groupBy("reason").count(), rejected.items())
+    quarantine = spark.read.parquet(f"{tmp_path}/out/lines/outcome=quarantined")
+    assert_rows(quarantine.groupBy("verdict").count(), rejected.items())
 
 
 def test_a_rerun_replaces_or_empties_only_its_own_folder(spark, tmp_path):

@@ -59,11 +59,20 @@ def test_uploads_are_loaded_once(spark, awkward, tmp_path):
     uploads = restored_uploads(spark, awkward)
     found = stop_and_resume(lambda pace: ingest_uploads(spark, uploads, str(tmp_path), pace, line_end=LINE_END), 6)
     assert_matches_sql(found, awkward, streams_sql.LOADED_ROWS_PER_SPECIES)
-    table = spark.read.parquet(str(tmp_path / "table")).drop("file", "batch")
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    table = lines.where("outcome = 'accepted'").select(*HEADER.split(","))
     assert_matches_sql(table, awkward, f"SELECT * EXCLUDE (file_id) FROM ({uploads_sql.TYPED_ROWS})")
     verdicts = run_sql(awkward, uploads_sql.LINES_PER_VERDICT).to_pandas()
     expected = verdicts.drop(columns=["file_id", "header_ok", "accepted"]).sum()
-    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).groupBy("reason").count(), expected.items())
+    assert_rows(lines.where("outcome = 'quarantined'").groupBy("verdict").count(), expected.items())
+
+
+def test_no_batch_takes_part_of_an_upload(spark, tmp_path):
+    rows = [(file, n, f"1,2,3,4,kind {file}" if n else HEADER) for file in range(3) for n in range(21)]
+    write_uploads(spark.createDataFrame(rows, "file_id long, line_no long, line string"), str(tmp_path / "in"), 3)
+    ingest_uploads(spark, str(tmp_path / "in"), str(tmp_path / "out"), Pace(files_per_batch=1))
+    accepted = spark.read.parquet(str(tmp_path / "out" / "lines")).where("outcome = 'accepted'")
+    assert_rows(accepted.groupBy("batch", "species").count().drop("species"), [(0, 20), (1, 20), (2, 20)])
 
 
 def test_run_metrics_count_every_row_once(spark, awkward, tmp_path):
