@@ -6,13 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tepalkit.functions.numeric import finite
 from tepalkit.models import Classifier
 from tepalkit.operators.field_data import READING_ORDER
 from tepalkit.operators.ordering import latest_per_key
+from tepalkit.sources.changelog import ChangeLog
 from tepalkit.sources.files import list_names
-from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -25,24 +26,26 @@ def write_monthly_loads(readings: DataFrame, loads_path: str) -> None:
     replace_table(readings.withColumn("month", F.date_format("received_at", "yyyy-MM")), loads_path, ["month"])
 
 
+def current_predictions(spark: SparkSession, table_path: str) -> ChangeLog:
+    """The stored table; its ``read`` gives the prediction for the latest reading of every flower."""
+    return ChangeLog(spark, table_path, SCHEMA, lambda rows: latest_per_key(rows, ["flower_id"], READING_ORDER))
+
+
 def upsert_job(spark: SparkSession, model_path: str, loads_path: str, table_path: str) -> DataFrame:
     """Score the loads under ``loads_path`` that are new, and merge each into the stored table.
 
-    A load is a Parquet file or folder that no longer changes. Each version of the table lists the
-    loads that it contains, so a stopped job resumes with the first one missing. The merge keeps the
-    latest reading of every flower, and so gives the same table for any order or repetition of loads.
+    A load is a Parquet file or folder that no longer changes. It is stored as a delta, so it costs what it brings. The
+    table lists the loads that it contains, so a stopped job resumes with the first one missing. Readers keep the latest
+    reading of every flower, and so see the same table for any order or repetition of loads.
     """
     classifier = Classifier.load(spark, model_path)
-    table = PublishedTable(spark, table_path, SCHEMA)
-    latest = table.latest()
-    merged = latest.notes["loads"] if latest else []
+    table = current_predictions(spark, table_path)
+    merged = table.committed()[1].get("loads", [])
     for load in list_names(spark, loads_path):
         if load in merged or load.startswith(("_", ".")):
             continue
-        readings = spark.read.parquet(f"{loads_path}/{load}")
-        stored = table.read()
-        scored = classifier.classify(readings).where(finite(*classifier.features)).to(stored.schema)
-        merged = [*merged, load]
-        table.publish(latest_per_key(stored.union(scored), ["flower_id"], READING_ORDER), len(merged), loads=merged)
+        readings = spark.read.parquet(f"{loads_path}/{load}").where(finite(*classifier.features))
+        table.append(classifier.classify(readings).to(StructType.fromDDL(SCHEMA)), len(merged), loads=[*merged, load])
+        merged.append(load)
         log.info("merged load %s into %s", load, table_path)
     return table.read()

@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tepalkit import FLOWERS
 from tepalkit.plans.ingest import load_job
 from tepalkit.plans.preparation import FROM_CSV, FROM_PARQUET, preparation_job, screen
 from tepalkit.plans.saved_results import export_job, publish_job
 from tepalkit.queries import features_sql, results_sql, uploads_sql
+from tepalkit.sources.changelog import ChangeLog
 from tepalkit.sources.csv_tables import UNPARSED, read_csv, read_examples, write_csv
 from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.tables import read_table, table_path
@@ -157,3 +159,25 @@ def test_a_published_table_shows_its_last_complete_version(spark, tmp_path):
         table.publish(spark.range(9).where("raise_error('stopped by the test') IS NULL"), 5)
     assert (table.read().count(), table.latest().notes) == (4, {"source": "load 4"})
     assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_change_log_leaves_live_parts_untouched_and_compacts_now_and_then(spark, tmp_path):
+    def highest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    def data_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    table, expected = ChangeLog(spark, str(tmp_path), "key bigint, value bigint", highest, fan_in=3), {}
+    for number in range(11):
+        earlier, delta = data_files(), spark.range(1, numPartitions=1).selectExpr(f"{number % 4}L key", f"{number}L value")
+        table.append(delta, number, source=number)
+        assert number > 5 or earlier.items() <= data_files().items()
+        if number % 3 == 2:
+            table.append(delta, number, source=number)
+        expected[number % 4] = number
+        assert_rows(table.read(), expected.items())
+    with pytest.raises(Exception, match="stopped by the test"):
+        table.append(delta.where("raise_error('stopped by the test') IS NULL"), 11)
+    assert table.committed() == (11, {"source": 10}) and len(table.read().inputFiles()) == 3
+    assert_rows(table.read(), expected.items())
