@@ -1,38 +1,30 @@
 """A live confusion matrix from two streams: readings, and expert determinations that get revised.
 
-Either may come first and arbitrarily late, so the state keeps every flower's latest reading and
-latest determination. When one of them is overtaken, the flower leaves one cell of the matrix and
-enters another, and only those moves are passed on: a batch costs what it brings, not what came
-before it.
+Either may come first and arbitrarily late, so a change log keeps every flower's latest reading and latest
+determination. When one of them is overtaken, the flower leaves one cell of the matrix and enters another. A batch scans
+the log for the flowers that it mentions, but shuffles and writes only those.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tepalkit.functions.numeric import finite
 from tepalkit.models import Classifier
 from tepalkit.operators.field_data import DETERMINATION_ORDER, READING_ORDER
+from tepalkit.operators.joins import lookup_join
+from tepalkit.runtime import persisted, side_by_side
+from tepalkit.sources.changelog import ChangeLog
 from tepalkit.sources.published import PublishedTable
 from tepalkit.sources.tables import DETERMINATIONS_SCHEMA, READINGS_SCHEMA
 from tepalkit.streaming.runner import CATCH_UP, Pace
 
 MATRIX_SCHEMA = "species string, predicted_species string, flower_count bigint"
 
-# Neighbouring ids share a state entry, which bounds its size and spares a Python call per flower.
-FLOWERS_PER_BLOCK = 512
-
-_EVENT = ["flower_id", "is_truth", "time", "event_id", "species"]
-_STATE_SCHEMA = (
-    "flower_id array<bigint>, is_truth array<boolean>, time array<bigint>, "
-    "event_id array<bigint>, species array<string>"
-)
+# Events compare field by field, so the greatest is the latest.
+_EVENT = "struct<time timestamp_ntz, event_id bigint, species string>"
+_FLOWER_SCHEMA = f"flower_id bigint, reading {_EVENT}, truth {_EVENT}"
 
 
 def track_confusion(
@@ -50,62 +42,34 @@ def track_confusion(
     """
     classifier = Classifier.load(spark, model_path)
     matrix = PublishedTable(spark, f"{output_path}/matrix", MATRIX_SCHEMA)
+    flowers = ChangeLog(spark, f"{output_path}/flowers", _FLOWER_SCHEMA, _latest)
+
     readings = pace.parquet(spark, readings_path, READINGS_SCHEMA).where(finite(*classifier.features))
-    predictions = _events(classifier.classify(readings), False, *READING_ORDER, classifier.predicted_column)
+    predictions = _events(classifier.classify(readings), "reading", *READING_ORDER, classifier.predicted_column)
     determinations = pace.parquet(spark, determinations_path, DETERMINATIONS_SCHEMA)
-    truths = _events(determinations, True, *DETERMINATION_ORDER, "species")
-    events = predictions.union(truths)
-    moves = (
-        events.mapInPandas(_latest_in_task, events.schema)
-        .groupBy("block")
-        .applyInPandasWithState(_move_flowers, MATRIX_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        cells = matrix.read(before=batch_id).union(batch).groupBy("species", "predicted_species")
-        matrix.publish(cells.agg(F.sum("flower_count").alias("flower_count")).where("flower_count > 0"), batch_id)
-
-    pace.run(moves, output_path, publish, large_state=True)
+    truths = _events(determinations, "truth", *DETERMINATION_ORDER, "species")
+
+    def publish(events: DataFrame, batch_id: int) -> None:
+        with persisted(_latest(events)) as news:
+            before = _latest(lookup_join(flowers.unresolved(batch_id), news.select("flower_id"), ["flower_id"]))
+            moves = _cells(_latest(before.unionByName(news)), 1).union(_cells(before, -1))
+            cells = matrix.read(before=batch_id).union(moves).groupBy("species", "predicted_species")
+            counts = cells.agg(F.sum("flower_count").alias("flower_count")).where("flower_count > 0")
+            side_by_side(spark, lambda: flowers.append(news, batch_id), lambda: matrix.publish(counts, batch_id))
+
+    pace.run(predictions.unionByName(truths, allowMissingColumns=True), output_path, publish)
     return matrix.read()
 
 
-def _events(rows: DataFrame, is_truth: bool, time: str, event_id: str, species: str) -> DataFrame:
-    return rows.selectExpr(
-        f"flower_id div {FLOWERS_PER_BLOCK} AS block",
-        "flower_id",
-        f"{is_truth} AS is_truth",
-        f"bigint(cast({time} - timestamp_ntz'1970-01-01' AS decimal(18, 6)) * 1000000) AS time",
-        f"{event_id} AS event_id",
-        f"{species} AS species",
-    )
-
-
-def _latest_in_task(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop overtaken events before the shuffle, so that a much-reported flower floods no task."""
-    for events in batches:
-        yield events.sort_values(["time", "event_id"]).drop_duplicates(["flower_id", "is_truth"], keep="last")
-
-
-def _move_flowers(_block: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a block's new events into its state, and yield the changes to the matrix."""
-    latest = {event[:2]: event for event in zip(*state.get)} if state.exists else {}
-    before = _cells(latest)
-    for events in batches:
-        for event in zip(*(events[name].tolist() for name in _EVENT)):
-            known = latest.get(event[:2])
-            if known is None or event[2:4] > known[2:4]:
-                latest[event[:2]] = event
-    state.update(tuple(map(list, zip(*latest.values()))))
-    changes = _cells(latest)
-    changes.subtract(before)
-    if moves := [(*cell, change) for cell, change in changes.items() if change]:
-        yield pd.DataFrame(moves, columns=["species", "predicted_species", "flower_count"])
-
-
-def _cells(latest: dict[tuple[int, bool], tuple]) -> Counter:
-    """Flowers per pair of true and predicted species, from their latest events."""
-    return Counter(
-        (species, latest[flower_id, False][-1])
-        for flower_id, is_truth, _, _, species in latest.values()
-        if is_truth and species is not None and (flower_id, False) in latest
-    )
+def _events(rows: DataFrame, kind: str, *fields: str) -> DataFrame:
+    return rows.select("flower_id", F.struct(*fields).cast(_EVENT).alias(kind))
+
+
+def _latest(events: DataFrame) -> DataFrame:
+    """Overtaken events are dropped before the shuffle, so a much-reported flower floods no task."""
+    return events.groupBy("flower_id").agg(F.max("reading").alias("reading"), F.max("truth").alias("truth"))
+
+
+def _cells(flowers: DataFrame, sign: int) -> DataFrame:
+    counted = flowers.where("reading IS NOT NULL AND truth.species IS NOT NULL")
+    return counted.selectExpr("truth.species", "reading.species AS predicted_species", f"{sign}L AS flower_count")
