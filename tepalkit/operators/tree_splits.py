@@ -26,17 +26,20 @@ def cut_points(rows: DataFrame, features: Sequence[str], bins: int = 32, rank_er
     return local_frame(rows.sparkSession, cuts, "feature string, cut_no int, threshold double")
 
 
-def _gini(counts: Sequence[str], size: str) -> str:
-    """Gini impurity times the number of rows."""
-    return f"({size} - ({' + '.join(f'pow({count}, 2)' for count in counts)}) / {size})"
+def _square(count: str) -> str:
+    return f"cast(cast({count} AS decimal(14)) * cast({count} AS decimal(14)) AS decimal(28))"
 
 
-def _entropy(counts: Sequence[str], size: str) -> str:
-    """Entropy in bits times the number of rows."""
-    return f"({' + '.join(f'if({count} = 0, 0D, {count} * log2({size} / {count}))' for count in counts)})"
+def _times_log(count: str) -> str:
+    return f"cast(({count}) * log2(greatest({count}, 1)) AS decimal(30, 14))"
 
 
-IMPURITIES = {"gini": _gini, "entropy": _entropy}
+# An impurity times the number of rows is a function of that ``size`` and of the ``sum`` of one term per class count.
+# The terms are decimals, so that their changes add up exactly and equal splits tie.
+IMPURITIES = {
+    "gini": (_square, "({size} - double({sum}) / {size})"),
+    "entropy": (_times_log, "({size} * log2({size}) - double({sum}))"),
+}
 
 
 def best_splits(examples: Examples) -> DataFrame:
@@ -44,21 +47,24 @@ def best_splits(examples: Examples) -> DataFrame:
 
     Rows at or below ``threshold`` go left. Ties go to the smallest threshold, and ``is_best``, which
     marks each impurity's winner, to the earlier feature. Constant features have no row.
+
+    Class counts are rows, not columns. Moving the threshold past a value changes the terms of only the classes that
+    have that value, and running sums of those changes give the impurities of both sides.
     """
     features = examples.task.features
     values = examples.rows.select(
         "label", F.posexplode(F.array(*features).cast("array<double>")).alias("position", "value")
     )
-    classes = {f"class{label}": F.expr(f"count_if(label = {label})") for label in examples.by_label() or [0]}
-    points = running_counts(values, ["position"], "value", {"size": F.count("*"), **classes})
-
-    whole = [f"{name}_total" for name in classes], "size_total"
-    left = [f"{name}_so_far" for name in classes], "size_so_far"
-    right = [f"({name}_total - {name}_so_far)" for name in classes], "(size_total - size_so_far)"
-    gains = [
-        {"impurity": F.lit(name), "gain": F.expr(f"({of(*whole)} - ({of(*left)} + {of(*right)})) / size_total")}
-        for name, of in IMPURITIES.items()
-    ]
+    per_class = running_counts(values, ["position", "label"], "value", {"n": F.count("*")})
+    changes, gains = {"size": F.sum("n")}, []
+    for name, (term, impurity) in IMPURITIES.items():
+        changes[f"{name}_left"] = F.expr(f"sum({term('n_so_far')} - {term('n_so_far - n')})")
+        changes[f"{name}_right"] = F.expr(f"sum({term('n_total - n_so_far')} - {term('n_total - n_so_far + n')})")
+        whole = impurity.format(size="size_total", sum=f"{name}_left_total")
+        left = impurity.format(size="size_so_far", sum=f"{name}_left_so_far")
+        right = impurity.format(size="(size_total - size_so_far)", sum=f"{name}_left_total + {name}_right_so_far")
+        gains.append({"impurity": F.lit(name), "gain": F.expr(f"greatest({whole} - ({left} + {right}), 0) / size_total")})
+    points = running_counts(per_class, ["position"], "value", changes)
     candidates = points.where("size_so_far < size_total").select(
         "position",
         stacked(gains),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
-from itertools import accumulate
+from itertools import accumulate, pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tepalkit.queries import features, fitted, results, splits, uploads
 from tepalkit.queries.inputs import flower_examples
 from tepalkit.sources.uploads import scan_text
 from tepalkit.streaming.deliveries import first_deliveries
+from tests import brute_force
 from tests.awkward_tables import HEADER
 from tests.support import assert_rows, executed_plan, run_side_by_side, session_settings, tuples
 
@@ -173,3 +175,26 @@ def test_plans_have_no_cross_join_and_no_single_partition(spark, awkward, query)
         found = query(spark, awkward)
         assert not re.search("Cartesian|NestedLoop|SinglePartition", executed_plan(found))
         assert_rows(found, expected)
+
+
+def test_best_splits_among_200_species_match_brute_force_in_a_plan_as_wide_as_for_3(spark, tmp_path):
+    widths = []
+    for species in (3, 200):
+        rows = [(n, n % species // 2 * 1.0, n % 7 / 2, n * n % 31 / 4, 1.0, f"kind {n % species}", 1) for n in range(2000)]
+        add_file(tmp_path / str(species), "flowers", rows)
+        found = fitted.tree_best_splits(spark, str(tmp_path / str(species)))
+        widths.append(len(set(re.findall(r"#\d+", found._jdf.queryExecution().optimizedPlan().toString()))))
+    assert widths[0] == widths[1]
+
+    def impurity(name, names):
+        shares = names.value_counts(normalize=True)
+        return len(names) * (1 - (shares**2).sum() if name == "gini" else -(shares * np.log2(shares)).sum())
+
+    train, expected = brute_force.examples(str(tmp_path / "200")).query("is_train"), []
+    for name, feature in product(("gini", "entropy"), brute_force.FEATURES[:3]):
+        gains = {}
+        for low, high in pairwise(sorted(set(train[feature]))):
+            sides = sum(impurity(name, side) for _, side in train["species"].groupby(train[feature] <= low))
+            gains[(low + high) / 2] = float(impurity(name, train["species"]) - sides) / len(train)
+        expected.append((name, feature, *max(gains.items(), key=lambda item: round(item[1], 12))))
+    assert_rows(found.select("impurity", "feature", "threshold", "gain"), expected)
