@@ -135,17 +135,19 @@ def disagreement(runs: DataFrame, results: DataFrame) -> DataFrame:
 def unanimous_errors(runs: DataFrame, results: DataFrame) -> DataFrame:
     """The TEST samples for which all runs of a study that judged them, at least two, name the same wrong class.
 
-    When different models agree against a label, the label is the likelier mistake. Classes are compared
-    by name, because runs may number them differently.
+    When different models agree against a label, the label is the likelier mistake. Classes are compared by name,
+    because runs may number them differently. Every valid prediction votes, whatever label its run holds; the sample's
+    label is that of the first run that has one.
     """
-    answers = with_class_names(runs, only_test(results)).dropna(subset=["species", "predicted_species"])
+    answers = with_class_names(runs, only_test(results))
     return (
         lookup_join(answers, runs.select("run_id", "study_id"), ["run_id"])
-        .groupBy("study_id", "sample_id", "species")
+        .groupBy("study_id", "sample_id")
         .agg(
+            F.expr("min_by(species, run_id) FILTER (WHERE species IS NOT NULL) AS species"),
             F.min("predicted_species").alias("predicted_species"),
-            F.count("*").alias("run_count"),
-            F.avg("confidence").alias("mean_confidence"),
+            F.count("predicted_species").alias("run_count"),
+            F.expr("avg(confidence) FILTER (WHERE predicted_species IS NOT NULL) AS mean_confidence"),
             (F.min("predicted_species") == F.max("predicted_species")).alias("unanimous"),
         )
         .where("run_count > 1 AND unanimous AND predicted_species != species")

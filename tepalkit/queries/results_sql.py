@@ -140,12 +140,18 @@ FROM mistakes WHERE isfinite(confidence) QUALIFY place <= 20
 """
 
 UNANIMOUS_ERRORS = f"""
-SELECT study_id, sample_id, species, any_value(predicted_species) AS predicted_species, count(*) AS run_count,
-       avg(confidence) AS mean_confidence
-FROM ({NAMED_RESULTS}) AS named JOIN runs USING (run_id)
-WHERE dataset_type = 'TEST' AND species IS NOT NULL AND predicted_species IS NOT NULL
-GROUP BY 1, 2, 3
-HAVING count(*) > 1 AND count(DISTINCT named.predicted_species) = 1 AND bool_and(named.predicted_species <> species)
+WITH answers AS (FROM ({NAMED_RESULTS}) AS named JOIN runs USING (run_id) WHERE dataset_type = 'TEST'),
+labelled AS (
+    SELECT study_id, sample_id, arg_min(species, run_id) AS species FROM answers WHERE species IS NOT NULL GROUP BY 1, 2
+),
+votes AS (
+    SELECT study_id, sample_id, any_value(predicted_species) AS vote, count(*) AS run_count,
+           avg(confidence) AS mean_confidence
+    FROM answers WHERE predicted_species IS NOT NULL
+    GROUP BY 1, 2 HAVING count(*) > 1 AND count(DISTINCT predicted_species) = 1
+)
+SELECT study_id, sample_id, species, vote AS predicted_species, run_count, mean_confidence
+FROM votes JOIN labelled USING (study_id, sample_id) WHERE vote <> species
 """
 
 PROBABILITY_SCORES = f"""

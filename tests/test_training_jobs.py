@@ -12,9 +12,8 @@ from tepalkit.operators.metrics import METRICS
 from tepalkit.plans import training
 from tepalkit.plans.preparation import FROM_EXPORT
 from tepalkit.plans.training import comparison_job, tuned_job
-from tepalkit.queries import studies
+from tepalkit.queries import searches, studies
 from tepalkit.queries.inputs import flowers_as_csv
-from tepalkit.tuning.cross_validation import expand
 from tests import brute_force
 from tests.brute_force import FEATURES
 from tests.support import assert_rows, read_report, run_side_by_side, tuples
@@ -63,9 +62,15 @@ def test_study_saves_coherent_results_and_reports_their_metrics(study, small, mo
 
     report = read_report(folder / model)
     assert report["unusable_rows"] == len(brute_force.read(small, "flowers")) - len(results)
-    winner = {name: report["settings"][name] for name in LEARNERS[model].grid}
-    winner = {name: tuple(value) if isinstance(value, list) else value for name, value in winner.items()}
-    assert winner in expand(LEARNERS[model].grid)
+
+
+@pytest.mark.parametrize("model", LEARNERS)
+def test_a_job_refits_the_candidate_that_its_fold_scores_mark_as_best(spark, study, small, model):
+    best = getattr(searches, f"{model}_cv_scores")(spark, small).where("is_best").first()
+    saved = Classifier.load(spark, str(study[0] / model / "model")).settings
+    as_listed = {name: ",".join(map(str, value)) if isinstance(value, list) else value for name, value in saved.items()}
+    assert all(as_listed[name] == best[name] for name in LEARNERS[model].grid)
+    assert read_report(study[0] / model)["cross_validated_f1"] == pytest.approx(best["mean_f1"])
 
 
 @pytest.mark.parametrize("model", LEARNERS)
