@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -11,7 +12,7 @@ from tepalkit.plans.current_predictions import upsert_job, write_monthly_loads
 from tepalkit.plans.deployment import retraining_job, scoring_job
 from tepalkit.queries import deployed, deployed_sql
 from tepalkit.queries.inputs import saved_bayes
-from tepalkit.sources import published
+from tepalkit.sources import changelog
 from tepalkit.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.support import NAN, add_file, assert_matches_sql, read_report
@@ -76,7 +77,7 @@ def test_loads_may_come_in_any_order_or_twice_and_a_stopped_merge_resumes(spark,
         shutil.copytree(month, tmp_path / "loads" / f"load-{number}")
     arguments = spark, model, str(tmp_path / "loads"), str(tmp_path / "table")
 
-    write_document, marked, stops = published.write_document, [], [2]
+    write_document, marked, stops = changelog.write_document, [], [2]
 
     def stop_before_third_marker(session, path, marker):
         if len(marked) in stops:
@@ -84,10 +85,24 @@ def test_loads_may_come_in_any_order_or_twice_and_a_stopped_merge_resumes(spark,
         marked.append(marker["notes"]["loads"][-1])
         write_document(session, path, marker)
 
-    monkeypatch.setattr(published, "write_document", stop_before_third_marker)
+    monkeypatch.setattr(changelog, "write_document", stop_before_third_marker)
     with pytest.raises(InterruptedError):
         upsert_job(*arguments)
     stops.clear()
     for _ in range(2):
         assert_matches_sql(upsert_job(*arguments).drop("received_at"), awkward, deployed_sql.CURRENT_PREDICTIONS)
         assert marked == ["load-0", "load-1", "load-2", "load-3"]
+
+
+def test_a_small_load_leaves_the_stored_data_files_untouched(spark, awkward, model, tmp_path):
+    def data_files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "table").rglob("*.parquet")}
+
+    write_monthly_loads(read_table(spark, awkward, "readings"), str(tmp_path / "loads"))
+    arguments = spark, model, str(tmp_path / "loads"), str(tmp_path / "table")
+    flowers, earlier = upsert_job(*arguments).count(), data_files()
+    add_file(tmp_path / "loads", "readings", [(9999, 7, 5.0, 3.4, 1.5, 0.3, 1, None, datetime(2030, 1, 1))])
+    table = upsert_job(*arguments)
+    assert (table.count(), table.where("flower_id = 7").first()["reading_id"]) == (flowers, 9999)
+    assert earlier.items() < data_files().items()
+    assert spark.read.parquet(*map(str, data_files().keys() - earlier.keys())).count() == 1

@@ -10,7 +10,7 @@ from tepalkit.models import Classifier
 from tepalkit.queries import deployed_sql, streams_sql, uploads_sql
 from tepalkit.queries.inputs import restored_uploads, saved_bayes
 from tepalkit.sources.tables import table_path
-from tepalkit.sources.uploads import LINE_END
+from tepalkit.sources.uploads import LINE_END, write_uploads
 from tepalkit.streaming.ingest import ingest_uploads
 from tepalkit.streaming.late_labels import track_confusion
 from tepalkit.streaming.learning import update_bayes
