@@ -95,7 +95,7 @@ _WORDINGS = (
     ("blessing", "the author disclaims copyright to this source code"),
     ("ogl-uk", "contains public sector information licensed under the open government licence"),
     ("proprietary", "no part of this (publication|book|document|work|website) may be (reproduced|copied)"),
-    ("proprietary", "unauthori[sz]ed (copying|reproduction|distribution|use) (of this [a-z]+ )?is (strictly )?prohibited"),
+    ("proprietary", "unauthori[sz]ed (copying|reproduction|use) (of this [a-z]+ )?is( strictly)? prohibited"),
     ("proprietary", "may not be published broadcast rewritten or redistributed"),
 )
 
