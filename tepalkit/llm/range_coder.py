@@ -2,7 +2,7 @@
 
 An id's probability is a weighted sum of three predictions: how often it has occurred so far (order 0), whether it is
 the id that usually follows the previous one (order 1), and whether it usually follows the previous two (order 2). The
-weights are learned from how often each order was right when it was equally confident. Every block starts from nothing
+weights follow the share of the probability that each order earned when it was equally confident. A block starts afresh
 and all arithmetic is on integers, so a block decodes on its own, on any machine.
 
 A block is cut into lanes of consecutive ids. Each lane has its own 64-bit range coder; the lanes advance together and
@@ -30,6 +30,7 @@ LANE_IDS = 512
 _WEIGHT_BITS = 8
 _MAX_FREQUENCY_BITS = 22
 _ORDER2_SLOTS = 1 << 17
+_SITUATIONS = 32
 _RESCALE_STEPS = frozenset({0, 1, 2, 4, 8, 16, 32, 64, 128, 256, 384})
 _WORD = np.uint64(1 << 32)
 
@@ -47,8 +48,8 @@ class _MixingModel:
         self.counts = np.zeros(symbols, np.int64)
         self.tables = np.zeros(symbols, np.int32), np.zeros(_ORDER2_SLOTS, np.int32)
         self.contexts = np.zeros(lanes, np.intp), np.zeros(lanes, np.intp)
-        # Per situation (both confidences, and whether the guesses agree): neither, order 1, order 2 or both were right.
-        self.outcomes = np.ones((32, 4), np.int64)
+        # A situation is both confidences, and whether the guesses agree. Each has the credit that every order earned.
+        self.credits = np.full((3, _SITUATIONS), 1 << _WEIGHT_BITS)
         self.uncounted: list[tuple[np.ndarray, np.ndarray]] = []
 
     def predict(self, step: int) -> None:
@@ -60,7 +61,7 @@ class _MixingModel:
         self.situation = self.confidences[0] * 8 + self.confidences[1] * 2 + (self.guesses[0] == self.guesses[1])
         situation = self.situation.astype(np.intp)
         self.masses = [masses.take(situation) for masses in self.guess_masses]
-        self.order0_weight = (1 << _WEIGHT_BITS) - ((self.masses[0] + self.masses[1]) >> self.frequency_bits)
+        self.order0_weight = self.order0_weights.take(situation)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``points``: without the mass of the two guesses, order 0 is left."""
@@ -95,16 +96,31 @@ class _MixingModel:
         if self.uncounted:
             symbols, outcomes = map(np.concatenate, zip(*self.uncounted))
             self.counts += np.bincount(symbols, minlength=len(self.counts))
-            self.outcomes += np.bincount(outcomes, minlength=self.outcomes.size).reshape(self.outcomes.shape)
+            self.credits = self.credits // 2 + self._earned(symbols, outcomes) + 1
             self.uncounted.clear()
         smoothed = 4 * self.counts + 1
         spare = (1 << self.frequency_bits) - len(smoothed)
         self.frequencies = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
         self.cumulative = bounds_of(self.frequencies).astype(np.int32)
         self.symbol_of_slot = None
-        right = np.stack([self.outcomes[:, 1], self.outcomes[:, 2] + self.outcomes[:, 3]])
-        weights = right * ((1 << _WEIGHT_BITS) - 1) // self.outcomes.sum(axis=1)
+        weights = self.credits[1:] * ((1 << _WEIGHT_BITS) - 1) // self.credits.sum(axis=0)
         self.guess_masses = (weights << self.frequency_bits).astype(np.int32)
+        self.order0_weights = ((1 << _WEIGHT_BITS) - weights.sum(axis=0)).astype(np.int32)
+
+    def _earned(self, symbols: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        """Share out each symbol's credit as the orders contributed to its interval: a step of online EM.
+
+        An outcome is the situation, followed by a bit for each guess that tells whether it was right.
+        """
+        total = np.bincount(outcomes, minlength=4 * _SITUATIONS).reshape(-1, 4).sum(axis=1) << _WEIGHT_BITS
+        guessed = np.flatnonzero(outcomes & 3 > 0)
+        outcomes = outcomes.take(guessed)
+        situations = (outcomes >> 2).astype(np.intp)
+        masses = [self.guess_masses[order].take(situations) * (outcomes >> order & 1) for order in (0, 1)]
+        sizes = sum(masses, self.order0_weights.take(situations) * self.frequencies.take(symbols.take(guessed)))
+        parts = (mass // ((sizes >> _WEIGHT_BITS) + 1) for mass in masses)
+        earned = [np.bincount(situations, part, _SITUATIONS).astype(np.int64) for part in parts]
+        return np.stack([total - sum(earned), *earned])
 
 
 def encode_block(ids: np.ndarray) -> bytes:
