@@ -34,6 +34,7 @@ MAX_EXAMPLES = 100_000
 _STEM_LENGTHS = range(4, 9)
 # How far a term's toxic share must lie on the way from the share among all examples to 1.
 _MIN_LIFT = 0.4
+_PRIOR_TEXTS = 2
 _CLOSENESS_POWER = 4
 # The weight of an imagined clean neighbour, which outvotes real ones that are all far away.
 _DOUBT = 0.1
@@ -149,7 +150,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(texts: DataFrame, labelled: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that are more often toxic than chance explains among so many terms, by falling likelihood ratio."""
+    """The terms that are more often toxic than chance explains among so many terms, the most reliable first."""
     examples, toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base = (toxic + 1) / (examples + 2)
     counts = lookup_join(texts, labelled, DOCUMENT_KEY).select("label", "text")
@@ -160,8 +161,10 @@ def _telling_terms(texts: DataFrame, labelled: DataFrame, max_terms: int) -> pa.
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0.0))
     telling = counts.where(share >= base + _MIN_LIFT * (1 - base)).withColumn("ratio", F.col("texts") * divergence)
     telling = telling.where(F.col("ratio") >= math.log(1 + counts.count()))
-    chosen = telling.orderBy(F.desc("ratio"), F.length("term"), "term").limit(max_terms).select("term")
-    return chosen.toArrow()["term"].combine_chunks().cast(pa.large_string())
+    chosen = telling.orderBy(F.desc("ratio"), "term").limit(max_terms)
+    reliability = (F.col("toxic") + base * _PRIOR_TEXTS) / (F.col("texts") + _PRIOR_TEXTS)
+    ranked = chosen.orderBy(reliability.desc(), F.length("term"), "term").select("term")
+    return ranked.toArrow()["term"].combine_chunks().cast(pa.large_string())
 
 
 def _with_terms(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
