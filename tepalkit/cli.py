@@ -18,12 +18,15 @@ from tepalkit.operators.metrics import METRICS
 from tepalkit.operators.splitting import BY_ID, SPLIT_RULES, Split
 from tepalkit.plans.current_predictions import upsert_job
 from tepalkit.plans.deployment import retraining_job, scoring_job, training_job
+from tepalkit.plans.feedback import feedback_job
 from tepalkit.plans.ingest import load_job
 from tepalkit.plans.preparation import INPUT_FORMATS, Setup, Source, preparation_job, validation_job
 from tepalkit.plans.registry import registration_job
-from tepalkit.plans.saved_results import export_job, publish_job, report_job
+from tepalkit.plans.saved_results import ensemble_job, export_job, publish_job, report_job
+from tepalkit.plans.sensitivity import VARIED, sensitivity_job
 from tepalkit.plans.step_search import logistic_search_job
 from tepalkit.plans.training import comparison_job, cross_validation_job, tuned_job
+from tepalkit.plans.upload_training import upload_training_job
 from tepalkit.queries import catalogue
 from tepalkit.streaming.ingest import ingest_uploads
 from tepalkit.streaming.late_labels import track_confusion
@@ -62,13 +65,17 @@ COMMANDS = {
     "tune": Command(tuned_job, shows_result=False),
     "cross-validate": Command(cross_validation_job),
     "step-search": Command(logistic_search_job),
+    "tune-uploads": Command(upload_training_job),
+    "sensitivity": Command(sensitivity_job),
     "compare": Command(comparison_job),
     "train": Command(training_job, shows_result=False),
     "score": Command(scoring_job),
     "retrain": Command(retraining_job),
+    "feedback": Command(feedback_job),
     "upsert": Command(upsert_job),
     "register": Command(registration_job),
     "report": Command(report_job),
+    "ensemble": Command(ensemble_job),
     "publish-results": Command(publish_job),
     "export-results": Command(export_job),
     "stream-csv": Command(ingest_uploads),
@@ -124,12 +131,13 @@ ARGUMENTS = {
     "learners": {"--learners": {"type": _learner, "nargs": "+", "default": list(LEARNERS.values())}},
     "grid": {"--grid": {"type": json.loads, "help": "candidates as JSON, e.g. '{\"max_depth\": [3, 6]}'"}},
     "settings": {"--settings": {"type": json.loads, "help": "as JSON, e.g. '{\"reg_param\": 0.01}'"}},
+    "varied": {"--varied": {"type": json.loads, "default": VARIED, "help": "a grid per learner, as JSON"}},
     "metric": {"--metric": {"choices": METRICS, "default": "f1"}},
     "l1_steps": {
         "--l1-steps": {"type": int, "default": DEFAULT_L1_STEPS, "help": f"limit of phase 2, at most {MAX_L1_STEPS}"}
     },
     "solver": {
-        "--solver": {"choices": list(TRIAL_SETTINGS), "default": DEFAULT_SOLVER, "help": "l-bfgs fits each trial afresh"}
+        "--solver": {"choices": list(TRIAL_SETTINGS), "default": DEFAULT_SOLVER, "help": "l-bfgs fits trials afresh"}
     },
     "study_id": {"--study-id": {"type": int, "default": 1, "help": "groups the runs that are compared"}},
     "smoothing": {"--smoothing": {"type": float, "default": 1.0}},

@@ -46,16 +46,18 @@ class Classifier:
         scaled = self.scaler.apply(values)
         return scaled.clip(0, 1) if self.clips_inputs else scaled
 
+    def input_expressions(self) -> list[str]:
+        """The same in SQL, with 0 for a missing value."""
+        scaled = [f"coalesce({value}, 0D)" for value in self.scaler.expressions(self.features)]
+        return [f"least(greatest({value}, 0D), 1D)" for value in scaled] if self.clips_inputs else scaled
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` (one entry per label) and ``prediction`` (the likeliest, lowest on ties).
 
         Both are null where a feature is not finite. Every row is scored on its own: no shuffle.
         """
         require_columns(rows, self.features)
-        scaled = self.scaler.expressions(self.features)
-        if self.clips_inputs:
-            scaled = [f"least(greatest({value}, 0D), 1D)" for value in scaled]
-        inputs = {f"_input{position}": F.expr(f"coalesce({value}, 0D)") for position, value in enumerate(scaled)}
+        inputs = {f"_input{position}": F.expr(value) for position, value in enumerate(self.input_expressions())}
         scored = self.model.with_probability(rows.drop("probability").withColumns(inputs), list(inputs))
         return (
             scored.drop(*inputs)

@@ -20,6 +20,8 @@ from tepalkit.operators.scaling import STANDARD
 
 # Settings under which a fit runs to the minimum of its objective instead of stopping early.
 CONVERGED = {"solver": "newton", "max_iterations": 1000, "tolerance": 1e-12}
+# The model to deploy unless there is a reason for another.
+RECOMMENDED = {"reg_param": 0.001, **CONVERGED}
 
 
 class Logistic(Learner):

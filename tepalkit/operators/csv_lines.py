@@ -31,7 +31,7 @@ def file_headers(lines: DataFrame, file: str) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame, headers: DataFrame, file: str, task: Task) -> DataFrame:
-    """Every ``line`` with its file, ``header_ok`` and a ``verdict``: 'header', or the first of ``VERDICTS`` that applies.
+    """Every ``line`` with file, ``header_ok`` and ``verdict``: 'header', or the first of ``VERDICTS`` that applies.
 
     A proper header names the task's features and then its target. A line is malformed if its quotes or its number of
     fields are wrong, and has a bad number if a feature is neither empty nor a decimal number. Of the lines that read
@@ -52,7 +52,8 @@ def judge_lines(lines: DataFrame, headers: DataFrame, file: str, task: Task) ->
 
     echoes = headed.where("line = header").groupBy(file, "line", "header_ok").count()
     echoes = echoes.withColumn("first", F.expr(f"explode(sequence(1, count, {_ECHOES_PER_ARRAY}))"))
-    echoes = echoes.withColumn("echo", F.expr(f"explode(sequence(first, least(count, first + {_ECHOES_PER_ARRAY - 1})))"))
+    last = F.least("count", F.col("first") + _ECHOES_PER_ARRAY - 1)
+    echoes = echoes.withColumn("echo", F.explode(F.sequence("first", last)))
     echo_verdict = F.when(F.col("echo") == 1, HEADER).when(improper, "under_bad_header").otherwise("repeated_header")
     return others.union(echoes.select(file, "line", "header_ok", echo_verdict))
 

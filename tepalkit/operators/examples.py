@@ -119,6 +119,9 @@ class Examples:
     def other_folds(self, fold: int) -> Examples:
         return self._subset(f"fold != {fold}", [other for other in range(self.split.folds) if other != fold])
 
+    def first_folds(self, count: int) -> Examples:
+        return self._subset(f"fold < {count}", range(count))
+
     def with_features(self, features: Sequence[str]) -> Examples:
         """The same rows, to be classified by some of the features only."""
         positions = [self.task.features.index(name) for name in features]

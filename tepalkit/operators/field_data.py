@@ -37,6 +37,26 @@ def current_truth(determinations: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["flower_id"], DETERMINATION_ORDER).select("flower_id", "species")
 
 
+def with_feedback(
+    flowers: DataFrame, readings: DataFrame, determinations: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """Every flower of ``flowers`` or ``readings`` once, with the best that is known of it.
+
+    Its own features count if all are finite, or else its current reading's. Its latest determination overrules its own
+    ``species``, even if that expert could not tell.
+    """
+    complete = finite(*features).alias("complete")
+    own = flowers.select("flower_id", complete, F.lit(True).alias("own"), *features, "species")
+    read = readings.select("flower_id", complete, F.lit(False).alias("own"), *features, *READING_ORDER)
+    known = own.unionByName(read, allowMissingColumns=True).groupBy("flower_id")
+    best = F.max(F.struct("complete", "own", *READING_ORDER, *features))
+    known = known.agg(best.alias("best"), F.max("species").alias("label"))
+    truth = current_truth(determinations).withColumn("determined", F.lit(True))
+    return known.join(truth, "flower_id", "left").selectExpr(
+        "flower_id", *(f"best.{name}" for name in features), "if(determined, species, label) AS species"
+    )
+
+
 def accuracy_by(predictions: DataFrame, determinations: DataFrame, group: str) -> DataFrame:
     """Judge one ``predicted_species`` per flower against its truth: counts and accuracy per group."""
     return (

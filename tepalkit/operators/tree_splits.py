@@ -63,7 +63,8 @@ def best_splits(examples: Examples) -> DataFrame:
         whole = impurity.format(size="size_total", sum=f"{name}_left_total")
         left = impurity.format(size="size_so_far", sum=f"{name}_left_so_far")
         right = impurity.format(size="(size_total - size_so_far)", sum=f"{name}_left_total + {name}_right_so_far")
-        gains.append({"impurity": F.lit(name), "gain": F.expr(f"greatest({whole} - ({left} + {right}), 0) / size_total")})
+        gain = F.expr(f"greatest({whole} - ({left} + {right}), 0) / size_total")
+        gains.append({"impurity": F.lit(name), "gain": gain})
     points = running_counts(per_class, ["position"], "value", changes)
     candidates = points.where("size_so_far < size_total").select(
         "position",

@@ -13,7 +13,7 @@ from tepalkit.task import FLOWERS, Task
 
 
 def parse_uploads(text: DataFrame, uploads_path: str, task: Task, line_end: str | None = None) -> DataFrame:
-    """Every line of the uploads in a ``scan_text``, with its verdict and values. Lines are judged where they are read."""
+    """Every line of the uploads in a ``scan_text`` with its verdict and values, judged where it is read."""
     lines, headers = whole_uploads(text, uploads_path, line_end)
     return with_values(judge_lines(lines, headers, "file", task), task)
 

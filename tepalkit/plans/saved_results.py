@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tepalkit.operators.ensembles import member_accuracies, soft_votes
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.run_reports import latest_finished, metrics_per_run, with_class_names
 from tepalkit.sources.csv_tables import read_csv, write_csv
@@ -22,6 +23,18 @@ def report_job(spark: SparkSession, runs_path: str, results_path: str, output_pa
     return replace_table(metrics_per_run(spark.read.parquet(runs_path), results), f"{output_path}/metrics")
 
 
+def ensemble_job(spark: SparkSession, runs_path: str, results_path: str, output_path: str) -> DataFrame:
+    """Average the TEST probabilities of each study's models into one prediction per sample.
+
+    ``predictions`` gets a folder per study, and ``members`` each model's accuracy beside the ensemble's. Both replace
+    those of an earlier run.
+    """
+    votes = soft_votes(spark.read.parquet(runs_path), spark.read.schema(RUN_RESULTS_SCHEMA).parquet(results_path))
+    predictions = replace_table(votes, f"{output_path}/predictions", ["study_id"])
+    replace_table(member_accuracies(predictions), f"{output_path}/members")
+    return predictions.drop("members")
+
+
 def export_job(spark: SparkSession, runs_path: str, results_path: str, output_path: str) -> DataFrame:
     """Export results with class names as headered CSV, and return them as read back.
 

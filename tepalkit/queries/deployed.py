@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.models import BAYES, LOGREG
-from tepalkit.models.logistic import CONVERGED
-from tepalkit.operators.field_data import accuracy_by, current_readings
+from tepalkit.models.explanations import EXPLANATION_SCHEMA, explain
+from tepalkit.models.logistic import RECOMMENDED
+from tepalkit.operators.field_data import accuracy_by, current_readings, distinct_readings
 from tepalkit.operators.splitting import ALL_TRAIN
 from tepalkit.plans.current_predictions import upsert_job, write_monthly_loads
 from tepalkit.plans.deployment import retraining_job, scoring_job, training_job
+from tepalkit.plans.feedback import feedback_job
 from tepalkit.queries.inputs import flower_examples, saved_bayes
-from tepalkit.runtime import work_folder
+from tepalkit.runtime import local_frame, work_folder
 from tepalkit.sources.tables import read_table, table_path
 
 
 def logreg_deploy_job(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save logistic regression, then classify the readings with the saved copy alone."""
     folder = work_folder(spark, "logreg-deployment")
-    training_job(spark, LOGREG, table_path(tables, "flowers"), f"{folder}/model", {"reg_param": 0.001, **CONVERGED})
+    training_job(spark, LOGREG, table_path(tables, "flowers"), f"{folder}/model", RECOMMENDED)
     return scoring_job(spark, f"{folder}/model", table_path(tables, "readings"), folder)
 
 
@@ -46,3 +48,19 @@ def deployed_accuracy_by_site(spark: SparkSession, tables: str) -> DataFrame:
     classifier = BAYES.train(flower_examples(spark, tables, ALL_TRAIN))
     readings = current_readings(read_table(spark, tables, "readings"), classifier.features, "site_id")
     return accuracy_by(classifier.classify(readings), read_table(spark, tables, "determinations"), "site_id")
+
+
+def prediction_explanations(spark: SparkSession, tables: str) -> DataFrame:
+    """Per reading, how much each measurement speaks for the recommended model's species against the runner-up."""
+    examples = flower_examples(spark, tables, ALL_TRAIN)
+    if not examples.classes:
+        return local_frame(spark, [], f"reading_id bigint, predicted_species string, {EXPLANATION_SCHEMA}")
+    classifier = LOGREG.train(examples, **RECOMMENDED)
+    readings = distinct_readings(read_table(spark, tables, "readings"), classifier.features, ["reading_id"])
+    return explain(classifier, readings, ["reading_id"])
+
+
+def feedback_retrain_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The recommended model with and without the experts' determinations, and which of the two is deployed."""
+    inputs = (table_path(tables, name) for name in ("flowers", "readings", "determinations"))
+    return feedback_job(spark, *inputs, work_folder(spark, "feedback"))

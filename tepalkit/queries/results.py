@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tepalkit.operators import confidence, roc, run_checks, run_reports
+from tepalkit.operators import bootstrap, confidence, roc, run_checks, run_reports
 from tepalkit.operators.metrics import class_counts, class_metrics, confusion_counts, only_test
-from tepalkit.plans.saved_results import export_job, publish_job, report_job, store_by_run
+from tepalkit.plans.saved_results import ensemble_job, export_job, publish_job, report_job, store_by_run
 from tepalkit.runtime import work_folder
 from tepalkit.sources.tables import read_table, table_path
 
@@ -118,3 +118,15 @@ def auc_one_vs_rest(spark: SparkSession, tables: str) -> DataFrame:
 def auc_run_summary_approx(spark: SparkSession, tables: str) -> DataFrame:
     """One macro and one micro ROC area per run, estimated in a single pass."""
     return roc.approximate_roc_summary(only_test(_results(spark, tables)), BY_RUN)
+
+
+def run_score_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """95% bootstrap intervals around each run's TEST accuracy and F1: how far one split's ranking can be trusted."""
+    intervals = bootstrap.score_intervals(only_test(_results(spark, tables)), BY_RUN)
+    return intervals.withColumnRenamed("row_count", "test_rows")
+
+
+def study_ensemble_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every TEST sample as classified by the mean probabilities of its study's models."""
+    inputs = (table_path(tables, name) for name in ("runs", "run_results"))
+    return ensemble_job(spark, *inputs, work_folder(spark, "ensemble"))

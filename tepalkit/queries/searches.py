@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.models import BAYES, FOREST, LOGREG, PERCEPTRON, TREE, Learner
+from tepalkit.operators.splitting import Split
+from tepalkit.plans.preparation import FROM_PARQUET
+from tepalkit.plans.sensitivity import sensitivity_job
 from tepalkit.plans.step_search import validated_bayes_search, validated_logistic_search
 from tepalkit.queries.inputs import flower_examples
 from tepalkit.runtime import work_folder
+from tepalkit.sources.tables import table_path
 from tepalkit.task import MEASUREMENTS, PLANES
 from tepalkit.tuning.cross_validation import cross_validate
-from tepalkit.tuning.logistic_studies import compare_feature_sets, regularisation_path
+from tepalkit.tuning.logistic_studies import compare_feature_sets, growing_fits, regularisation_path
 from tepalkit.tuning.step_search import ACCEPTED, REG_START, REG_STEP, REG_STEPS, SKIPPED, steps
 
 
@@ -64,3 +68,15 @@ def logreg_regularisation_path(spark: SparkSession, tables: str) -> DataFrame:
 def feature_pair_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """How well logistic regression does with sepals alone, petals alone, and all four measurements."""
     return compare_feature_sets(flower_examples(spark, tables), {**PLANES, "all": MEASUREMENTS})
+
+
+def learning_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """How logistic regression gains as its training set doubles, from a sixteenth of TRAIN to all of it."""
+    examples = flower_examples(spark, tables, Split(folds=16))
+    return growing_fits(examples, (1, 2, 4, 8, 16)).withColumnRenamed("folds", "sixteenths")
+
+
+def setting_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
+    """How F1 responds to the iteration limit, the leaf size and the block size, which tuning holds fixed."""
+    trials = sensitivity_job(spark, table_path(tables, "flowers"), work_folder(spark, "sensitivity"), FROM_PARQUET)
+    return trials.drop("settings")

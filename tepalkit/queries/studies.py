@@ -10,9 +10,11 @@ from tepalkit.plans.preparation import FROM_EXPORT, FROM_PARQUET
 from tepalkit.plans.registry import registration_job
 from tepalkit.plans.step_search import logistic_search_job
 from tepalkit.plans.training import comparison_job, tuned_job
-from tepalkit.queries.inputs import flowers_as_csv
+from tepalkit.plans.upload_training import upload_training_job
+from tepalkit.queries.inputs import flowers_as_csv, restored_uploads
 from tepalkit.runtime import work_folder
 from tepalkit.sources.tables import read_table, table_path
+from tepalkit.sources.uploads import LINE_END, upload_id
 
 
 def _tuned(spark: SparkSession, tables: str, learner: Learner) -> DataFrame:
@@ -55,6 +57,13 @@ def logreg_line_search_job(spark: SparkSession, tables: str) -> DataFrame:
     return logistic_search_job(spark, flowers_as_csv(spark, tables), folder, setup=FROM_EXPORT)
 
 
+def uploads_to_model_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable line of the uploads, as classified by a logistic regression that was tuned on 70% of them."""
+    uploads, folder = restored_uploads(spark, tables), work_folder(spark, "upload-model")
+    results = upload_training_job(spark, uploads, folder, line_end=LINE_END)
+    return results.select(upload_id("file").alias("file_id"), "*").drop("file")
+
+
 def bayes_variants_confusion(spark: SparkSession, tables: str) -> DataFrame:
     """Tune and register both kinds of naive Bayes, and show which TEST species each one confuses."""
     folder = work_folder(spark, "bayes-variants")

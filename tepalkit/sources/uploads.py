@@ -40,7 +40,7 @@ def scan_text(
 
 
 def whole_uploads(text: DataFrame, folder: str, line_end: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """For a ``scan_text`` of files in ``folder``: every ``line`` of each upload, and its ``header``, by head ``file``."""
+    """For a ``scan_text`` of files in ``folder``: each upload's lines and its ``header``, by head ``file``."""
     first_splits = text.where("split_start = 0").withColumn("line_no", F.monotonically_increasing_id())
     headers, lines = checkpointed(file_headers(first_splits, "file")), text.select("file", "line")
     if not (continued := list_names(text.sparkSession, f"{folder}/{PIECES}")):
@@ -65,12 +65,9 @@ def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     is_header = F.col("line_no") == F.col("header_no")
     # Readers drop one byte order mark at the start of a file: the header's is doubled, and no piece begins with one.
     in_head = is_header | F.col("line").startswith(BYTE_ORDER_MARK)
-    dealt = lines.select(
-        F.col("file_id").alias("upload"),
-        F.when(in_head, 0).otherwise(F.pmod(F.xxhash64("line_no"), F.ceil(F.col("lines") / lines_per_piece))).alias("piece"),
-        "line_no",
-        F.when(is_header, F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "$0$0")).otherwise(F.col("line")).alias("line"),
-    )
+    piece = F.when(in_head, 0).otherwise(F.pmod(F.xxhash64("line_no"), F.ceil(F.col("lines") / lines_per_piece)))
+    line = F.when(is_header, F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "$0$0")).otherwise(F.col("line"))
+    dealt = lines.select(F.col("file_id").alias("upload"), piece.alias("piece"), "line_no", line.alias("line"))
     partitions = shuffle_partitions(lines.sparkSession)
 
     def write(rows: DataFrame, path: str, spread_by: list[str], folders: list[str]) -> None:
@@ -78,7 +75,8 @@ def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         ordered.select(*folders, "line").write.mode("append").partitionBy(*folders).text(path, lineSep=LINE_END)
 
     write(dealt.where("piece > 0"), f"{folder}/{PIECES}", ["upload", "piece"], ["upload"])
-    heads = dealt.where("piece = 0").withColumn("shelf", F.pmod(F.xxhash64("upload"), SHELVES_PER_PARTITION * partitions))
+    shelf = F.pmod(F.xxhash64("upload"), SHELVES_PER_PARTITION * partitions)
+    heads = dealt.where("piece = 0").withColumn("shelf", shelf)
     write(heads, folder, ["shelf"], ["shelf", "upload"])
 
 

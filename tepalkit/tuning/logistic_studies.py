@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tepalkit.models import LOGREG
 from tepalkit.models.learner import predictor
-from tepalkit.models.logistic import CONVERGED
+from tepalkit.models.logistic import CONVERGED, RECOMMENDED
 from tepalkit.operators.examples import Examples
 from tepalkit.runtime import concurrently, local_frame
 from tepalkit.tuning.held_out import judge
@@ -43,3 +43,23 @@ def compare_feature_sets(
         rows = concurrently(examples.spark, assess, feature_sets)
     schema = "feature_set string, objective double, test_rows bigint, accuracy double, f1 double"
     return local_frame(examples.spark, rows, schema)
+
+
+def growing_fits(examples: Examples, fold_counts: Sequence[int]) -> DataFrame:
+    """A learning curve: per number of ``folds`` trained on, the objective and the accuracy on them and on TEST.
+
+    Those are null where the folds hold fewer than two classes, and an accuracy is null without rows.
+    """
+
+    def assess(folds: int) -> tuple:
+        train, findings = ready.first_folds(folds), [None] * 3
+        if len(train.by_label()) > 1:
+            classifier, objective = LOGREG.path(train)(**RECOMMENDED)
+            judged = (judge(side, predictor([classifier])) for side in (train, test))
+            findings = [objective, *(metrics[0]["accuracy"] if metrics else None for metrics in judged)]
+        return folds, train.count, test.count, *findings
+
+    with LOGREG.prepared(examples.train) as ready, LOGREG.prepared(examples.test) as test:
+        rows = concurrently(examples.spark, assess, fold_counts)
+    scores = "objective double, train_accuracy double, test_accuracy double"
+    return local_frame(examples.spark, rows, f"folds int, train_rows bigint, test_rows bigint, {scores}")

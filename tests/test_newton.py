@@ -71,7 +71,7 @@ def test_both_solvers_reach_the_same_minimum(spark, small):
 
 
 @pytest.mark.parametrize("solver", ["newton", "l-bfgs"])
-def test_a_search_among_sixty_species_runs_and_records_the_solver_asked_for(spark, tmp_path, passes, monkeypatch, solver):
+def test_a_search_among_sixty_species_runs_and_records_its_solver(spark, tmp_path, passes, monkeypatch, solver):
     monkeypatch.setattr("tepalkit.tuning.step_search.REG_STEPS", 2)
     rows = [(key, key % 60 / 9, key % 5 / 2, key % 4 / 3, key % 7 / 9, f"kind {key % 60}", 1) for key in range(900)]
     logistic_search_job(spark, add_file(tmp_path, "flowers", rows), str(tmp_path), 1, FROM_PARQUET, solver)

@@ -23,7 +23,7 @@ from tepalkit.sources.uploads import scan_text
 from tepalkit.streaming.deliveries import first_deliveries
 from tests import brute_force
 from tests.awkward_tables import HEADER
-from tests.support import assert_rows, executed_plan, run_side_by_side, session_settings, tuples
+from tests.support import add_file, assert_rows, executed_plan, run_side_by_side, session_settings, tuples
 
 # Keep shuffles as they are planned, the way they stay on large data.
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -180,7 +180,7 @@ def test_plans_have_no_cross_join_and_no_single_partition(spark, awkward, query)
 def test_best_splits_among_200_species_match_brute_force_in_a_plan_as_wide_as_for_3(spark, tmp_path):
     widths = []
     for species in (3, 200):
-        rows = [(n, n % species // 2 * 1.0, n % 7 / 2, n * n % 31 / 4, 1.0, f"kind {n % species}", 1) for n in range(2000)]
+        rows = [(n, n % species // 2, n % 7 / 2, n * n % 31 / 4, 1.0, f"kind {n % species}", 1) for n in range(2000)]
         add_file(tmp_path / str(species), "flowers", rows)
         found = fitted.tree_best_splits(spark, str(tmp_path / str(species)))
         widths.append(len(set(re.findall(r"#\d+", found._jdf.queryExecution().optimizedPlan().toString()))))

@@ -93,7 +93,8 @@ def test_uploads_written_in_pieces_load_as_if_each_were_one_file(spark, awkward,
     write_uploads(lines, str(tmp_path / "in"), lines_per_piece=4)
     assert len(list(tmp_path.glob("in/_pieces/upload=-1/part-*"))) > 1
     table = load_job(spark, str(tmp_path / "in"), str(tmp_path), line_end=LINE_END)
-    assert_matches_sql(table.select(upload_id("file").alias("file_id"), *table.columns[1:]), awkward, uploads_sql.TYPED_ROWS)
+    by_id = table.select(upload_id("file").alias("file_id"), *table.columns[1:])
+    assert_matches_sql(by_id, awkward, uploads_sql.TYPED_ROWS)
     counts = read_report(tmp_path)["lines"]
     assert (sum(counts.values()), counts["header"]) == (lines.count(), lines.select("file_id").distinct().count())
     stored = spark.read.parquet(str(tmp_path / "lines"))
@@ -170,7 +171,7 @@ def test_a_change_log_leaves_live_parts_untouched_and_compacts_now_and_then(spar
 
     table, expected = ChangeLog(spark, str(tmp_path), "key bigint, value bigint", highest, fan_in=3), {}
     for number in range(11):
-        earlier, delta = data_files(), spark.range(1, numPartitions=1).selectExpr(f"{number % 4}L key", f"{number}L value")
+        earlier, delta = data_files(), spark.sql(f"SELECT {number % 4}L AS key, {number}L AS value")
         table.append(delta, number, source=number)
         assert number > 5 or earlier.items() <= data_files().items()
         if number % 3 == 2:

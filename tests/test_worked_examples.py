@@ -10,7 +10,11 @@ from tepalkit.queries import results, studies
 from tests.support import add_file, assert_rows, ids_in, run_side_by_side
 
 # Run 2 numbers the species the other way round.
-RUNS = [(1, 1, "logreg", None, ["a", "b"], None), (2, 1, "tree", None, ["b", "a"], None), (3, 1, "bayes", None, ["a", "b"], None)]
+RUNS = [
+    (1, 1, "logreg", None, ["a", "b"], None),
+    (2, 1, "tree", None, ["b", "a"], None),
+    (3, 1, "bayes", None, ["a", "b"], None),
+]
 
 # Run, sample, label, prediction, probability and side. Samples 10 and 11 are of species a, and sample 12 is of b.
 SCORED = [
