@@ -73,7 +73,8 @@ def format_conversations(
         raise InputError("a segment must hold at least two turns")
     names = F.create_map(*(F.lit(part) for pair in ROLE_NAMES.items() for part in pair))
     role = F.coalesce(names[F.lower(F.trim("role"))], F.lit(UNKNOWN)).alias("role")
-    rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("unplaced"), "turn", role, whole_text()).alias("turn"))
+    sortable = F.struct(F.isnull("turn").alias("unplaced"), "turn", role, whole_text())
+    rows = turns.select("conv_id", sortable.alias("turn"))
 
     lengths = checkpointed(rows.groupBy("conv_id").count().where(F.col("count") > segment_turns))
     rows = lookup_join(rows, lengths, ["conv_id"], "left")
@@ -102,13 +103,15 @@ def _long_segments(rows: DataFrame, longest: int, costs: Costs, segment_turns: i
     """The ``turns`` of each segment of long conversations, with the ``first`` and ``last`` state of its best repair."""
     placed = numbered(rows, ["conv_id", "turn"], "place")
     origins = checkpointed(placed.groupBy("conv_id").agg(F.min("place").alias("origin")))
-    placed = lookup_join(placed, origins, ["conv_id"]).withColumn("segment", F.expr(f"(place - origin) div {segment_turns}"))
+    segment = F.expr(f"(place - origin) div {segment_turns}")
+    placed = lookup_join(placed, origins, ["conv_id"]).withColumn("segment", segment)
     roles = placed.groupBy("conv_id", "segment").agg(
         F.sort_array(F.collect_list(F.struct("place", "turn.role")))["role"].alias("roles"),
         F.expr("bool_or(place - origin + 1 = count)").alias("closes"),
     )
     steps = F.lit(costs.steps().reshape(len(STATES), -1).tolist())
-    matrix = _product_of(F.transform(F.expr(f"if(closes, array_append(roles, {END}), roles)"), lambda role: steps[role]))
+    closed = F.expr(f"if(closes, array_append(roles, {END}), roles)")
+    matrix = _product_of(F.transform(closed, lambda role: steps[role]))
     stretches = checkpointed(roles.select("conv_id", "segment", matrix.alias("matrix")))
     states = _boundary_states(stretches, math.ceil(longest / segment_turns), segment_turns)
     return join_on(_gathered(placed), checkpointed(states), ["conv_id", "segment"])

@@ -36,7 +36,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
 
 
 def smallest_in_component(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
-    """For every node with a link: ``node``, and as ``smallest`` the least ``value`` that ``nodes`` has in its component."""
+    """Every linked ``node``, and as ``smallest`` the least ``value`` that ``nodes`` has in its component."""
     roots = component_roots(links)
     members = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     smallest = members.join(nodes, "node").groupBy("root").agg(F.min(value).alias("smallest"))
@@ -44,7 +44,7 @@ def smallest_in_component(nodes: DataFrame, links: DataFrame, value: str) -> Dat
 
 
 def local_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links held in memory as equivalent stars: the nodes that are not the smallest of their component, and that one."""
+    """Links in memory as equivalent stars: every node but the smallest of its component, and that smallest."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
     while (ends := ends[:, ends[0] != ends[1]]).size:

@@ -41,7 +41,8 @@ def with_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     ``verdicts`` has at most one row per key, and is stored or checkpointed.
     """
-    return lookup_join(documents.select(*document_key(), F.struct("*").alias("document")), verdicts, DOCUMENT_KEY, "left")
+    packed = documents.select(*document_key(), F.struct("*").alias("document"))
+    return lookup_join(packed, verdicts, DOCUMENT_KEY, "left")
 
 
 def drop_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -181,14 +181,15 @@ def _close_blocks(sequence: DataFrame, blocks: int, grid: _Grid) -> DataFrame:
 
 
 def _links_between(sequence: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFrame:
-    """Per pair of blocks and linked ``node``: its ``partners`` there, copies included, and a ``root`` that it reaches."""
+    """Per pair of blocks and linked ``node``: its ``partners`` there, copies included, and a ``root`` it reaches."""
 
     def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, second in zip(*batch.columns):
                 yield _join_block_pair(first.values, second.values, grid)
 
-    blocks = sequence.groupBy("block", "kind").agg(F.sort_array(F.collect_list(F.struct("node", "copies", "embedding"))))
+    members = F.sort_array(F.collect_list(F.struct("node", "copies", "embedding")))
+    blocks = sequence.groupBy("block", "kind").agg(members)
     halves = pairs.join(blocks.toDF("first", "kind", "first_rows"), "first")
     both = halves.join(blocks.toDF("second", "kind", "second_rows"), ["second", "kind"])
     return both.select("first_rows", "second_rows").mapInArrow(join_blocks, "node bigint, partners bigint, root bigint")

@@ -1,8 +1,7 @@
-"""Building blocks for long column expressions."""
+"""A building block for long column expressions."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,8 +11,3 @@ from pyspark.sql import functions as F
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once; inside a lambda, Spark would compute it again for every element."""
     return F.transform(F.array(value), lambda item: use(item))[0]
-
-
-def constant(value: list, schema: str) -> Column:
-    """A long list as one literal; ``lit`` would make an expression of every element."""
-    return F.from_json(F.lit(json.dumps(value)), schema)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tepalkit.functions.numeric import constant_array
 from tepalkit.llm.batches import SLICE_BYTES, bounds_of, broadcast_model, text_slices
 from tepalkit.llm.documents import document_key, whole_text
 from tepalkit.runtime import checkpointed, collect_at_most
@@ -89,7 +90,8 @@ class LanguageIdentifier:
         counts = rows.mapInArrow(_count_ngrams, "lang string, trial boolean, ngram bigint, count bigint")
         counts = checkpointed(counts.groupBy("lang", "trial", "ngram").agg(F.sum("count").alias("count")))
 
-        sharpness, limits = _smoothed(counts.where("NOT trial"), max_ngrams)._calibrate(rows.where("trial"), rejection_rate)
+        provisional = _smoothed(counts.where("NOT trial"), max_ngrams)
+        sharpness, limits = provisional._calibrate(rows.where("trial"), rejection_rate)
         final = _smoothed(counts, max_ngrams)
         return replace(final, sharpness=sharpness, limits=[limits.get(lang, np.inf) for lang in final.languages])
 
@@ -107,7 +109,7 @@ class LanguageIdentifier:
         best = F.array_position("fit.bits", lowest).cast("int")
         cross_entropy = lowest / F.col("fit.length")
         limit = F.element_at(F.lit(self.limits).cast("array<double>"), best)
-        language = F.element_at(F.lit(self.languages).cast("array<string>"), best)
+        language = F.element_at(constant_array(self.languages), best)
         return judged.select(
             "doc_id",
             "text_hash",
@@ -151,7 +153,7 @@ class LanguageIdentifier:
         return measure("text")
 
     def _calibrate(self, trials: DataFrame, rejection_rate: float) -> tuple[float, dict[str, float]]:
-        place = F.array_position(F.lit(self.languages).cast("array<string>"), F.col("lang")).cast("int")
+        place = F.array_position(constant_array(self.languages), F.col("lang")).cast("int")
         judged = trials.where(place > 0).withColumn("fit", self._fit_of(trials.sparkSession))
         own = F.element_at("fit.bits", place)
         losses = (F.sum(-F.log(_posterior(own, sharpness) + 1e-9)) for sharpness in _SHARPNESS_CHOICES)
@@ -208,35 +210,49 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _smoothed(counts: DataFrame, max_ngrams: int) -> LanguageIdentifier:
     """Uncalibrated models from the counts of the longest n-grams."""
-    languages = sorted(row.lang for row in collect_at_most(counts.select("lang").distinct(), MAX_LANGUAGES, "languages"))
-    model = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("short").alias("model")
-    longest = counts.groupBy(model, F.lit(ORDER).alias("order"), "ngram").agg(F.sum("count").alias("count"))
-
-    # A shorter n-gram counts the distinct characters that precede it.
-    masked = f"ngram & (shiftleft(1L, {_CHARACTER_BITS} * ({{}})) - 1) AS ngram"
-    extended = longest.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDER - 1))))
-    extended = extended.selectExpr("model", "order", masked.format("order + 1")).distinct()
-    shorter = extended.selectExpr("model", "order", masked.format("order")).groupBy("model", "order", "ngram").count()
-    ngrams = checkpointed(longest.unionByName(shorter))
-
-    # Per model and order: the discount, and the power of two that counts must reach to keep the model within its size.
-    sizes = ngrams.groupBy("model", "order", F.floor(F.log2("count")).alias("magnitude")).agg(
-        F.count("*").alias("ngrams"), F.count_if(F.col("count") == 1).alias("n1"), F.count_if(F.col("count") == 2).alias("n2")
-    )
-    too_many = F.sum("ngrams").over(Window.partitionBy("model").orderBy(F.desc("magnitude"))) * len(languages) > max_ngrams
-    sizes = sizes.withColumn("cut", F.when(too_many, F.col("magnitude")).otherwise(-1))
-    settings = sizes.withColumn("cut", F.max("cut").over(Window.partitionBy("model"))).groupBy("model", "order", "cut")
-    settings = settings.agg(F.expr("(sum(n1) + 1) / (sum(n1) + 2 * sum(n2) + 2)").alias("discount"))
+    names = collect_at_most(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    languages = sorted(row.lang for row in names)
+    model = (F.array_position(constant_array(languages), F.col("lang")) - 1).cast("short").alias("model")
+    ngrams = checkpointed(_all_orders(counts.groupBy(model, "ngram").agg(F.sum("count").alias("count"))))
+    # One row per language and order.
+    settings = F.broadcast(_discounts_and_cuts(ngrams, max_ngrams // max(len(languages), 1)))
 
     context = Window.partitionBy("model", F.shiftright("ngram", _CHARACTER_BITS))
     share = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    shares = ngrams.join(F.broadcast(settings), ["model", "order"]).select(
-        "model", "ngram", F.when(F.floor(F.log2("count")) > F.col("cut"), share).alias("share")
-    )
+    kept_share = F.when(_magnitude() > F.col("cut"), share).alias("share")
+    shares = ngrams.join(settings, ["model", "order"]).select("model", "ngram", kept_share)
     table = shares.withColumn("backoff", 1 - F.sum("share").over(context)).where("share IS NOT NULL").toArrow()
 
-    def model_of(number: int) -> CharacterModel:
+    models = []
+    for number in range(len(languages)):
         _, hashes, share, backoff = (column.to_numpy() for column in table.filter(pc.equal(table["model"], number)))
-        return CharacterModel(SortedTable.of(hashes, share), SortedTable.of(hashes >> _CHARACTER_BITS, backoff))
+        models.append(CharacterModel(SortedTable.of(hashes, share), SortedTable.of(hashes >> _CHARACTER_BITS, backoff)))
+    return LanguageIdentifier(languages, models, [np.inf] * len(languages))
+
+
+def _all_orders(longest: DataFrame) -> DataFrame:
+    """Add the shorter n-grams; each counts the distinct characters that precede it."""
+
+    def suffix(length: str) -> str:
+        return f"ngram & (shiftleft(1L, {_CHARACTER_BITS} * ({length})) - 1) AS ngram"
 
-    return LanguageIdentifier(languages, [model_of(place + 1) for place in range(len(languages))], [np.inf] * len(languages))
+    orders = longest.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDER - 1))))
+    extended = orders.selectExpr("model", "order", suffix("order + 1")).distinct()
+    shorter = extended.selectExpr("model", "order", suffix("order")).groupBy("model", "order", "ngram").count()
+    return shorter.unionByName(longest.withColumn("order", F.lit(ORDER)))
+
+
+def _magnitude() -> Column:
+    return F.floor(F.log2("count"))
+
+
+def _discounts_and_cuts(ngrams: DataFrame, max_per_model: int) -> DataFrame:
+    """Per model and order: the ``discount``, and the magnitude of counts up to which n-grams are ``cut`` to fit."""
+    sizes = ngrams.groupBy("model", "order", _magnitude().alias("magnitude")).agg(
+        F.expr("count(*) AS ngrams"), F.expr("count_if(count = 1) AS once"), F.expr("count_if(count = 2) AS twice")
+    )
+    per_model = Window.partitionBy("model")
+    too_many = F.sum("ngrams").over(per_model.orderBy(F.desc("magnitude"))) > max_per_model
+    sizes = sizes.withColumn("cut", F.when(too_many, F.col("magnitude")).otherwise(-1))
+    per_order = sizes.withColumn("cut", F.max("cut").over(per_model)).groupBy("model", "order", "cut")
+    return per_order.agg(F.expr("(sum(once) + 1) / (sum(once) + 2 * sum(twice) + 2) AS discount"))

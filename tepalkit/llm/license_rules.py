@@ -37,10 +37,10 @@ class Rule(NamedTuple):
 
 # Identifiers of the SPDX license list, as they stand in "SPDX-License-Identifier:" tags.
 _SPDX_IDS = """
-    0bsd afl-3.0 agpl-3.0 apache-1.1 apache-2.0 artistic-2.0 blueoak-1.0.0 bsd-2-clause bsd-3-clause bsd-4-clause bsl-1.0
-    busl-1.1 cc0-1.0 cddl-1.0 cddl-1.1 cecill-2.1 ecl-2.0 elastic-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.3 gpl-2.0
-    gpl-3.0 isc lgpl-2.0 lgpl-2.1 lgpl-3.0 lppl-1.3c mit mit-0 mpl-1.1 mpl-2.0 ms-pl ms-rl mulanpsl-2.0 ncsa odbl-1.0
-    ofl-1.1 osl-3.0 postgresql psf-2.0 sspl-1.0 unlicense upl-1.0 wtfpl zlib
+    0bsd afl-3.0 agpl-3.0 apache-1.1 apache-2.0 artistic-2.0 blueoak-1.0.0 bsd-2-clause bsd-3-clause bsd-4-clause
+    bsl-1.0 busl-1.1 cc0-1.0 cddl-1.0 cddl-1.1 cecill-2.1 ecl-2.0 elastic-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2
+    gfdl-1.3 gpl-2.0 gpl-3.0 isc lgpl-2.0 lgpl-2.1 lgpl-3.0 lppl-1.3c mit mit-0 mpl-1.1 mpl-2.0 ms-pl ms-rl
+    mulanpsl-2.0 ncsa odbl-1.0 ofl-1.1 osl-3.0 postgresql psf-2.0 sspl-1.0 unlicense upl-1.0 wtfpl zlib
 """.split()
 
 # Sentences from the licenses' own texts and standard headers.
@@ -273,7 +273,7 @@ _NOTICES = (
     ("public-domain", "(de|en el) dominio público"),
     ("non-commercial", "for (personal )?(and )?non ?commercial (use|purposes) only"),
     ("research-only", "for (academic |non ?commercial )?research (use|purposes) only"),
-    ("no-ai-training", "(may|must|shall) not be used (to train|for training) (ai|artificial intelligence|machine learning)"),
+    ("no-ai-training", "not be used (to train|for training) (ai|artificial intelligence|machine learning)"),
     ("no-ai-training", "text and data mining (rights )?(are |is )?(reserved|prohibited)"),
     ("proprietary", "proprietary and confidential"),
     ("proprietary", "confidential and proprietary"),

@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tepalkit.functions.numeric import constant_array
 from tepalkit.llm.documents import document_key, whole_text
-from tepalkit.llm.expressions import bound, constant
+from tepalkit.llm.expressions import bound
 from tepalkit.llm.license_rules import MAX_RULE_WORDS, RULES, Rule
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_TYPE = "struct<priority int, label string, confidence double, base boolean, pattern string, keywords array<string>>"
+_RULE_FIELDS = "priority int, label string, confidence double, base boolean, pattern string, keywords array<string>"
 
 
 def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -29,7 +30,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     rule. A null or empty text has no words and scores 0. Repeated rows are each answered; an empty table gives no rows.
     """
     # The Kelvin sign is the one other character that lower() would turn into a plain ASCII letter.
-    lowered = F.lower(F.replace(whole_text(), F.lit("K"), F.lit("�")))
+    lowered = F.lower(F.replace(whole_text(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
     words = F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
     def scan(words: Column) -> Column:
@@ -58,8 +59,8 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
         rule._asdict() | {"priority": place, "pattern": f"(?<![^ ]){rule.pattern}(?![^ ])", "keywords": rule.keywords}
         for place, rule in enumerate(rules)
     ]
-    table = constant(records, f"array<{_RULE_TYPE}>")
-    keywords = constant(sorted({keyword for record in records for keyword in record["keywords"]}), "array<string>")
+    table = constant_array(records, f"struct<{_RULE_FIELDS}>")
+    keywords = constant_array(sorted({keyword for record in records for keyword in record["keywords"]}))
 
     def gated(present: Column) -> Column:
         return F.filter(table, lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains(present, word)))

@@ -65,7 +65,7 @@ def mix_sources(
     or below 1 counts as 1. Repeated rows are all scheduled. Equal deadlines go to the first source by name, with null
     last. An empty table, or no weight, gives no rows.
     """
-    sources = sorted((source for source, weight in weights.items() if weight > 0), key=lambda name: (name is None, name))
+    sources = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is None, name))
     common = math.gcd(*(weights[source] for source in sources))
     shares = [weights[source] // common for source in sources]
     if len(shares) > MAX_SOURCES or sum(shares) > MAX_PERIOD:
@@ -80,7 +80,8 @@ def mix_sources(
 
     laid, totals = _end_to_end(documents, sources, size, seed)
     if length is None:
-        streams = documents.sparkSession.range(len(sources)).selectExpr("int(id) AS stream").join(totals, "stream", "left")
+        streams = documents.sparkSession.range(len(sources)).selectExpr("int(id) AS stream")
+        streams = streams.join(totals, "stream", "left")
         unfilled = streams.withColumn("block", F.expr(f"coalesce(total, 0) * {max_epochs} div {block_size}"))
         slots = with_slots(unfilled).agg(F.min("slot")).first()[0] or 0
     else:
@@ -88,7 +89,8 @@ def mix_sources(
 
     passes = laid.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     passes = passes.withColumn("start", F.expr("start + epoch * total"))
-    pieces = passes.withColumn("block", F.expr(f"explode(sequence(start div {block_size}, (start + size - 1) div {block_size}))"))
+    blocks = F.expr(f"sequence(start div {block_size}, (start + size - 1) div {block_size})")
+    pieces = passes.withColumn("block", F.explode(blocks))
     pieces = pieces.withColumn("begin", F.greatest("start", F.col("block") * block_size))
     return with_slots(pieces).where(F.col("slot") < slots).selectExpr(
         "document",
@@ -133,7 +135,7 @@ def _end_to_end(documents: DataFrame, sources: list, size: Column, seed: int) ->
     per_stream = Window.partitionBy("stream")
     sizes = rows.groupBy("stream", "range").agg(F.sum("size").alias("size"))
     before = F.sum("size").over(per_stream.orderBy("range")) - F.col("size")
-    offsets = checkpointed(sizes.select("stream", "range", before.alias("before"), F.sum("size").over(per_stream).alias("total")))
+    offsets = checkpointed(sizes.withColumns({"before": before, "total": F.sum("size").over(per_stream)}).drop("size"))
 
     # Rows equal in id and size are told apart by their content, so that a retried task orders them alike.
     content = F.xxhash64(F.col("document").cast("string"))
@@ -144,7 +146,7 @@ def _end_to_end(documents: DataFrame, sources: list, size: Column, seed: int) ->
 
 
 def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: ``release``, ``deadline`` and ``slot`` for each ``turn`` of a ``stream``."""
+    """One period of earliest deadline first: ``release``, ``deadline`` and ``slot`` per ``stream`` and ``turn``."""
     period = sum(shares)
     share_of = F.lit(shares).cast("array<int>")
 
@@ -168,4 +170,5 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
     start = F.struct(F.array_repeat(F.lit(0), len(shares)).alias("turns"), nobody.alias("winners"))
     slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
     winners = F.aggregate(slots, start, fill_slot)["winners"]
-    return spark.range(1, numPartitions=1).select(F.posexplode(winners).alias("slot", "winner")).select("slot", "winner.*")
+    schedule = spark.range(1, numPartitions=1).select(F.posexplode(winners).alias("slot", "winner"))
+    return schedule.select("slot", "winner.*")

@@ -60,7 +60,8 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of each document, learned without the labels of the held-out third."""
     held_out = _in_fold(1, of=3)
-    scored = score_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~held_out))
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(documents, labels.where(~held_out))
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),
@@ -107,12 +108,14 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flagged.selectExpr("doc_id", "contaminated", "array_join(item_ids, ',') AS items", "overlap")
 
 
-def token_file_digest(documents: DataFrame, order: Sequence[Column] = (), tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to the shared folder, and read back each document's ``start``, ``n_tokens`` and ``ids_crc32``."""
+def token_file_digest(
+    documents: DataFrame, order: Sequence[Column] = (), path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, by default to the shared folder, and read back each document's place, length and checksum."""
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    path = work_folder(documents.sparkSession, "tokens")
+    path = path or work_folder(documents.sparkSession, "tokens")
     write_token_files(documents, path, WordCachingEncoder(os.path.join(tokenizer_dir, TOKENIZER_FILE)), END_ID, order)
     read_back = read_token_files(documents.sparkSession, path)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tepalkit.functions.numeric import constant_array
 from tepalkit.llm.batches import Words, broadcast_model, text_slices
 from tepalkit.llm.block_max import BlockMaxIndex
 from tepalkit.llm.documents import DOCUMENT_KEY, binary_labels, document_key, whole_text
-from tepalkit.llm.expressions import constant
 from tepalkit.llm.logistic import fit_logistic
 from tepalkit.operators.joins import lookup_join
 from tepalkit.runtime import checkpointed
@@ -103,7 +103,7 @@ def score_toxicity(
 
     left_out = vectors.where("label IS NOT NULL").select("label", ballots("terms", "label")["vote"].alias("vote"))
     slope, intercept = _calibration(left_out)
-    names = constant(vocabulary.to_pylist(), "array<string>")
+    names = constant_array(vocabulary.to_pylist())
     nearest = F.arrays_zip("ballot.doc_ids", "ballot.cosines").cast("array<struct<doc_id bigint, cosine double>>")
     return vectors.withColumn("ballot", ballots("terms", F.lit(None).cast("int"))).select(
         *DOCUMENT_KEY,
@@ -190,7 +190,8 @@ def _indexed_examples(vectors: DataFrame, vocabulary_size: int, max_examples: in
     table = distinct.orderBy(F.desc("texts"), F.xxhash64("terms")).limit(max_examples).orderBy("terms").toArrow()
 
     lists = table["terms"].combine_chunks()
-    postings, counts = np.unique(lists.value_parent_indices().to_numpy() << 32 | lists.flatten().to_numpy(), return_counts=True)
+    occurrences = lists.value_parent_indices().to_numpy() << 32 | lists.flatten().to_numpy()
+    postings, counts = np.unique(occurrences, return_counts=True)
     owners, terms = postings >> 32, postings & 0xFFFFFFFF
     weights = _tf_idf(counts, idf[terms])
     index = BlockMaxIndex(owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])

@@ -32,7 +32,8 @@ def prose(random: Random, words: int, syllables: Sequence[str] = SYLLABLES) -> s
 
 
 VERY_LONG = prose(Random(99), 200_000)
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "?!", "12 34", "x", "Ünï İß K \U0001f33c 日本語 é \0", "y" * 70_000, VERY_LONG]
+ODD_CHARACTERS = "Ünï İß \N{KELVIN SIGN} \U0001f33c 日本語 e\u0301\u00a0\0"
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "?!", "12 34", "x", ODD_CHARACTERS, "y" * 70_000, VERY_LONG]
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -10,15 +10,16 @@ from hypothesis import strategies as st
 
 from tepalkit.llm.batches import Words, text_slices
 
-WORD = "[^\x00-\x2f\x3a-\x60\x7b-\xbf -‿　-〿]+"
+WORD = "[^\x00-\x2f\x3a-\x60\x7b-\xbf\u2000-\u203f\u3000-\u303f]+"
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aaaaaaaaB1é日 .\n\0 “。\U0001f33c", max_size=60), min_size=1))
+@given(st.lists(st.text("aaaaaaaaB1é日 .\n\0\u00a0“。\U0001f33c", max_size=60), min_size=1))
 def test_words_equal_a_regular_expression_and_hash_alike_only_if_equal(texts):
     words = Words.of(pa.array(["sliced off", *texts])[1:])
     strings = words.strings().to_pylist()
-    assert [strings[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == [re.findall(WORD, t.lower()) for t in texts]
+    per_text = [strings[first:end] for first, end in zip(words.bounds, words.bounds[1:])]
+    assert per_text == [re.findall(WORD, text.lower()) for text in texts]
     assert len(set(zip(strings, words.hashes()))) == len(set(strings)) == len(set(words.hashes()))
 
 

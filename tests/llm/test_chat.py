@@ -24,7 +24,8 @@ LETTERS = "?suat"
 
 def exhaustive_cost(roles, costs):
     """Tries every legal conversation, and every way to deal the turns out to it in order."""
-    targets = ["".join([first, "ua", *rest]) for first in ("", "s") for n in range(5) for rest in product(["ua", "ta"], repeat=n)]
+    endings = ["".join(rest) for length in range(5) for rest in product(["ua", "ta"], repeat=length)]
+    targets = [beginning + ending for beginning in ("ua", "sua") for ending in endings]
 
     def cheapest(roles, target, is_open):
         if not roles:
@@ -73,7 +74,8 @@ def test_long_conversations_cost_the_same_in_segments_and_lose_no_text(spark):
     roles = ["user", "user", "assistant", "assistant", "system", "tool", None]
     sizes = {None: 70, 1: 1, 2: 4, 3: 5, 4: 8, 5: 17}
     rows = [(key, n * n, random.choice(roles), str(n)) for key, size in sizes.items() for n in range(size)]
-    whole, cut = (conversations(format_conversations(table(spark, rows, TURNS), BRACKETS, segment_turns=n)) for n in (99, 4))
+    turns = table(spark, rows, TURNS)
+    whole, cut = (conversations(format_conversations(turns, BRACKETS, segment_turns=size)) for size in (99, 4))
     for key, size in sizes.items():
         text = "".join(segment.text for segment in cut[key])
         assert len(cut[key]) == -(-size // 4) and sum(segment.cost for segment in cut[key]) == whole[key][0].cost
@@ -82,9 +84,10 @@ def test_long_conversations_cost_the_same_in_segments_and_lose_no_text(spark):
 
 
 def test_nulls_ties_repeats_and_an_empty_table(spark):
-    rows = [(1, None, None, "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (2, 0, "user", None)]
+    rows = [(1, None, None, "last"), *((1, 0, "user", text) for text in "baa"), (2, 0, "user", None)]
     found = format_conversations(table(spark, [*rows, (2, 1, "assistant", VERY_LONG)], TURNS), BRACKETS)
-    assert dict(tuples(found.select("conv_id", "text"))) == {1: "[user:a+a+b][assistant:last]", 2: f"[user:][assistant:{VERY_LONG}]"}
+    expected = {1: "[user:a+a+b][assistant:last]", 2: f"[user:][assistant:{VERY_LONG}]"}
+    assert dict(tuples(found.select("conv_id", "text"))) == expected
     assert format_conversations(table(spark, [], TURNS)).isEmpty()
 
 

@@ -27,8 +27,10 @@ def words_of(text):
 
 def reworded(random, text, share):
     """Replaces, drops or adds a word at about ``share`` of the places."""
-    choices = lambda word: [prose(random, 1), "", f"{word} {prose(random, 1)}"]
-    return " ".join(random.choice(choices(word)) if random.random() < share else word for word in text.split())
+    return " ".join(
+        random.choice([prose(random, 1), "", f"{word} {prose(random, 1)}"]) if random.random() < share else word
+        for word in text.split()
+    )
 
 
 @settings(deadline=None, database=None)
@@ -78,7 +80,7 @@ def test_answers_word_order_and_odd_rows(spark):
     random = Random(3)
     words, long_item = [f"term{n}" for n in range(20)], prose(random, 500)
     half = " ".join(word if n % 2 else "else" for n, word in enumerate(words))
-    items = [(1, " ".join(words), "Forty-two moons"), (2, long_item, None), (2, long_item, None), (3, None, None), (4, "?", "")]
+    items = [(1, " ".join(words), "Forty-two moons"), *[(2, long_item, None)] * 2, (3, None, None), (4, "?", "")]
     cases = {
         f"{half}. The answer: forty two MOONS": [1],
         f"{half}. Nobody knows": [],
@@ -91,7 +93,8 @@ def test_answers_word_order_and_odd_rows(spark):
     found = flag_contamination(documents(spark, rows), table(spark, items, f"{ITEMS}, answer string")).collect()
     expected = [(n, ids) for n, ids in enumerate(cases.values()) if ids] + [(None, [1])]
     assert len(found) == len(rows)
-    assert sorted(((row.doc_id, row.item_ids) for row in found if row.contaminated), key=str) == sorted(expected, key=str)
+    flagged = [(row.doc_id, row.item_ids) for row in found if row.contaminated]
+    assert sorted(flagged, key=str) == sorted(expected, key=str)
 
 
 def test_an_empty_table_on_either_side_matches_nothing(spark):
@@ -104,4 +107,5 @@ def test_the_query_flags_exactly_the_sample_documents_that_quote_an_item(spark,
     corpus = pd.read_parquet(f"{medium}/documents.parquet")
     plain = corpus.text.map(lambda text: " ".join(words_of(text)))
     expected = set(corpus.doc_id[plain.map(lambda text: any(item in text for item in items))])
-    assert expected and {row.doc_id for row in queries.benchmark_leaks(spark, medium).where("contaminated").collect()} == expected
+    flagged = queries.benchmark_leaks(spark, medium).where("contaminated").collect()
+    assert expected and {row.doc_id for row in flagged} == expected

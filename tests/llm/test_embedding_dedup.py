@@ -43,7 +43,8 @@ def test_links_and_components_equal_all_pairs(spark, monkeypatch, dimensions, bl
 
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF], [1.0, -INF]]
-    lonely = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0], None)] * 2 + [([1.0, 1.0], 2), ([1.0, 1.0, 0.0], 1)]
+    lonely = [(vector, 1) for vector in [*unusable, *unusable, [1.0, 1.0, 0.0]]]
+    lonely += [([1.0, 1.0], label) for label in (None, None, 2)]
     linked = [(100, [1.0, 1.0], 1), (100, [1.0, 1.0], 1), (101, [1e300, 1e300], 1), (None, [1e-300, 1e-300], 1)]
     found = embedding_groups(table(spark, [(n, *row) for n, row in enumerate(lonely)] + linked, EMBEDDINGS))
     expected = [(n, 0, n, True) for n in range(len(lonely))] + [(key, 3, 100, key == 100) for key, _, _ in linked]

@@ -7,7 +7,7 @@ from random import Random
 
 import pandas as pd
 import pytest
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tepalkit.llm import queries
@@ -44,29 +44,31 @@ def ungated_detections(text):
 
 def base_digest(doc_id, text):
     words = words_of(text)
-    places = [(n, BASE[phrase]) for n in range(len(words)) for phrase in BASE if words[n] == phrase.split()[0]
-              and words[n : n + len(phrase.split())] == phrase.split()]
+    runs = ((start, words[start : start + size]) for size in (2, 3) for start in range(len(words) - size + 1))
+    places = [(start, BASE[" ".join(run)]) for start, run in runs if " ".join(run) in BASE]
     starts = [start for start, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
-@pytest.fixture(scope="module")
-def phrases():
-    """A few strings that match each rule."""
+def matching_phrases(rule):
     found = set()
-    for rule in RULES:
 
-        @settings(max_examples=4, database=None, derandomize=True, deadline=None, phases=[Phase.generate],
-                  suppress_health_check=list(HealthCheck))
-        @given(st.from_regex(rule.pattern, fullmatch=True))
-        def collect(phrase):
-            found.add((rule, phrase))
+    @settings(max_examples=4, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.from_regex(rule.pattern, fullmatch=True))
+    def collect(phrase):
+        found.add(phrase)
 
-        collect()
+    collect()
     return sorted(found)
 
 
+@pytest.fixture(scope="module")
+def phrases():
+    """A few strings that match each rule."""
+    return [(rule, phrase) for rule in RULES for phrase in matching_phrases(rule)]
+
+
 def test_there_are_hundreds_of_rules_and_every_match_holds_its_keywords(phrases):
     assert len({rule.pattern for rule in RULES}) == len(RULES) > 300
     for rule, phrase in phrases:
@@ -83,7 +85,8 @@ def test_gating_and_suppression_equal_running_every_rule(spark, phrases):
 
 def test_notices_get_their_most_specific_labels(spark):
     found = scan_licenses(documents(spark, enumerate(NOTICES)))
-    assert_rows(found.selectExpr("doc_id", "labels", "score > 0"), [(n, v, bool(v)) for n, v in enumerate(NOTICES.values())])
+    expected = [(key, labels, bool(labels)) for key, labels in enumerate(NOTICES.values())]
+    assert_rows(found.selectExpr("doc_id", "labels", "score > 0"), expected)
 
 
 def test_containment_beats_priority_and_priority_decides_overlaps_and_ties(spark):

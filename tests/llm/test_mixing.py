@@ -34,7 +34,8 @@ def flat(pieces):
 def corpus(spark):
     random = Random(1)
     sources = ["hot"] * 6 + ["b", "c", "d", None, "unwanted"]
-    return documents(spark, [(n, "x" * random.choice([1, 7, 30, 260]), None, random.choice(sources)) for n in range(900)])
+    rows = [(n, "x" * random.choice([1, 7, 30, 260]), None, random.choice(sources)) for n in range(900)]
+    return documents(spark, rows)
 
 
 @pytest.mark.parametrize("weights", [{"hot": 13, "b": 1, "c": 1, "d": 1, None: 1}, {"hot": 20, "b": 50, "c": 30}])

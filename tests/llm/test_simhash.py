@@ -53,7 +53,8 @@ def test_the_query_equals_brute_force_on_sample_odd_and_drifting_texts(spark, sm
     prints = {key: plain_fingerprint(text) for key, text in rows.items()}
     roots = smallest_reachable(list(rows), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     assert any((prints[key] ^ prints[root]).bit_count() > 2 for key, root in roots.items())
-    assert_rows(queries.simhash_groups(spark, str(tmp_path)), [(key, f"{prints[key]:016x}", roots[key]) for key in rows])
+    expected = [(key, f"{prints[key]:016x}", roots[key]) for key in rows]
+    assert_rows(queries.simhash_groups(spark, str(tmp_path)), expected)
 
 
 def test_exactly_one_row_of_each_group_stays_despite_repeats_and_null_ids(spark):
@@ -64,7 +65,8 @@ def test_exactly_one_row_of_each_group_stays_despite_repeats_and_null_ids(spark)
     assert kept.columns == corpus.columns
     assert_rows(kept.select("doc_id", "text", "lang"), [rows[1], rows[5], rows[6], rows[9]])
     components = [5, 5, 5, 5, 5, 5, None, None, 8, 8]
-    assert_rows(near_duplicate_groups(corpus).select("doc_id", "component_id"), zip((row[0] for row in rows), components))
+    groups = near_duplicate_groups(corpus).select("doc_id", "component_id")
+    assert_rows(groups, zip((row[0] for row in rows), components))
 
 
 def test_an_empty_table_gives_no_rows(spark):

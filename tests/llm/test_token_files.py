@@ -32,7 +32,8 @@ SEQUENCES = {
     "skewed": RANDOM.zipf(1.3, 2_000_001) % 50_000,
     "surprises": np.where(RANDOM.random(500_000) < 0.001, RANDOM.integers(0, 9000, 500_000), 3),
 }
-PIECES = [*"aBJzΣé日1'.,!<|> \t\n\x0b\x1c\x85 ́̌İ\0", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+CHARACTERS = "aBJzΣé日1'.,!<|> \t\n\x0b\x1c\x85\u00a0\u0301\u030cİ\0"
+PIECES = [*CHARACTERS, "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
@@ -95,7 +96,8 @@ def test_the_query_equals_tokenizing_every_text_in_order(spark, small, tmp_path)
     corpus = documents(spark, [*zip(sample.doc_id - 50, sample.text), *odd_rows()])
     corpus.write.parquet(str(tmp_path / "documents.parquet"))
     keys, texts = zip(*tuples(corpus.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).select("doc_id", "text")))
-    encodings = Tokenizer.from_file(tokenizer_file()).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     ids = [np.array([*encoding.ids, 1], "<u4") for encoding in encodings]
     expected = zip(keys, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -107,8 +109,10 @@ def test_many_blocks_in_another_order_with_another_tokenizer_give_back_the_texts
     encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
     write_token_files(documents(spark, enumerate(texts)), path, encoder, 50256, [-F.col("doc_id")], block_ids=30)
     assert spark.read.parquet(path).count() > 10
-    stream = [np.frombuffer(row.ids, "<u4").tolist() for row in read_token_files(spark, path).orderBy("start").collect()]
-    assert [encoder.tokenizer.decode(ids[:-1]) for ids in stream] == texts[::-1] and {ids[-1] for ids in stream} == {50256}
+    read_back = read_token_files(spark, path).orderBy("start").collect()
+    stream = [np.frombuffer(row.ids, "<u4").tolist() for row in read_back]
+    assert [encoder.tokenizer.decode(ids[:-1]) for ids in stream] == texts[::-1]
+    assert {ids[-1] for ids in stream} == {50256}
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -34,7 +34,8 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
     random = Random(2)
     insults = {n: random.choices(INSULTS, k=random.randint(1, 4)) if n % 5 == 0 else [] for n in range(400)}
     insults |= {1000: ["grxl"], 1001: ["blyq"]}
-    rows = [(n, " ".join([prose(random, 80), *(word + random.choice("aeiou") for word in insults[n])])) for n in range(400)]
+    inflected = {n: [word + random.choice("aeiou") for word in insults[n]] for n in range(400)}
+    rows = [(n, " ".join([prose(random, 80), *words])) for n, words in inflected.items()]
     rows += [(1000, VERY_LONG + " GRXL!"), (1001, "such blyqishness"), *odd_rows()]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 1), (None, 1), (301, None), (10_000, 0)]
     found = score_toxicity(documents(spark, rows), table(spark, labels, LABELS), neighbours=3).collect()
@@ -43,7 +44,8 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
     assert all(row.score < 0.05 and row.evidence == [] for row in found if not insults.get(row.doc_id))
 
     counts = pd.DataFrame({key: [words.count(word) for word in INSULTS] for key, words in insults.items() if words}).T
-    vectors = (1 + np.log(counts.where(counts > 0))).fillna(0) * (1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum())))
+    idf = 1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum()))
+    vectors = (1 + np.log(counts.where(counts > 0))).fillna(0) * idf
     vectors = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
     examples = vectors.loc[counts[counts.index < 300].drop_duplicates().index]
     for row in (row for row in found if row.evidence):
@@ -55,7 +57,8 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
 
 def test_without_labels_scores_are_even_and_an_empty_table_gives_no_rows(spark):
     no_labels = table(spark, [], LABELS)
-    assert [row.score for row in score_toxicity(documents(spark, [(1, "a"), (2, None)]), no_labels).collect()] == [0.5] * 2
+    found = score_toxicity(documents(spark, [(1, "a"), (2, None)]), no_labels)
+    assert [row.score for row in found.collect()] == [0.5, 0.5]
     assert score_toxicity(documents(spark, []), no_labels).isEmpty()
 
 
