@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tepalkit.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
+HASH_ENTRY_BYTES = 64
 ROWS_PER_SALT = 100_000
 # A frequent key takes 16 bytes: its hash and its number of salts.
 MAX_FREQUENT_KEYS = MAX_BROADCAST_BYTES // 16
@@ -35,8 +36,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """An estimate on the safe side: every row as text, plus a word for each of its fields."""
-    row_size = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    """An estimate on the safe side: every row as text, a word for each of its fields, and its hash table entry."""
+    row_size = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns) + HASH_ENTRY_BYTES
     return rows.agg(F.sum(row_size)).first()[0] or 0
 
 
@@ -51,6 +52,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         counted = side.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
         return counted.fillna({"_salts": 1}).drop("_key_hash")
 
-    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    # Rows are hashed as text, since Spark hashes no maps.
+    salt = F.pmod(F.xxhash64(F.struct(*rows.columns).cast("string")), "_salts")
+    spread = with_salt_count(rows).withColumn("_salt", F.when(F.col("_salts") > 1, salt).otherwise(0))
     copied = with_salt_count(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return join_on(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
