@@ -63,7 +63,7 @@ def score_quality(
     shapes = documents.select(*document_key(), *sites, whole_text()).mapInArrow(
         _with_shapes, "doc_id bigint, text_hash bigint, host string, path string, shape array<float>"
     )
-    rows = checkpointed(lookup_join(shapes, binary_labels(labels, "quality"), ["doc_id"], "left"))
+    rows = checkpointed(lookup_join(checkpointed(shapes), binary_labels(labels, "quality"), ["doc_id"], "left"))
     text_logit, training_logit = _text_classifier(rows, max_examples)
     rows = rows.withColumn("text_logit", text_logit).drop("shape")
     rows = rows.withColumn("good", F.when(F.col("text_logit").isNotNull(), F.coalesce("label", _sigmoid("text_logit"))))

@@ -92,7 +92,7 @@ def score_toxicity(
         lambda batches: (_with_terms(batch, shared_terms.value) for batch in text_slices(batches)),
         "doc_id bigint, text_hash bigint, terms array<int>",
     )
-    vectors = checkpointed(lookup_join(vectors, labelled, DOCUMENT_KEY, "left"))
+    vectors = checkpointed(lookup_join(checkpointed(vectors), labelled, DOCUMENT_KEY, "left"))
     shared_examples = broadcast_model(spark, _indexed_examples(vectors, len(vocabulary), max_examples))
 
     @F.arrow_udf("vote double, doc_ids array<bigint>, cosines array<double>")
