@@ -86,6 +86,8 @@ def test_answers_word_order_and_odd_rows(spark):
         f"{half}. Nobody knows": [],
         " ".join(reversed(words)): [],
         "forty two moons": [],
+        " ".join([prose(random, 40), *long_item.split()[100:113], prose(random, 40)]): [2],
+        " ".join(long_item.split()[100:112]): [],
         f"{VERY_LONG} {', '.join(words).upper()}": [1],
         " ".join([*words, *long_item.split()[200:250]]): [1, 2],
     }
