@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tepalkit.errors import InputError
+from tepalkit.functions.numeric import constant_array
 from tepalkit.llm.expressions import bound
-from tepalkit.runtime import checkpointed, collect_at_most, shuffle_partitions
+from tepalkit.runtime import checkpointed, shuffle_partitions
 
 BLOCK_SIZE = 4096
 MAX_SOURCES = 1000
@@ -27,15 +28,24 @@ MAX_PERIOD = 20_000
 
 
 def tempered_targets(
-    documents: DataFrame, size: Column, exponent: float = 0.5, max_epochs: int = 1, resolution: int = 2000
+    documents: DataFrame,
+    size: Column,
+    exponent: float = 0.5,
+    max_epochs: int = 1,
+    resolution: int = 2000,
+    named_sources: int = 200,
 ) -> tuple[dict[str | None, int], int]:
     """Weights per ``source`` that add up to about ``resolution``, and the length of the mix that goes with them.
 
     The size of the corpus is shared out in proportion to each source's size to the power ``exponent``, which damps the
-    large sources. No source is asked for more than ``max_epochs`` passes over its documents.
+    large sources. No source is asked for more than ``max_epochs`` passes over its documents. The ``named_sources``
+    largest get weights of their own; any others are pooled with the null source under ``None``.
     """
-    per_source = documents.groupBy(F.col("source").cast("string")).agg(F.sum(_positive(size)))
-    sizes = dict(collect_at_most(per_source, MAX_SOURCES, "sources"))
+    per_source = documents.groupBy(F.col("source").cast("string").alias("source"))
+    per_source = checkpointed(per_source.agg(F.sum(_positive(size)).alias("size")))
+    sizes = dict(per_source.dropna().orderBy(F.desc("size"), "source").limit(named_sources).collect())
+    if others := (per_source.agg(F.sum("size")).first()[0] or 0) - sum(sizes.values()):
+        sizes[None] = others
     scale = sum(sizes.values()) / (math.fsum(total**exponent for total in sizes.values()) or 1)
     amounts = {source: min(scale * total**exponent, max_epochs * total) for source, total in sizes.items()}
     length = math.fsum(amounts.values())
@@ -53,17 +63,17 @@ def mix_sources(
 ) -> DataFrame:
     """Schedule ``documents``, which have a ``doc_id`` and a ``source``; ``size`` measures one, in tokens for instance.
 
-    The result has a row for each piece of a document in a block: the input row as the struct ``document``, ``epoch``
-    (its pass, from 0), ``block``, ``release``, ``deadline``, ``slot``, ``position`` in the mix, and ``piece_start`` and
-    ``piece_size`` within the document. A very long document spans several blocks.
+    The result has a row for each piece of a document in a block: the input row as the struct ``document``, its source's
+    ``target_share``, ``epoch`` (its pass, from 0), ``block``, ``release``, ``deadline``, ``slot``, ``position`` in the
+    mix, and ``piece_start`` and ``piece_size`` within the document. A very long document spans several blocks.
 
     A source is read up to ``max_epochs`` times. By default the mix ends at the first slot that its source cannot fill,
     so the targets hold throughout. With a ``length`` it has that size, rounded up to blocks, and a source that has run
     out leaves its slots empty.
 
-    The null source has the weight under ``None``; sources without a positive weight are left out. A size that is null
-    or below 1 counts as 1. Repeated rows are all scheduled. Equal deadlines go to the first source by name, with null
-    last. An empty table, or no weight, gives no rows.
+    The null source and all that are not named share the weight under ``None``, as one source. Sources without a
+    positive weight are left out. A size that is null or below 1 counts as 1. Repeated rows are all scheduled. Equal
+    deadlines go to the first source by name, with ``None`` last. An empty table, or no weight, gives no rows.
     """
     sources = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is None, name))
     common = math.gcd(*(weights[source] for source in sources))
@@ -71,14 +81,14 @@ def mix_sources(
     if len(shares) > MAX_SOURCES or sum(shares) > MAX_PERIOD:
         raise InputError(f"give at most {MAX_SOURCES} whole-number weights that add up to at most {MAX_PERIOD}")
     period = F.broadcast(checkpointed(_one_period(documents.sparkSession, shares)))
+    share = constant_array(shares, "bigint")[F.col("stream")]
 
     def with_slots(blocks: DataFrame) -> DataFrame:
-        share = F.lit(shares).cast("array<bigint>")[F.col("stream")]
         turns = blocks.withColumn("turn", F.col("block") % share).join(period, ["stream", "turn"])
         periods_before = F.call_function("div", F.col("block"), share) * sum(shares)
         return turns.withColumns({name: periods_before + F.col(name) for name in ("release", "deadline", "slot")})
 
-    laid, totals = _end_to_end(documents, sources, size, seed)
+    laid, totals = _end_to_end(documents, _stream_of_source(weights, sources), size, seed)
     if length is None:
         streams = documents.sparkSession.range(len(sources)).selectExpr("int(id) AS stream")
         streams = streams.join(totals, "stream", "left")
@@ -92,8 +102,10 @@ def mix_sources(
     blocks = F.expr(f"sequence(start div {block_size}, (start + size - 1) div {block_size})")
     pieces = passes.withColumn("block", F.explode(blocks))
     pieces = pieces.withColumn("begin", F.greatest("start", F.col("block") * block_size))
-    return with_slots(pieces).where(F.col("slot") < slots).selectExpr(
+    scheduled = with_slots(pieces).where(F.col("slot") < slots)
+    return scheduled.withColumn("target_share", share / sum(shares)).selectExpr(
         "document",
+        "target_share",
         "epoch",
         "block",
         "release",
@@ -114,23 +126,28 @@ def _positive(size: Column) -> Column:
     return F.greatest(size.cast("bigint"), F.lit(1))
 
 
-def _end_to_end(documents: DataFrame, sources: list, size: Column, seed: int) -> tuple[DataFrame, DataFrame]:
+def _stream_of_source(weights: Mapping[str | None, int], scheduled: list[str | None]) -> Column:
+    """The place of a row's source among those ``scheduled``; null if it is left out."""
+    named = [name for name in weights if name is not None]
+    streams = [scheduled.index(name) if name in scheduled else None for name in (None, *named)]
+    place = F.array_position(constant_array(named), F.col("source").cast("string"))
+    return constant_array(streams, "int")[F.coalesce(place, F.lit(0))]
+
+
+def _end_to_end(documents: DataFrame, stream: Column, size: Column, seed: int) -> tuple[DataFrame, DataFrame]:
     """Documents with the ``start`` in their source's ``stream`` and its ``total``; and the totals alone.
 
     Streams are ordered by a hash of the id. Sizes are accumulated inside ranges of that hash, and shifted by the sizes
     of the ranges before, so a large source is spread over all tasks.
     """
-    source = F.col("source").cast("string")
-    named = F.lit([name for name in sources if name is not None]).cast("array<string>")
-    stream = F.coalesce(F.array_position(named, source), F.lit(len(sources) if None in sources else 0)) - 1
     range_bits = (4 * shuffle_partitions(documents.sparkSession)).bit_length()
     rows = documents.select(
         F.struct("*").alias("document"),
-        stream.cast("int").alias("stream"),
+        stream.alias("stream"),
         _positive(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", _positive(size)).alias("draw"),
     )
-    rows = rows.where("stream >= 0").withColumn("range", F.shiftright("draw", 64 - range_bits))
+    rows = rows.where("stream IS NOT NULL").withColumn("range", F.shiftright("draw", 64 - range_bits))
 
     per_stream = Window.partitionBy("stream")
     sizes = rows.groupBy("stream", "range").agg(F.sum("size").alias("size"))
@@ -148,7 +165,7 @@ def _end_to_end(documents: DataFrame, sources: list, size: Column, seed: int) ->
 def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
     """One period of earliest deadline first: ``release``, ``deadline`` and ``slot`` per ``stream`` and ``turn``."""
     period = sum(shares)
-    share_of = F.lit(shares).cast("array<int>")
+    share_of = constant_array(shares, "int")
 
     def window(turn: Column, stream: Column) -> tuple[Column, Column]:
         return F.floor(turn * period / share_of[stream]), F.ceil((turn + 1) * period / share_of[stream])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import partial
 from random import Random
 
 import pytest
@@ -18,7 +19,7 @@ from tests.support import assert_rows, executed_plan, session_settings, tuples
 
 def sequential_schedule(weights, slots):
     period, taken, order = sum(weights.values()), Counter(), []
-    names = sorted(weights, key=lambda name: (name is None, name))
+    names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
     for slot in range(slots):
         released = [name for name in names if taken[name] * period // weights[name] <= slot]
         order.append(min(released, key=lambda name: -(-(taken[name] + 1) * period // weights[name])))
@@ -33,18 +34,19 @@ def flat(pieces):
 @pytest.fixture(scope="module")
 def corpus(spark):
     random = Random(1)
-    sources = ["hot"] * 6 + ["b", "c", "d", None, "unwanted"]
+    sources = ["hot"] * 6 + ["b", "c", "d", None, "unnamed"]
     rows = [(n, "x" * random.choice([1, 7, 30, 260]), None, random.choice(sources)) for n in range(900)]
     return documents(spark, rows)
 
 
-@pytest.mark.parametrize("weights", [{"hot": 13, "b": 1, "c": 1, "d": 1, None: 1}, {"hot": 20, "b": 50, "c": 30}])
+@pytest.mark.parametrize("weights", [{"hot": 13, "b": 1, "c": 1, "d": 0, None: 1}, {"hot": 20, "b": 50, "c": 30}])
 def test_full_blocks_follow_earliest_deadline_first_and_stay_within_one_block(corpus, weights):
     pieces = flat(mix_sources(corpus, weights, F.length("text"), block_size=50, max_epochs=2)).collect()
     assert all(one.position + one.piece_size == other.position for one, other in zip(pieces, pieces[1:]))
     assert all(piece.release <= piece.slot < piece.deadline for piece in pieces)
     assert len({(piece.doc_id, piece.epoch, piece.piece_start) for piece in pieces}) == len(pieces)
-    order = list({piece.slot: piece.source for piece in pieces}.values())
+    assert ("unnamed" in {piece.source for piece in pieces}) == (None in weights)
+    order = list({piece.slot: piece.source if piece.source in weights else None for piece in pieces}.values())
     assert len(order) > 300 and order == sequential_schedule(weights, len(order))
     for slots in range(len(order)):
         taken = Counter(order[:slots])
@@ -61,9 +63,10 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_layout(spark, corpus):
 
 
 def test_tempering_cuts_large_sources_and_limits_repeats(spark):
-    corpus = documents(spark, [(1, "x" * 900, None, "large"), (2, "x" * 100, None, None)])
-    assert tempered_targets(corpus, F.length("text"), max_epochs=9, resolution=100) == ({"large": 75, None: 25}, 1000)
-    assert tempered_targets(corpus, F.length("text"), resolution=85) == ({"large": 75, None: 10}, 850)
+    corpus = documents(spark, [(1, "x" * 900, None, "large"), (2, "x" * 60, None, None), (3, "x" * 40, None, "small")])
+    targets = partial(tempered_targets, corpus, F.length("text"), named_sources=1)
+    assert targets(max_epochs=9, resolution=100) == ({"large": 75, None: 25}, 1000)
+    assert targets(resolution=85) == ({"large": 75, None: 10}, 850)
 
 
 def test_odd_rows_are_all_scheduled_with_their_columns(spark):
