@@ -6,6 +6,8 @@ written as Parquet to the shared folder and read again, so a lost executor never
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return in_mix_order(mix_sources(docs, weights, F.length("text"), length))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, tokens_path: str | None = None) -> DataFrame:
     """Write token files in the order of the mix, and give each document's place and checksum as read back."""
-    return token_file_digest(docs, _stored_order(docs))
+    return token_file_digest(docs, _stored_order(docs), tokens_path)
 
 
 STAGES = [
@@ -56,12 +58,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the result of the last."""
+def run(spark: SparkSession, sf_dir: str, tokens_path: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the result of the last.
+
+    The token files go to the new folder ``tokens_path``, or else to the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = work_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
+        path, options = work_folder(spark, name), {"tokens_path": tokens_path} if stage is encode else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
@@ -73,3 +78,11 @@ def _stored_order(docs: DataFrame) -> list[Column]:
     except AnalysisException:
         return []
     return [F.length(stored["file_path"]), stored["file_path"], stored["row_index"]]
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables_path", help="the folder that holds the tables documents, labels and benchmark")
+    parser.add_argument("tokens_path", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.tables_path, arguments.tokens_path)
