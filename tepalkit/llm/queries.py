@@ -84,7 +84,7 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents written as token files in order of their ids; see ``token_file_digest``."""
+    """All documents written as token files in order of their ids: the place, length and checksum of each."""
     return token_file_digest(read_table(spark, sf_dir, "documents"))
 
 
@@ -108,6 +108,20 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flagged.selectExpr("doc_id", "contaminated", "array_join(item_ids, ',') AS items", "overlap")
 
 
+QUERIES = (
+    license_scan,
+    quality_scores,
+    language_predictions,
+    toxicity_scores,
+    formatted_chats,
+    simhash_groups,
+    token_stream,
+    source_mix,
+    embedding_duplicates,
+    benchmark_leaks,
+)
+
+
 def token_file_digest(
     documents: DataFrame, order: Sequence[Column] = (), path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
