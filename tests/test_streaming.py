@@ -120,6 +120,16 @@ def test_a_flower_moves_between_cells_as_news_arrives(spark, tmp_path):
     assert after("determinations", (1, 77, None, later)) == []
 
 
+def test_a_batch_of_late_labels_writes_only_the_flowers_that_it_mentions(spark, awkward, model, tmp_path):
+    inputs = model, table_path(awkward, "readings"), add_file(tmp_path, "determinations", [])
+    assert track_confusion(spark, *inputs, str(tmp_path / "out")).isEmpty()
+    earlier = set(tmp_path.glob("out/flowers/*/*/*.parquet"))
+    add_file(tmp_path, "determinations", [(1, 7, "alba", NOON)])
+    assert track_confusion(spark, *inputs, str(tmp_path / "out")).first()["flower_count"] == 1
+    stored = set(tmp_path.glob("out/flowers/*/*/*.parquet"))
+    assert earlier < stored and spark.read.parquet(*map(str, stored - earlier)).count() == 1
+
+
 def test_a_backlog_is_cut_into_batches_even_if_every_file_exceeds_their_size(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr("tepalkit.streaming.runner.BATCH_BYTES_PER_CORE", 1)
     found = track_run_metrics(spark, table_path(awkward, "run_results"), str(tmp_path))
