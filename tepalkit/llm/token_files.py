@@ -28,9 +28,8 @@ from tepalkit.operators.joins import lookup_join
 from tepalkit.runtime import checkpointed
 
 BLOCK_SCHEMA = "part int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, block binary"
-BLOCK_IDS = 3 << 20
+BLOCK_IDS = 1 << 20
 
-_TEXT_BYTES_PER_CALL = 6 << 20
 # Rows of megabytes: without these, Parquet would buffer a hundred of them before it first looks at its page size.
 _LARGE_ROW_OPTIONS = {
     "parquet.block.size": str(32 << 20),
@@ -58,7 +57,7 @@ def write_token_files(
     shared = broadcast_model(documents.sparkSession, encoder)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        for batch in text_slices(batches, _TEXT_BYTES_PER_CALL):
+        for batch in text_slices(batches):
             encoded = shared.value.encode(batch["text"])
             ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             ended = np.split(np.insert(ids, bounds[1:], end_id), bounds[1:-1] + np.arange(1, len(batch)))

@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 from tepalkit.errors import InputError
 from tepalkit.llm.batches import Words, text_bytes, translated
 
-MAX_CACHED_WORDS = 800_000
+MAX_CACHED_IDS = 900_000
 
+_END_OF_CYRILLIC = 0x500
 _SPACE, _CAPITAL, _SMALL_LETTER, _STOP, _OTHER = range(5)
 _KIND_MEMBERS = (string.whitespace, string.ascii_uppercase, string.ascii_lowercase, ".,")
 _BYTE_KINDS = bytes(
@@ -43,14 +44,16 @@ class WordCachingEncoder(TextEncoder):
     """Gives the same ids several times faster, by sending each distinct word through the tokenizer once.
 
     It suits tokenizers that lower-case, drop white space, and separate letters from punctuation; one that fails a probe
-    of this raises ``InputError``. The cache keeps the ``MAX_CACHED_WORDS`` words seen first, which include the frequent
-    ones; the others are encoded again when they recur.
+    of this raises ``InputError``. The cache keeps the words seen first, which include the frequent ones, until it holds
+    ``MAX_CACHED_IDS`` ids; other words are encoded once in every call that has them.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         super().__init__(tokenizer_file)
         self.words = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
+        self.spellings = _letter_spellings(self.tokenizer)
+        self.letters = frozenset(map(chr, self.spellings))
         probe = pa.array([_PROBE])
         if not self.encode(probe).equals(super().encode(probe)):
             raise InputError(f"{tokenizer_file} does not encode words one by one; use a TextEncoder")
@@ -60,17 +63,28 @@ class WordCachingEncoder(TextEncoder):
         known = len(self.words)
         coded = pa.concat_arrays([self.words, words.strings()]).dictionary_encode()
         ids = pa.concat_arrays([self.ids, _id_lists(coded.dictionary[known:], self._encode_word)])
-        self.words, self.ids = coded.dictionary[:MAX_CACHED_WORDS], ids[:MAX_CACHED_WORDS]
+        kept = np.searchsorted(ids.offsets.to_numpy()[1:], MAX_CACHED_IDS, "right")
+        self.words, self.ids = coded.dictionary[:kept], ids[:kept]
         in_order = ids.take(coded.indices[known:])
         return pa.LargeListArray.from_arrays(in_order.offsets.take(words.bounds), in_order.values)
 
     def _encode_word(self, word: str) -> list[int]:
-        """Small ASCII letters need no normalising or splitting, which take most of the tokenizer's time."""
-        if word.isascii() and word.isalpha() and word.islower():
-            return [token.id for token in self.tokenizer.model.tokenize(word)]
+        """A run of plain letters goes straight to the model: normalising and splitting take most of the time."""
+        if self.letters.issuperset(word):
+            return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.spellings))]
         return self._encode_text(word)
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer hands to its model for each Latin, Greek or Cyrillic letter that it keeps in one piece."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    letters = filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC)))
+    normalised = {ord(letter): tokenizer.normalizer.normalize_str(letter) for letter in letters}
+    pieces = {code: tokenizer.pre_tokenizer.pre_tokenize_str(text) for code, text in normalised.items()}
+    return {code: found[0][0] for code, found in pieces.items() if len(found) == 1 and normalised[code].isalpha()}
+
+
 def _id_lists(texts: pa.Array, encode: Callable[[str], Iterable[int]]) -> pa.LargeListArray:
     ids, bounds = array("I"), array("q", [0])
     for text in texts.to_numpy(zero_copy_only=False):

@@ -83,8 +83,13 @@ def test_the_word_cache_gives_the_tokenizers_own_ids(caching, texts):
     assert caching.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_every_plain_letter_encodes_alike_at_both_ends_of_a_word(caching):
+    texts = pa.array(f"{letter}a{letter}" for letter in sorted(caching.letters))
+    assert len(texts) > 900 and caching.encode(texts) == TextEncoder(tokenizer_file()).encode(texts)
+
+
 def test_a_full_cache_changes_nothing_and_an_unsuitable_tokenizer_is_refused(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_CACHED_WORDS", 3)
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_IDS", 3)
     encoder, texts = WordCachingEncoder(tokenizer_file()), pa.array(["the quick brown fox", "a quick word"])
     assert encoder.encode(texts) == encoder.encode(texts) == TextEncoder(tokenizer_file()).encode(texts)
     with pytest.raises(InputError, match="one by one"):
