@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import operator
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,6 +20,7 @@ TERM_BITS = 20
 TERM_COUNT = (1 << TERM_BITS) + 1
 
 _ROWS_PER_PRODUCT = 512
+_VALUES_PER_STRETCH = 1 << 12
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
 
@@ -107,7 +108,7 @@ def latent_axes(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, ra
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
         shared = broadcast_model(passages.sparkSession, (vocabulary, idf, thin * idf[vocabulary, None]))
-        product = _sum_over_tasks(passages, lambda batches: _gram_product(batches, *shared.value), np.zeros_like(thin))
+        product = _sum_over_tasks(passages, lambda batches: _gram_product(batches, *shared.value), thin)
         shared.destroy()
         return product * idf[vocabulary, None]
 
@@ -140,12 +141,27 @@ def _gram_product(
     return total
 
 
-def _sum_over_tasks(rows: DataFrame, of_task: Callable[[Iterator], np.ndarray], zero: np.ndarray) -> np.ndarray:
-    """Add up, in a tree of tasks, the one array like ``zero`` that each task makes of its batches."""
-    kind = zero.dtype
+def _sum_over_tasks(rows: DataFrame, of_task: Callable[[Iterator], np.ndarray], like: np.ndarray) -> np.ndarray:
+    """Add up the one array that each task makes of its batches, stretch by stretch, and collect only the sum.
 
-    def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sum": [of_task(batches).tobytes()]})
-
-    sums = rows.mapInArrow(as_row, "sum binary").rdd.map(lambda row: np.frombuffer(row.sum, kind))
-    return (zero.ravel() + sums.treeAggregate(0, operator.add, operator.add)).reshape(zero.shape)
+    SQL has no sum of arrays, and a row for each number would cost more than the counting itself.
+    """
+    kind, total = like.dtype, np.zeros(like.size, like.dtype)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = of_task(batches).ravel()
+        for start in range(0, len(values), _VALUES_PER_STRETCH):
+            yield pa.record_batch({"start": [start], "part": [values[start : start + _VALUES_PER_STRETCH].tobytes()]})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for batch in batches:
+            for start, part in zip(batch["start"].to_pylist(), batch["part"]):
+                sums[start] += np.frombuffer(part.as_buffer(), kind)
+        for start, part in sums.items():
+            yield pa.record_batch({"start": [start], "part": [part.tobytes()]})
+
+    schema = "start bigint, part binary"
+    for start, part in rows.mapInArrow(stretches, schema).repartition("start").mapInArrow(added, schema).collect():
+        total[start : start + _VALUES_PER_STRETCH] = np.frombuffer(part, kind)
+    return total.reshape(like.shape)
