@@ -38,7 +38,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
 def smallest_in_component(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """Every linked ``node``, and as ``smallest`` the least ``value`` that ``nodes`` has in its component."""
     roots = component_roots(links)
-    members = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
+    members = checkpointed(roots.union(roots.select("root", "root")).distinct())
     smallest = members.join(nodes, "node").groupBy("root").agg(F.min(value).alias("smallest"))
     return checkpointed(lookup_join(members, checkpointed(smallest), ["root"]).select("node", "smallest"))
 
