@@ -215,7 +215,7 @@ def _join_block_pair(first: pa.StructArray, second: pa.StructArray, grid: _Grid)
             linked &= nodes[one, None] < nodes[other]
             partners[one] += linked @ copies[other]
             partners[other] += copies[one] @ linked
-            rows, columns = np.nonzero(linked)
+            rows, columns = np.nonzero(linked & (roots[one, None] != roots[other]))
             merged, into = local_stars(roots[one][rows], roots[other][columns])
             roots[merged] = into
             roots[:] = roots[roots]
