@@ -81,8 +81,9 @@ class LanguageIdentifier:
         """Learn from the whole ``text`` of all rows that have a ``lang`` and a letter; repeated rows count each time.
 
         Models of nine tenths of the texts are tried on the last tenth. That gives the sharpness with the least log
-        loss, and per language the cross-entropy that ``rejection_rate`` of its texts exceed. The final models count all
-        texts. Each keeps its share of ``max_ngrams``, by count; the mass of rarer n-grams joins the backoff.
+        loss, and per language the cross-entropy that ``rejection_rate`` of its texts exceed; a language with too few
+        trials to show that rejects nothing. The final models count all texts. Each keeps its share of ``max_ngrams``,
+        by count; the mass of rarer n-grams joins the backoff.
         """
         rows = examples.select(F.col("lang").cast("string").alias("lang"), whole_text())
         rows = rows.where(F.col("lang").isNotNull() & _has_letter())
@@ -160,7 +161,6 @@ class LanguageIdentifier:
         limit = F.percentile_approx(own / F.col("fit.length"), 1 - rejection_rate)
         summary = judged.groupBy("lang").agg(F.array(*losses), limit, F.count("*")).collect()
         total_losses = sum((np.array(losses) for _, losses, _, _ in summary), np.zeros(len(_SHARPNESS_CHOICES)))
-        # With too few trials to show that quantile, a language rejects nothing.
         limits = {lang: limit for lang, _, limit, texts in summary if texts * rejection_rate >= 1}
         return _SHARPNESS_CHOICES[int(total_losses.round(6).argmin())], limits
 
