@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tepalkit.errors import InputError
-from tepalkit.llm.batches import ranges
+from tepalkit.llm.batches import bounds_of, ranges
 from tepalkit.llm.components import local_stars, smallest_in_component
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.ordering import numbered
@@ -30,6 +30,8 @@ MIN_COSINE = 0.98
 GRID_DIMENSIONS = 12
 BLOCK_VALUES = 1 << 18
 
+# The axes need not span all components for distances along them to be lower bounds; this bounds their covariance.
+_MAX_AXIS_LENGTH = 1024
 _FAN_OUT = 64
 _LEAF_ROWS = 256
 _ROUNDING_MARGIN = 1e-6
@@ -37,7 +39,7 @@ _ROUNDING_MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class _Grid:
-    """Orthonormal principal ``axes`` as columns. Vectors shorter than the longest count as padded with zeros."""
+    """Orthonormal principal ``axes``, as columns, within the first ``len(axes)`` components of the vectors."""
 
     axes: np.ndarray
     min_cosine: float
@@ -46,10 +48,13 @@ class _Grid:
     def epsilon(self) -> float:
         return math.sqrt(2 - 2 * self.min_cosine) + _ROUNDING_MARGIN
 
+    def points(self, vectors: pa.Array) -> np.ndarray:
+        return _unit_vectors(vectors, len(self.axes)) @ self.axes
+
     def coordinates(self, vectors: Column) -> Column:
         @F.arrow_udf("array<double>")
         def project(values: pa.Array) -> pa.Array:
-            points = _unit_vectors(values, len(self.axes)) @ self.axes
+            points = self.points(values)
             return pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1]).cast(pa.list_(pa.float64()))
 
         return project(vectors)
@@ -97,9 +102,9 @@ def embedding_groups(
 
 def _answers_per_class(classes: DataFrame, min_cosine: float, grid_dimensions: int, block_values: int) -> DataFrame:
     """``digest``, ``n_links`` and ``component_id`` of the classes of equal vectors whose rows have any link."""
-    count, width = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    grid = _Grid(_principal_axes(classes, width)[:, :grid_dimensions], min_cosine)
-    block_rows = max(2, block_values // width)
+    count, usual_length = classes.selectExpr("count(*)", "coalesce(ceil(avg(size(embedding))), 1)").first()
+    grid = _Grid(_principal_axes(classes, min(usual_length, _MAX_AXIS_LENGTH))[:, :grid_dimensions], min_cosine)
+    block_rows = max(2, block_values // usual_length)
 
     points = classes.withColumns(
         {"kind": F.struct("label", F.size("embedding").alias("length")), "point": grid.coordinates(F.col("embedding"))}
@@ -118,12 +123,15 @@ def _answers_per_class(classes: DataFrame, min_cosine: float, grid_dimensions: i
 
 
 def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), width))
-    matrix.ravel()[ranges(np.arange(len(vectors)) * width, lengths)] = vectors.flatten().to_numpy()
+    """The first ``width`` components of each vector after scaling it to length 1; zeros where it has fewer."""
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(float)
+    starts = bounds_of(lengths)[:-1]
     # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    values = np.ldexp(values, np.repeat(-np.frexp(np.maximum.reduceat(np.abs(values), starts))[1], lengths))
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
+    matrix = np.zeros((len(vectors), width))
+    matrix[np.arange(width) < lengths[:, None]] = values[ranges(starts, np.minimum(lengths, width))]
+    return matrix
 
 
 def _principal_axes(classes: DataFrame, width: int) -> np.ndarray:
@@ -197,8 +205,8 @@ def _links_between(sequence: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFr
 
 def _join_block_pair(first: pa.StructArray, second: pa.StructArray, grid: _Grid) -> pa.RecordBatch:
     nodes, copies, vectors = pa.concat_arrays([first, second]).flatten()
-    nodes, copies, vectors = nodes.to_numpy(), copies.to_numpy(), _unit_vectors(vectors, len(grid.axes))
-    points = vectors @ grid.axes
+    points, vectors = grid.points(vectors), _unit_vectors(vectors, len(vectors[0]))
+    nodes, copies = nodes.to_numpy(), copies.to_numpy()
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
 
     def join(one: slice, other: slice) -> None:

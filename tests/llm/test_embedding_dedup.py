@@ -51,6 +51,13 @@ def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     assert_rows(found, expected)
 
 
+def test_very_long_vectors_are_compared_in_all_their_components(spark):
+    head = [1.0] * 50_000
+    vectors = [[*head, 0.0], [*head, 1.0], [*head, 500.0], [1.0, 2.0]]
+    found = embedding_groups(table(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], EMBEDDINGS))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_groups(table(spark, [], EMBEDDINGS)).isEmpty()
 
