@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tepalkit import FLOWERS
 from tepalkit.plans.ingest import load_job
-from tepalkit.plans.preparation import FROM_CSV, FROM_PARQUET, preparation_job, screen
+from tepalkit.plans.preparation import FROM_CSV, FROM_PARQUET, Setup, preparation_job, screen
 from tepalkit.plans.saved_results import export_job, publish_job
 from tepalkit.queries import features_sql, results_sql, uploads_sql
 from tepalkit.sources.changelog import ChangeLog
@@ -54,6 +54,15 @@ def test_a_csv_file_is_split_between_tasks_and_no_faulty_line_is_lost_or_learned
     assert_rows(quarantined.select(UNPARSED), [(line,) for line in faulty])
 
 
+@pytest.mark.parametrize("input_format", ["csv", "csv-inferred"])
+def test_an_unclosed_quote_in_the_class_ends_with_its_line(spark, tmp_path, input_format):
+    # A corrupted line, made up for the test.
+    lines = [f"{key},1,2,3,4," + ('"alba' if key == 9 else "alba") for key in range(50)]
+    (tmp_path / "in.csv").write_text("\n".join([f"flower_id,{HEADER}", *lines]))
+    examples, _ = Setup(input_format=input_format).load(spark, str(tmp_path / "in.csv"), str(tmp_path))
+    assert (examples.count, examples.classes) == (50, ("alba",))
+
+
 def test_a_plain_csv_scan_refuses_a_record_that_does_not_fit(spark, tmp_path):
     # A corrupted line, made up for the test.
     (tmp_path / "in.csv").write_text("a,b\n1,2\n3,4,5\n")
