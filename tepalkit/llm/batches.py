@@ -88,6 +88,12 @@ class Words:
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
 
+    @classmethod
+    def whole(cls, texts: pa.Array) -> Words:
+        """Every text as one word."""
+        data, text_bounds = text_bytes(texts)
+        return cls(data, text_bounds[:-1], text_bounds[1:] - 1, np.arange(len(text_bounds)))
+
     def owners(self) -> np.ndarray:
         """The number of the text of every word."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))

@@ -5,16 +5,19 @@ from __future__ import annotations
 import string
 from array import array
 from collections.abc import Callable, Iterable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tepalkit.errors import InputError
 from tepalkit.llm.batches import Words, text_bytes, translated
 
-MAX_CACHED_IDS = 900_000
+MAX_CACHED_IDS = 3_000_000
 
+_SLOT_BITS = 22
 _END_OF_CYRILLIC = 0x500
 _SPACE, _CAPITAL, _SMALL_LETTER, _STOP, _OTHER = range(5)
 _KIND_MEMBERS = (string.whitespace, string.ascii_uppercase, string.ascii_lowercase, ".,")
@@ -50,22 +53,23 @@ class WordCachingEncoder(TextEncoder):
 
     def __init__(self, tokenizer_file: str) -> None:
         super().__init__(tokenizer_file)
-        self.words = pa.array([], pa.large_string())
-        self.ids = pa.array([], pa.large_list(pa.uint32()))
         self.spellings = _letter_spellings(self.tokenizer)
         self.letters = frozenset(map(chr, self.spellings))
         probe = pa.array([_PROBE])
         if not self.encode(probe).equals(super().encode(probe)):
             raise InputError(f"{tokenizer_file} does not encode words one by one; use a TextEncoder")
+        del self.cache
+
+    @cached_property
+    def cache(self) -> _WordCache:
+        """Made where it is first used, so that it never travels with the encoder."""
+        return _WordCache()
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         words = _independent_pieces(texts)
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words.strings()]).dictionary_encode()
-        ids = pa.concat_arrays([self.ids, _id_lists(coded.dictionary[known:], self._encode_word)])
-        kept = np.searchsorted(ids.offsets.to_numpy()[1:], MAX_CACHED_IDS, "right")
-        self.words, self.ids = coded.dictionary[:kept], ids[:kept]
-        in_order = ids.take(coded.indices[known:])
+        coded = words.strings().dictionary_encode()
+        ids, places = self.cache.ids_of(coded.dictionary, self._encode_word)
+        in_order = ids.take(places.take(coded.indices.to_numpy()))
         return pa.LargeListArray.from_arrays(in_order.offsets.take(words.bounds), in_order.values)
 
     def _encode_word(self, word: str) -> list[int]:
@@ -75,6 +79,31 @@ class WordCachingEncoder(TextEncoder):
         return self._encode_text(word)
 
 
+class _WordCache:
+    """Words and their ids. A word's hash picks a slot, which points to the first word stored with that slot."""
+
+    def __init__(self) -> None:
+        # Free slots point to entry 0, which equals no word.
+        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.words = pa.array([""], pa.large_string())
+        self.ids = pa.array([[]], pa.large_list(pa.uint32()))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[str], list[int]]) -> tuple[pa.LargeListArray, np.ndarray]:
+        """Lists of ids, and the place among them of each of the distinct ``words``."""
+        slots = (Words.whole(words).hashes() >> 64 - _SLOT_BITS).view(np.int64)
+        entries = self.slots[slots]
+        known = pc.equal(self.words.take(entries), words).to_numpy(zero_copy_only=False)
+        missed, new_slots = words.filter(~known), slots[~known]
+        fresh = _id_lists(missed, encode)
+        ids = pa.concat_arrays([fresh, self.ids.take(entries)])
+        if len(self.ids.values) < MAX_CACHED_IDS:
+            free = self.slots[new_slots] == 0
+            self.slots[new_slots[free]] = len(self.words) + np.arange(free.sum())
+            self.words = pa.concat_arrays([self.words, missed.filter(free)])
+            self.ids = pa.concat_arrays([self.ids, fresh.filter(free)])
+        return ids, np.where(known, len(fresh) + np.arange(len(words)), np.cumsum(~known) - 1)
+
+
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     """What the tokenizer hands to its model for each Latin, Greek or Cyrillic letter that it keeps in one piece."""
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
@@ -102,6 +131,10 @@ def _independent_pieces(texts: pa.Array) -> Words:
     kind = translated(data, _BYTE_KINDS)
     before = np.roll(kind, 1)
     cut = (kind == _STOP) & ((before == _SMALL_LETTER) | (before == _CAPITAL))
+    # The byte C3 leads the accented letters of Latin-1, and the signs for times and divided by.
+    leads = np.flatnonzero(data == 0xC3)
+    after_accent = leads[~np.isin(data[leads + 1], (0x97, 0xB7))] + 2
+    cut[after_accent] = kind[after_accent] == _STOP
     starts = np.flatnonzero(cut | ((kind != _SPACE) & (before == _SPACE)))
     ends = np.flatnonzero(cut | ((kind == _SPACE) & (before != _SPACE)))
     capitals = np.flatnonzero((kind == _CAPITAL) & (before == _SPACE))

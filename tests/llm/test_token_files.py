@@ -32,7 +32,7 @@ SEQUENCES = {
     "skewed": RANDOM.zipf(1.3, 2_000_001) % 50_000,
     "surprises": np.where(RANDOM.random(500_000) < 0.001, RANDOM.integers(0, 9000, 500_000), 3),
 }
-CHARACTERS = "aBJzΣé日1'.,!<|> \t\n\x0b\x1c\x85\u00a0\u0301\u030cİ\0"
+CHARACTERS = "aBJzΣé×日1'.,!<|> \t\n\x0b\x1c\x85\u00a0\u0301\u030cİ\0"
 PIECES = [*CHARACTERS, "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
 
 
