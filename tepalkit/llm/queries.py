@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,14 +122,15 @@ QUERIES = (
 
 
 def token_file_digest(
-    documents: DataFrame, order: Sequence[Column] = (), path: str | None = None, tokenizer_dir: str | None = None
+    documents: DataFrame, keep_order: bool = False, path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write token files, by default to the shared folder, and read back each document's place, length and checksum."""
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     path = path or work_folder(documents.sparkSession, "tokens")
-    write_token_files(documents, path, WordCachingEncoder(os.path.join(tokenizer_dir, TOKENIZER_FILE)), END_ID, order)
+    encoder = WordCachingEncoder(os.path.join(tokenizer_dir, TOKENIZER_FILE))
+    write_token_files(documents, path, encoder, END_ID, keep_order)
     read_back = read_token_files(documents.sparkSession, path)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -3,7 +3,7 @@
 The stream is cut between documents into blocks, each coded on its own (see ``range_coder``). Blocks are the rows of a
 Parquet folder, so Spark commits the files on any store, also when tasks are retried, and reads them in parallel:
 
-- ``part``: the number of the stretch of the stream that one task wrote
+- ``part``: the name of a stretch of the stream that one task wrote; names sort in the order of the stream
 - ``offset``: the ids of that part before the block
 - ``doc_ids``, ``lengths``: the block's documents, and their ids including the end id
 - ``n_ids``, ``block``: the number of ids, and the coded bytes
@@ -11,11 +11,14 @@ Parquet folder, so Spark commits the files on any store, also when tasks are ret
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from tepalkit.llm.tokenizing import TextEncoder
 from tepalkit.operators.joins import lookup_join
 from tepalkit.runtime import checkpointed
 
-BLOCK_SCHEMA = "part int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, block binary"
+BLOCK_SCHEMA = "part string, offset bigint, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, block binary"
 BLOCK_IDS = 1 << 20
 
 # Rows of megabytes: without these, Parquet would buffer a hundred of them before it first looks at its page size.
@@ -37,35 +40,42 @@ _LARGE_ROW_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
+# A document on its way to a block: its part, its id and its token ids.
+_Document = tuple[str, int | None, np.ndarray]
+
 
 def write_token_files(
     documents: DataFrame,
     path: str,
     encoder: TextEncoder,
     end_id: int,
-    order: Sequence[Column] = (),
+    keep_order: bool = False,
     block_ids: int = BLOCK_IDS,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to the new folder ``path``.
 
-    Documents follow ``order``, then ascending ``doc_id`` with null ids last, then the hash of their text. Repeated rows
-    are written as often as they occur. A null or empty text is the end id alone. A block ends with the document that
-    takes it to ``block_ids`` ids, so a very long document makes one long block. An empty table gives no block.
+    Documents are sorted by ``doc_id``, with null ids last, then by the hash of their text. With ``keep_order``, those
+    that come straight from files follow the files' paths and their order within them instead, and are not shuffled.
+
+    Repeated rows are written as often as they occur. A null or empty text is the end id alone. A block ends with the
+    document that takes it to ``block_ids`` ids, so a very long one makes a long block. An empty table gives no block.
     """
     if not 0 <= end_id < ID_LIMIT or encoder.tokenizer.get_vocab_size() > ID_LIMIT:
         raise InputError(f"token ids must lie between 0 and {ID_LIMIT - 1}")
     shared = broadcast_model(documents.sparkSession, encoder)
 
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
         for batch in text_slices(batches):
             encoded = shared.value.encode(batch["text"])
             ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             ended = np.split(np.insert(ids, bounds[1:], end_id), bounds[1:-1] + np.arange(1, len(batch)))
-            yield from zip(batch["doc_id"].to_pylist(), ended)
+            yield from zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), ended)
 
-    keys = {f"key{place}": key for place, key in enumerate(order)}
-    texts = documents.select(doc_id(), "text", *(key.alias(name) for name, key in keys.items()))
-    ordered = texts.orderBy(*keys, F.asc_nulls_last("doc_id"), F.xxhash64("text")).select("doc_id", whole_text())
+    split = _split_name(documents) if keep_order else []
+    if not split:
+        documents = documents.select(doc_id(), "text").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    part = F.concat_ws(" ", *split, _padded(F.spark_partition_id())).alias("part")
+    ordered = documents.select(part, doc_id(), whole_text())
     blocks = ordered.mapInArrow(lambda batches: _coded_blocks(tokenized(batches), block_ids), BLOCK_SCHEMA)
     blocks.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
     shared.destroy()
@@ -79,41 +89,55 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("size"))
-    # This window sees one row for each task that wrote.
+    # This window sees one row for each part.
     starts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
     placed = lookup_join(blocks, checkpointed(starts), ["part"])
     placed = placed.selectExpr("part_start + offset AS start", "doc_ids", "lengths", "block")
     return placed.mapInArrow(_decoded_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _grouped(documents: Iterable[tuple[int | None, np.ndarray]], block_ids: int) -> Iterator[list]:
-    group, size = [], 0
-    for document in documents:
-        group.append(document)
-        size += len(document[1])
-        if size >= block_ids:
+def _split_name(documents: DataFrame) -> list[Column]:
+    """Texts that sort the file splits of ``documents``, part-99999 before part-100000; none if it reads no files."""
+    try:
+        stored = documents.metadataColumn("_metadata")
+    except AnalysisException:
+        return []
+    return [_padded(F.length(stored["file_path"])), stored["file_path"], _padded(stored["file_block_start"])]
+
+
+def _padded(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 15, "0")
+
+
+def _grouped(documents: Iterable[_Document], block_ids: int) -> Iterator[list[_Document]]:
+    for _, of_part in groupby(documents, itemgetter(0)):
+        group, size = [], 0
+        for document in of_part:
+            group.append(document)
+            size += len(document[-1])
+            if size >= block_ids:
+                yield group
+                group, size = [], 0
+        if group:
             yield group
-            group, size = [], 0
-    if group:
-        yield group
 
 
-def _coded_blocks(documents: Iterable[tuple[int | None, np.ndarray]], block_ids: int) -> Iterator[pa.RecordBatch]:
-    offset = 0
+def _coded_blocks(documents: Iterable[_Document], block_ids: int) -> Iterator[pa.RecordBatch]:
+    written = Counter()
     for group in _grouped(documents, block_ids):
-        doc_ids, pieces = zip(*group)
+        (part, *_), doc_ids, pieces = zip(*group)
         ids = np.concatenate(pieces)
         yield pa.record_batch(
             {
-                "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
-                "offset": [offset],
+                "part": [part],
+                "offset": [written[part]],
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "lengths": [[len(piece) for piece in pieces]],
                 "n_ids": [len(ids)],
                 "block": [encode_block(ids)],
             }
         )
-        offset += len(ids)
+        written[part] += len(ids)
 
 
 def _decoded_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

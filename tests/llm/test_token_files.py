@@ -109,10 +109,15 @@ def test_the_query_equals_tokenizing_every_text_in_order(spark, small, tmp_path)
         assert_rows(queries.token_stream(spark, str(tmp_path)), expected)
 
 
-def test_many_blocks_in_another_order_with_another_tokenizer_give_back_the_texts(spark, tmp_path):
+def test_many_blocks_in_stored_order_with_another_tokenizer_give_back_the_texts(spark, tmp_path):
     texts, path = [f"Text  number {n}:\n é" for n in range(60)], str(tmp_path / "tokens")
     encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
-    write_token_files(documents(spark, enumerate(texts)), path, encoder, 50256, [-F.col("doc_id")], block_ids=30)
+    rows = pd.DataFrame({"doc_id": range(60), "text": texts})[::-1]
+    (tmp_path / "in").mkdir()
+    for name, some in {"part-9": rows[:10], "part-10": rows[10:50], "part-11": rows[50:]}.items():
+        some.to_parquet(tmp_path / "in" / name, row_group_size=7)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+        write_token_files(spark.read.parquet(f"{tmp_path}/in"), path, encoder, 50256, keep_order=True, block_ids=30)
     assert spark.read.parquet(path).count() > 10
     read_back = read_token_files(spark, path).orderBy("start").collect()
     stream = [np.frombuffer(row.ids, "<u4").tolist() for row in read_back]
