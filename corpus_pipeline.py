@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tepalkit.llm.decontamination import benchmark_matches
@@ -46,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, tokens_path: str | None = None) -> DataFrame:
     """Write token files in the order of the mix, and give each document's place and checksum as read back."""
-    return token_file_digest(docs, _stored_order(docs), tokens_path)
+    return token_file_digest(docs, keep_order=True, path=tokens_path)
 
 
 STAGES = [
@@ -71,15 +70,6 @@ def run(spark: SparkSession, sf_dir: str, tokens_path: str | None = None) -> Dat
     return docs
 
 
-def _stored_order(docs: DataFrame) -> list[Column]:
-    """Sort keys for the order in which the rows were written; none if they do not come straight from Parquet."""
-    try:
-        stored = docs.metadataColumn("_metadata")
-    except AnalysisException:
-        return []
-    return [F.length(stored["file_path"]), stored["file_path"], stored["row_index"]]
-
-
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("tables_path", help="the folder that holds the tables documents, labels and benchmark")
