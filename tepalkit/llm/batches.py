@@ -34,12 +34,16 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds at most ``max_bytes`` of ``text`` besides its last row."""
+    """Cut batches between rows, so that a slice holds at most ``max_bytes`` of ``text`` besides its last row.
+
+    Arrow's allocator keeps what was freed, also while a worker idles, so it is told to give that back at the end.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // max_bytes, prepend=-1))
         for first, end in pairwise([*cuts, len(sizes)]):
             yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -153,3 +153,4 @@ def _decoded_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
                 }
             )
+    pa.default_memory_pool().release_unused()

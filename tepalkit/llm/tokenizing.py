@@ -13,14 +13,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tepalkit.errors import InputError
-from tepalkit.llm.batches import Words, text_bytes, translated
+from tepalkit.llm.batches import Words, bounds_of, text_bytes, translated
 
-MAX_CACHED_IDS = 3_000_000
+CACHE_SLOTS = 600_000
 
-_SLOT_BITS = 22
+# A slot has room for a word of so many bytes and ids.
+_SLOT_BYTES, _SLOT_IDS = 20, 10
 _END_OF_CYRILLIC = 0x500
+# Punctuation that always ends a run of letters, and that special tokens do not use.
+_STOPS = '.,!?;:"()#$%&*-'
 _SPACE, _CAPITAL, _SMALL_LETTER, _STOP, _OTHER = range(5)
-_KIND_MEMBERS = (string.whitespace, string.ascii_uppercase, string.ascii_lowercase, ".,")
+_KIND_MEMBERS = (string.whitespace, string.ascii_uppercase, string.ascii_lowercase, _STOPS)
 _BYTE_KINDS = bytes(
     next((kind for kind, members in enumerate(_KIND_MEMBERS) if chr(byte) in members), _OTHER) for byte in range(256)
 )
@@ -47,8 +50,8 @@ class WordCachingEncoder(TextEncoder):
     """Gives the same ids several times faster, by sending each distinct word through the tokenizer once.
 
     It suits tokenizers that lower-case, drop white space, and separate letters from punctuation; one that fails a probe
-    of this raises ``InputError``. The cache keeps the words seen first, which include the frequent ones, until it holds
-    ``MAX_CACHED_IDS`` ids; other words are encoded once in every call that has them.
+    of this raises ``InputError``. The cache has a fixed size and keeps the short words seen first, which include the
+    frequent ones; other words are encoded once in every call that has them.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -80,28 +83,35 @@ class WordCachingEncoder(TextEncoder):
 
 
 class _WordCache:
-    """Words and their ids. A word's hash picks a slot, which points to the first word stored with that slot."""
+    """A hash table with one word, padded with spaces, and its ids in every slot."""
 
     def __init__(self) -> None:
-        # Free slots point to entry 0, which equals no word.
-        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self.words = pa.array([""], pa.large_string())
-        self.ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self.slots = np.zeros(CACHE_SLOTS, [("word", f"V{_SLOT_BYTES}"), ("count", "i4"), ("ids", "u4", _SLOT_IDS)])
 
     def ids_of(self, words: pa.Array, encode: Callable[[str], list[int]]) -> tuple[pa.LargeListArray, np.ndarray]:
         """Lists of ids, and the place among them of each of the distinct ``words``."""
-        slots = (Words.whole(words).hashes() >> 64 - _SLOT_BITS).view(np.int64)
-        entries = self.slots[slots]
-        known = pc.equal(self.words.take(entries), words).to_numpy(zero_copy_only=False)
-        missed, new_slots = words.filter(~known), slots[~known]
-        fresh = _id_lists(missed, encode)
-        ids = pa.concat_arrays([fresh, self.ids.take(entries)])
-        if len(self.ids.values) < MAX_CACHED_IDS:
-            free = self.slots[new_slots] == 0
-            self.slots[new_slots[free]] = len(self.words) + np.arange(free.sum())
-            self.words = pa.concat_arrays([self.words, missed.filter(free)])
-            self.ids = pa.concat_arrays([self.ids, fresh.filter(free)])
-        return ids, np.where(known, len(fresh) + np.arange(len(words)), np.cumsum(~known) - 1)
+        numbers = (Words.whole(words).hashes() % len(self.slots)).view(np.int64)
+        fits = pc.binary_length(words).to_numpy() <= _SLOT_BYTES
+        padded = pc.binary_slice(pc.ascii_rpad(words, _SLOT_BYTES).cast(pa.large_binary()), 0, _SLOT_BYTES)
+        keys = np.frombuffer(padded.buffers()[2], f"V{_SLOT_BYTES}", len(words))
+
+        held = self.slots.take(numbers)
+        known = fits & (held["count"] > 0) & (held["word"] == keys)
+        stored = pa.LargeListArray.from_arrays(bounds_of(held["count"]), held["ids"][_filled(held["count"])])
+        fresh = _id_lists(words.filter(~known), encode)
+
+        counts = fresh.value_lengths().to_numpy()
+        admitted = (fits & (held["count"] == 0))[~known] & (counts <= _SLOT_IDS)
+        entries = np.zeros(admitted.sum(), self.slots.dtype)
+        entries["word"], entries["count"] = keys[~known][admitted], counts[admitted]
+        entries["ids"][_filled(entries["count"])] = fresh.filter(admitted).flatten().to_numpy()
+        self.slots[numbers[~known][admitted]] = entries
+        places = np.where(known, np.arange(len(words)), len(words) + np.cumsum(~known) - 1)
+        return pa.concat_arrays([stored, fresh]), places
+
+
+def _filled(counts: np.ndarray) -> np.ndarray:
+    return np.arange(_SLOT_IDS) < counts[:, None]
 
 
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
@@ -123,7 +133,7 @@ def _id_lists(texts: pa.Array, encode: Callable[[str], Iterable[int]]) -> pa.Lar
 
 
 def _independent_pieces(texts: pa.Array) -> Words:
-    """Cut at white space and between a letter and a full stop or comma, and lower the capital that begins a word.
+    """Cut at white space and between a letter and one of the stops, and lower the capital that begins a word.
 
     A capital before a non-ASCII character stays, since a combining mark may compose with only one of its cases.
     """

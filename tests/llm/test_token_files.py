@@ -32,7 +32,7 @@ SEQUENCES = {
     "skewed": RANDOM.zipf(1.3, 2_000_001) % 50_000,
     "surprises": np.where(RANDOM.random(500_000) < 0.001, RANDOM.integers(0, 9000, 500_000), 3),
 }
-CHARACTERS = "aBJzΣé×日1'.,!<|> \t\n\x0b\x1c\x85\u00a0\u0301\u030cİ\0"
+CHARACTERS = "aBJzΣé×日1'.,!$(-<|> \t\n\x0b\x1c\x85\u00a0\u0301\u030cİ\0"
 PIECES = [*CHARACTERS, "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
 
 
@@ -89,7 +89,7 @@ def test_every_plain_letter_encodes_alike_at_both_ends_of_a_word(caching):
 
 
 def test_a_full_cache_changes_nothing_and_an_unsuitable_tokenizer_is_refused(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_CACHED_IDS", 3)
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 3)
     encoder, texts = WordCachingEncoder(tokenizer_file()), pa.array(["the quick brown fox", "a quick word"])
     assert encoder.encode(texts) == encoder.encode(texts) == TextEncoder(tokenizer_file()).encode(texts)
     with pytest.raises(InputError, match="one by one"):
