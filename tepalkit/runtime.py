@@ -68,6 +68,19 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a ``with`` block, the settings that the session leaves open; a stream started in it keeps them."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

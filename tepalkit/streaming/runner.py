@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tepalkit.runtime import default_settings
 from tepalkit.sources.files import is_file, list_names
 
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -62,7 +62,7 @@ class Pace:
     ) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        with _default_settings(stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
+        with default_settings(stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
             query = writer.option("checkpointLocation", f"{output_path}/checkpoint").start()
         try:
             query.awaitTermination()
@@ -76,16 +76,3 @@ CATCH_UP = Pace()
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of a table that a stream appends ``batch=<n>`` folders to; none before the first."""
     return spark.read.schema(schema).parquet(*([path] if list_names(spark, path) else [])).drop("batch")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream keeps those that it starts under."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
