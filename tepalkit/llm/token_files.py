@@ -28,11 +28,13 @@ from tepalkit.llm.documents import doc_id, whole_text
 from tepalkit.llm.range_coder import ID_LIMIT, decode_block, encode_block
 from tepalkit.llm.tokenizing import TextEncoder
 from tepalkit.operators.joins import lookup_join
-from tepalkit.runtime import checkpointed
+from tepalkit.runtime import checkpointed, default_settings
 
 BLOCK_SCHEMA = "part string, offset bigint, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, block binary"
 BLOCK_IDS = 1 << 20
 
+# A batch is held several times over on its way to a worker, which also needs room for the tokenizer.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Rows of megabytes: without these, Parquet would buffer a hundred of them before it first looks at its page size.
 _LARGE_ROW_OPTIONS = {
     "parquet.block.size": str(32 << 20),
@@ -77,7 +79,8 @@ def write_token_files(
     part = F.concat_ws(" ", *split, _padded(F.spark_partition_id())).alias("part")
     ordered = documents.select(part, doc_id(), whole_text())
     blocks = ordered.mapInArrow(lambda batches: _coded_blocks(tokenized(batches), block_ids), BLOCK_SCHEMA)
-    blocks.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
+    with default_settings(documents.sparkSession, _SMALL_BATCHES):
+        blocks.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
     shared.destroy()
 
 
