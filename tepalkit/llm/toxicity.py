@@ -3,7 +3,9 @@
 A few words make a long text toxic, and over a full vocabulary they would vanish in the cosine. Vectors therefore span
 the terms that the labels show to be telling (Yang and Pedersen, 1997). A term is a word or its first four to eight
 characters, which catches inflected forms; a word counts towards its most telling term. The examples go into a
-block-max index, near neighbours outvote far ones, and leave-one-out votes calibrate the result as a probability.
+block-max index, and near neighbours outvote far ones. A cosine cannot tell one stray term in a long text from a tirade,
+so the vote counts the more, the less a clean text of that length could hold those terms by chance. Leave-one-out votes
+calibrate the result as a probability.
 """
 
 from __future__ import annotations
@@ -32,12 +34,16 @@ MAX_TERMS = 20_000
 MAX_EXAMPLES = 100_000
 
 _STEM_LENGTHS = range(4, 9)
+_EMPTY_STEM = "*"
 # How far a term's toxic share must lie on the way from the share among all examples to 1.
 _MIN_LIFT = 0.4
-_PRIOR_TEXTS = 2
+_PRIOR_USES = 2
 _CLOSENESS_POWER = 4
 # The weight of an imagined clean neighbour, which outvotes real ones that are all far away.
 _DOUBT = 0.1
+# How often a clean text is expected to use a term that no clean example has.
+_MIN_EXPECTED = 0.01
+_MAX_SURPRISE = 10
 _COUNTING_BYTES = 4 << 20
 _BALLOT = pa.struct({"vote": pa.float64(), "doc_ids": pa.list_(pa.int64()), "cosines": pa.list_(pa.float64())})
 
@@ -64,6 +70,27 @@ class _Examples:
         return {"vote": toxic / (toxic + clean + _DOUBT), "doc_ids": self.doc_ids[nearest], "cosines": cosines}
 
 
+@dataclass(frozen=True)
+class _CleanUsage:
+    """How many clean examples have each term, and how many words they have in all."""
+
+    texts_with: np.ndarray
+    words: int
+
+    def surprise(self, terms: Column, words: Column, own_label: Column) -> Column:
+        """How far a text's terms exceed those of a clean text as long: the root of a Poisson log-likelihood ratio."""
+
+        @F.arrow_udf("double")
+        def surprises(lists: pa.Array, lengths: pa.Array, own_uses: pa.Array) -> pa.Array:
+            owners, found, counts = _postings(lists)
+            rates = (self.texts_with[found] - own_uses.to_numpy()[owners]) / max(self.words, 1)
+            expected = np.minimum(_MIN_EXPECTED + rates * lengths.to_numpy()[owners], counts)
+            ratios = np.bincount(owners, counts * np.log(counts / expected) - counts + expected, len(lists))
+            return pa.array(np.sqrt(ratios.clip(0, _MAX_SURPRISE**2)))
+
+        return surprises(terms, words, own_label.eqNullSafe(0).cast("int"))
+
+
 def score_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -90,7 +117,7 @@ def score_toxicity(
     shared_terms = broadcast_model(spark, vocabulary)
     vectors = texts.mapInArrow(
         lambda batches: (_with_terms(batch, shared_terms.value) for batch in text_slices(batches)),
-        "doc_id bigint, text_hash bigint, terms array<int>",
+        "doc_id bigint, text_hash bigint, terms array<int>, words bigint",
     )
     vectors = checkpointed(lookup_join(checkpointed(vectors), labelled, DOCUMENT_KEY, "left"))
     shared_examples = broadcast_model(spark, _indexed_examples(vectors, len(vocabulary), max_examples))
@@ -101,13 +128,18 @@ def score_toxicity(
         rows = zip(terms.to_pylist(), own_labels.to_pylist())
         return pa.array([ballot(tuple(found), neighbours, own) if found else blank for found, own in rows], _BALLOT)
 
-    left_out = vectors.where("label IS NOT NULL").select("label", ballots("terms", "label")["vote"].alias("vote"))
-    slope, intercept = _calibration(left_out)
+    clean_usage = _clean_usage(vectors.where("label = 0"), len(vocabulary))
+
+    def with_votes(rows: DataFrame, own_label: Column) -> DataFrame:
+        surprise = clean_usage.surprise(F.col("terms"), F.col("words"), own_label)
+        return rows.withColumns({"ballot": ballots("terms", own_label), "surprise": surprise})
+
+    log_odds = _calibrated_log_odds(with_votes(vectors.where("label IS NOT NULL"), F.col("label")))
     names = constant_array(vocabulary.to_pylist())
     nearest = F.arrays_zip("ballot.doc_ids", "ballot.cosines").cast("array<struct<doc_id bigint, cosine double>>")
-    return vectors.withColumn("ballot", ballots("terms", F.lit(None).cast("int"))).select(
+    return with_votes(vectors, F.lit(None).cast("int")).select(
         *DOCUMENT_KEY,
-        (1 / (1 + F.exp(-intercept - slope * F.col("ballot.vote")))).alias("score"),
+        (1 / (1 + F.exp(-log_odds))).alias("score"),
         F.transform(F.array_distinct("terms"), lambda term: names[term]).alias("terms"),
         nearest.alias("evidence"),
     )
@@ -132,43 +164,62 @@ def _distinct_pairs(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _postings(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct term of each list: the number of the list, the term, and how often it occurs there."""
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    postings, counts = np.unique(owners << 32 | lists.flatten().to_numpy(), return_counts=True)
+    return postings >> 32, postings & 0xFFFFFFFF, counts
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the ``texts`` with each term, and its ``uses``: the distinct words with that term in each of them."""
     for batch in text_slices(batches, _COUNTING_BYTES):
         words, labels = Words.of(batch["text"]), batch["label"].to_numpy()
         coded = words.strings().dictionary_encode()
         texts, word_numbers = _distinct_pairs(words.owners(), coded.indices.to_numpy())
-        for terms in map(pc.dictionary_encode, _terms_of(coded.dictionary)):
+        every_word = pa.repeat(_EMPTY_STEM, len(coded.dictionary))
+        for terms in map(pc.dictionary_encode, [every_word, *_terms_of(coded.dictionary)]):
             numbers = terms.indices.fill_null(-1).to_numpy()[word_numbers]
-            owners, numbers = _distinct_pairs(texts[numbers >= 0], numbers[numbers >= 0])
+            users, used = texts[numbers >= 0], numbers[numbers >= 0]
+            owners, owned = _distinct_pairs(users, used)
             yield pa.record_batch(
                 {
                     "term": terms.dictionary.cast(pa.string()),
-                    "texts": np.bincount(numbers),
-                    "toxic": np.bincount(numbers, labels[owners]).astype(np.int64),
+                    "texts": np.bincount(owned),
+                    "toxic_texts": np.bincount(owned, labels[owners]).astype(np.int64),
+                    "uses": np.bincount(used),
+                    "toxic_uses": np.bincount(used, labels[users]).astype(np.int64),
                 }
             )
 
 
 def _telling_terms(texts: DataFrame, labelled: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that are more often toxic than chance explains among so many terms, the most reliable first."""
-    examples, toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    base = (toxic + 1) / (examples + 2)
+    """The terms whose uses are more often toxic than chance explains among so many terms, the most reliable first."""
+    tallies = ("texts", "toxic_texts", "uses", "toxic_uses")
     counts = lookup_join(texts, labelled, DOCUMENT_KEY).select("label", "text")
-    counts = counts.mapInArrow(_count_terms, "term string, texts bigint, toxic bigint").groupBy("term")
-    counts = checkpointed(counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 2"))
+    counts = counts.mapInArrow(_count_terms, ", ".join(["term string", *(f"{name} bigint" for name in tallies)]))
+    counts = checkpointed(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies)).where("texts > 2"))
 
-    share = F.col("toxic") / F.col("texts")
+    # Chance is the toxic share of the examples or, where the toxic ones are the longer, that of all their words.
+    examples, toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    of_all_words = F.when(F.col("term") == _EMPTY_STEM, F.expr("(toxic_uses + 1) / (uses + 2)"))
+    candidates, word_share = counts.agg(F.count("*"), F.max(of_all_words)).first()
+    base = max((toxic + 1) / (examples + 2), word_share or 0)
+
+    share = F.col("toxic_uses") / F.col("uses")
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0.0))
-    telling = counts.where(share >= base + _MIN_LIFT * (1 - base)).withColumn("ratio", F.col("texts") * divergence)
-    telling = telling.where(F.col("ratio") >= math.log(1 + counts.count()))
-    chosen = telling.orderBy(F.desc("ratio"), "term").limit(max_terms)
-    reliability = (F.col("toxic") + base * _PRIOR_TEXTS) / (F.col("texts") + _PRIOR_TEXTS)
+    ratio = F.col("uses") * divergence
+    # The normal tail that goes with this log-likelihood ratio.
+    by_chance = F.exp(-ratio) / F.sqrt(4 * math.pi * ratio + 1)
+    telling = counts.where("toxic_texts > 1").where(share >= base + _MIN_LIFT * (1 - base))
+    chosen = telling.where(by_chance * candidates <= 1).orderBy(ratio.desc(), "term").limit(max_terms)
+    reliability = (F.col("toxic_uses") + base * _PRIOR_USES) / (F.col("uses") + _PRIOR_USES)
     ranked = chosen.orderBy(reliability.desc(), F.length("term"), "term").select("term")
     return ranked.toArrow()["term"].combine_chunks().cast(pa.large_string())
 
 
 def _with_terms(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
-    """Replace ``text`` by the sorted numbers of the most telling term of each of its words that has one."""
+    """Replace ``text`` by the count of its ``words`` and the sorted numbers of their most telling ``terms``."""
     words = Words.of(batch["text"])
     coded = words.strings().dictionary_encode()
     places = pc.index_in(pa.concat_arrays(list(_terms_of(coded.dictionary))), vocabulary).fill_null(len(vocabulary))
@@ -176,32 +227,38 @@ def _with_terms(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
     telling = np.flatnonzero(terms < len(vocabulary))
     in_order = terms[telling][np.lexsort((terms[telling], np.searchsorted(words.bounds, telling, "right")))]
     lists = pa.ListArray.from_arrays(np.searchsorted(telling, words.bounds).astype(np.int32), in_order)
-    return batch.drop_columns("text").append_column("terms", lists)
+    return batch.drop_columns("text").append_column("terms", lists).append_column("words", np.diff(words.bounds))
 
 
-def _indexed_examples(vectors: DataFrame, vocabulary_size: int, max_examples: int) -> _Examples:
+def _texts_with_each_term(vectors: DataFrame, vocabulary_size: int) -> np.ndarray:
     frequencies = vectors.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count().toArrow()
-    documents_with = np.bincount(frequencies["term"].to_numpy(), frequencies["count"].to_numpy(), vocabulary_size)
-    idf = 1 + np.log((1 + vectors.count()) / (1 + documents_with))
+    return np.bincount(frequencies["term"].to_numpy(), frequencies["count"].to_numpy(), vocabulary_size)
+
+
+def _clean_usage(clean: DataFrame, vocabulary_size: int) -> _CleanUsage:
+    return _CleanUsage(_texts_with_each_term(clean, vocabulary_size), clean.agg(F.sum("words")).first()[0] or 0)
+
+
+def _indexed_examples(vectors: DataFrame, vocabulary_size: int, max_examples: int) -> _Examples:
+    idf = 1 + np.log((1 + vectors.count()) / (1 + _texts_with_each_term(vectors, vocabulary_size)))
 
     distinct = vectors.where("label IS NOT NULL AND size(terms) > 0").groupBy("terms")
     distinct = distinct.agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"), F.min("doc_id").alias("doc_id"))
     # Sorting by terms puts similar vectors into one block, which keeps the bounds of the other blocks low.
     table = distinct.orderBy(F.desc("texts"), F.xxhash64("terms")).limit(max_examples).orderBy("terms").toArrow()
 
-    lists = table["terms"].combine_chunks()
-    occurrences = lists.value_parent_indices().to_numpy() << 32 | lists.flatten().to_numpy()
-    postings, counts = np.unique(occurrences, return_counts=True)
-    owners, terms = postings >> 32, postings & 0xFFFFFFFF
+    owners, terms, counts = _postings(table["terms"].combine_chunks())
     weights = _tf_idf(counts, idf[terms])
     index = BlockMaxIndex(owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
     texts, toxic, doc_ids = (table[name].to_numpy() for name in ("texts", "toxic", "doc_id"))
     return _Examples(index, idf, toxic, texts - toxic, doc_ids)
 
 
-def _calibration(votes: DataFrame) -> tuple[float, float]:
-    """Slope and intercept of the log odds of ``label`` given ``vote`` (Platt scaling)."""
-    tally = votes.groupBy(F.round("vote", 3)).agg(F.sum("label"), F.sum(1 - F.col("label"))).toArrow()
-    vote, toxic, clean = (column.to_numpy() for column in tally.columns)
-    (slope,), intercept = fit_logistic(vote[:, None], toxic, clean, ridge=0.05)
-    return float(slope), intercept
+def _calibrated_log_odds(votes: DataFrame) -> Column:
+    """The log odds of ``label`` given ``ballot`` and ``surprise`` (Platt scaling), fitted on a tally of both."""
+    cell = F.round("ballot.vote", 3), F.round("surprise", 1)
+    tally = votes.groupBy(*cell).agg(F.sum("label"), F.sum(1 - F.col("label"))).toArrow()
+    vote, surprise, toxic, clean = (column.to_numpy() for column in tally.columns)
+    slopes, intercept = fit_logistic(np.column_stack([vote, vote * surprise]), toxic, clean, ridge=0.05)
+    plain, per_surprise = slopes.tolist()
+    return intercept + F.col("ballot.vote") * (plain + per_surprise * F.col("surprise"))

@@ -55,6 +55,17 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
         assert {term.rstrip("*") for term in row.terms} == set(insults[row.doc_id])
 
 
+def test_terms_that_clean_texts_use_now_and_then_count_only_when_they_pile_up(spark):
+    random, mild = Random(3), [f"{letter}xqz" for letter in "abcdefghijkl"]
+    toxic = [" ".join([prose(random, 60), *random.sample(mild, 4)]) for _ in range(120)]
+    clean = [" ".join([prose(random, 200), *random.sample(mild, n % 12 == 0)]) for n in range(480)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    stray = [(1000 + n, f"{prose(random, 1500)} {word}") for n, word in enumerate(mild)]
+    piled = [(2000 + n, " ".join([prose(random, 60), *random.sample(mild, 5)])) for n in range(12)]
+    found = score_toxicity(documents(spark, [*enumerate(toxic + clean), *stray, *piled]), table(spark, labels, LABELS))
+    assert {row.doc_id for row in found.where("doc_id >= 1000 AND score >= 0.7").collect()} == set(dict(piled))
+
+
 def test_without_labels_scores_are_even_and_an_empty_table_gives_no_rows(spark):
     no_labels = table(spark, [], LABELS)
     found = score_toxicity(documents(spark, [(1, "a"), (2, None)]), no_labels)
