@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tepalkit.llm import queries
+from tepalkit.llm import decontamination, queries
 from tepalkit.llm.decontamination import Search, benchmark_matches, common_subsequence, flag_contamination
 from tepalkit.llm.passages import Passages, latent_axes, term_weights
 from tests.llm.corpus import VERY_LONG, documents, odd_rows, prose, table
@@ -76,6 +76,20 @@ def test_reworded_items_are_recalled_among_many_and_clean_documents_left_alone(s
     assert all(doc_id == item_id < 300 for doc_id, item_id in found)
 
 
+def test_shards_share_passes_over_the_corpus_and_every_item_is_searched(spark, monkeypatch):
+    random, search_pass, passes = Random(4), decontamination._search_pass, []
+
+    def counting(texts, indexes):
+        passes.append(len(indexes))
+        return search_pass(texts, indexes)
+
+    monkeypatch.setattr(decontamination, "_search_pass", counting)
+    items = [prose(random, 30) for _ in range(60)]
+    search = Search(shard_bytes=sum(map(len, items)) // 3 + 1, shards_per_pass=2)
+    matches = benchmark_matches(documents(spark, enumerate(items)), table(spark, enumerate(items), ITEMS), search)
+    assert passes == [2, 1] and sorted(tuples(matches.select("doc_id", "item_id"))) == [(n, n) for n in range(60)]
+
+
 def test_answers_word_order_and_odd_rows(spark):
     random = Random(3)
     words, long_item = [f"term{n}" for n in range(20)], prose(random, 500)
