@@ -3,9 +3,11 @@
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and projecting them can only
 bring them closer. The vectors are sorted by the epsilon-wide cells of their leading principal coordinates, and that
 sequence is joined with itself recursively: two intervals whose bounding boxes lie more than epsilon apart are skipped,
-and the others are cut into shorter ones. Spark runs the recursion down to blocks, and a task carries it on inside a
-pair of blocks. No link is missed. The saving depends on the data: where the leading coordinates spread less than
-epsilon, few intervals can be skipped and the work approaches the square of a label's size.
+and the others are cut into shorter ones. Spark runs the recursion down to blocks, and deals the remaining pairs of
+blocks out in square tiles, so that a block travels once for many pairs. A task carries the recursion on inside them,
+and computes whole cosines only of vectors that lie within epsilon on the leading coordinates. No link is missed. The
+saving depends on the data: where those coordinates spread less than epsilon, few intervals can be skipped and the work
+approaches the square of a label's size.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from tepalkit.llm.batches import bounds_of, ranges
 from tepalkit.llm.components import local_stars, smallest_in_component
 from tepalkit.operators.joins import lookup_join
 from tepalkit.operators.ordering import numbered
-from tepalkit.runtime import checkpointed
+from tepalkit.runtime import checkpointed, shuffle_partitions
 
 MIN_COSINE = 0.98
 GRID_DIMENSIONS = 12
@@ -33,8 +36,10 @@ BLOCK_VALUES = 1 << 18
 # The axes need not span all components for distances along them to be lower bounds; this bounds their covariance.
 _MAX_AXIS_LENGTH = 1024
 _FAN_OUT = 64
-_LEAF_ROWS = 256
+_MAX_TILE_SIDE = 16
+_LEAF_ROWS = 512
 _ROUNDING_MARGIN = 1e-6
+_SINGLE_PRECISION_MARGIN = 2e-4
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,8 @@ def embedding_groups(
     smallest id that links reach) and ``kept`` (the row has that id). Only vectors of equal label and length are
     compared. A null label, and a vector that is null, empty, zero, or holds a null or non-finite value, link with
     nothing. Repeated rows are separate vectors that link with each other. A row with a null id is never kept. Further
-    columns are ignored, and an empty table gives no rows. A block holds about ``block_values`` numbers.
+    columns are ignored, and an empty table gives no rows. A block holds about ``block_values`` numbers, and a task at
+    most 32 blocks at a time.
     """
     if not -1 <= min_cosine < 1:
         raise InputError("the cosine threshold must be at least -1 and below 1")
@@ -189,52 +195,91 @@ def _close_blocks(sequence: DataFrame, blocks: int, grid: _Grid) -> DataFrame:
 
 
 def _links_between(sequence: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFrame:
-    """Per pair of blocks and linked ``node``: its ``partners`` there, copies included, and a ``root`` it reaches."""
-
-    def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, second in zip(*batch.columns):
-                yield _join_block_pair(first.values, second.values, grid)
-
-    members = F.sort_array(F.collect_list(F.struct("node", "copies", "embedding")))
-    blocks = sequence.groupBy("block", "kind").agg(members)
-    halves = pairs.join(blocks.toDF("first", "kind", "first_rows"), "first")
-    both = halves.join(blocks.toDF("second", "kind", "second_rows"), ["second", "kind"])
-    return both.select("first_rows", "second_rows").mapInArrow(join_blocks, "node bigint, partners bigint, root bigint")
-
-
-def _join_block_pair(first: pa.StructArray, second: pa.StructArray, grid: _Grid) -> pa.RecordBatch:
-    nodes, copies, vectors = pa.concat_arrays([first, second]).flatten()
-    points, vectors = grid.points(vectors), _unit_vectors(vectors, len(vectors[0]))
-    nodes, copies = nodes.to_numpy(), copies.to_numpy()
-    partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-
-    def join(one: slice, other: slice) -> None:
-        gaps = np.maximum(points[one].min(0) - points[other].max(0), points[other].min(0) - points[one].max(0))
-        if nodes[one][0] >= nodes[other][-1] or np.linalg.norm(np.maximum(gaps, 0)) > grid.epsilon:
+    """Per tile and linked ``node``: its ``partners`` there, copies included, and a ``root`` that it reaches."""
+
+    def join_tile(blocks: pa.Table) -> pa.Table:
+        return _Tile(blocks, grid).links()
+
+    # Tiles are as large as memory allows, provided that every task still gets a few.
+    side = math.isqrt(pairs.count() // (2 * shuffle_partitions(pairs.sparkSession)))
+    side = min(max(side, 1), _MAX_TILE_SIDE)
+    tiled = pairs.withColumn("tile", F.expr(f"struct(first div {side}, second div {side})"))
+    ends = tiled.selectExpr("tile", "first AS block", "second").union(tiled.selectExpr("tile", "second", "NULL"))
+    needed = ends.groupBy("tile", "block").agg(F.collect_list("second").alias("close_blocks"))
+
+    members = F.sort_array(F.collect_list(F.struct("node", "copies", "embedding"))).alias("members")
+    dealt = sequence.groupBy("block", "kind").agg(members).join(needed.hint("shuffle_hash"), "block")
+    return dealt.groupBy("tile", "kind").applyInArrow(join_tile, "node bigint, partners bigint, root bigint")
+
+
+class _Tile:
+    """Some blocks of one kind, laid end to end in memory, each to be joined with its ``close_blocks``."""
+
+    def __init__(self, blocks: pa.Table, grid: _Grid) -> None:
+        members, numbers = blocks["members"].combine_chunks(), blocks["block"].to_pylist()
+        nodes, copies, vectors = members.flatten().flatten()
+        self.grid, self.nodes, self.copies = grid, nodes.to_numpy(), copies.to_numpy()
+        self.close_blocks = dict(zip(numbers, blocks["close_blocks"].to_pylist()))
+        self.vectors = np.empty((len(nodes), len(vectors[0])))
+        self.intervals = {}
+        for number, (start, stop) in zip(numbers, pairwise(bounds_of(members.value_lengths().to_numpy()))):
+            self.vectors[start:stop] = _unit_vectors(vectors[start:stop], len(vectors[0]))
+            self.intervals[number] = _Interval(start, grid.points(vectors[start:stop]))
+        self.partners, self.roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+
+    def links(self) -> pa.Table:
+        for block, interval in self.intervals.items():
+            for other in self.intervals.keys() & self.close_blocks[block]:
+                self._join(interval, self.intervals[other])
+        found = self.partners > 0
+        roots = self.nodes[self.roots[found]]
+        return pa.table({"node": self.nodes[found], "partners": self.partners[found], "root": roots})
+
+    def _join(self, one: _Interval, other: _Interval) -> None:
+        if self.nodes[one.start] >= self.nodes[other.stop - 1] or one.distance_to(other) > self.grid.epsilon:
             return
-        if len(nodes[one]) > _LEAF_ROWS or len(nodes[other]) > _LEAF_ROWS:
-            for part in _halves(one):
-                for other_part in _halves(other):
-                    join(part, other_part)
+        if one.halves or other.halves:
+            for part, other_part in product(one.halves or [one], other.halves or [other]):
+                self._join(part, other_part)
+        else:
+            self._compare(*one.rows_near(other, self.grid.epsilon))
+
+    def _compare(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        linked = self.vectors[rows] @ self.vectors[columns].T >= self.grid.min_cosine
+        if not linked.any():
             return
-        linked = vectors[one] @ vectors[other].T >= grid.min_cosine
-        if linked.any():
-            linked &= nodes[one, None] < nodes[other]
-            partners[one] += linked @ copies[other]
-            partners[other] += copies[one] @ linked
-            rows, columns = np.nonzero(linked & (roots[one, None] != roots[other]))
-            merged, into = local_stars(roots[one][rows], roots[other][columns])
-            roots[merged] = into
-            roots[:] = roots[roots]
-
-    join(slice(0, len(first)), slice(len(first), len(nodes)))
-    found = partners > 0
-    return pa.record_batch({"node": nodes[found], "partners": partners[found], "root": nodes[roots[found]]})
-
-
-def _halves(interval: slice) -> list[slice]:
-    if interval.stop - interval.start <= _LEAF_ROWS:
-        return [interval]
-    middle = (interval.start + interval.stop) // 2
-    return [slice(interval.start, middle), slice(middle, interval.stop)]
+        linked &= self.nodes[rows, None] < self.nodes[columns]
+        self.partners[rows] += linked @ self.copies[columns]
+        self.partners[columns] += self.copies[rows] @ linked
+        one, other = np.nonzero(linked & (self.roots[rows, None] != self.roots[columns]))
+        if len(one):
+            merged, into = local_stars(self.roots[rows[one]], self.roots[columns[other]])
+            self.roots[merged] = into
+            self.roots = self.roots[self.roots]
+
+
+class _Interval:
+    """The points of a tile's rows from ``start`` on, their bounding box and, unless they are few, their ``halves``."""
+
+    def __init__(self, start: int, points: np.ndarray) -> None:
+        self.start, self.stop = start, start + len(points)
+        self.low, self.high = points.min(axis=0), points.max(axis=0)
+        self.halves: list[_Interval] = []
+        if len(points) > _LEAF_ROWS:
+            middle = len(points) // 2
+            self.halves = [_Interval(start, points[:middle]), _Interval(start + middle, points[middle:])]
+        else:
+            # The product of a row of the one and a column of the other is the squared distance of their points.
+            squares, ones = (points**2).sum(axis=1), np.ones(len(points))
+            self.as_rows = np.column_stack([points, squares, ones]).astype(np.float32)
+            self.as_columns = np.vstack([-2 * points.T, ones, squares]).astype(np.float32)
+
+    def distance_to(self, other: _Interval) -> float:
+        gaps = np.maximum(np.maximum(self.low - other.high, other.low - self.high), 0)
+        return math.sqrt(gaps @ gaps)
+
+    def rows_near(self, other: _Interval, epsilon: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each of two undivided intervals that may have a point of the other within ``epsilon``."""
+        near = self.as_rows @ other.as_columns <= epsilon**2 + _SINGLE_PRECISION_MARGIN
+        rows = np.flatnonzero(near.any(axis=1))
+        return self.start + rows, other.start + np.flatnonzero(near[rows].any(axis=0))

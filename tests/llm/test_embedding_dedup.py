@@ -41,6 +41,14 @@ def test_links_and_components_equal_all_pairs(spark, monkeypatch, dimensions, bl
     assert dimensions > 3 or shares[0] < 0.25
 
 
+def test_pairs_a_hair_from_the_threshold_are_told_apart_in_a_long_block(spark):
+    limit = np.arccos(0.98)
+    angles = np.concatenate([np.arange(700) * 1e-9, limit + (np.arange(700) + 0.5) * 1e-9])
+    vectors, labels = np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros(len(angles), int)
+    rows = table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), EMBEDDINGS)
+    assert_rows(embedding_groups(rows), all_pairs(vectors, labels))
+
+
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF], [1.0, -INF]]
     lonely = [(vector, 1) for vector in [*unusable, *unusable, [1.0, 1.0, 0.0]]]
