@@ -10,6 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tepalkit.functions.numeric import constant_array
 from tepalkit.operators.joins import join_on
 from tepalkit.runtime import checkpointed, shuffle_partitions, work_folder
 from tepalkit.sources.tables import replace_table
@@ -44,11 +45,13 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
         )
     )
     parts = placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
-    shifts, rows_before = [], 0
+    shifts, rows_before = {}, 0
     for part, first_id, size in sorted(parts):
-        shifts.append(f"{part}, {rows_before - first_id}L")
+        shifts[part] = rows_before - first_id
         rows_before += size
-    number = F.expr(f"_id + map({', '.join(shifts)})[_part]") if parts else F.col("_id")
+    # An array, because Spark would search a map from its start for every row.
+    shift_of_part = constant_array([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)], "bigint")
+    number = F.col("_id") + shift_of_part[F.col("_part")]
     return placed.select(*rows.columns, number.alias(name))
 
 
