@@ -39,8 +39,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut large sources to their tempered share of the characters, repeat nothing, and interleave the sources."""
-    weights, length = tempered_targets(docs, F.length("text"))
-    return in_mix_order(mix_sources(docs, weights, F.length("text"), length))
+    weights, amounts = tempered_targets(docs, F.length("text"))
+    return in_mix_order(mix_sources(docs, weights, F.length("text"), amounts))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, tokens_path: str | None = None) -> DataFrame:

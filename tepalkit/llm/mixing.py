@@ -34,29 +34,35 @@ def tempered_targets(
     max_epochs: int = 1,
     resolution: int = 2000,
     named_sources: int = 200,
-) -> tuple[dict[str | None, int], int]:
-    """Weights per ``source`` that add up to about ``resolution``, and the length of the mix that goes with them.
+) -> tuple[dict[str | None, int], DataFrame]:
+    """Weights that add up to about ``resolution``, and a table of the ``amount`` to take from every ``source``.
 
     The size of the corpus is shared out in proportion to each source's size to the power ``exponent``, which damps the
-    large sources. No source is asked for more than ``max_epochs`` passes over its documents. The ``named_sources``
-    largest get weights of their own; any others are pooled with the null source under ``None``.
+    large sources. No source is asked for more than ``max_epochs`` passes over its documents. The weights only say how
+    the amounts are interleaved: the ``named_sources`` largest get streams of their own, and any others share one with
+    the null source, under ``None``, which weighs as much as their amounts together.
     """
-    per_source = documents.groupBy(F.col("source").cast("string").alias("source"))
-    per_source = checkpointed(per_source.agg(F.sum(_positive(size)).alias("size")))
-    sizes = dict(per_source.dropna().orderBy(F.desc("size"), "source").limit(named_sources).collect())
-    if others := (per_source.agg(F.sum("size")).first()[0] or 0) - sum(sizes.values()):
-        sizes[None] = others
-    scale = sum(sizes.values()) / (math.fsum(total**exponent for total in sizes.values()) or 1)
-    amounts = {source: min(scale * total**exponent, max_epochs * total) for source, total in sizes.items()}
-    length = math.fsum(amounts.values())
-    return {source: max(1, round(resolution * amount / length)) for source, amount in amounts.items()}, round(length)
+    per_source = checkpointed(documents.groupBy(_source().alias("source")).agg(F.sum(_positive(size)).alias("size")))
+    # Decimals add up to the same sum in any order.
+    tempered = F.pow("size", F.lit(exponent)).cast("decimal(38, 12)")
+    total, tempered_total = per_source.agg(F.sum("size"), F.sum(tempered)).first()
+    fair = F.round(tempered.cast("double") * ((total or 0) / float(tempered_total or 1)))
+    amounts = per_source.withColumn("amount", F.least(_positive(fair), max_epochs * F.col("size")))
+
+    named = amounts.dropna().orderBy(F.desc("size"), "source").limit(named_sources)
+    streams = {row.source: row.amount for row in named.collect()}
+    length = amounts.agg(F.sum("amount")).first()[0] or 0
+    if others := length - sum(streams.values()):
+        streams[None] = others
+    weights = {source: max(1, round(resolution * amount / length)) for source, amount in streams.items()}
+    return weights, amounts.select("source", "amount")
 
 
 def mix_sources(
     documents: DataFrame,
     weights: Mapping[str | None, int],
     size: Column,
-    length: int | None = None,
+    length: int | DataFrame | None = None,
     block_size: int = BLOCK_SIZE,
     max_epochs: int = 1,
     seed: int = 0,
@@ -71,6 +77,9 @@ def mix_sources(
     so the targets hold throughout. With a ``length`` it has that size, rounded up to blocks, and a source that has run
     out leaves its slots empty.
 
+    ``length`` may also be a table with one ``amount`` for each ``source`` to be mixed. Every source then ends at its
+    own amount, however many slots that takes, and sources that share a weight are each spread evenly over its stream.
+
     The null source and all that are not named share the weight under ``None``, as one source. Sources without a
     positive weight are left out. A size that is null or below 1 counts as 1. Repeated rows are all scheduled. Equal
     deadlines go to the first source by name, with ``None`` last. An empty table, or no weight, gives no rows.
@@ -88,22 +97,28 @@ def mix_sources(
         periods_before = F.call_function("div", F.col("block"), share) * sum(shares)
         return turns.withColumns({name: periods_before + F.col(name) for name in ("release", "deadline", "slot")})
 
-    laid, totals = _end_to_end(documents, _stream_of_source(weights, sources), size, seed)
-    if length is None:
-        streams = documents.sparkSession.range(len(sources)).selectExpr("int(id) AS stream")
-        streams = streams.join(totals, "stream", "left")
-        unfilled = streams.withColumn("block", F.expr(f"coalesce(total, 0) * {max_epochs} div {block_size}"))
-        slots = with_slots(unfilled).agg(F.min("slot")).first()[0] or 0
+    rows = _drawn(documents, _stream_of_source(weights, sources), size, seed)
+    if isinstance(length, DataFrame):
+        passes, in_mix = _cut_to_amounts(rows, length, max_epochs), F.lit(True)
+        if None in sources:
+            shared = F.col("stream") == sources.index(None)
+            passes = passes.where(~shared).unionByName(_spread_evenly(passes.where(shared)))
     else:
-        slots = -(-length // block_size)
+        offsets = _range_offsets(rows, ["stream"])
+        if length is None:
+            streams = documents.sparkSession.range(len(sources)).selectExpr("int(id) AS stream")
+            streams = streams.join(offsets.select("stream", "total").distinct(), "stream", "left")
+            unfilled = streams.withColumn("block", F.expr(f"coalesce(total, 0) * {max_epochs} div {block_size}"))
+            slots = with_slots(unfilled).agg(F.min("slot")).first()[0] or 0
+        else:
+            slots = -(-length // block_size)
+        passes, in_mix = _passes(_end_to_end(rows, offsets, ["stream"]), max_epochs), F.col("slot") < slots
 
-    passes = laid.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    passes = passes.withColumn("start", F.expr("start + epoch * total"))
     blocks = F.expr(f"sequence(start div {block_size}, (start + size - 1) div {block_size})")
     pieces = passes.withColumn("block", F.explode(blocks))
     pieces = pieces.withColumn("begin", F.greatest("start", F.col("block") * block_size))
-    scheduled = with_slots(pieces).where(F.col("slot") < slots)
-    return scheduled.withColumn("target_share", share / sum(shares)).selectExpr(
+    scheduled = with_slots(pieces).where(in_mix)
+    return scheduled.withColumn("target_share", F.col("part_of_stream") * share / sum(shares)).selectExpr(
         "document",
         "target_share",
         "epoch",
@@ -126,40 +141,86 @@ def _positive(size: Column) -> Column:
     return F.greatest(size.cast("bigint"), F.lit(1))
 
 
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
+def _source_key() -> Column:
+    """Tells sources apart and is never null, so that a plain join finds the null source too."""
+    return F.coalesce(F.concat(F.lit("="), _source()), F.lit("")).alias("source_key")
+
+
 def _stream_of_source(weights: Mapping[str | None, int], scheduled: list[str | None]) -> Column:
     """The place of a row's source among those ``scheduled``; null if it is left out."""
     named = [name for name in weights if name is not None]
     streams = [scheduled.index(name) if name in scheduled else None for name in (None, *named)]
-    place = F.array_position(constant_array(named), F.col("source").cast("string"))
+    place = F.array_position(constant_array(named), _source())
     return constant_array(streams, "int")[F.coalesce(place, F.lit(0))]
 
 
-def _end_to_end(documents: DataFrame, stream: Column, size: Column, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Documents with the ``start`` in their source's ``stream`` and its ``total``; and the totals alone.
-
-    Streams are ordered by a hash of the id. Sizes are accumulated inside ranges of that hash, and shifted by the sizes
-    of the ranges before, so a large source is spread over all tasks.
-    """
-    range_bits = (4 * shuffle_partitions(documents.sparkSession)).bit_length()
+def _drawn(documents: DataFrame, stream: Column, size: Column, seed: int) -> DataFrame:
+    """The documents that have a ``stream``, with the hash of their id as the ``draw`` that orders them."""
     rows = documents.select(
         F.struct("*").alias("document"),
         stream.alias("stream"),
+        _source_key(),
         _positive(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", _positive(size)).alias("draw"),
     )
-    rows = rows.where("stream IS NOT NULL").withColumn("range", F.shiftright("draw", 64 - range_bits))
+    return rows.where("stream IS NOT NULL")
+
 
-    per_stream = Window.partitionBy("stream")
-    sizes = rows.groupBy("stream", "range").agg(F.sum("size").alias("size"))
-    before = F.sum("size").over(per_stream.orderBy("range")) - F.col("size")
-    offsets = checkpointed(sizes.withColumns({"before": before, "total": F.sum("size").over(per_stream)}).drop("size"))
+def _with_range(rows: DataFrame) -> DataFrame:
+    range_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
+    return rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
 
+
+def _range_offsets(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each group of ``keys`` and ``range`` of draws, the size of the ranges ``before`` it and the ``total``."""
+    group = Window.partitionBy(*keys)
+    sizes = _with_range(rows).groupBy(*keys, "range").agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(group.orderBy("range")) - F.col("size")
+    return checkpointed(sizes.withColumns({"before": before, "total": F.sum("size").over(group)}).drop("size"))
+
+
+def _end_to_end(rows: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with their ``start`` in their group of ``keys``, in order of their draws, and the columns of ``offsets``.
+
+    Sizes are accumulated inside ranges of the draw, and shifted by the sizes of the ranges before, so a large source is
+    spread over all tasks.
+    """
     # Rows equal in id and size are told apart by their content, so that a retried task orders them alike.
     content = F.xxhash64(F.col("document").cast("string"))
-    so_far = Window.partitionBy("stream", "range").orderBy("draw", content).rowsBetween(Window.unboundedPreceding, 0)
-    laid = rows.withColumn("end", F.sum("size").over(so_far)).join(offsets.hint("shuffle_hash"), ["stream", "range"])
-    laid = laid.selectExpr("document", "stream", "size", "before + end - size AS start", "total")
-    return laid, offsets.select("stream", "total").distinct()
+    so_far = Window.partitionBy(*keys, "range").orderBy("draw", content).rowsBetween(Window.unboundedPreceding, 0)
+    laid = _with_range(rows).withColumn("end", F.sum("size").over(so_far))
+    laid = laid.join(offsets.hint("shuffle_hash"), [*keys, "range"])
+    return laid.withColumn("start", F.expr("before + end - size")).drop("range", "before", "end")
+
+
+def _passes(laid: DataFrame, max_epochs: int) -> DataFrame:
+    """Every row once for each ``epoch``, the passes following each other in a stream that they have to themselves."""
+    passes = laid.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    return passes.withColumns({"start": F.expr("start + epoch * total"), "part_of_stream": F.lit(1.0)}).drop("total")
+
+
+def _cut_to_amounts(rows: DataFrame, amounts: DataFrame, max_epochs: int) -> DataFrame:
+    """The passes over each source by itself, up to its ``amount``; the document that crosses it is shortened."""
+    keys = ["stream", "source_key"]
+    amounts = amounts.select(_source_key(), F.col("amount").cast("bigint").alias("amount"))
+    offsets = _range_offsets(rows, keys).join(amounts, "source_key")
+    offsets = offsets.withColumn("amount", F.least("amount", max_epochs * F.col("total")))
+    passes = _passes(_end_to_end(rows, offsets, keys), max_epochs).where("start < amount")
+    return passes.withColumn("size", F.expr("least(size, amount - start)"))
+
+
+def _spread_evenly(passes: DataFrame) -> DataFrame:
+    """Merge the passes over several sources into one stream, by how far through its amount each source is."""
+    # A random point stands for each document, or all sources would crowd the beginning with their first ones.
+    point = F.col("start") + F.col("size") * (F.pmod(F.xxhash64("draw", "source_key"), F.lit(1024)) + 0.5) / 1024
+    draw = ((point / F.col("amount") - 0.5) * 2.0**63).cast("bigint")
+    rows = passes.withColumn("draw", draw)
+    laid = _end_to_end(rows, _range_offsets(rows, ["stream"]), ["stream"])
+    return laid.withColumn("part_of_stream", F.expr("amount / total")).drop("total")
 
 
 def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:

@@ -91,8 +91,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A mix as long as the corpus in which large sources are cut and small ones repeated, as pieces of documents."""
     documents = read_table(spark, sf_dir, "documents")
     sized = checkpointed(documents.select("doc_id", "source", F.length("text").alias("characters")))
-    weights, length = tempered_targets(sized, F.col("characters"), max_epochs=MIX_EPOCHS)
-    pieces = mix_sources(sized, weights, F.col("characters"), length, max_epochs=MIX_EPOCHS)
+    weights, amounts = tempered_targets(sized, F.col("characters"), max_epochs=MIX_EPOCHS)
+    pieces = mix_sources(sized, weights, F.col("characters"), amounts, max_epochs=MIX_EPOCHS)
     return pieces.select("document.doc_id", "document.source", "*").drop("document")
 
 

@@ -65,8 +65,37 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_layout(spark, corpus):
 def test_tempering_cuts_large_sources_and_limits_repeats(spark):
     corpus = documents(spark, [(1, "x" * 900, None, "large"), (2, "x" * 60, None, None), (3, "x" * 40, None, "small")])
     targets = partial(tempered_targets, corpus, F.length("text"), named_sources=1)
-    assert targets(max_epochs=9, resolution=100) == ({"large": 75, None: 25}, 1000)
-    assert targets(resolution=85) == ({"large": 75, None: 10}, 850)
+    # The roots are 30, 7.746 and 6.325, so each unit of a root stands for 22.691 of the 1,000 characters.
+    weights, amounts = targets(max_epochs=9, resolution=100)
+    assert (weights, dict(amounts.collect())) == ({"large": 68, None: 32}, {"large": 681, None: 176, "small": 144})
+    weights, amounts = targets(resolution=85)
+    assert (weights, dict(amounts.collect())) == ({"large": 74, None: 11}, {"large": 681, None: 60, "small": 40})
+
+
+def test_a_thousand_equal_sources_lose_no_document(spark):
+    corpus = spark.range(10_000).selectExpr("id AS doc_id", "string(id % 1000) AS source")
+    weights, amounts = tempered_targets(corpus, F.lit(1000))
+    kept = in_mix_order(mix_sources(corpus, weights, F.lit(1000), amounts)).collect()
+    assert len(kept) == len(set(kept)) == 10_000
+
+
+def test_sources_that_share_a_stream_give_their_own_amounts_evenly(spark):
+    counts = {"a": 900, "b": 800, "c": 100, "": 30, None: 10, "d": 1}
+    sources = [source for source, count in counts.items() for _ in range(count)]
+    corpus, size = documents(spark, [(n, "x" * 10, None, source) for n, source in enumerate(sources)]), F.length("text")
+    weights, amounts = tempered_targets(corpus, size, max_epochs=2, named_sources=1)
+    pieces = flat(mix_sources(corpus, weights, size, amounts, block_size=50, max_epochs=2)).collect()
+    assert all(one.position + one.piece_size <= other.position for one, other in zip(pieces, pieces[1:]))
+    assert len({(piece.doc_id, piece.epoch, piece.piece_start) for piece in pieces}) == len(pieces)
+
+    scale = 10 * len(sources) / sum(count**0.5 for count in counts.values())
+    expected = {source: min(round(scale * count**0.5), 20 * count) for source, count in counts.items()}
+    taken = Counter()
+    for piece in pieces:
+        taken[piece.source] += piece.piece_size
+        assert piece.target_share == pytest.approx(expected[piece.source] / sum(expected.values()), rel=1e-3)
+        assert abs(taken[piece.source] - piece.target_share * taken.total()) < 60
+    assert taken == expected
 
 
 def test_odd_rows_are_all_scheduled_with_their_columns(spark):
@@ -77,7 +106,8 @@ def test_odd_rows_are_all_scheduled_with_their_columns(spark):
 
 def test_nothing_to_mix_gives_no_rows_and_too_fine_weights_are_refused(spark, corpus):
     size = F.length("text")
-    assert tempered_targets(documents(spark, []), size) == ({}, 0)
+    weights, amounts = tempered_targets(documents(spark, []), size)
+    assert weights == {} and amounts.isEmpty() and mix_sources(documents(spark, []), weights, size, amounts).isEmpty()
     assert mix_sources(documents(spark, []), {"a": 1}, size).isEmpty() and mix_sources(corpus, {"b": 0}, size).isEmpty()
     with pytest.raises(InputError, match="whole-number weights"):
         mix_sources(corpus, {"a": 1, "b": 10**6}, size)
