@@ -79,6 +79,14 @@ def test_a_thousand_equal_sources_lose_no_document(spark):
     assert len(kept) == len(set(kept)) == 10_000
 
 
+def test_a_small_source_is_kept_whole_although_its_weight_rounds_down(spark):
+    corpus = spark.range(20_014).selectExpr("id AS doc_id", "if(id < 14, 'small', 'large') AS source")
+    weights, amounts = tempered_targets(corpus, F.lit(4096))
+    kept = in_mix_order(mix_sources(corpus, weights, F.lit(4096), amounts)).groupBy("source").count()
+    # Unrounded, the small source weighs 1.43, and the large one is due 19,498.1 documents.
+    assert weights == {"large": 1999, "small": 1} and dict(kept.collect()) == {"large": 19_499, "small": 14}
+
+
 def test_sources_that_share_a_stream_give_their_own_amounts_evenly(spark):
     counts = {"a": 900, "b": 800, "c": 100, "": 30, None: 10, "d": 1}
     sources = [source for source, count in counts.items() for _ in range(count)]
