@@ -23,6 +23,7 @@ _ROWS_PER_PRODUCT = 512
 _VALUES_PER_STRETCH = 1 << 12
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
+_RUN_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,19 @@ class Passages:
         start = self.starts[passage]
         return self.hashes[max(first, start - margin) : min(end, start + PASSAGE_WORDS + margin)]
 
+    def passage_at(self, places: np.ndarray) -> np.ndarray:
+        """For each place in ``hashes``, the passage that holds that word and the most of those after it."""
+        return np.searchsorted(self.starts, places, "right") - 1
+
+    def runs(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every run of so many consecutive ``words`` of one text: where it starts in ``hashes``, and its own hash."""
+        keys = np.zeros(max(len(self.hashes) - words + 1, 0), np.uint64)
+        for offset in range(words):
+            keys += self.hashes[offset : offset + len(keys)]
+            keys *= _RUN_MULTIPLIER
+        starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - words + 1, 0))
+        return starts, keys[starts]
+
 
 def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
     """The inverse frequency of every term in all passages of the column ``text``, and the number of those passages."""

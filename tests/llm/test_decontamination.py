@@ -113,6 +113,19 @@ def test_answers_word_order_and_odd_rows(spark):
     assert sorted(flagged, key=str) == sorted(expected, key=str)
 
 
+def test_thirteen_quoted_words_are_found_however_common_they_are(spark):
+    random, common = Random(5), [f"common{n}" for n in range(13)]
+    quotation = " ".join(common)
+    items = [f"{prose(random, before)} {quotation} {prose(random, 40 - before)}" for before in (0, 15, 25, 40)]
+    quoting = [f"{prose(random, before)} {quotation} {prose(random, 50 - before)}" for before in range(51)]
+    # Laid end to end, these would hold the quotation across the ends of texts.
+    clean = [" ".join([*common[6:], *random.sample(common, 13), *common[:6]]) for _ in range(1000)]
+    clean.append(" ".join(["other", *common[1:], *(f"other{n}" for n in range(30))]))
+    matches = benchmark_matches(documents(spark, enumerate(quoting + clean)), table(spark, enumerate(items), ITEMS))
+    assert set(tuples(matches.select("doc_id", "item_id"))) == set(np.ndindex(len(quoting), len(items)))
+    assert matches.where("overlap < 13 / 32").isEmpty()
+
+
 def test_an_empty_table_on_either_side_matches_nothing(spark):
     assert flag_contamination(documents(spark, []), table(spark, [(1, "a b c")], ITEMS)).isEmpty()
     assert not flag_contamination(documents(spark, [(1, "a b c")]), table(spark, [], ITEMS)).first().contaminated
