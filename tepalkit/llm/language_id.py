@@ -32,6 +32,8 @@ _ALPHABET = (1 << _CHARACTER_BITS) - 1
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 # Costs are whole multiples of this, so that their sums do not depend on how texts fall into batches.
 _COST_UNIT = 2.0**-16
+# Equally rare n-grams are pruned in so many lots, so that little more goes than has to.
+_PRUNING_LOTS = 64
 _CALIBRATION_FOLDS = 10
 _SHARPNESS_CHOICES = (1.0, 0.5, 0.25, 0.12, 0.06, 0.03, 0.01, 0.003, 0.001)
 
@@ -82,8 +84,10 @@ class LanguageIdentifier:
 
         Models of nine tenths of the texts are tried on the last tenth. That gives the sharpness with the least log
         loss, and per language the cross-entropy that ``rejection_rate`` of its texts exceed; a language with too few
-        trials to show that rejects nothing. The final models count all texts. Each keeps its share of ``max_ngrams``,
-        by count; the mass of rarer n-grams joins the backoff.
+        trials to show that rejects nothing. The final models count all texts.
+
+        Nothing is pruned unless all models together exceed ``max_ngrams``. Then the largest are cut to one size that
+        fits: each loses its longest n-grams first, and of those the rarest, whose mass joins the backoff.
         """
         rows = examples.select(F.col("lang").cast("string").alias("lang"), whole_text())
         rows = rows.where(F.col("lang").isNotNull() & _has_letter())
@@ -214,13 +218,16 @@ def _smoothed(counts: DataFrame, max_ngrams: int) -> LanguageIdentifier:
     languages = sorted(row.lang for row in names)
     model = (F.array_position(constant_array(languages), F.col("lang")) - 1).cast("short").alias("model")
     ngrams = checkpointed(_all_orders(counts.groupBy(model, "ngram").agg(F.sum("count").alias("count"))))
-    # One row per language and order.
-    settings = F.broadcast(_discounts_and_cuts(ngrams, max_ngrams // max(len(languages), 1)))
+    allowance = _allowance([size for _, size in ngrams.groupBy("model").count().collect()], max_ngrams)
+    # The discounts have one row per language and order, and the cuts at most one per language.
+    discounted, kept = ngrams.join(F.broadcast(_discounts(ngrams)), ["model", "order"]), F.lit(True)
+    if allowance is not None:
+        discounted = discounted.join(F.broadcast(_cuts(ngrams, allowance)), "model", "left")
+        kept = F.col("cut").isNull() | (_rank() < F.col("cut"))
 
     context = Window.partitionBy("model", F.shiftright("ngram", _CHARACTER_BITS))
     share = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    kept_share = F.when(_magnitude() > F.col("cut"), share).alias("share")
-    shares = ngrams.join(settings, ["model", "order"]).select("model", "ngram", kept_share)
+    shares = discounted.select("model", "ngram", F.when(kept, share).alias("share"))
     table = shares.withColumn("backoff", 1 - F.sum("share").over(context)).where("share IS NOT NULL").toArrow()
 
     models = []
@@ -242,17 +249,28 @@ def _all_orders(longest: DataFrame) -> DataFrame:
     return shorter.unionByName(longest.withColumn("order", F.lit(ORDER)))
 
 
-def _magnitude() -> Column:
-    return F.floor(F.log2("count"))
+def _discounts(ngrams: DataFrame) -> DataFrame:
+    discount = "(count_if(count = 1) + 1) / (count_if(count = 1) + 2 * count_if(count = 2) + 2) AS discount"
+    return ngrams.groupBy("model", "order").agg(F.expr(discount))
+
+
+def _allowance(sizes: list[int], max_ngrams: int) -> int | None:
+    """How many n-grams a model may keep if the large share what the small leave; ``None`` if all fit whole."""
+    for place, size in enumerate(sorted(sizes)):
+        if size > (allowance := max_ngrams // (len(sizes) - place)):
+            return allowance
+        max_ngrams -= size
+    return None
+
+
+def _rank() -> Column:
+    """Larger for n-grams that are pruned sooner. Counts of different orders measure different things."""
+    lot = F.pmod(F.xxhash64("ngram"), F.lit(_PRUNING_LOTS))
+    return F.struct("order", (-F.col("count")).alias("rarity"), lot.alias("lot"))
 
 
-def _discounts_and_cuts(ngrams: DataFrame, max_per_model: int) -> DataFrame:
-    """Per model and order: the ``discount``, and the magnitude of counts up to which n-grams are ``cut`` to fit."""
-    sizes = ngrams.groupBy("model", "order", _magnitude().alias("magnitude")).agg(
-        F.expr("count(*) AS ngrams"), F.expr("count_if(count = 1) AS once"), F.expr("count_if(count = 2) AS twice")
-    )
-    per_model = Window.partitionBy("model")
-    too_many = F.sum("ngrams").over(per_model.orderBy(F.desc("magnitude"))) > max_per_model
-    sizes = sizes.withColumn("cut", F.when(too_many, F.col("magnitude")).otherwise(-1))
-    per_order = sizes.withColumn("cut", F.max("cut").over(per_model)).groupBy("model", "order", "cut")
-    return per_order.agg(F.expr("(sum(once) + 1) / (sum(once) + 2 * sum(twice) + 2) AS discount"))
+def _cuts(ngrams: DataFrame, allowance: int) -> DataFrame:
+    """For each model larger than the ``allowance``, the rank from which its n-grams are ``cut``."""
+    ranks = ngrams.groupBy("model", _rank().alias("rank")).count()
+    ranks = ranks.withColumn("so_far", F.sum("count").over(Window.partitionBy("model").orderBy("rank")))
+    return ranks.where(F.col("so_far") > allowance).groupBy("model").agg(F.min("rank").alias("cut"))
