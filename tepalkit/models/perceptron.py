@@ -1,14 +1,18 @@
-"""A multilayer perceptron with sigmoid hidden layers and a softmax output, fitted by MLlib."""
+"""A multilayer perceptron with sigmoid hidden layers and a softmax output, fitted as MLlib fits it."""
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tepalkit.models.descent import gradient_descent, l_bfgs
 from tepalkit.models.learner import SEED, Learner, Setting, Settings, number, one_of, without
+from tepalkit.models.network_loss import network_loss, split_layers
 from tepalkit.models.softmax import Network
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import STANDARD
@@ -22,7 +26,7 @@ def _are_layer_sizes(value: Any) -> bool:
 
 
 class Perceptron(Learner):
-    """MLlib stacks ``block_size`` rows into one matrix, which is faster, and gives every block the same weight."""
+    """Minimises the log loss, averaged within blocks of ``block_size`` rows and then over the blocks."""
 
     name = "perceptron"
     scaling = STANDARD
@@ -43,16 +47,13 @@ class Perceptron(Learner):
 
     def fit_model(self, examples: Examples, settings: Settings) -> Network:
         sizes = [len(examples.task.features), *settings["hidden_layers"], len(examples.classes)]
-        fitted = MultilayerPerceptronClassifier(
-            featuresCol="_features",
-            layers=sizes,
-            solver=settings["solver"],
-            stepSize=settings["step_size"],
-            maxIter=settings["max_iterations"],
-            seed=settings["seed"],
-            blockSize=settings["block_size"],
-        ).fit(self.mllib_input(examples, len(examples.classes)))
-        network, trained = unpack_network(fitted.weights.toArray(), sizes), examples.by_label()
+        terms = _initial_terms(examples.spark, sizes, settings["seed"])
+        with network_loss(examples, examples.scaler(self.scaling), sizes, settings["block_size"]) as loss_at:
+            if settings["solver"] == "l-bfgs":
+                terms = l_bfgs(loss_at, terms, settings["max_iterations"])
+            else:
+                terms = gradient_descent(loss_at, terms, settings["max_iterations"], settings["step_size"])
+        network, trained = unpack_network(terms, sizes), examples.by_label()
         weights, biases = network.weights[-1], network.biases[-1]
         # Far from all training rows, the unit of a class that had none could still win.
         for label in set(range(sizes[-1])) - set(trained):
@@ -61,10 +62,14 @@ class Perceptron(Learner):
 
 
 def unpack_network(flat: np.ndarray, sizes: list[int]) -> Network:
-    """MLlib keeps, layer after layer, the weights grouped by source and then the biases."""
-    weights, biases = [], []
-    for sources, units in pairwise(sizes):
-        matrix, bias, flat = np.split(flat, [sources * units, (sources + 1) * units])
-        weights.append(matrix.reshape(sources, units).T.tolist())
-        biases.append(bias.tolist())
-    return Network(weights, biases)
+    """The network whose weights and biases are listed in MLlib's order."""
+    layers = split_layers(flat, sizes)
+    return Network([weights.tolist() for weights, _ in layers], [biases.tolist() for _, biases in layers])
+
+
+def _initial_terms(spark: SparkSession, sizes: list[int], seed: int) -> np.ndarray:
+    """The weights and biases that MLlib draws for ``seed``. They depend on no data, so a blank row will do."""
+    blank = spark.range(1, numPartitions=1).select(
+        F.lit(0.0).alias("label"), array_to_vector(F.array_repeat(F.lit(0.0), sizes[0])).alias("features")
+    )
+    return MultilayerPerceptronClassifier(layers=sizes, maxIter=0, seed=seed).fit(blank).weights.toArray()

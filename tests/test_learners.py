@@ -7,8 +7,10 @@ import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 
-from tepalkit.models import BAYES, FOREST, GAUSSIAN_BAYES, LOGREG, PERCEPTRON, TREE, Classifier, softmax
+from tepalkit import Task
+from tepalkit.models import BAYES, FOREST, GAUSSIAN_BAYES, LOGREG, PERCEPTRON, TREE, Classifier, network_loss, softmax
 from tepalkit.models.perceptron import unpack_network
+from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import STANDARD, Scaler
 from tepalkit.queries.inputs import flower_examples
 from tests import brute_force
@@ -96,3 +98,23 @@ def test_the_largest_forest_of_a_family_is_mllibs_own(spark, small):
         own = FOREST.fit(train, **candidates[-1]).score(examples.rows).orderBy("flower_id").toPandas()
     assert (own["prediction"] == whole).all()
     assert 0.8 < (part == whole).mean() < 1
+
+
+@pytest.mark.parametrize(
+    "given", [{"block_size": 1}, {"hidden_layers": (5, 4)}, {"solver": "gd", "step_size": 0.5, "block_size": 32}]
+)
+def test_the_perceptron_on_merged_copies_takes_the_steps_of_mllib_on_all_rows(spark, monkeypatch, given):
+    monkeypatch.setattr("tepalkit.operators.examples.ROWS_PER_PARTITION_STEP", 100)
+    monkeypatch.setattr(network_loss, "MIN_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(network_loss, "MAX_COLLECTED_TASKS", 1 if "solver" in given else 2)
+    rows = spark.range(1000).selectExpr("id", "id % 11 AS x", "id % 7 AS weight", "(id % 11 + id % 3) div 5 AS y")
+    settings = PERCEPTRON.complete({**given, "max_iterations": 15})
+    with PERCEPTRON.prepared(Examples.of(rows, Task(("x", "weight"), "y", "id"))) as examples:
+        weights = network_loss.weighted_examples(examples, settings["block_size"]).toPandas()["_weight"]
+        found, sizes = PERCEPTRON.fit(examples, **settings).model, [2, *settings["hidden_layers"], 3]
+        estimator = MultilayerPerceptronClassifier(featuresCol="_features", layers=sizes, maxIter=15, seed=42)
+        estimator.setParams(solver=settings["solver"], stepSize=settings["step_size"], blockSize=settings["block_size"])
+        expected = unpack_network(estimator.fit(PERCEPTRON.mllib_input(examples, 3)).weights.toArray(), sizes)
+    assert (len(weights), weights.sum()) == (rows.drop("id").distinct().count(), pytest.approx(1))
+    for ours, theirs in zip(found.weights + found.biases, expected.weights + expected.biases, strict=True):
+        np.testing.assert_allclose(ours, theirs, atol=1e-7)
