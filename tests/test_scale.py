@@ -198,3 +198,8 @@ def test_best_splits_among_200_species_match_brute_force_in_a_plan_as_wide_as_fo
             gains[(low + high) / 2] = float(impurity(name, train["species"]) - sides) / len(train)
         expected.append((name, feature, *max(gains.items(), key=lambda item: round(item[1], 12))))
     assert_rows(found.select("impurity", "feature", "threshold", "gain"), expected)
+
+
+def test_fits_of_many_tasks_overlap_while_their_rows_leave_room(spark):
+    examples = Examples.of(spark.range(100).selectExpr("id", "id / 7 AS x", "id % 3 AS y"), Task(("x",), "y", "id"))
+    assert replace(examples, partitions=4 * spark.sparkContext.defaultParallelism).fits_at_once == 3
