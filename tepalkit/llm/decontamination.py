@@ -1,11 +1,12 @@
 """Find documents that contain a benchmark item, verbatim or reworded, by latent semantic retrieval.
 
 Documents and items are cut into overlapping passages, weighted by TF-IDF over the whole corpus. A randomised SVD of the
-items' passages and a sample of the corpus gives a latent space. Every passage of every document is projected into it
-and compared by cosine with the items' passages, in blocks. Candidates are confirmed by their exact cosine and then by
-word order: the longest common subsequence must cover most of the item's passage, or a good part of it if the document
-also gives the item's answer. A long unbroken quotation counts whatever its cosine, so every run of words of that length
-is also looked up by its hash among those of the items. The corpus is read in place and never shuffled.
+items' passages gives a latent space, whose last power iteration takes in every passage of the corpus. Every passage of
+every document is projected into it and compared by cosine with the items' passages, in blocks. Candidates are confirmed
+by their exact cosine and then by word order: the longest common subsequence must cover most of the item's passage, or a
+good part of it if the document also gives the item's answer. A long unbroken quotation counts whatever its cosine, so
+every run of words of that length is also looked up by its hash among those of the items. The corpus is read in place
+and never shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,16 @@ from pyspark.sql import functions as F
 
 from tepalkit.llm.batches import broadcast_model, text_slices
 from tepalkit.llm.documents import DOCUMENT_KEY, document_key, whole_text
-from tepalkit.llm.passages import PASSAGE_WORDS, Passages, latent_axes, norms, places_in, summed_rows, term_weights
+from tepalkit.llm.passages import (
+    PASSAGE_WORDS,
+    Passages,
+    gram_products,
+    latent_axes,
+    norms,
+    places_in,
+    summed_rows,
+    term_weights,
+)
 from tepalkit.operators.joins import lookup_join
 from tepalkit.runtime import checkpointed
 
@@ -37,7 +47,7 @@ _CANDIDATES_PER_CHECK = 1 << 14
 _SCREEN_BITS = 20
 # The latent cosine only estimates the exact one, so it lets candidates pass at this share of the threshold.
 _LATENT_SLACK = 0.8
-# The sample of the corpus weighs this much in the SVD, relative to the benchmark.
+# The corpus weighs this much in the SVD, relative to the benchmark.
 _CORPUS_SHARE = 0.25
 
 
@@ -47,9 +57,9 @@ class Search:
 
     ``min_overlap`` of the words of an item's passage must recur in order, or ``min_overlap_with_answer`` if the answer
     occurs too, or ``quoted_words`` in a row; but never fewer than ``min_words``, unless that is the whole item. The SVD
-    has ``rank`` dimensions and sees about ``fit_passages`` passages of the corpus. A benchmark is searched in shards of
-    about ``shard_bytes``, each with its own latent space. One pass over the corpus serves ``shards_per_pass`` of them;
-    the two settings bound what is broadcast.
+    has ``rank`` dimensions and sees the whole corpus, unless ``fit_passages`` asks for only about so many passages. A
+    benchmark is searched in shards of about ``shard_bytes``, each with its own latent space. One pass over the corpus
+    fits, and one searches, ``shards_per_pass`` of them; the two settings bound what is broadcast.
     """
 
     min_cosine: float = 0.25
@@ -59,7 +69,7 @@ class Search:
     min_words: int = 8
     answer_words: int = 4
     rank: int = 128
-    fit_passages: int = 20_000
+    fit_passages: int | None = None
     shard_bytes: int = 400_000
     shards_per_pass: int = 8
 
@@ -73,8 +83,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, search: Search
     """
     texts = documents.select(*document_key(), whole_text())
     idf, corpus_passages = term_weights(texts)
-    every = max(1, corpus_passages // search.fit_passages)
-    sample = checkpointed(_passage_terms(texts.where(F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(every)) == 0)))
+    every = max(1, corpus_passages // search.fit_passages) if search.fit_passages else 1
+    corpus = texts.where(F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(every)) == 0) if every > 1 else texts
 
     if "answer" not in benchmark.columns:
         benchmark = benchmark.withColumn("answer", F.lit(None))
@@ -82,10 +92,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, search: Search
     item_bytes = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0]
     shards = math.ceil((item_bytes or 1) / search.shard_bytes)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    indexes = (_index_shard(items.where(shard == n).distinct(), sample, idf, search) for n in range(shards))
-    found = []
-    while of_one_pass := list(islice(indexes, search.shards_per_pass)):
-        found.append(_search_pass(texts, of_one_pass))
+    parts, found = [items.where(shard == n).distinct() for n in range(shards)], []
+    for first in range(0, shards, search.shards_per_pass):
+        of_one_pass = parts[first : first + search.shards_per_pass]
+        found.append(_search_pass(texts, _index_shards(of_one_pass, corpus, corpus_passages // every, idf, search)))
     per_item = reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY, "item_id")
     return per_item.agg(F.max("overlap").alias("overlap"), F.max("answered").alias("answered"))
 
@@ -214,14 +224,22 @@ def _passage_terms(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(terms_of, "terms array<int>")
 
 
-def _index_shard(items: DataFrame, sample: DataFrame, idf: np.ndarray, search: Search) -> _ShardIndex:
-    table = items.toArrow()
-    passages, sampled = Passages.of(table["text"].combine_chunks()), sample.count()
-    corpus_weight = math.sqrt(_CORPUS_SHARE * len(passages.terms) / max(sampled, 1))
-    rows = _passage_terms(items).withColumn("weight", F.lit(1.0)).union(sample.select("terms", F.lit(corpus_weight)))
-    rows = checkpointed(rows.repartition(1 + (sampled + len(passages.terms)) // _FIT_PASSAGES_PER_TASK))
-    axes = latent_axes(rows, np.union1d(0, passages.terms), idf, search.rank)
-    return _ShardIndex(table, passages, idf, axes, search)
+def _index_shards(
+    shards: Sequence[DataFrame], corpus: DataFrame, corpus_passages: int, idf: np.ndarray, search: Search
+) -> list[_ShardIndex]:
+    """Find the axes of each shard's items, then turn them by the passages of those items and of ``corpus`` together."""
+    tables, spaces, indexes = [items.toArrow() for items in shards], [], []
+    passages = [Passages.of(table["text"].combine_chunks()) for table in tables]
+    for items, own in zip(shards, passages):
+        rows, vocabulary = _passage_terms(items).withColumn("weight", F.lit(1.0)), np.union1d(0, own.terms)
+        rows = checkpointed(rows.repartition(1 + len(own.terms) // _FIT_PASSAGES_PER_TASK))
+        spaces.append((vocabulary, latent_axes(rows, vocabulary, idf, search.rank)))
+    products = gram_products(corpus, spaces, idf)
+    for items, table, own, space, of_corpus in zip(shards, tables, passages, spaces, products):
+        (of_items,) = gram_products(items, [space], idf)
+        corpus_weight = _CORPUS_SHARE * len(own.terms) / max(corpus_passages, 1)
+        indexes.append(_ShardIndex(table, own, idf, np.linalg.qr(of_items + corpus_weight * of_corpus).Q, search))
+    return indexes
 
 
 def _search_pass(texts: DataFrame, indexes: list[_ShardIndex]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ TERM_BITS = 20
 # Terms are numbered from 1; 0 fills the places of a passage that hold no new term.
 TERM_COUNT = (1 << TERM_BITS) + 1
 
-_ROWS_PER_PRODUCT = 512
+_ROWS_PER_PRODUCT = 64
 _VALUES_PER_STRETCH = 1 << 12
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
@@ -133,6 +133,35 @@ def latent_axes(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, ra
     return basis @ np.linalg.eigh(basis.T @ sketch).eigenvectors[:, ::-1][:, :rank]
 
 
+def gram_products(
+    texts: DataFrame, spaces: Sequence[tuple[np.ndarray, np.ndarray]], idf: np.ndarray
+) -> list[np.ndarray]:
+    """For each pair of vocabulary and axes, the axes times the Gram matrix of all unit TF-IDF passages of ``text``.
+
+    The texts are read once for all ``spaces``, and their passages are neither stored nor shuffled.
+    """
+    vocabularies = [vocabulary for vocabulary, _ in spaces]
+    weights, ends = idf[np.concatenate(vocabularies), None], np.cumsum([len(own) for own in vocabularies])[:-1]
+    width = max(axes.shape[1] for _, axes in spaces)
+    stacked = np.vstack([np.pad(axes, [(0, 0), (0, width - axes.shape[1])]) for _, axes in spaces])
+    shared = broadcast_model(texts.sparkSession, (vocabularies, idf, stacked * weights))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        vocabularies, idf, thin = shared.value
+        total = np.zeros_like(thin)
+        parts = list(zip(map(places_in, vocabularies), np.split(total, ends), np.split(thin, ends)))
+        for batch in text_slices(batches):
+            terms = Passages.of(batch["text"]).terms
+            scales = 1 / norms(terms, idf)
+            for places, own_total, own_thin in parts:
+                _add_gram_product(own_total, places.take(terms), scales, own_thin)
+        return total
+
+    products = _sum_over_tasks(texts.select("text"), multiply, stacked) * weights
+    shared.destroy()
+    return [product[:, : axes.shape[1]] for product, (_, axes) in zip(np.split(products, ends), spaces)]
+
+
 def places_in(vocabulary: np.ndarray) -> np.ndarray:
     """For every term its place in ``vocabulary``, or 0."""
     places = np.zeros(TERM_COUNT, np.int32)
@@ -145,16 +174,23 @@ def _gram_product(
 ) -> np.ndarray:
     total, places = np.zeros_like(thin), places_in(vocabulary)
     for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_PRODUCT):
-            some = batch.slice(first, _ROWS_PER_PRODUCT)
-            terms = some["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-            used, columns = np.unique(places[terms], return_inverse=True)
-            rows = np.zeros((len(terms), len(used)), np.float32)
-            np.put_along_axis(rows, columns, (some["weight"].to_numpy() / norms(terms, idf))[:, None], axis=1)
-            total[used] += rows.T @ (rows @ thin[used])
+        terms = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
+        _add_gram_product(total, places.take(terms), batch["weight"].to_numpy() / norms(terms, idf), thin)
     return total
 
 
+def _add_gram_product(total: np.ndarray, places: np.ndarray, scales: np.ndarray, thin: np.ndarray) -> None:
+    """Multiply ``thin`` by the rows that hold their entry of ``scales`` at their ``places``, and back."""
+    column_of = np.zeros(len(thin), np.intp)
+    for first in range(0, len(places), _ROWS_PER_PRODUCT):
+        some = slice(first, first + _ROWS_PER_PRODUCT)
+        used = np.flatnonzero(np.bincount(places[some].ravel()))
+        column_of[used] = np.arange(len(used))
+        rows = np.zeros((len(places[some]), len(used)), np.float32)
+        np.put_along_axis(rows, column_of.take(places[some]), scales[some, None], axis=1)
+        total[used] += rows.T @ (rows @ thin[used])
+
+
 def _sum_over_tasks(rows: DataFrame, of_task: Callable[[Iterator], np.ndarray], like: np.ndarray) -> np.ndarray:
     """Add up the one array that each task makes of its batches, stretch by stretch, and collect only the sum.
 

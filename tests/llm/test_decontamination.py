@@ -138,3 +138,16 @@ def test_the_query_flags_exactly_the_sample_documents_that_quote_an_item(spark,
     expected = set(corpus.doc_id[plain.map(lambda text: any(item in text for item in items))])
     flagged = queries.benchmark_leaks(spark, medium).where("contaminated").collect()
     assert expected and {row.doc_id for row in flagged} == expected
+
+
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    search_pass, indexes = decontamination._search_pass, []
+    monkeypatch.setattr(decontamination, "_search_pass", lambda *given: indexes.extend(given[1]) or search_pass(*given))
+    items = ["alpha beta", "alpha beta alpha", *(f"rare{n}" for n in range(12))]
+    # The first text has over 60,000 passages. Each of the others alone ties a rare word to the leading axis.
+    texts = [" ".join(f"filler{n % 50}" for n in range(1_000_000))]
+    texts += [f"alpha beta rare{n} " * 3000 for n in range(12)]
+    benchmark_matches(documents(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS), Search(rank=1))
+    (index,) = indexes
+    loadings = abs(index.projection[index.places[Passages.of(pa.array(items[2:])).terms.max(axis=1)], 0])
+    assert loadings.min() > 0.01 and loadings == pytest.approx(loadings[0], rel=1e-3)
