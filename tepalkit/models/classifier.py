@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tepalkit.errors import InputError
 from tepalkit.functions.numeric import argmax, constant_array, finite
 from tepalkit.models.softmax import Gaussians, Network
-from tepalkit.models.tree_model import Trees
+from tepalkit.models.tree_model import Forest, Trees
 from tepalkit.operators.scaling import MINMAX, Scaler
 from tepalkit.operators.validation import require_columns
 from tepalkit.sources.files import read_document, write_document
 
 DOCUMENT = "classifier.json"
 
-_PLAIN_MODELS = {"Network": Network, "Gaussians": Gaussians}
+_PLAIN_MODELS = {"Network": Network, "Gaussians": Gaussians, "Forest": Forest}
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Classifier:
     target: str
     classes: Sequence[str]
     scaler: Scaler
-    model: Network | Gaussians | Trees
+    model: Network | Gaussians | Trees | Forest
 
     @property
     def predicted_column(self) -> str:

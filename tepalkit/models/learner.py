@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tepalkit.errors import InputError
 from tepalkit.models.classifier import Classifier
 from tepalkit.models.softmax import SoftmaxModel
-from tepalkit.models.tree_model import Trees
+from tepalkit.models.tree_model import Forest, Trees
 from tepalkit.operators.examples import Examples
 
 SEED = 42
@@ -72,7 +72,7 @@ class Learner(ABC):
         examples.require_rows("usable training")
         return self.classifier(examples, settings, self.fit_model(examples, settings))
 
-    def classifier(self, examples: Examples, settings: dict, model: SoftmaxModel | Trees) -> Classifier:
+    def classifier(self, examples: Examples, settings: dict, model: SoftmaxModel | Trees | Forest) -> Classifier:
         task, scaler = examples.task, examples.scaler(self.scaling)
         return Classifier(self.name, settings, task.features, task.target, examples.classes, scaler, model)
 
@@ -82,7 +82,7 @@ class Learner(ABC):
             return self.fit(ready, **given)
 
     @abstractmethod
-    def fit_model(self, examples: Examples, settings: Settings) -> SoftmaxModel | Trees: ...
+    def fit_model(self, examples: Examples, settings: Settings) -> SoftmaxModel | Trees | Forest: ...
 
     def family(self, settings: Settings) -> dict[str, Any]:
         """The settings that call for a fit of their own. Candidates equal in these share one."""

@@ -1,4 +1,4 @@
-"""A fitted decision tree or forest: MLlib's model for scoring, and its nodes as a table."""
+"""A fitted decision tree or forest: how it scores rows, and its nodes as a table."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +18,8 @@ from tepalkit.runtime import work_folder
 
 LEAF = -1
 MAX_NODES = 5_000_000
+# A gain below this is floating-point noise, not a reason to split.
+MIN_GAIN = 1e-14
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,16 @@ class Nodes:
 
     def descend(self, nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """Move every example one level down from its entry in ``nodes``."""
-        values = inputs[np.arange(len(inputs)), self.feature[nodes]]
-        return np.where(values <= self.threshold[nodes], self.left[nodes], self.right[nodes])
+        values = inputs.take(np.arange(0, inputs.size, inputs.shape[1]) + self.feature.take(nodes))
+        right = self.right.take(nodes)
+        return right + (self.left.take(nodes) - right) * (values <= self.threshold.take(nodes))
+
+    def walk(self, root: int, inputs: np.ndarray, height: int) -> np.ndarray:
+        """The node that every example reaches ``height`` levels below ``root``."""
+        reached = np.full(len(inputs), root)
+        for _ in range(height):
+            reached = self.descend(reached, inputs)
+        return reached
 
     def levels(self) -> list[np.ndarray]:
         """The nodes at depth 0, 1, ... of all trees."""
@@ -65,6 +76,20 @@ class Nodes:
             leaf_of[self.left[settled]] = leaf_of[self.right[settled]] = leaf_of[settled]
         return leaf_of
 
+    def pruned(self) -> Nodes:
+        """The same trees without the splits that change no majority."""
+        leaf_of, own = self.cut_at(len(self.levels())), np.arange(len(self.feature))
+        kept, is_leaf = leaf_of == own, leaf_of[self.left] == own
+        number = kept.cumsum() - 1
+        return Nodes(
+            roots=number[self.roots],
+            feature=np.where(is_leaf, LEAF, self.feature)[kept],
+            threshold=np.where(is_leaf, 0.0, self.threshold)[kept],
+            left=number[np.where(is_leaf, own, self.left)[kept]],
+            right=number[np.where(is_leaf, own, self.right)[kept]],
+            class_counts=self.class_counts[kept],
+        )
+
     def heap_numbers(self, tree: int) -> dict[int, int]:
         """A tree's nodes by heap number: the root is 1, and node i has children 2i and 2i + 1."""
         numbers, pending = {}, [(1, int(self.roots[tree]))]
@@ -76,8 +101,58 @@ class Nodes:
         return dict(sorted(numbers.items()))
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Trees held as plain numbers: the ``columns`` of their ``Nodes``."""
+
+    columns: dict[str, list]
+    feature_count: int
+    impurity: str
+
+    @classmethod
+    def of(cls, nodes: Nodes, feature_count: int, impurity: str) -> Forest:
+        return cls({name: values.tolist() for name, values in vars(nodes).items()}, feature_count, impurity)
+
+    def nodes(self, spark: SparkSession | None = None) -> Nodes:
+        return Nodes(**{name: np.array(values) for name, values in self.columns.items()})
+
+    def with_probability(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Add the mean class shares of the leaves that a row reaches."""
+        nodes = self.nodes()
+        shares, height = nodes.shares, len(nodes.levels()) - 1
+
+        @F.arrow_udf("array<double>")
+        def probability(arrays: pa.Array) -> pa.Array:
+            values = arrays.flatten().to_numpy().reshape(len(arrays), -1)
+            votes = sum(shares.take(nodes.walk(root, values, height), axis=0) for root in nodes.roots)
+            votes /= votes.sum(axis=1, keepdims=True)
+            return pa.ListArray.from_arrays(np.arange(0, votes.size + 1, votes.shape[1]), votes.ravel())
+
+        return rows.withColumn("probability", probability(F.array(*inputs)))
+
+    @property
+    def importances(self) -> list[float]:
+        """Each feature's share of the impurity decrease, averaged over the trees that split."""
+        nodes, total = self.nodes(), np.zeros(self.feature_count)
+        impurity = total_impurity(nodes.class_counts, self.impurity)
+        decrease = impurity - impurity[nodes.left] - impurity[nodes.right]
+        for tree in range(len(nodes.roots)):
+            if inner := [node for node in nodes.heap_numbers(tree).values() if nodes.feature[node] != LEAF]:
+                total += np.bincount(nodes.feature[inner], decrease[inner] / decrease[inner].sum(), len(total))
+        return (total / (total.sum() or 1)).tolist()
+
+
+def total_impurity(class_counts: np.ndarray, impurity: str) -> np.ndarray:
+    """The 'gini' or 'entropy' impurity of the class counts along the last axis, times their sum."""
+    shares = class_counts / np.maximum(class_counts.sum(axis=-1, keepdims=True), 1)
+    per_row = 1 - shares if impurity == "gini" else -np.log2(np.where(shares > 0, shares, 1))
+    return (class_counts * per_row).sum(axis=-1)
+
+
 @dataclass(frozen=True)
 class Trees:
+    """Trees held and scored by MLlib."""
+
     fitted: DecisionTreeClassificationModel | RandomForestClassificationModel
     class_count: int
 

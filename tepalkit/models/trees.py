@@ -1,4 +1,4 @@
-"""Decision trees and random forests, grown by MLlib on unscaled features."""
+"""Decision trees, grown by MLlib, and random forests; both on unscaled features."""
 
 from __future__ import annotations
 
@@ -6,16 +6,14 @@ from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 
+from tepalkit.models.forest import grow_forest
 from tepalkit.models.learner import SEED, Learner, Predictor, Settings, number, one_of, without
-from tepalkit.models.tree_model import Nodes, Trees
+from tepalkit.models.tree_model import MIN_GAIN, Forest, Nodes, Trees
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import UNSCALED
 
-# A gain below this is floating-point noise, not a reason to split.
-MIN_GAIN = 1e-14
-
 _GROWTH_SETTINGS = {
     "max_depth": number(5, 0, 30),
     "impurity": one_of("gini", "entropy"),
@@ -33,7 +31,7 @@ class DecisionTree(Learner):
     grid = {"max_depth": (5, 7, 10), "impurity": ("gini", "entropy")}
 
     def fit_model(self, examples: Examples, settings: Settings) -> Trees:
-        estimator = self._estimator(settings).setParams(
+        estimator = DecisionTreeClassifier(
             featuresCol="_features",
             predictionCol="",
             rawPredictionCol="",
@@ -57,9 +55,6 @@ class DecisionTree(Learner):
         sizes = [(settings.get("num_trees", 1), settings["max_depth"]) for settings in candidates]
         return nested_predictor(nodes, sizes)
 
-    def _estimator(self, settings: Settings) -> DecisionTreeClassifier | RandomForestClassifier:
-        return DecisionTreeClassifier()
-
 
 class RandomForest(DecisionTree):
     """Trees on rows drawn with replacement; each node tries the square root of the feature count."""
@@ -74,12 +69,8 @@ class RandomForest(DecisionTree):
     # The candidates that tuning tries by default.
     grid = {"num_trees": (5, 10, 15), "max_depth": (5, 7, 9), "subsampling_rate": (0.8, 0.9, 1.0)}
 
-    def _estimator(self, settings: Settings) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            numTrees=settings["num_trees"],
-            subsamplingRate=settings["subsampling_rate"],
-            featureSubsetStrategy="sqrt",
-        )
+    def fit_model(self, examples: Examples, settings: Settings) -> Forest:
+        return grow_forest(examples, settings)
 
 
 def nested_predictor(nodes: Nodes, sizes: Sequence[tuple[int, int]]) -> Predictor:
@@ -92,11 +83,9 @@ def nested_predictor(nodes: Nodes, sizes: Sequence[tuple[int, int]]) -> Predicto
         votes = {depth: np.zeros((len(values), shares.shape[1])) for depth in leaf_at}
         predictions = {}
         for tree_count, root in enumerate(nodes.roots, start=1):
-            reached = np.full(len(values), root)
-            for _ in range(height):
-                reached = nodes.descend(reached, values)
+            reached = nodes.walk(root, values, height)
             for depth, leaf in leaf_at.items():
-                votes[depth] += shares[leaf[reached]]
+                votes[depth] += shares.take(leaf.take(reached), axis=0)
                 if (tree_count, depth) in sizes:
                     predictions[tree_count, depth] = votes[depth].argmax(axis=1)
         return [predictions[size] for size in sizes]

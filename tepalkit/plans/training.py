@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tepalkit.models import LEARNERS, Learner
-from tepalkit.models.tree_model import Trees
+from tepalkit.models.tree_model import Forest, Trees
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.metrics import METRICS, METRICS_SCHEMA, TIE_DECIMALS, evaluate, only_test
 from tepalkit.operators.validation import fingerprint
@@ -138,6 +138,6 @@ def _tune_and_score(
         f"cross_validated_{metric}": search.mean(search.best),
         **{name: metrics[name] for name in METRICS},
     }
-    if isinstance(classifier.model, Trees):
+    if isinstance(classifier.model, (Trees, Forest)):
         report["importances"] = dict(zip(task.features, classifier.model.importances))
     return results, report
