@@ -7,21 +7,40 @@ arrival of the head commits the upload, so that it is always read whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tepalkit.functions.numeric import constant_array
 from tepalkit.operators.csv_lines import file_headers
 from tepalkit.operators.joins import lookup_join
-from tepalkit.runtime import checkpointed, shuffle_partitions
+from tepalkit.runtime import checkpointed, default_settings, shuffle_partitions
 from tepalkit.sources.files import list_names
+from tepalkit.sources.text_files import append_lines
 
 BYTE_ORDER_MARK = chr(0xFEFF)
 LINE_END = "\n"
 LINES_PER_PIECE = 250_000
 PIECES = "_pieces"
 SHELVES_PER_PARTITION = 8
+OPEN_COST_BYTES = 256 << 10
+LISTING_TASKS_PER_CORE = 4
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading uploads.
+
+    By default Spark starts a task to list each file of a streamed batch, and another to read every 32 small files,
+    which then writes tiny files of its own.
+    """
+    listing_tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    return default_settings(spark, settings)
 
 
 def scan_text(
@@ -72,7 +91,7 @@ def write_uploads(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
 
     def write(rows: DataFrame, path: str, spread_by: list[str], folders: list[str]) -> None:
         ordered = rows.repartition(partitions, *spread_by).sortWithinPartitions(*folders, "line_no")
-        ordered.select(*folders, "line").write.mode("append").partitionBy(*folders).text(path, lineSep=LINE_END)
+        append_lines(ordered, path, folders, LINE_END)
 
     write(dealt.where("piece > 0"), f"{folder}/{PIECES}", ["upload", "piece"], ["upload"])
     shelf = F.pmod(F.xxhash64("upload"), SHELVES_PER_PARTITION * partitions)
