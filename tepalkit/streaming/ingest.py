@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tepalkit.plans.ingest import parse_uploads, store_lines
 from tepalkit.sources.published import PublishedTable
-from tepalkit.sources.uploads import scan_text
+from tepalkit.sources.uploads import many_small_files, scan_text
 from tepalkit.streaming.runner import CATCH_UP, Pace
 from tepalkit.task import FLOWERS, Task
 
@@ -42,5 +42,6 @@ def ingest_uploads(
         counts.publish(counts.read(before=batch_id).union(added).groupBy(task.target).agg(*totals), batch_id)
         log.info("batch %d: %s", batch_id, verdicts)
 
-    pace.run(scan_text(pace.reader(spark), uploads_path, line_end), output_path, load)
+    with many_small_files(spark):
+        pace.run(scan_text(pace.reader(spark), uploads_path, line_end), output_path, load)
     return counts.read()
