@@ -1,18 +1,23 @@
 """Minimise a smooth loss by the same steps as MLlib, whose optimisers take no loss from Python.
 
-Only parameter vectors are handled here; every call of the loss is one distributed pass over the rows.
+Only parameter vectors are handled here. Every loss takes a distributed pass over the rows, so a descent asks for it
+instead of computing it, and one pass can answer several descents.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Generator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# Takes the parameters and returns the loss and its gradient.
-Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# A loss and its gradient.
+Loss = tuple[float, np.ndarray]
+# Yields parameters, is sent the loss there, and returns the parameters that it ends at.
+Descent = Generator[np.ndarray, Loss, np.ndarray]
+# Takes the parameters of some descents by their numbers, and returns their losses likewise.
+Losses = Callable[[Mapping[int, np.ndarray]], dict[int, Loss]]
 
 TOLERANCE = 1e-6
 REMEMBERED_MOVES, REMEMBERED_LOSSES = 10, 20
@@ -30,18 +35,32 @@ class _Point(NamedTuple):
     gradient: np.ndarray
 
 
-def gradient_descent(loss_at: Loss, terms: np.ndarray, max_iterations: int, step_size: float) -> np.ndarray:
+def descend_together(losses_at: Losses, descents: Sequence[Descent]) -> list[np.ndarray]:
+    """Where every descent ends. Each takes the steps that it would take alone."""
+    asked, ends = dict(enumerate(map(next, descents))), {}
+    while asked:
+        for number, loss in losses_at(asked).items():
+            try:
+                asked[number] = descents[number].send(loss)
+            except StopIteration as end:
+                ends[number] = end.value
+                del asked[number]
+    return [ends[number] for number in range(len(descents))]
+
+
+def gradient_descent(terms: np.ndarray, max_iterations: int, step_size: float) -> Descent:
     for iteration in range(max_iterations):
-        move = step_size * loss_at(terms)[1]
+        _, gradient = yield terms
+        move = step_size * gradient
         terms = terms - move
         if iteration and np.linalg.norm(move) < TOLERANCE * max(np.linalg.norm(terms), 1):
             break
     return terms
 
 
-def l_bfgs(loss_at: Loss, terms: np.ndarray, max_iterations: int) -> np.ndarray:
+def l_bfgs(terms: np.ndarray, max_iterations: int) -> Descent:
     """Step until the gradient vanishes, the loss stands still, or not even the steepest direction leads down."""
-    loss, gradient = loss_at(terms)
+    loss, gradient = yield terms
     moves, losses, negligible = deque(maxlen=REMEMBERED_MOVES), deque([np.inf], REMEMBERED_LOSSES), TOLERANCE * loss
     for iteration in range(max_iterations):
         if np.linalg.norm(gradient) <= max(TOLERANCE * loss, 1e-8) or max(losses) - loss <= negligible:
@@ -49,7 +68,7 @@ def l_bfgs(loss_at: Loss, terms: np.ndarray, max_iterations: int) -> np.ndarray:
         direction = _direction(gradient, moves)
         first_step = 1.0 if iteration else 1 / np.linalg.norm(direction)
         here = _Point(0.0, loss, gradient @ direction, gradient)
-        if there := _line_search(loss_at, terms, direction, here, first_step):
+        if there := (yield from _line_search(terms, direction, here, first_step)):
             moves.append((there.step * direction, there.gradient - gradient))
             terms, loss, gradient = terms + there.step * direction, there.loss, there.gradient
             losses.append(loss)
@@ -74,11 +93,13 @@ def _direction(gradient: np.ndarray, moves: Sequence[tuple[np.ndarray, np.ndarra
     return direction
 
 
-def _line_search(loss_at: Loss, terms: np.ndarray, direction: np.ndarray, start: _Point, step: float) -> _Point | None:
+def _line_search(
+    terms: np.ndarray, direction: np.ndarray, start: _Point, step: float
+) -> Generator[np.ndarray, Loss, _Point | None]:
     """A point that meets the strong Wolfe conditions, if one is found (Nocedal and Wright, algorithms 3.5 and 3.6)."""
     best, beyond, tries = start, None, MAX_TRIES
     while tries and np.isfinite(step):
-        loss, gradient = loss_at(terms + step * direction)
+        loss, gradient = yield terms + step * direction
         point, was_open = _Point(step, loss, gradient @ direction, gradient), beyond is None
         if not (loss <= start.loss + MIN_GAIN * step * start.slope and loss < best.loss):
             beyond = point

@@ -50,6 +50,8 @@ class Learner(ABC):
     scaling: ClassVar[str]
     settings: ClassVar[dict[str, Setting]]
     grid: ClassVar[dict[str, tuple]]
+    # Whether ``fit_family`` takes any candidates, and gives each the very model of a fit of its own.
+    shares_passes: ClassVar[bool] = False
 
     def complete(self, given: Settings) -> dict[str, Any]:
         """``given`` with defaults for the rest; fails on an unknown or invalid setting."""
@@ -66,6 +68,10 @@ class Learner(ABC):
         """``examples`` in the form that suits this learner's passes over them."""
         return examples.cached()
 
+    def prepared_for_search(self, examples: Examples) -> AbstractContextManager[Examples]:
+        """The same for fitting and judging many candidates, which may repay a dearer preparation."""
+        return self.prepared(examples)
+
     def fit(self, examples: Examples, **given: Any) -> Classifier:
         """Fit on all of ``examples`` as they are, which should come from ``prepared``."""
         settings = self.complete(given)

@@ -2,13 +2,14 @@
 
 A fit makes some hundred passes. MLlib's perceptron takes no weights, so it pays in each of them for every copy of an
 example, and for every block. Here blocks only decide what a row weighs; copies are then merged, and the examples are
-cached as matrices of a size that suits the processor.
+cached as matrices of a size that suits the processor. Networks that learn from the same examples share matrices and
+passes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from operator import add
@@ -16,11 +17,11 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tepalkit.functions.numeric import constant_array
-from tepalkit.models.descent import Loss
+from tepalkit.models.descent import Loss, Losses
 from tepalkit.operators.batch_sums import MAX_COLLECTED_TASKS
 from tepalkit.operators.examples import MAX_ROWS_PER_PARTITION, Examples
 from tepalkit.operators.scaling import Scaler
@@ -30,45 +31,60 @@ ROWS_PER_MATRIX = 2048
 MIN_ROWS_PER_TASK = 100_000
 
 
-def weighted_examples(examples: Examples, block_size: int) -> DataFrame:
-    """Every distinct example once: ``label``, features and ``_weight``. The weights add up to 1.
+def weighted_examples(examples: Examples, *block_sizes: int) -> DataFrame:
+    """Every distinct example once: ``label``, features, and ``_weight``, ``_weight1``, ... for the ``block_sizes``.
 
-    As in MLlib, each partition is cut into blocks of ``block_size`` rows, which all weigh the same, even a short last.
+    As in MLlib, each partition is cut into blocks of that many rows, which all weigh the same, even a short last. The
+    weights for one size add up to 1.
     """
     rows = examples.rows.withColumn("_partition", F.spark_partition_id())
     counts = dict(rows.groupBy("_partition").count().collect())
-    blocks = sum(math.ceil(count / block_size) for count in counts.values())
     size = F.get(constant_array([counts.get(number, 0) for number in range(max(counts) + 1)], "bigint"), "_partition")
     # The lower 33 bits of this id count the rows of a partition.
-    position, rest = F.monotonically_increasing_id() % (1 << 33), size % block_size
-    weighted = rows.withColumn("_weight", F.when(position < size - rest, 1.0).otherwise(block_size / rest))
-    weight = F.sum("_weight") / (blocks * block_size)
-    return weighted.groupBy("label", *examples.task.features).agg(weight.alias("_weight"))
+    rows = rows.withColumn("_position", F.monotonically_increasing_id() % (1 << 33))
+
+    def weight(block_size: int) -> Column:
+        blocks, rest = sum(math.ceil(count / block_size) for count in counts.values()), size % block_size
+        return F.sum(F.when(F.col("_position") < size - rest, 1.0).otherwise(block_size / rest)) / (blocks * block_size)
+
+    weights = (weight(block_size).alias(f"_weight{place or ''}") for place, block_size in enumerate(block_sizes))
+    return rows.groupBy("label", *examples.task.features).agg(*weights)
 
 
 @contextmanager
-def network_loss(examples: Examples, scaler: Scaler, sizes: Sequence[int], block_size: int) -> Iterator[Loss]:
-    """For a ``with`` block, the loss on ``examples`` of networks with layers of these ``sizes``."""
+def network_losses(
+    examples: Examples, scaler: Scaler, sizes: Sequence[Sequence[int]], block_sizes: Sequence[int]
+) -> Iterator[Losses]:
+    """For a ``with`` block, the losses on ``examples`` of networks with layers ``sizes[i]`` and ``block_sizes[i]``."""
     features, cores = examples.task.features, examples.spark.sparkContext.defaultParallelism
     waves = math.ceil(examples.count / (cores * MAX_ROWS_PER_PARTITION))
     tasks = min(waves * cores, math.ceil(examples.count / MIN_ROWS_PER_TASK))
+    weightings = sorted(set(block_sizes))
+    weighted = weighted_examples(examples, *weightings)
+    inputs = (value.alias(name) for name, value in scaler.columns(features).items())
     rows = (
-        weighted_examples(examples, block_size)
-        .repartition(tasks, "label", *features)
+        weighted.repartition(tasks, "label", *features)
         .sortWithinPartitions(F.xxhash64("label", *features))
-        .select("label", "_weight", *(value.alias(name) for name, value in scaler.columns(features).items()))
+        .select("label", *weighted.columns[-len(weightings) :], *inputs)
     )
-    matrices = rows.mapInArrow(_packed, "matrix binary").rdd.map(lambda row: bytes(row[0]))
+    matrices, width = rows.mapInArrow(_packed, "matrix binary").rdd.map(lambda row: bytes(row[0])), len(rows.columns)
+
+    def losses_at(asked: Mapping[int, np.ndarray]) -> dict[int, Loss]:
+        networks = [(split_layers(terms, sizes[n]), weightings.index(block_sizes[n])) for n, terms in asked.items()]
+
+        def sums_of(packed: bytes) -> np.ndarray:
+            matrix = np.frombuffer(packed).reshape(width, -1)
+            labels, weights, values = matrix[0].astype(int), matrix[1:], matrix[1 + len(weightings) :]
+            return np.concatenate([_loss_sums(layers, labels, weights[place], values) for layers, place in networks])
 
-    def loss_at(terms: np.ndarray) -> tuple[float, np.ndarray]:
-        layers = split_layers(terms, sizes)
-        sums = matrices.mapPartitions(lambda packed: [sum(_loss_sums(layers, matrix) for matrix in packed)])
-        total = sum(sums.collect()) if tasks <= MAX_COLLECTED_TASKS else sums.treeReduce(add)
-        return total[0], total[1:]
+        sums = matrices.mapPartitions(lambda packed: [sum(map(sums_of, packed))])
+        totals = sum(sums.collect()) if tasks <= MAX_COLLECTED_TASKS else sums.treeReduce(add)
+        ends = np.cumsum([1 + len(terms) for terms in asked.values()])
+        return {number: (total[0], total[1:]) for number, total in zip(asked, np.split(totals, ends))}
 
     matrices.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield loss_at
+        yield losses_at
     finally:
         matrices.unpersist()
 
@@ -89,11 +105,11 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"matrix": [part.tobytes() for part in parts]})
 
 
-def _loss_sums(layers: Sequence[tuple[np.ndarray, np.ndarray]], packed: bytes) -> np.ndarray:
+def _loss_sums(
+    layers: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, row_weights: np.ndarray, features: np.ndarray
+) -> np.ndarray:
     """One matrix's weighted log loss and then its gradient, by backpropagation."""
-    matrix = np.frombuffer(packed).reshape(2 + layers[0][0].shape[1], -1)
-    count, row_weights, inputs = matrix.shape[1], matrix[1], [matrix[2:]]
-    at_label = matrix[0].astype(int) * count + np.arange(count)
+    inputs, at_label = [features], labels * len(labels) + np.arange(len(labels))
     for weights, biases in layers[:-1]:
         values = -weights @ inputs[-1]
         values -= biases[:, None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
@@ -10,12 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tepalkit.models.descent import gradient_descent, l_bfgs
-from tepalkit.models.learner import SEED, Learner, Setting, Settings, number, one_of, without
-from tepalkit.models.network_loss import network_loss, split_layers
+from tepalkit.models.descent import Descent, descend_together, gradient_descent, l_bfgs
+from tepalkit.models.learner import SEED, Learner, Predictor, Setting, Settings, number, one_of, predictor, without
+from tepalkit.models.network_loss import network_losses, split_layers
 from tepalkit.models.softmax import Network
 from tepalkit.operators.examples import Examples
 from tepalkit.operators.scaling import STANDARD
+from tepalkit.runtime import digest
 
 # A class that scores this much less than another has probability 0.
 HOPELESS_GAP = 1000.0
@@ -30,6 +32,7 @@ class Perceptron(Learner):
 
     name = "perceptron"
     scaling = STANDARD
+    shares_passes = True
     settings = {
         "hidden_layers": Setting((8,), _are_layer_sizes),
         "step_size": number(0.03, 1e-12),
@@ -42,23 +45,51 @@ class Perceptron(Learner):
     grid = {"hidden_layers": ((5, 4), (8,)), "step_size": (0.05, 0.1)}
 
     def family(self, settings: Settings) -> dict[str, Any]:
-        """L-BFGS finds its own step lengths, so under it every step size gives the same network."""
-        return without(settings, "step_size") if settings["solver"] == "l-bfgs" else dict(settings)
+        return _effective(settings)
 
     def fit_model(self, examples: Examples, settings: Settings) -> Network:
-        sizes = [len(examples.task.features), *settings["hidden_layers"], len(examples.classes)]
-        terms = _initial_terms(examples.spark, sizes, settings["seed"])
-        with network_loss(examples, examples.scaler(self.scaling), sizes, settings["block_size"]) as loss_at:
-            if settings["solver"] == "l-bfgs":
-                terms = l_bfgs(loss_at, terms, settings["max_iterations"])
-            else:
-                terms = gradient_descent(loss_at, terms, settings["max_iterations"], settings["step_size"])
-        network, trained = unpack_network(terms, sizes), examples.by_label()
-        weights, biases = network.weights[-1], network.biases[-1]
-        # Far from all training rows, the unit of a class that had none could still win.
-        for label in set(range(sizes[-1])) - set(trained):
-            weights[label], biases[label] = weights[min(trained)], biases[min(trained)] - HOPELESS_GAP
-        return network
+        return self.fit_networks(examples, [settings])[0]
+
+    def fit_family(self, examples: Examples, candidates: Sequence[Settings]) -> Predictor:
+        candidates = [self.complete(settings) for settings in candidates]
+        examples.require_rows("usable training")
+        names = [digest(_effective(settings)) for settings in candidates]
+        distinct = dict(zip(names, candidates))
+        networks = self.fit_networks(examples, list(distinct.values()))
+        predict = predictor([self.classifier(examples, *fit) for fit in zip(distinct.values(), networks)])
+
+        def predict_all(values: np.ndarray) -> list[np.ndarray]:
+            predictions = dict(zip(distinct, predict(values)))
+            return [predictions[name] for name in names]
+
+        return predict_all
+
+    def fit_networks(self, examples: Examples, candidates: Sequence[Settings]) -> list[Network]:
+        """Fit every candidate from its own initial weights, in passes that serve them all."""
+        sizes = [[len(examples.task.features), *each["hidden_layers"], len(examples.classes)] for each in candidates]
+        descents = [_descent(examples.spark, layers, settings) for layers, settings in zip(sizes, candidates)]
+        block_sizes = [settings["block_size"] for settings in candidates]
+        with network_losses(examples, examples.scaler(self.scaling), sizes, block_sizes) as losses_at:
+            networks = list(map(unpack_network, descend_together(losses_at, descents), sizes))
+        trained = examples.by_label()
+        for network in networks:
+            weights, biases = network.weights[-1], network.biases[-1]
+            # Far from all training rows, the unit of a class that had none could still win.
+            for label in set(range(len(examples.classes))) - set(trained):
+                weights[label], biases[label] = weights[min(trained)], biases[min(trained)] - HOPELESS_GAP
+        return networks
+
+
+def _effective(settings: Settings) -> dict[str, Any]:
+    """L-BFGS finds its own step lengths, so under it every step size gives the same network."""
+    return without(settings, "step_size") if settings["solver"] == "l-bfgs" else dict(settings)
+
+
+def _descent(spark: SparkSession, sizes: list[int], settings: Settings) -> Descent:
+    terms = _initial_terms(spark, sizes, settings["seed"])
+    if settings["solver"] == "l-bfgs":
+        return l_bfgs(terms, settings["max_iterations"])
+    return gradient_descent(terms, settings["max_iterations"], settings["step_size"])
 
 
 def unpack_network(flat: np.ndarray, sizes: list[int]) -> Network:
