@@ -45,7 +45,8 @@ class Perceptron(Learner):
     grid = {"hidden_layers": ((5, 4), (8,)), "step_size": (0.05, 0.1)}
 
     def family(self, settings: Settings) -> dict[str, Any]:
-        return _effective(settings)
+        """Networks of any layers and block sizes are fitted in the same passes."""
+        return without(_effective(settings), "hidden_layers", "block_size")
 
     def fit_model(self, examples: Examples, settings: Settings) -> Network:
         return self.fit_networks(examples, [settings])[0]
