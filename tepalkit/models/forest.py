@@ -3,12 +3,14 @@
 Trees only ask which bin of a feature a row lies in, so rows equal in label and bins are counted once, as a cell. Drawn
 with replacement, a row comes up a Poisson number of times, and so does a cell of n rows, at n times the rate. The
 forest thus has the distribution of one grown on the rows, which are read twice instead of once for each level.
+All forests on the same cached examples share these two readings.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -31,7 +33,20 @@ COUNTS_PER_PASS = 1 << 21
 
 
 def grow_forest(examples: Examples, settings: Settings) -> Forest:
-    features, cuts = examples.task.features, cut_points(examples, settings["max_bins"])
+    features, basis, max_bins = examples.task.features, examples.scaling_basis, settings["max_bins"]
+    binning = "cells", max_bins, *basis.minimum, *basis.maximum
+    with examples.derived(binning, lambda: _binned(examples, max_bins)) as (cuts, cells):
+        nodes = _grow(cells, len(features), max(2, 1 + max(map(len, cuts))), len(examples.classes), settings)
+    if not nodes.class_counts.any():
+        raise InputError("no tree drew any row; raise the subsampling rate")
+    thresholds = [0.0 if at == LEAF else cuts[at][last] for at, last in zip(nodes.feature, nodes.threshold)]
+    return Forest.of(replace(nodes, threshold=np.array(thresholds)).pruned(), len(features), settings["impurity"])
+
+
+@contextmanager
+def _binned(examples: Examples, max_bins: int) -> Iterator[tuple[list[np.ndarray], DataFrame]]:
+    """For a ``with`` block, the cut points and the cached cells: ``label``, ``_size`` and a bin per feature."""
+    features, cuts = examples.task.features, cut_points(examples, max_bins)
     bins = [F.expr(_bin_of(name, points.tolist())).alias(name) for name, points in zip(features, cuts)]
     counted = examples.rows.groupBy("label", *bins).agg(F.sum(examples.copies).alias("_size"))
     counted = counted.select(F.col("label").cast("int"), "_size", *features)
@@ -39,11 +54,7 @@ def grow_forest(examples: Examples, settings: Settings) -> Forest:
         # A fixed order gives every pass, and every cluster, the same draws.
         dealt = counted.repartition(partitions_for(counted.count()), *features)
         with persisted(dealt.sortWithinPartitions("label", *features)) as cells:
-            nodes = _grow(cells, len(features), max(2, 1 + max(map(len, cuts))), len(examples.classes), settings)
-    if not nodes.class_counts.any():
-        raise InputError("no tree drew any row; raise the subsampling rate")
-    thresholds = [0.0 if at == LEAF else cuts[at][last] for at, last in zip(nodes.feature, nodes.threshold)]
-    return Forest.of(replace(nodes, threshold=np.array(thresholds)).pruned(), len(features), settings["impurity"])
+            yield cuts, cells
 
 
 def cut_points(examples: Examples, max_bins: int) -> list[np.ndarray]:
@@ -61,9 +72,9 @@ def cut_points(examples: Examples, max_bins: int) -> list[np.ndarray]:
     ]
     interval = F.floor(F.col("share") * STEPS_PER_RANGE), F.floor(F.log2(F.abs("value")) * STEPS_PER_OCTAVE)
     intervals = (
-        examples.rows.select(stacked(records))
+        examples.rows.select(stacked(records), examples.copies.alias("copies"))
         .groupBy("feature", F.sign("value"), *interval)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("count"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("copies").alias("count"))
         .toArrow()
         .sort_by("low")
     )
