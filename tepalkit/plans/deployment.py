@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -86,16 +87,16 @@ def retraining_job(
     with examples.cached() as shared:
         classifiers = concurrently(spark, refit, chosen, shared.fits_at_once)
 
+    def answers(rows: DataFrame, run: Row, classifier: Classifier) -> DataFrame:
+        model, run_id = F.lit(run["model"]).alias("model"), F.lit(run["run_id"]).cast("bigint").alias("run_id")
+        return classifier.classify(rows).select(model, *READING_IDS, run_id, "predicted_species", "confidence")
+
     def classify(rows: DataFrame) -> DataFrame:
-        answers = []
-        for run, classifier in zip(chosen, classifiers):
-            answer = F.struct(F.lit(run["model"]), F.lit(run["run_id"]), "predicted_species", "confidence")
-            answers.append(f"_{run['model']}")
-            rows = classifier.classify(rows).withColumn(answers[-1], answer)
-        fields = "model string, run_id bigint, predicted_species string, confidence double"
-        return rows.select(*READING_IDS, F.inline(F.array(*answers).cast(f"array<struct<{fields}>>"))).select(
-            "model", *READING_IDS, "run_id", "predicted_species", "confidence"
-        )
+        if not chosen:
+            fields = "0L AS run_id", "'' AS predicted_species", "0D AS confidence"
+            return rows.limit(0).selectExpr("'' AS model", *READING_IDS, *fields)
+        # A branch per model: in a single chain, their generated Java outgrows what the JVM compiles.
+        return reduce(DataFrame.union, (answers(rows, *fit) for fit in zip(chosen, classifiers)))
 
     readings = distinct_readings(spark.read.parquet(readings_path), FLOWERS.features)
     return _classify_scorable(readings, FLOWERS.features, classify, output_path)
