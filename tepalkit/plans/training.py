@@ -62,7 +62,7 @@ def cross_validation_job(
     wider grid, the job computes only those that are missing.
     """
     examples, _ = setup.load(spark, input_path, output_path)
-    with learner.prepared(examples.train) as train:
+    with learner.prepared_for_search(examples.train) as train:
         search = cross_validate(learner, train, grid, metric, f"{output_path}/finished")
     return replace_table(search.table(spark), f"{output_path}/scores")
 
@@ -116,7 +116,7 @@ def _tune_and_score(
     """Tune and refit on ``train``, save the model and the scored ``examples``, and return those and the findings."""
     spark, task = examples.spark, examples.task
     train.require_folds()
-    with learner.prepared(train) as ready:
+    with learner.prepared_for_search(train) as ready:
         search = cross_validate(learner, ready, grid, metric)
         classifier = learner.fit(ready, **search.best_settings)
 

@@ -19,7 +19,7 @@ from tepalkit.tuning.step_search import ACCEPTED, REG_START, REG_STEP, REG_STEPS
 
 
 def _fold_scores(spark: SparkSession, tables: str, learner: Learner, store_path: str | None = None) -> DataFrame:
-    with learner.prepared(flower_examples(spark, tables).train) as train:
+    with learner.prepared_for_search(flower_examples(spark, tables).train) as train:
         return cross_validate(learner, train, store_path=store_path).table(spark)
 
 

@@ -117,7 +117,7 @@ def cross_validate(
     Candidates of one family, such as forests that differ only in size and depth, share one fit per
     fold, and one pass over ``train`` judges the whole family on all folds. With ``store_path``,
     each family's scores are stored as they finish, and a later call on the same data computes only
-    those that are missing. ``train`` should come from ``learner.prepared``.
+    those that are missing. ``train`` should come from ``learner.prepared_for_search``.
     """
     if metric not in METRICS:
         raise InputError(f"unknown metric {metric!r}; choose from {', '.join(METRICS)}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -10,6 +12,7 @@ from tepalkit import Task
 from tepalkit.models import FOREST, Classifier, forest
 from tepalkit.models.tree_model import Trees
 from tepalkit.operators.examples import Examples
+from tepalkit.tuning.cross_validation import cross_validate
 
 
 def examples_of(spark, count, **columns):
@@ -48,3 +51,14 @@ def test_bins_are_even_despite_offsets_and_outliers_and_rare_values_get_their_ow
     offset, wild, rare, fixed = forest.cut_points(examples_of(spark, 1000, **columns, y="0"), 4)
     np.testing.assert_allclose([offset - 1e12, wild], [[249.5, 499.5, 749.5]] * 2, atol=2)
     assert (rare.tolist(), fixed.tolist()) == ([0.5], [])
+
+
+def test_a_search_bins_the_distinct_examples_of_each_fold_once_and_scores_as_on_all_rows(spark):
+    train = examples_of(spark, 6000, x="id * id % 97", z="int(sqrt(id % 7))", y="(id * id % 97 + id % 7) div 40").train
+    grid = {"num_trees": (2,), "max_depth": (2,), "max_bins": (8,), "subsampling_rate": (0.5, 1.0)}
+    with FOREST.prepared_for_search(train) as merged:
+        with patch.object(forest, "cut_points", wraps=forest.cut_points) as cut:
+            found = cross_validate(FOREST, merged, grid)
+        assert cut.call_count == 3 and merged.rows.count() < train.count / 4
+    with FOREST.prepared(train) as rows:
+        assert found == cross_validate(FOREST, rows, grid)
