@@ -51,15 +51,22 @@ def weighted_examples(examples: Examples, *block_sizes: int) -> DataFrame:
     return rows.groupBy("label", *examples.task.features).agg(*weights)
 
 
+def tasks_per_pass(examples: Examples) -> int:
+    """At most a task per core, unless the distinct examples need more. Every task costs time in every pass."""
+    cores, count = examples.spark.sparkContext.defaultParallelism, examples.count
+    per_wave = cores * MAX_ROWS_PER_PARTITION
+    if count > per_wave:
+        distinct = F.approx_count_distinct(F.xxhash64("label", *examples.task.features))
+        count = min(count, examples.rows.agg(distinct).first()[0])
+    return min(math.ceil(count / per_wave) * cores, math.ceil(count / MIN_ROWS_PER_TASK))
+
+
 @contextmanager
 def network_losses(
     examples: Examples, scaler: Scaler, sizes: Sequence[Sequence[int]], block_sizes: Sequence[int]
 ) -> Iterator[Losses]:
     """For a ``with`` block, the losses on ``examples`` of networks with layers ``sizes[i]`` and ``block_sizes[i]``."""
-    features, cores = examples.task.features, examples.spark.sparkContext.defaultParallelism
-    waves = math.ceil(examples.count / (cores * MAX_ROWS_PER_PARTITION))
-    tasks = min(waves * cores, math.ceil(examples.count / MIN_ROWS_PER_TASK))
-    weightings = sorted(set(block_sizes))
+    features, tasks, weightings = examples.task.features, tasks_per_pass(examples), sorted(set(block_sizes))
     weighted = weighted_examples(examples, *weightings)
     inputs = (value.alias(name) for name, value in scaler.columns(features).items())
     rows = (
